@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import sum_or_zero
+from linemill.functions.numbers import quotient, sum_or_zero
 from linemill.functions.text import page_of
-from linemill.functions.times import epoch_micros
+from linemill.functions.times import second_of_day
 from linemill.graph.search import MAX_HOPS, hop_distances
 from linemill.operators.ordering import with_previous
 from linemill.storage.scratch import store
@@ -25,23 +25,23 @@ def sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def session_fragments(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each host's requests summed per stretch of the clock as long as `gap`.
+    """Each host's requests summed per stretch of the clock as long as `gap`, a second or more.
 
     Requests of one stretch always belong to one visit. However busy a host is, it is left with at
     most one row per stretch, which is what makes a window per host affordable.
     """
-    micros = epoch_micros("datetime")
-    stretch = micros - F.pmod(micros, F.lit(gap // timedelta(microseconds=1)))
+    time = F.col("datetime")
+    stretch = quotient(second_of_day(time), gap // timedelta(seconds=1))
     return (
         requests.dropna(subset=["host", "datetime"])
-        .groupBy("host", stretch.alias("stretch"))
+        .groupBy("host", time.cast("date").alias("day"), stretch.alias("stretch"))
         .agg(
             F.min("datetime").alias("started"),
             F.max("datetime").alias("ended"),
             F.count("*").alias("requests"),
             sum_or_zero("bytes").alias("total_bytes"),
         )
-        .drop("stretch")
+        .drop("day", "stretch")
     )
 
 

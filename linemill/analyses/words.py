@@ -9,7 +9,7 @@ from linemill.functions.numbers import sum_or_zero
 from linemill.functions.text import words
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import running_totals
-from linemill.operators.rows import compute_once
+from linemill.operators.rows import compute_once, on_all_cores
 from linemill.storage.scratch import store
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -30,7 +30,7 @@ def document_word_counts(documents: DataFrame) -> DataFrame:
     The first occurrence in each document is found inside the row, by sorting its words, so
     document ids stay out of the shuffle.
     """
-    sorted_words = compute_once(documents, "words", F.sort_array(words("text")))
+    sorted_words = compute_once(on_all_cores(documents), "words", F.sort_array(words("text")))
     position = F.col("position")
     is_first = ~F.get("words", position - 1).eqNullSafe(F.col("word"))
     return (

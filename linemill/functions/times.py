@@ -38,9 +38,9 @@ def whole_hour(time: Column) -> Column:
     return F.make_timestamp_ntz(*date, F.hour(time), F.lit(0), F.lit(0))
 
 
-def epoch_micros(time: Column | str) -> Column:
-    """Microseconds from the start of 1970 to a time without zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+def second_of_day(time: Column) -> Column:
+    """Whole seconds since midnight on the clock. `timestamp_diff` would apply the session's zone."""
+    return (F.hour(time) * 60 + F.minute(time)) * 60 + F.second(time)
 
 
 def _start_of_hour(text: Column, hour: Column) -> Column:

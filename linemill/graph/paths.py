@@ -63,8 +63,7 @@ class PathSearch:
                     frontier = start_level(links.rows, self.source)
                 hops += 1
                 progress = self._save(keep_nearest(state, expand(links, frontier)), hops)
-        if not files.is_complete(self.spark, f"{self.folder}/path"):
-            self._write_path(self.snapshot(hops - 1), progress["distance"] or 0)
+        self._write_path(self.snapshot(hops - 1), progress["distance"] or 0)
 
     def snapshot(self, index: int) -> DataFrame:
         """The state saved in `iter-<index>`."""
@@ -102,7 +101,7 @@ class PathSearch:
     def _inspect(self, hops: int) -> dict:
         progress = self.snapshot(hops - 1).agg(*self._progress(hops)).first().asDict()
         if progress["source"] != self.source:
-            raise ValueError(f"{self.folder} holds a search from node {progress['source']}")
+            raise ValueError(f"{self.folder} holds another search, from node {progress['source']}")
         return progress
 
     def _write_path(self, state: DataFrame, length: int) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -35,7 +36,11 @@ class OnMalformed:
             return
         observation = Observation()
         yield accepted(parsed.observe(observation, F.count("reason").alias("skipped")))
-        skipped = observation.get["skipped"]
+        try:
+            skipped = observation.get["skipped"]
+        except Py4JJavaError:
+            # If no row is accepted, Spark can drop the stage from the plan, and its count with it.
+            skipped = rejected(parsed).count()
         if skipped:
             log.warning("skipped %d malformed lines", skipped)
 

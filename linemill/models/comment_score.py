@@ -43,11 +43,8 @@ def predict_held_out(comments: DataFrame, folder: str, features: int = HASHED_FE
     )
     examples = hashing.transform(_with_tokens(labelled.where(~is_held_out())))
     label = F.col("above_mean").cast("double").alias("label")
-    # Declaring both classes keeps the model binary even if one of them never occurs.
-    examples = examples.select("features", label).withMetadata(
-        "label", {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    )
-    PipelineModel([hashing, regression.fit(examples)]).save(f"{folder}/model")
+    fitted = regression.fit(examples.select("features", label))
+    PipelineModel([hashing, fitted]).save(f"{folder}/model")
 
     # The saved model is free of the training summary, which cannot be sent to executors.
     model = PipelineModel.load(f"{folder}/model")

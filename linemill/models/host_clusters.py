@@ -4,10 +4,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.analyses.traffic import host_profiles
+from linemill.functions.statistics import varies
 from linemill.models.evaluation import report_quality
 from linemill.storage.scratch import store
 
@@ -16,10 +17,12 @@ def cluster_hosts(requests: DataFrame, folder: str, clusters: int = 4, seed: int
     """Each host's `requests`, `total_bytes`, `paths` and `cluster`. Saves `folder/model`.
 
     K-means on the standardised logarithms of requests, paths and bytes per request. The quality
-    report gives the hosts' summed squared distance from their cluster's centre.
+    report gives the hosts' summed squared distance from their cluster's centre. If no two hosts
+    differ there is nothing to fit, and all are in cluster 0.
     """
-    hosts = store(host_profiles(requests).select("host", "requests", "total_bytes", "paths"))
-    if not hosts.rows:
+    profiles = host_profiles(requests).select("host", "requests", "total_bytes", "paths")
+    hosts = store(profiles, differ=varies(_behavior()))
+    if not hosts.metrics["differ"]:
         return hosts.df.withColumn("cluster", F.lit(0))
     scaler = StandardScaler(inputCol="behavior", outputCol="features", withMean=True)
     k_means = KMeans(k=clusters, seed=seed, predictionCol="cluster")
@@ -35,7 +38,10 @@ def assign_clusters(model: PipelineModel, hosts: DataFrame) -> DataFrame:
     return model.transform(_with_behavior(hosts)).select(*hosts.columns, "cluster")
 
 
-def _with_behavior(hosts: DataFrame) -> DataFrame:
+def _behavior() -> Column:
     bytes_per_request = F.greatest("total_bytes", F.lit(0)) / F.col("requests")
-    behavior = F.array(F.log1p("requests"), F.log1p("paths"), F.log1p(bytes_per_request))
-    return hosts.withColumn("behavior", array_to_vector(behavior))
+    return F.array(F.log1p("requests"), F.log1p("paths"), F.log1p(bytes_per_request))
+
+
+def _with_behavior(hosts: DataFrame) -> DataFrame:
+    return hosts.withColumn("behavior", array_to_vector(_behavior()))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.text import words
+from linemill.operators.rows import on_all_cores
 from linemill.storage.scratch import Sized, store
 
 TOPIC_SCHEMA = "subreddit string, topic int, share double, words array<string>"
 VOCABULARY_SIZE = 20_000
 # A word tells of a topic if it is in several comments, but not in more than this share of them.
+# However few words there are, at most a tenth are left out as too common.
 MIN_COMMENTS = 3
 MAX_SHARE = 0.08
 # Each update of the model learns from about this many comments, drawn afresh from all of them.
@@ -47,10 +49,10 @@ def discover_topics(
         seed=seed,
     )
     vectors = store(vectorizer.transform(_with_tokens(texts.df)).select("features")).df
-    model = PipelineModel([vectorizer, allocation.fit(vectors)])
+    model = PipelineModel([vectorizer, allocation.fit(on_all_cores(vectors))])
     model.save(f"{folder}/model")
     typical = F.array(*(F.lit(listed) for listed in typical_words(model, top_words)))
-    return topic_mix(model, texts.df).withColumn("words", F.get(typical, "topic"))
+    return topic_mix(model, on_all_cores(texts.df)).withColumn("words", F.get(typical, "topic"))
 
 
 def typical_words(model: PipelineModel, count: int) -> list[list[str]]:
@@ -82,6 +84,7 @@ def _with_tokens(comments: DataFrame) -> DataFrame:
 def _telling_words(texts: Sized) -> list[str]:
     """The model's vocabulary: the commonest words that are neither rare nor everywhere."""
     holders = texts.df.select(F.explode(F.array_distinct(words("body"))).alias("word"))
-    most = max(MIN_COMMENTS, MAX_SHARE * texts.rows)
-    telling = holders.groupBy("word").count().where(F.col("count").between(MIN_COMMENTS, most))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    counts = holders.groupBy("word").count().where(F.col("count") >= MIN_COMMENTS)
+    commonest = counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
+    everywhere = sum(row["count"] > MAX_SHARE * texts.rows for row in commonest)
+    return [row.word for row in commonest[min(everywhere, len(commonest) // 10) :]]

@@ -27,7 +27,7 @@ def running_totals(
 
     Terms must not be null. The term `lit(1)` numbers the rows; without keys the table is one group.
     """
-    blocks = _in_blocks(df, keys, order)
+    blocks, one_per_task = _in_blocks(df, keys, order)
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     block_sums = blocks.groupBy(BLOCK, *keys).agg(
         *(F.sum(term).alias(name) for name, term in terms.items())
@@ -37,7 +37,8 @@ def running_totals(
 
     inside = Window.partitionBy(BLOCK, *keys).orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    partial = blocks.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    sums = {name: F.sum(term).over(so_far) for name, term in terms.items()}
+    partial = one_per_task.withColumns(sums)
     totals = {name: F.col(name) + F.zeroifnull(F.col(CARRIED)[name]) for name in terms}
     return _continued(partial, summaries, keys).withColumns(totals).select(*df.columns, *terms)
 
@@ -46,22 +47,28 @@ def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add `previous`: the `order` and `columns` values of the group's row before, or null."""
-    blocks = _in_blocks(df, keys, order)
+    blocks, one_per_task = _in_blocks(df, keys, order)
     row = F.struct(*order, *columns)
     last_rows = blocks.groupBy(BLOCK, *keys).agg(F.max(row).alias("last_row"))
     by_block = Window.partitionBy(*keys).orderBy(BLOCK)
     summaries = last_rows.withColumn(CARRIED, F.lag("last_row").over(by_block))
 
     inside = Window.partitionBy(BLOCK, *keys).orderBy(*order)
-    partial = blocks.withColumn("previous", F.lag(row).over(inside))
+    partial = one_per_task.withColumn("previous", F.lag(row).over(inside))
     previous = F.coalesce("previous", CARRIED).alias("previous")
     return _continued(partial, summaries, keys).select(*df.columns, previous)
 
 
-def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number the ranges. Their bounds come from a sample, so they are stored to stay the same."""
-    ranged = df.repartitionByRange(*keys, *order)
-    return store(ranged.withColumn(BLOCK, F.spark_partition_id())).df
+def _in_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their block numbers, as stored and with each block in a task of its own.
+
+    The bounds of the blocks come from a sample, so only storing them makes them stay the same.
+    """
+    ranged = df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+    blocks = store(ranged, count=F.zeroifnull(F.max(BLOCK)) + 1)
+    return blocks.df, blocks.df.repartitionById(blocks.metrics["count"], BLOCK)
 
 
 def _continued(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

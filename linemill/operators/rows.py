@@ -15,6 +15,15 @@ def compute_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(expression)))
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores, ahead of costly row work.
+
+    A large input has enough splits and is returned as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def repeat_rows(df: DataFrame, copies: str, piece: int = COPIES_PER_PIECE) -> DataFrame:
     """Replace the column `copies`, at least 1, by that many equal rows.
 

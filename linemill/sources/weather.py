@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from linemill.functions.numbers import integer
 from linemill.operators.rows import compute_once
+from linemill.sources.lines import accepted, read_text_lines
 
 # The fields of a reading in file order. Short files end after the quality flag.
 FIELD_NAMES = ("station", "date", "observation", "value", "mflag", "qflag", "sflag", "obstime")
@@ -19,34 +20,41 @@ FULL_SCHEMA = StructType(
 )
 SHORT_SCHEMA = FULL_SCHEMA[:6]
 
-# A quote inside a quoted field is doubled; a backslash is ordinary text.
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# One field with its comma. A quote inside a quoted field is doubled; a backslash is ordinary text.
+CSV_FIELD = r'(?:"[^"]*+")*+[^,]*+,?'
+CSV_OPTIONS = {"escape": '"'}
 
 
 def read_weather_csv(
     spark: SparkSession, path: str, schema: StructType = FULL_SCHEMA
 ) -> DataFrame:
     """The readings in a CSV file, folder or glob."""
-    return _typed(spark.read.options(**CSV_OPTIONS).csv(path, _as_text(schema)))
+    return accepted(parse_weather(read_text_lines(spark, path), schema)).select(*schema.names)
 
 
 def parse_weather(lines: DataFrame, schema: StructType = FULL_SCHEMA) -> DataFrame:
-    """Add the fields of `schema` and `reason`, which is set for blank lines only."""
-    records = compute_once(lines, "_record", F.from_csv("line", _as_text(schema), CSV_OPTIONS))
-    reason = F.when(F.trim("line") == "", "blank line").alias("reason")
-    return _typed(records.select(*lines.columns, "_record.*", reason))
+    """Add the fields of `schema` and `reason`, which is set for blank lines only.
+
+    Most lines have no quotes and are simply split. The others go to Spark's CSV parser, without
+    their surplus fields, since some thousands of those would make it fail the job.
+    """
+    line = F.col("line")
+    declared = F.regexp_extract(line, rf"\A(?:{CSV_FIELD}){{1,{len(schema)}}}", 0)
+    as_text = ", ".join(f"{name} string" for name in schema.names)
+    quoted = F.when(line.contains('"'), F.from_csv(declared, as_text, CSV_OPTIONS))
+    records = compute_once(lines, "_quoted", quoted)
+    records = compute_once(records, "_plain", F.split(line, ",", len(schema) + 1))
+
+    columns = {}
+    for index, field in enumerate(schema):
+        plain = F.nullif(F.get("_plain", index), F.lit(""))
+        text = F.when(F.col("_quoted").isNull(), plain).otherwise(F.col("_quoted")[field.name])
+        columns[field.name] = integer(text, "int") if field.dataType == IntegerType() else text
+    columns["reason"] = F.when(F.trim(line) == "", "blank line")
+    return records.withColumns(columns).drop("_quoted", "_plain")
 
 
 def require_fields(parsed: DataFrame, *names: str) -> DataFrame:
     """Also reject the readings in which one of the named fields is null."""
     missing = (F.when(F.col(name).isNull(), f"no {name}") for name in names)
     return parsed.withColumn("reason", F.coalesce("reason", *missing))
-
-
-def _as_text(schema: StructType) -> str:
-    """All fields are read as text, since the CSV reader's integers allow non-ASCII digits."""
-    return ", ".join(f"{name} string" for name in schema.names)
-
-
-def _typed(records: DataFrame) -> DataFrame:
-    return records.withColumn("value", integer(F.col("value"), "int"))

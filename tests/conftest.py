@@ -1,10 +1,13 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from linemill.storage import scratch
+from linemill.storage import files, scratch
+from tests.support import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +52,51 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Take the paths that large data takes: no broadcasts, and no merging of small partitions."""
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in LARGE_DATA_SETTINGS.items():
+        settings(key, value)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request):
+    """Run a test once on the path for small tables and once on that for large ones."""
+    if request.param == "shuffle":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Expect a block to stop just before it publishes its n-th table version, counted from 0."""
+
+    @contextmanager
+    def stopping(number):
+        publish, commits = files.create_text, itertools.count()
+
+        def publish_or_stop(*arguments):
+            if next(commits) == number:
+                raise RuntimeError("stopped")
+            publish(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(files, "create_text", publish_or_stop)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def stop_after_each_commit(monkeypatch):
+    """Inside the block, whatever publishes a table version stops right afterwards."""
+
+    @contextmanager
+    def stopping():
+        publish = files.create_text
+
+        def publish_and_stop(*arguments):
+            publish(*arguments)
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "create_text", publish_and_stop)
+            yield
+
+    return stopping

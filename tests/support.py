@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 from linemill.sources.lines import LINE_SCHEMA
 from linemill.sources.warehouse import SCHEMAS
 
+# Take the paths that large data takes: no broadcasts, and no merging of small partitions.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
 DUCKDB_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -51,6 +57,11 @@ def rows_of(df) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def plan_of(df) -> str:
+    """The physical plan before any adaptive change."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def part_lines(folder: Path) -> list[str]:
     """The lines of a text output, in the order of its part files."""
     parts = sorted(folder.glob("part-*"))
