@@ -22,7 +22,7 @@ PERCENTILE_ERROR = 0.0005
 
 
 def subreddit_totals(comments: DataFrame) -> DataFrame:
-    """`subreddit`, its number of `comments`, `total_score` and `avg_score`. Works on streams too."""
+    """Per `subreddit`: `comments`, `total_score` and `avg_score`. Works on streams too."""
     totals = comments.groupBy("subreddit").agg(
         F.count("*").alias("comments"), F.sum("score").alias("total_score")
     )

@@ -52,7 +52,8 @@ def data_quality(readings: DataFrame) -> DataFrame:
             F.max(F.when(passed, _value_of(LOW))).alias("low"),
         )
     )
-    counts = [F.sum(name).alias(name) for name in ("readings", "flagged", "missing_values", "surplus")]
+    counted = "readings", "flagged", "missing_values", "surplus"
+    counts = [F.sum(name).alias(name) for name in counted]
     per_date = per_observation.groupBy(*STATION_DAY).agg(
         *counts, F.min("high").alias("high"), F.max("low").alias("low")
     )

@@ -24,7 +24,6 @@ from linemill.storage.scratch import store
 HIGH, LOW = "TMAX", "TMIN"
 TENTHS = 10
 STATION_DAY = ("station", "date")
-RANGE_SCHEMA = "date string, station string, range double"
 
 WIDEST_RANGES_STATEMENT = """
 WITH counted AS (
@@ -74,12 +73,12 @@ def usable(readings: DataFrame, kinds: Sequence[str] = (HIGH, LOW)) -> DataFrame
     return unflagged(of_kinds(readings, kinds)).dropna(subset=[*STATION_DAY, "value"])
 
 
-def counted_values(readings: DataFrame, *keys: str) -> DataFrame:
-    """Per station-day and further keys, how often each `value` was read: `highs` and `lows`."""
+def counted_values(readings: DataFrame) -> DataFrame:
+    """Per station-day, how often each `value` was read: as one of the `highs` and of the `lows`."""
     observation = F.col("observation")
     return (
         usable(readings)
-        .groupBy(*keys, *STATION_DAY, F.col("value").cast("bigint").alias("value"))
+        .groupBy(*STATION_DAY, F.col("value").cast("bigint").alias("value"))
         .agg(
             F.count_if(observation == HIGH).alias("highs"),
             F.count_if(observation == LOW).alias("lows"),
@@ -89,12 +88,7 @@ def counted_values(readings: DataFrame, *keys: str) -> DataFrame:
 
 def widest_ranges(readings: DataFrame) -> DataFrame:
     """`date`, `station`, `range` of every pair that has its date's widest range."""
-    return widest_of_counted(counted_values(readings))
-
-
-def widest_of_counted(counted: DataFrame) -> DataFrame:
-    """`widest_ranges` from the result of `counted_values`."""
-    winners = leaders(widest_per_station(counted), ["date"], "tenths")
+    winners = leaders(widest_per_station(counted_values(readings)), ["date"], "tenths")
     return repeat_rows(winners, "copies").select("date", "station", _range())
 
 

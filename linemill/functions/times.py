@@ -39,7 +39,7 @@ def whole_hour(time: Column) -> Column:
 
 
 def second_of_day(time: Column) -> Column:
-    """Whole seconds since midnight on the clock. `timestamp_diff` would apply the session's zone."""
+    """Whole seconds since midnight. `timestamp_diff` would apply the session's zone."""
     return (F.hour(time) * 60 + F.minute(time)) * 60 + F.second(time)
 
 

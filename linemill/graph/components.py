@@ -1,5 +1,7 @@
 """Connected components. Both kinds give `node`, `component` (its smallest node) and `size`."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from linemill.operators.joins import RepeatedJoin, balanced_join
 from linemill.storage.scratch import Sized, Stored, combined, store
 
 LEAST_LONG = -(2**63)
+RELATIVES = ("ancestor", "descendant")
+# The dense core of a link graph is crossed in about this many steps; shortcuts only help beyond.
+STEPS_BEFORE_SHORTCUTS = 6
 
 
 def weak_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The groups of nodes that are connected when direction is ignored.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
-    its neighborhood with the least hash, and the merged graph is treated the same way. The graph
-    shrinks by a constant factor each time, so even long chains take few steps.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member
+    of its neighborhood with the least hash, and the merged graph is treated the same way. The
+    graph about halves each time, so even long chains take few steps.
     """
     edges = store(undirected_links(links))
     merges: list[Stored] = []
@@ -23,19 +28,12 @@ def weak_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         neighborhoods = both_ways(edges.df).select(
             F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("member")
         )
-        winner = F.min_by("member", F.xxhash64(F.lit(len(merges)), "member")).alias("label")
+        winner = F.min_by("member", F.xxhash64("member")).alias("label")
         merges.append(store(neighborhoods.groupBy("node").agg(winner)))
         merged = _with_labels(edges.df, merges[-1]).select("src_label", "dst_label")
         previous, edges = edges, store(undirected_links(merged.toDF("src", "dst")))
         previous.discard()
-
-    # Composed from the smallest table up, so that each is joined only once.
-    labels = merges[-1:]
-    for merge in reversed(merges[:-1]):
-        later = labels[0].renamed(label="final").renamed(node="label")
-        followed = balanced_join(merge.df, later, ["label"], "left")
-        labels = [merge.part(followed.select("node", F.coalesce("final", "label").alias("label")))]
-    return named_groups(nodes, labels)
+    return named_groups(nodes, [store(reduce(_compose, reversed(merges)).df)] if merges else [])
 
 
 def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def named_groups(nodes: DataFrame, labels: list[Sized]) -> DataFrame:
     """Name each group of equal `label` by its smallest node. A node without a label is alone."""
-    alone = nodes.select("node", F.col("node").alias("component"), F.lit(1).cast("long").alias("size"))
+    alone = nodes.withColumns({"component": F.col("node"), "size": F.lit(1).cast("long")})
     if not labels:
         return alone
     members = combined(labels).df
@@ -74,6 +72,13 @@ def named_groups(nodes: DataFrame, labels: list[Sized]) -> DataFrame:
     return grouped.unionByName(alone.join(members, "node", "left_anti"))
 
 
+def _compose(later: Sized, earlier: Sized) -> Sized:
+    """Each node's label after two successive merges."""
+    onward = later.part(later.df.toDF("label", "final"))
+    followed = balanced_join(earlier.df, onward, ["label"], "left")
+    return earlier.part(followed.select("node", F.coalesce("final", "label").alias("label")))
+
+
 def _with_labels(edges: DataFrame, labels: Sized) -> DataFrame:
     """The edges whose ends both have a label, with `src_label` and `dst_label`."""
     for end in ("src", "dst"):
@@ -89,50 +94,58 @@ def _inner_nodes(edges: DataFrame) -> Stored:
 def _first_relatives(edges: DataFrame, inner: Stored) -> Stored:
     """Per inner `node`, the first `ancestor` and `descendant` in a random order of the nodes.
 
-    The hub is put first, which settles a giant component at the first attempt. A node also hears
-    directly from the relatives it knows, so news travels ever faster along chains.
+    The hub is put first, which settles a giant component at the first attempt. Its members leave
+    the loop as soon as they know, so the long tail of small changes runs on a small table.
     """
-    scramble = F.xxhash64(F.lit(inner.metrics["hub"]).cast("long")).bitwiseXOR(LEAST_LONG)
+    hub = F.lit(inner.metrics["hub"]).cast("long")
+    with_hub = (F.col("ancestor") == hub) & (F.col("descendant") == hub)
+    start = inner.df.select("node", *(F.col("node").alias(name) for name in RELATIVES))
+    state = speakers = Sized.of_numbers(start, inner.rows)
+    settled: list[Sized] = []
+    with RepeatedJoin(both_ways(edges), ["src"]) as links:
+        while speakers.rows:
+            news = _news(links.join(speakers.renamed(node="src")))
+            if len(settled) >= STEPS_BEFORE_SHORTCUTS:
+                shortcuts = _shortcuts(state.df).where(F.col("src") != hub)
+                direct = balanced_join(shortcuts, state.renamed(node="src"), ["src"])
+                news = news.unionByName(_news(direct))
+            latest = store(
+                _after_news(state.df, news, hub),
+                changed=F.count_if("changed"),
+                unsettled=F.count_if(~with_hub),
+            )
+            settled.append(latest.part(latest.df.where(with_hub).drop("changed")))
+            unsettled = latest.df.where(~with_hub).drop("changed")
+            state = Sized.of_numbers(unsettled, latest.metrics["unsettled"])
+            speakers = Sized.of_numbers(latest.df.where("changed"), latest.metrics["changed"])
+    return store(combined([*settled, state]).df)
+
 
-    def first(name: str) -> Column:
-        # The hash of one 64-bit number is a permutation, so two nodes never tie.
-        place = F.xxhash64(name).bitwiseXOR(scramble)
-        return F.min_by(name, F.when(F.col(name).isNotNull(), place))
+def _shortcuts(state: DataFrame) -> DataFrame:
+    """Links to each node from the relatives it knows. Along chains, they grow with every step."""
+    ways = F.stack(F.lit(2), "ancestor", F.lit(True), "descendant", F.lit(False))
+    return state.select(F.col("node").alias("dst"), ways.alias("src", "forward"))
 
-    node, forward = F.col("node"), F.col("forward")
-    told = [
+
+def _news(joined: DataFrame) -> DataFrame:
+    """Ancestors are passed along the links and descendants against them."""
+    return joined.select(
         F.col("dst").alias("node"),
-        F.when(forward, F.col("ancestor")).alias("ancestor"),
-        F.when(~forward, F.col("descendant")).alias("descendant"),
-    ]
-    remembered = {"old_ancestor": F.col("ancestor"), "old_descendant": F.col("descendant")}
-    shortcuts = [
-        node.alias("dst"),
-        F.stack(F.lit(2), "ancestor", F.lit(True), "descendant", F.lit(False)).alias("src", "forward"),
-    ]
-    # Null for a node that is not inner, as it has no old values.
-    changed = (first("ancestor") != F.max("old_ancestor")) | (
-        first("descendant") != F.max("old_descendant")
+        F.when(F.col("forward"), F.col("ancestor")).alias("ancestor"),
+        F.when(~F.col("forward"), F.col("descendant")).alias("descendant"),
+        F.lit(False).alias("own"),
     )
-    updates = [first(name).alias(name) for name in ("ancestor", "descendant")]
 
-    start = inner.df.select(node, node.alias("ancestor"), node.alias("descendant"))
-    state = speakers = Sized.of_numbers(start, inner.rows)
-    stored = inner
-    with RepeatedJoin(both_ways(edges), ["src"]) as links:
-        while speakers.rows:
-            along_links = links.join(speakers.renamed(node="src"))
-            directly = balanced_join(state.df.select(*shortcuts), state.renamed(node="src"), ["src"])
-            news = along_links.select(*told).unionByName(directly.select(*told))
-            merged = (
-                state.df.withColumns(remembered)
-                .unionByName(news, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*updates, changed.alias("changed"))
-                .where("changed IS NOT NULL")
-            )
-            previous, stored = stored, store(merged, changed=F.count_if("changed"))
-            previous.discard()
-            state = stored.part(stored.df.drop("changed"))
-            speakers = Sized.of_numbers(stored.df.where("changed"), stored.metrics["changed"])
-    return stored
+
+def _after_news(state: DataFrame, news: DataFrame, hub: Column) -> DataFrame:
+    """The nodes of `state` with the first relatives they now know, and whether any `changed`."""
+    firsts, changed = [], F.lit(False)
+    for name in RELATIVES:
+        # Hashing one 64-bit number permutes it, so no two nodes tie, and the hub's place is least.
+        place = F.xxhash64(name).bitwiseXOR(F.xxhash64(hub).bitwiseXOR(LEAST_LONG))
+        first = F.min_by(name, F.when(F.col(name).isNotNull(), place))
+        firsts.append(first.alias(name))
+        changed |= first != F.max(F.when(F.col("own"), F.col(name)))
+    heard = state.withColumn("own", F.lit(True)).unionByName(news).groupBy("node")
+    merged = heard.agg(*firsts, changed.alias("changed"), F.bool_or("own").alias("own"))
+    return merged.where("own").drop("own")

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.graph.search import MAX_HOPS, expand, explore, start_level
-from linemill.graph.state import STATE_SCHEMA, initial_state, keep_nearest, trace_path
+from linemill.graph.search import MAX_HOPS, explore, start_level
+from linemill.graph.state import STATE_SCHEMA, after_next_hop, initial_state, trace_path
 from linemill.graph.structure import both_ways
 from linemill.operators.joins import RepeatedJoin, balanced_join
 from linemill.sources.adjacency import links_of
@@ -62,7 +62,7 @@ class PathSearch:
                     state = initial_state(adjacency, self.source)
                     frontier = start_level(links.rows, self.source)
                 hops += 1
-                progress = self._save(keep_nearest(state, expand(links, frontier)), hops)
+                progress = self._save(after_next_hop(state, links, frontier), hops)
         self._write_path(self.snapshot(hops - 1), progress["distance"] or 0)
 
     def snapshot(self, index: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linemill.graph.structure import reversed_links, walks_through
 from linemill.operators.joins import RepeatedJoin, balanced_join
+from linemill.operators.rows import single_row
 from linemill.storage.scratch import Sized, combined, store
 
 MAX_HOPS = 6
@@ -25,12 +26,9 @@ DOUBLING_GROWTH = 4
 def start_level(links: DataFrame, source: int | str) -> Sized:
     """The level that holds only `source`: `node`, a null `pred` and `dist` 0."""
     node_type = links.schema["src"].dataType
-    row = links.sparkSession.range(1, numPartitions=1).select(
-        F.lit(source).cast(node_type).alias("node"),
-        F.lit(None).cast(node_type).alias("pred"),
-        F.lit(0).alias("dist"),
-    )
-    return Sized.of_numbers(row, 1)
+    row = single_row(links.sparkSession, node=source, pred=None, dist=0)
+    typed = row.select(F.col("node").cast(node_type), F.col("pred").cast(node_type), "dist")
+    return Sized.of_numbers(typed, 1)
 
 
 def expand(links: RepeatedJoin, frontier: Sized, *carried: Column) -> DataFrame:
@@ -81,8 +79,8 @@ def route_counts(links: DataFrame, source: int, dest: int, max_hops: int = MAX_H
     route = [store(reached.where(F.col("node") == dest).select("node", "dist"), dist=F.max("dist"))]
     with RepeatedJoin(reversed_links(links), ["src"]) as index:
         for level in reversed(levels[: route[0].metrics["dist"] or 0]):
-            leading_in = expand(index, route[-1])
-            route.append(store(level.df.select("node", "dist").join(leading_in, "node", "left_semi")))
+            leading_in = level.df.join(expand(index, route[-1]), "node", "left_semi")
+            route.append(store(leading_in.select("node", "dist")))
     marks = combined(route).df.select("node", F.lit(True).alias("on_route"))
     return reached.join(marks, "node", "left").fillna({"on_route": False})
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linemill.graph.search import MAX_HOPS, expand
 from linemill.operators.joins import RepeatedJoin
+from linemill.operators.rows import single_row
 from linemill.storage.scratch import Sized, Stored, store
 
 STATE_SCHEMA = "node bigint, pred bigint, dist int"
@@ -12,13 +13,27 @@ STATE_SCHEMA = "node bigint, pred bigint, dist int"
 
 def initial_state(adjacency: DataFrame, source: int) -> DataFrame:
     """The source at distance 0 and every other listed node unreached."""
-    start = adjacency.sparkSession.range(1, numPartitions=1).select(F.lit(source).alias("node"))
+    start = single_row(adjacency.sparkSession, node=source)
     nodes = adjacency.select("node").unionByName(start).distinct()
     return nodes.withColumns(
         {"pred": F.lit(None).cast("bigint"), "dist": F.when(F.col("node") == source, 0)}
     )
 
 
+def after_next_hop(state: DataFrame, links: RepeatedJoin, frontier: Sized) -> DataFrame:
+    """The state after following the links of `frontier`, the furthest nodes reached so far.
+
+    No new route can beat a known one, and all new ones are equally long. So, unlike in
+    `keep_nearest`, plain minima suffice and one aggregation does everything.
+    """
+    offers = links.join(frontier.renamed(node="src")).select(
+        F.col("dst").alias("node"), "src", (F.col("dist") + 1).alias("dist")
+    )
+    pred = F.when(F.min("dist") > 0, F.coalesce(F.min("pred"), F.min("src")))
+    everything = state.unionByName(offers, allowMissingColumns=True)
+    return everything.groupBy("node").agg(pred.alias("pred"), F.min("dist").alias("dist"))
+
+
 def with_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
     """The rows of `state` and of the newly found routes together, told apart by `offered`."""
     return state.withColumn("offered", F.lit(False)).unionByName(
@@ -72,12 +87,10 @@ def trace_path(state: DataFrame, dest: int, length: int) -> DataFrame:
 
     The state has one row per node, so the trail is a single row and can always be broadcast.
     """
-    trail = state.where(F.col("node") == dest).where(F.col("dist") == length)
-    trail = trail.select(F.col("pred").alias("node"), F.array("node").alias("path"))
-    for dist in reversed(range(length)):
-        trail = (
-            state.where(F.col("dist") == dist)
-            .join(F.broadcast(trail), "node")
-            .select(F.col("pred").alias("node"), F.array_prepend("path", F.col("node")).alias("path"))
-        )
+    before = F.col("pred").alias("node")
+    end = state.where((F.col("node") == dest) & (F.col("dist") == length))
+    trail = end.select(before, F.array_compact(F.array("pred", "node")).alias("path"))
+    for dist in range(length - 1, 0, -1):
+        found = state.where(F.col("dist") == dist).join(F.broadcast(trail), "node")
+        trail = found.select(before, F.array_prepend("path", F.col("pred")).alias("path"))
     return trail.select(F.posexplode("path").alias("step", "node"))

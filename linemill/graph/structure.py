@@ -42,7 +42,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def walks_through(links: DataFrame) -> DataFrame:
-    """Per `node`, the number of two-link `walks` with it in the middle: links in times links out."""
+    """Per `node`, the two-link `walks` with it in the middle: links in times links out."""
     walks = F.count_if("forward").cast("double") * F.count_if(~F.col("forward"))
     return both_ways(links).groupBy(F.col("src").alias("node")).agg(walks.alias("walks"))
 

@@ -70,7 +70,7 @@ def _add_core_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     _add_screening(command(core.log_correlation, "path"))
 
     table = command(core.table_correlation, "keyspace", "table")
-    table.add_argument("--store", default="cassandra", help="cassandra, jdbc, catalog, parquet, ...")
+    table.add_argument("--store", default="cassandra", help="or jdbc, catalog or a file format")
     _add_settings(table, "--option", "a connection option of the store")
 
     search = command(core.shortest_path, "path", "output")

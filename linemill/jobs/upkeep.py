@@ -64,8 +64,8 @@ def validate(spark: SparkSession, path: str, output: str, fail: bool = False) ->
 def load_requests(spark: SparkSession, path: str, output: str, history: str | None = None) -> None:
     """Upsert a line table of server logs into the request table."""
     table = RequestTable(spark, output)
-    if history and not table.requests.versions():
-        table.import_rows(spark.read.parquet(history))
+    if history:
+        table.start_from(spark.read.parquet(history))
     table.load(read_line_table(spark, path))
 
 

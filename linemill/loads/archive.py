@@ -20,7 +20,8 @@ def archive_files(spark: SparkSession, path: str, table: str) -> None:
     """
     lines, next_id = read_text_lines(spark, path), 0
     if files.exists(spark, table):
-        per_file = read_line_table(spark, table).groupBy("file_name").agg(F.max("line_id").alias("last"))
+        archived = read_line_table(spark, table)
+        per_file = archived.groupBy("file_name").agg(F.max("line_id").alias("last"))
         known = store(per_file, next_id=F.zeroifnull(F.max("last") + 1))
         lines = balanced_join(lines, known, ["file_name"], "left_anti")
         next_id = known.metrics["next_id"]

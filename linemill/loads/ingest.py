@@ -3,13 +3,15 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.sources import pagecounts, weather
 from linemill.sources.access_log import parse_access_log
 from linemill.sources.adjacency import links_of, parse_adjacency
 from linemill.sources.comments import parse_comments
+from linemill.sources.lines import REJECT_SCHEMA
+from linemill.storage.table import Table, by_id_range
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,11 @@ class Ingested:
     quarantine: DataFrame
 
 
+def quarantine_table(spark: SparkSession, folder: str) -> Table:
+    """Where a job that is run again and again keeps its rejected lines: `folder/quarantine`."""
+    return Table(spark, f"{folder}/quarantine", REJECT_SCHEMA, by_id_range("line_id"))
+
+
 def ingest(lines: DataFrame, feed: Feed, folder: str) -> Ingested:
     """Write `folder/status=accepted` and `folder/status=quarantined`. Fails if `folder` exists.
 

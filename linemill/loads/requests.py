@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.times import log_time
-from linemill.loads.ingest import ACCESS_LOG, ingest
+from linemill.loads.ingest import ACCESS_LOG, ingest, quarantine_table
 from linemill.sources.external import REQUEST_SCHEMA
-from linemill.sources.lines import REJECT_SCHEMA
 from linemill.storage.scratch import new_folder
 from linemill.storage.table import Table, by_id_range
 
@@ -19,12 +18,13 @@ class RequestTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.requests = Table(spark, f"{folder}/requests", REQUEST_SCHEMA, by_id_range("request_id"))
-        self.quarantine = Table(spark, f"{folder}/quarantine", REJECT_SCHEMA, by_id_range("line_id"))
+        by_id = by_id_range("request_id")
+        self.requests = Table(spark, f"{folder}/requests", REQUEST_SCHEMA, by_id)
+        self.quarantine = quarantine_table(spark, folder)
 
-    def import_rows(self, requests: DataFrame) -> None:
-        """Take over typed requests with unique ids, such as those of another store."""
-        self.requests.upsert(requests, ["request_id"])
+    def start_from(self, history: DataFrame) -> None:
+        """Copy existing requests, roughly in id order, into the table if it is still new."""
+        self.requests.append(history, version=0, grouped=True)
 
     def load(self, log_lines: DataFrame) -> None:
         """Upsert each request under its line's id. Loading the same lines again changes nothing.
@@ -33,5 +33,6 @@ class RequestTable:
         """
         parsed = ingest(log_lines, ACCESS_LOG, new_folder(log_lines.sparkSession, "log"))
         requests = parsed.rows.withColumnRenamed("line_id", "request_id")
-        self.import_rows(requests.withColumn("datetime", log_time(F.col("datetime"))).distinct())
+        timed = requests.withColumn("datetime", log_time(F.col("datetime")))
+        self.requests.upsert(timed.distinct(), ["request_id"])
         self.quarantine.upsert(parsed.quarantine.distinct(), ["line_id"])

@@ -3,29 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.analyses.temperature import (
-    RANGE_SCHEMA,
-    STATION_DAY,
-    counted_values,
-    widest_of_counted,
-)
+from linemill.analyses.temperature import usable, widest_ranges
 from linemill.functions.times import compact_date
+from linemill.loads.ingest import quarantine_table
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import greatest_row
-from linemill.sources.lines import REJECT_SCHEMA, accepted, rejected, without_accepted_text
+from linemill.sources.lines import accepted, rejected, without_accepted_text
 from linemill.sources.weather import SHORT_SCHEMA, parse_weather, require_fields
-from linemill.storage.scratch import store
-from linemill.storage.table import Table, by_id_range, by_period
+from linemill.storage.scratch import scope, store
+from linemill.storage.table import Table, by_period
 
 DAYS_PER_PARTITION = 7
 READING_KEY = ("station", "date", "observation")
-CURRENT_SCHEMA = (
-    "station string, date string, observation string, value int, qflag string, "
-    "line_id bigint, file_name string"
-)
-COUNTED_SCHEMA = (
-    "delivery string, station string, date string, value bigint, highs bigint, lows bigint"
-)
+READING_SCHEMA = "station string, date string, observation string, value int, qflag string"
+CURRENT_SCHEMA = f"{READING_SCHEMA}, line_id bigint, file_name string"
+TEMPERATURE_SCHEMA = f"{READING_SCHEMA}, delivery string"
+WIDEST_SCHEMA = "date string, station string, range double, delivery string"
 
 
 def _by_date() -> Column:
@@ -41,16 +34,16 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.readings = Table(spark, f"{folder}/readings", CURRENT_SCHEMA, _by_date())
-        self.quarantine = Table(spark, f"{folder}/quarantine", REJECT_SCHEMA, by_id_range("line_id"))
+        self.quarantine = quarantine_table(spark, folder)
 
     def merge(self, lines: DataFrame) -> None:
         """Merge a delivery. A reading wins even if it is flagged or has no value."""
         checked = require_fields(parse_weather(lines, SHORT_SCHEMA), *READING_KEY)
-        parsed = store(without_accepted_text(checked), weeks=F.collect_set(_by_date()))
-        weeks = parsed.metrics["weeks"]
-        candidates = self.readings.read(weeks).unionByName(accepted(parsed.df).drop("mflag"))
+        parsed = store(without_accepted_text(checked), periods=F.collect_set(_by_date()))
+        periods = parsed.metrics["periods"]
+        candidates = self.readings.read(periods).unionByName(accepted(parsed.df).drop("mflag"))
         latest = greatest_row(candidates, READING_KEY, ["file_name", "line_id", "value", "qflag"])
-        self.readings.replace(latest, weeks)
+        self.readings.replace(latest, periods)
         self.quarantine.upsert(rejected(parsed.df), ["line_id"])
         parsed.discard()
 
@@ -58,33 +51,32 @@ class CurrentReadings:
 class WidestRanges:
     """Each date's widest temperature ranges, recomputed only for the dates a delivery touches.
 
-    A late low can pair with a high of long ago, so the counted highs and lows of all deliveries
-    are kept in `folder/values`. They are only ever added to. The result is in `folder/widest`,
+    A late low can pair with a high of long ago, so the usable highs and lows of all deliveries are
+    kept in `folder/temperatures`, which is only ever added to. The result is in `folder/widest`,
     where `delivery` names the delivery that last touched a row's date.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.values = Table(spark, f"{folder}/values", COUNTED_SCHEMA, _by_date())
-        self.widest = Table(spark, f"{folder}/widest", f"{RANGE_SCHEMA}, delivery string", _by_date())
+        self.temperatures = Table(spark, f"{folder}/temperatures", TEMPERATURE_SCHEMA, _by_date())
+        self.widest = Table(spark, f"{folder}/widest", WIDEST_SCHEMA, _by_date())
 
     def update(self, readings: DataFrame, delivery: Column) -> None:
-        """Take in readings. What is already known under the same `delivery` does not count twice."""
+        """Take in the readings of whole deliveries. One that is already known adds nothing."""
         dated = readings.where(F.col("date").isNotNull())
         columns = *READING_KEY, "value", "qflag", delivery.alias("delivery")
-        arrived = store(dated.select(*columns), weeks=F.collect_set(_by_date()))
-        weeks = arrived.metrics["weeks"]
-        counted = counted_values(arrived.df, "delivery")
-        known = self.values.read(weeks)
-        self.values.append(counted.join(known, ["delivery", *STATION_DAY, "value"], "left_anti"))
-
-        dates = store(arrived.df.groupBy("date").agg(F.max("delivery").alias("delivery")))
-        so_far = (
-            balanced_join(self.values.read(weeks), dates, ["date"], "left_semi")
-            .groupBy(*STATION_DAY, "value")
-            .agg(F.sum("highs").alias("highs"), F.sum("lows").alias("lows"))
-        )
-        recomputed = balanced_join(widest_of_counted(so_far), dates, ["date"])
-        untouched = balanced_join(self.widest.read(weeks), dates, ["date"], "left_anti")
-        self.widest.replace(untouched.unionByName(recomputed), weeks)
-        arrived.discard()
-        dates.discard()
+        with scope(readings.sparkSession):
+            arrived = store(dated.select(*columns)).df
+            touches = arrived.select("date", "delivery").distinct()
+            dates = store(
+                touches.groupBy("date").agg(F.max("delivery").alias("delivery")),
+                periods=F.collect_set(_by_date()),
+            )
+            periods = dates.metrics["periods"]
+            known = self.temperatures.read(periods).select("delivery").distinct()
+            new = balanced_join(usable(arrived), known, ["delivery"], "left_anti")
+            self.temperatures.append(new)
+
+            so_far = balanced_join(self.temperatures.read(periods), dates, ["date"], "left_semi")
+            recomputed = balanced_join(widest_ranges(so_far), dates, ["date"])
+            untouched = balanced_join(self.widest.read(periods), dates, ["date"], "left_anti")
+            self.widest.replace(untouched.unionByName(recomputed), periods)

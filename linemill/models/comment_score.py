@@ -20,7 +20,9 @@ PENALTY_COMMENTS = 20
 ITERATIONS = 12
 
 
-def predict_held_out(comments: DataFrame, folder: str, features: int = HASHED_FEATURES) -> DataFrame:
+def predict_held_out(
+    comments: DataFrame, folder: str, features: int = HASHED_FEATURES
+) -> DataFrame:
     """`line_id`, `above_mean` and its predicted `probability` for the held-out comments.
 
     Logistic regression on hashed words, author, subreddit and the kind of parent; hashing fixes

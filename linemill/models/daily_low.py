@@ -7,6 +7,7 @@ from linemill.analyses.stations import daily_figures
 from linemill.analyses.temperature import HIGH, LOW
 from linemill.models.evaluation import report_quality
 from linemill.operators.joins import balanced_join
+from linemill.operators.rows import single_row
 from linemill.storage.scratch import store
 
 MODEL_SCHEMA = "station string, intercept double, slope double"
@@ -46,9 +47,8 @@ def fit_lines(days: DataFrame) -> DataFrame:
     slope = (F.col("xy") + PRIOR_SPREAD * overall["slope"]) / (F.col("xx") + PRIOR_SPREAD)
     level = (F.col("total_range") + PRIOR_DAYS * overall["range"]) / (F.col("days") + PRIOR_DAYS)
     own = stations.df.select("station", level - slope * F.col("mean_high"), slope)
-    one_row = days.sparkSession.range(1, numPartitions=1)
-    general = one_row.select(F.lit(None), F.lit(overall["range"]), F.lit(0.0))
-    return own.union(general).toDF("station", "intercept", "slope")
+    general = single_row(days.sparkSession, station=None, intercept=overall["range"], slope=0.0)
+    return general.union(own)
 
 
 def load_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,20 +24,22 @@ def forecast_day(hourly: DataFrame, day: date, history_days: int = SEASON_DAYS)
     slot = F.struct(age * HOURS + F.hour("hour_start"), "views")
     recent = F.map_from_entries(F.collect_list(F.when(age.between(0, history_days), slot)))
     titles = hourly.groupBy("title").agg(recent.alias("recent"), F.bool_or(age > 0).alias("seen"))
-    hours = titles.where("seen").withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
+    slots = F.sequence(F.lit(0), F.lit((history_days + 1) * HOURS - 1))
+    series = F.transform(slots, lambda index: F.coalesce(F.col("recent")[index], F.lit(0)))
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1)))
+    hours = titles.where("seen").withColumn("series", series).withColumn("hour", every_hour)
 
     def views(days_before: int, hours_later: int) -> Column:
         hour = F.pmod(F.col("hour") + hours_later, F.lit(HOURS))
-        return F.zeroifnull(F.try_element_at("recent", days_before * HOURS + hour))
+        return F.get("series", days_before * HOURS + hour)
 
     samples = [views(back, shift) for back in range(1, history_days + 1) for shift in (-1, 0, 1)]
-    ordered = F.col("ordered").cast("array<double>")
-    median = (ordered[(len(samples) - 1) // 2] + ordered[len(samples) // 2]) / 2
+    lower, upper = F.get("ordered", (len(samples) - 1) // 2), F.get("ordered", len(samples) // 2)
     return hours.withColumn("ordered", F.sort_array(F.array(*samples))).select(
         "title",
         "hour",
         views(0, 0).alias("actual_views"),
-        F.greatest(median, F.lit(0.0)).alias("forecast_views"),
+        F.greatest(lower / 2 + upper / 2, F.lit(0.0)).alias("forecast_views"),
     )
 
 

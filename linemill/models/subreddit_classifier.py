@@ -70,12 +70,12 @@ def classify_held_out(comments: DataFrame, folder: str) -> DataFrame:
     parsed = store(
         comments.select("line_id", "subreddit", "body"), training=F.count_if(~is_held_out())
     )
-    held_out = parsed.df.where(is_held_out())
+    training, held_out = parsed.df.where(~is_held_out()), parsed.df.where(is_held_out())
     if not parsed.metrics["training"]:
         no_class = F.lit(None).cast("string")
         return held_out.select("line_id", no_class.alias("actual"), no_class.alias("predicted"))
 
-    classifier = SubredditClassifier.fit(parsed.df.where(~is_held_out()), parsed.metrics["training"])
+    classifier = SubredditClassifier.fit(training, parsed.metrics["training"])
     classifier.save(spark, folder)
     actual = F.when(F.col("subreddit").isin(classifier.classes), F.col("subreddit"))
     predictions = store(

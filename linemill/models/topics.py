@@ -26,7 +26,7 @@ def discover_topics(
     folder: str,
     topics: int = 10,
     top_words: int = 10,
-    updates: int = 20,
+    updates: int = 12,
     seed: int = 1,
 ) -> DataFrame:
     """Per `subreddit` and `topic`: its `share` of the subreddit and the topic's typical `words`.
@@ -69,9 +69,10 @@ def topic_mix(model: PipelineModel, comments: DataFrame) -> DataFrame:
         "subreddit", vector_to_array(F.col("topicDistribution")).alias("mix")
     )
     totals = [F.sum(F.col("mix")[topic]) for topic in range(model.stages[-1].getK())]
-    summed = mixes.groupBy("subreddit").agg(F.array(*totals).alias("totals"), sum(totals).alias("all"))
     return (
-        summed.where("all > 0")
+        mixes.groupBy("subreddit")
+        .agg(F.array(*totals).alias("totals"), sum(totals).alias("all"))
+        .where("all > 0")
         .select("subreddit", "all", F.posexplode("totals").alias("topic", "total"))
         .select("subreddit", "topic", (F.col("total") / F.col("all")).alias("share"))
     )

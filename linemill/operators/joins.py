@@ -80,6 +80,11 @@ class HotKeys:
         slices = F.ceil(share * tasks * SLICES_PER_TASK).cast("int")
         self._hot = store(loads.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and the rows of hot keys."""
+        marked, is_hot = self._with_slices(rows), F.col("_slices") > 1
+        return marked.where(~is_hot).select(rows.columns), marked.where(is_hot).select(rows.columns)
+
     def split(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
         salt = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")

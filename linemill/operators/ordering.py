@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import join_on
+from linemill.operators.joins import HotKeys, join_on
 from linemill.storage.scratch import store
 
 BLOCK = "_block"
@@ -46,17 +46,23 @@ def running_totals(
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add `previous`: the `order` and `columns` values of the group's row before, or null."""
-    blocks, one_per_task = _in_blocks(df, keys, order)
+    """Add `previous`: the `order` and `columns` values of the group's row before, or null.
+
+    Only hot groups are cut into blocks. All other rows take a plain window and one shuffle.
+    """
     row = F.struct(*order, *columns)
+    ordinary, hot = HotKeys(df, keys).separate(df)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    whole = ordinary.withColumn("previous", F.lag(row).over(in_group))
+
+    blocks, one_per_task = _in_blocks(hot, keys, order)
     last_rows = blocks.groupBy(BLOCK, *keys).agg(F.max(row).alias("last_row"))
     by_block = Window.partitionBy(*keys).orderBy(BLOCK)
     summaries = last_rows.withColumn(CARRIED, F.lag("last_row").over(by_block))
-
     inside = Window.partitionBy(BLOCK, *keys).orderBy(*order)
     partial = one_per_task.withColumn("previous", F.lag(row).over(inside))
     previous = F.coalesce("previous", CARRIED).alias("previous")
-    return _continued(partial, summaries, keys).select(*df.columns, previous)
+    return whole.unionByName(_continued(partial, summaries, keys).select(*df.columns, previous))
 
 
 def _in_blocks(

@@ -1,11 +1,17 @@
 """Row-wise operators."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COPIES_PER_PIECE = 100_000
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row that lives in the plan, so reading it starts no task."""
+    markers = ", ".join("?" for _ in values)
+    return spark.sql(f"VALUES ({markers})", list(values.values())).toDF(*values)
+
+
 def compute_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a column whose costly expression is evaluated once per row.
 

@@ -10,7 +10,6 @@ from linemill.plans.parsed_sql import COMMENTS, WORD
 from linemill.sources import warehouse
 from linemill.storage.scratch import new_folder
 from linemill.streaming.comments import RelativeScoreStream, SubredditAverageStream
-from linemill.streaming.job import in_file_order, in_id_order
 
 
 def subreddit_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,9 +189,8 @@ def comment_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_subreddit_average(spark: SparkSession, folder: str) -> DataFrame:
     """Each subreddit's count, total and mean, kept up to date by a stream."""
-    lines = warehouse.table(spark, folder, "comment_lines")
     job = SubredditAverageStream(spark, new_folder(spark, "averages"))
-    return job.replay(lines, in_id_order(lines))
+    return job.backfill(warehouse.path(folder, "comment_lines"))
 
 
 STREAM_SUBREDDIT_AVERAGE_SQL = f"""
@@ -204,9 +202,8 @@ FROM strict_comments GROUP BY subreddit"""
 
 def stream_relative_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment scored on arrival against its subreddit's mean so far."""
-    lines = warehouse.table(spark, folder, "comment_lines")
     job = RelativeScoreStream(spark, new_folder(spark, "scores"))
-    return job.replay(lines, in_file_order(lines))
+    return job.backfill(warehouse.path(folder, "comment_lines"))
 
 
 STREAM_RELATIVE_SCORE_SQL = f"""

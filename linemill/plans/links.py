@@ -9,7 +9,6 @@ from linemill.plans.parsed_sql import LINKS
 from linemill.sources import warehouse
 from linemill.sources.adjacency import links_of
 from linemill.storage.scratch import new_folder, store
-from linemill.streaming.job import in_id_order
 from linemill.streaming.links import HopDistanceStream
 
 SOURCE, DEST = 100, 200
@@ -83,9 +82,8 @@ HOP_DISTANCES_SQL = f"WITH RECURSIVE {DISTANCES} SELECT * FROM distances"
 
 def stream_hop_distances(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
     """Distances from a source page, kept up to date while new links arrive."""
-    lines = warehouse.table(spark, folder, "link_lines")
     job = HopDistanceStream(spark, new_folder(spark, "distances"), source)
-    return job.replay(lines, in_id_order(lines))
+    return job.backfill(warehouse.path(folder, "link_lines"))
 
 
 STREAM_HOP_DISTANCES_SQL = HOP_DISTANCES_SQL
@@ -103,7 +101,8 @@ trail AS (
     SELECT search_id, n.*
     FROM path_searches JOIN nearest n ON origin = source_node AND node = dest_node
     UNION ALL
-    SELECT search_id, n.* FROM trail JOIN nearest n ON n.origin = trail.origin AND n.node = trail.pred
+    SELECT search_id, n.*
+    FROM trail JOIN nearest n ON n.origin = trail.origin AND n.node = trail.pred
 )
 SELECT search_id, dist AS step, node FROM trail"""
 

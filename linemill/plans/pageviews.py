@@ -8,7 +8,6 @@ from linemill.models.page_forecast import forecast_latest_day
 from linemill.plans.parsed_sql import PAGECOUNTS
 from linemill.sources import warehouse
 from linemill.storage.scratch import new_folder
-from linemill.streaming.job import in_id_order
 from linemill.streaming.pageviews import PopularPagesStream
 
 
@@ -25,8 +24,8 @@ QUALIFY row_number() OVER (PARTITION BY hour_key ORDER BY views DESC, title DESC
 
 def stream_popular_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each hour's most viewed page, kept up to date by a stream even when counts come late."""
-    lines = warehouse.table(spark, folder, "pagecount_lines")
-    return PopularPagesStream(spark, new_folder(spark, "leaders")).replay(lines, in_id_order(lines))
+    job = PopularPagesStream(spark, new_folder(spark, "leaders"))
+    return job.backfill(warehouse.path(folder, "pagecount_lines"))
 
 
 STREAM_POPULAR_PAGES_SQL = POPULAR_PAGES_SQL

@@ -291,7 +291,8 @@ def reading_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 READING_PAIRS_SQL = f"""
-WITH {READINGS} SELECT station, date, high, low, tenths, count(*) AS copies FROM pairs GROUP BY ALL"""
+WITH {READINGS}
+SELECT station, date, high, low, tenths, count(*) AS copies FROM pairs GROUP BY ALL"""
 
 
 def widest_range_per_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +338,7 @@ PARSED_REQUESTS_SQL = ACCESS_LOG_INGEST_SQL
 
 
 def matched_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every log line with the text fields that the format finds in it, null if it does not match."""
+    """Every log line with its text fields, null if it does not match the format."""
     parsed = parse_access_log(warehouse.table(spark, folder, "access_log_lines"))
     return parsed.select("line_id", "host", "datetime", "path")
 

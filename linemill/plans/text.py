@@ -6,7 +6,6 @@ from linemill.analyses import words
 from linemill.plans.parsed_sql import LINE_WORDS, WORD
 from linemill.sources import warehouse
 from linemill.storage.scratch import new_folder
-from linemill.streaming.job import in_id_order
 from linemill.streaming.words import WordCountStream
 
 
@@ -20,8 +19,8 @@ WORD_COUNT_SQL = f"WITH {LINE_WORDS} SELECT word, count(*) AS count FROM words G
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept up to date by a stream, after all text has arrived."""
-    lines = warehouse.text(spark, folder)
-    return WordCountStream(spark, new_folder(spark, "words")).replay(lines, in_id_order(lines))
+    job = WordCountStream(spark, new_folder(spark, "words"))
+    return job.backfill(warehouse.path(folder, "text_lines"))
 
 
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL

@@ -10,7 +10,6 @@ from linemill.plans.parsed_sql import READINGS
 from linemill.sources import warehouse
 from linemill.sources.weather import SHORT_SCHEMA
 from linemill.storage.scratch import new_folder
-from linemill.streaming.job import in_id_order
 from linemill.streaming.weather import TemperatureRangeStream
 
 
@@ -35,9 +34,8 @@ TEMP_RANGE_SQL_SQL = TEMP_RANGE_DF_SQL
 
 def stream_temp_range(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's widest range, kept up to date from highs and lows that arrive apart."""
-    lines = warehouse.table(spark, folder, "weather_lines")
     job = TemperatureRangeStream(spark, new_folder(spark, "ranges"))
-    return job.replay(lines, in_id_order(lines))
+    return job.backfill(warehouse.path(folder, "weather_lines"))
 
 
 STREAM_TEMP_RANGE_SQL = TEMP_RANGE_DF_SQL

@@ -9,7 +9,6 @@ from linemill.plans.parsed_sql import REQUESTS
 from linemill.sources import warehouse
 from linemill.sources.external import ExternalStore
 from linemill.storage.scratch import new_folder
-from linemill.streaming.job import in_id_order
 from linemill.streaming.weblogs import HostSessionStream, HourlyTrafficStream, LogCorrelationStream
 
 R = "nullif(corr(requests, total_bytes), 'NaN')"
@@ -199,13 +198,14 @@ walks AS (
 nearest AS (
     SELECT * FROM walks QUALIFY row_number() OVER (PARTITION BY page ORDER BY depth, via) = 1
 )
-SELECT page, depth, via FROM (SELECT DISTINCT page FROM page_views) LEFT JOIN nearest USING (page)"""
+SELECT page, depth, via
+FROM (SELECT DISTINCT page FROM page_views) LEFT JOIN nearest USING (page)"""
 
 
 def request_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the stored request table after the server logs have been upserted into it."""
     target = RequestTable(spark, new_folder(spark, "requests"))
-    target.import_rows(warehouse.stored_requests(spark, folder))
+    target.start_from(warehouse.stored_requests(spark, folder))
     target.load(warehouse.table(spark, folder, "access_log_lines"))
     return target.requests.read()
 
@@ -219,8 +219,8 @@ SELECT * FROM logged_once"""
 
 def stream_log_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of requests and bytes, kept up to date as log lines arrive."""
-    lines = warehouse.table(spark, folder, "access_log_lines")
-    return LogCorrelationStream(spark, new_folder(spark, "hosts")).replay(lines, in_id_order(lines))
+    job = LogCorrelationStream(spark, new_folder(spark, "hosts"))
+    return job.backfill(warehouse.path(folder, "access_log_lines"))
 
 
 STREAM_LOG_CORRELATION_SQL = f"""
@@ -231,8 +231,8 @@ FROM logged_hosts"""
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and bytes per hour, from a stream with late and redelivered lines."""
-    lines = warehouse.table(spark, folder, "access_log_lines")
-    return HourlyTrafficStream(spark, new_folder(spark, "hours")).replay(lines, in_id_order(lines))
+    job = HourlyTrafficStream(spark, new_folder(spark, "hours"))
+    return job.backfill(warehouse.path(folder, "access_log_lines"))
 
 
 STREAM_HOURLY_TRAFFIC_SQL = f"""
@@ -244,9 +244,8 @@ FROM logged_once WHERE datetime IS NOT NULL GROUP BY hour_start"""
 
 def stream_host_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits kept up to date by a stream, merged when a late request bridges two of them."""
-    requests = warehouse.stored_requests(spark, folder)
     job = HostSessionStream(spark, new_folder(spark, "sessions"))
-    return job.replay(requests, in_id_order(requests, "request_id"))
+    return job.backfill(warehouse.path(folder, "stored_requests"))
 
 
 STREAM_HOST_SESSIONS_SQL = HOST_SESSIONS_SQL

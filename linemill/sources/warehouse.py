@@ -27,9 +27,14 @@ SCHEMAS = {
 }
 
 
+def path(folder: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{folder}/{name}.parquet"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(path(folder, name))
 
 
 def text(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linemill.operators.rows import single_row
 from linemill.storage import files
 from linemill.storage.scratch import store
 
@@ -54,16 +55,13 @@ class Table:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition: Column | None = None,
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition = F.lit(0) if partition is None else partition
+        self.schema = StructType.fromDDL(schema)
+        self.partitioned = partition is not None
+        self.partition = partition if self.partitioned else F.lit(0)
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
@@ -84,16 +82,34 @@ class Table:
         """The rows of all or some partitions, now or as they were before a version."""
         listing = self.listing(before)
         wanted = listing if partitions is None else partitions
-        return self._scan([folder for part in wanted for folder in listing.get(part, [])])
+        paths = [f"{self.path}/data/{name}" for part in wanted for name in listing.get(part, [])]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows without rewriting any."""
-        self.replace(rows, (), version)
+    def append(self, rows: DataFrame, version: int | None = None, grouped: bool = False) -> None:
+        """Add rows without rewriting any. If they come `grouped` by partition, they do not move."""
+        self._commit(self._placed(rows) if grouped else self._grouped(rows), (), version)
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[int], version: int | None = None
+    ) -> None:
+        """Empty `partitions` and add `rows`, as one step."""
+        self._commit(self._grouped(rows), partitions, version)
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole content of the table."""
         self.replace(rows, self.listing(), version)
 
+    def merge(self, rows: DataFrame, combine: Combine, version: int | None = None) -> None:
+        """Replace the partitions that `rows` fall into by `combine(their content, rows)`.
+
+        `rows` is computed exactly once, as a batch of a stateful stream must be.
+        """
+        changes = store(rows.select(*self.schema.names), partitions=F.collect_set(self.partition))
+        touched = changes.metrics["partitions"]
+        if touched:
+            self.replace(combine(self.read(touched), changes.df), touched, version)
+        changes.discard()
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows in place of the stored rows with the same keys, which decide the partition."""
 
@@ -111,55 +127,42 @@ class Table:
 
         self.merge(rows, totals, version)
 
-    def merge(self, rows: DataFrame, combine: Combine, version: int | None = None) -> None:
-        """Replace the partitions that `rows` fall into by `combine(their content, rows)`."""
-        rows = rows.select(*self.schema.names)
-        if not self.listing():
-            self.append(combine(self._scan([]), rows), version)
-            return
-        changes = store(rows, partitions=F.collect_set(self.partition))
-        touched = changes.metrics["partitions"]
-        self.replace(combine(self.read(touched), changes.df), touched, version)
-        changes.discard()
+    def unused_folders(self) -> list[str]:
+        """Data folders that the latest version does not need, for a retention job to remove."""
+        used = {folder.split("/")[0] for folders in self.listing().values() for folder in folders}
+        names = files.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in used]
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[int], version: int | None = None
-    ) -> None:
-        """Empty `partitions` and add `rows`, as one step."""
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return typed.withColumn(PARTITION, self.partition)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Let small partitions share a task and large ones span many, so files are few and even."""
+        placed = self._placed(rows)
+        if not self.partitioned:
+            return placed
+        return placed.repartitionByRange(PARTITION, F.xxhash64(*self.schema.names))
+
+    def _commit(self, placed: DataFrame, emptied: Collection[int], version: int | None) -> None:
         latest = max(self.versions(), default=-1)
         if version is None:
             version = latest + 1
         if version <= latest:
             return
-        listing = {part: old for part, old in self.listing().items() if part not in partitions}
-        for partition, folder in self._write(rows).items():
-            listing.setdefault(partition, []).append(folder)
-        files.create_text(self.spark, self._listing_path(version), json.dumps(listing))
+        name = uuid.uuid4().hex
+        placed.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{name}")
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the latest version does not need, for a retention job to remove."""
-        used = {folder.split("/")[0] for folders in self.listing().values() for folder in folders}
-        names = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        listing = {part: old for part, old in self.listing().items() if part not in emptied}
+        for child in files.list_names(self.spark, f"{self.path}/data/{name}"):
+            column, _, value = child.partition("=")
+            if column == PARTITION:
+                listing.setdefault(int(value), []).append(f"{name}/{child}")
+        files.create_text(self.spark, self._listing_path(version), json.dumps(listing))
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        name = uuid.uuid4().hex
-        folder = f"{self.path}/data/{name}"
-        placed = rows.select(*self.schema.names, self.partition.alias(PARTITION))
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
-        return {
-            int(child.removeprefix(f"{PARTITION}=")): f"{name}/{child}"
-            for child in files.list_names(self.spark, folder)
-            if child.startswith(f"{PARTITION}=")
-        }
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            nothing = self.spark.range(0).limit(0)
-            return nothing.select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        paths = (f"{self.path}/data/{folder}" for folder in folders)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _no_rows(self) -> DataFrame:
+        nothing = single_row(self.spark, row=None).limit(0)
+        return nothing.select(F.col("row").cast(self.schema)).select("row.*")
 
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

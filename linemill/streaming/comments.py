@@ -7,10 +7,16 @@ from linemill.analyses.scores import subreddit_totals
 from linemill.functions.numbers import WIDE_INTEGER, wide
 from linemill.operators.joins import balanced_join
 from linemill.sources.comments import parse_comments
-from linemill.sources.lines import REJECT_SCHEMA, accepted, rejected, without_accepted_text
+from linemill.sources.lines import (
+    REJECT_SCHEMA,
+    accepted,
+    read_line_table,
+    rejected,
+    without_accepted_text,
+)
 from linemill.storage.scratch import store
 from linemill.storage.table import Table, by_hash
-from linemill.streaming.job import StreamJob
+from linemill.streaming.job import StreamJob, in_file_order
 
 AVERAGE_SCHEMA = "subreddit string, comments bigint, total_score bigint, avg_score double"
 TOTALS_SCHEMA = f"subreddit string, comments bigint, total {WIDE_INTEGER}, file_name string"
@@ -72,6 +78,11 @@ class RelativeScoreStream(StreamJob):
     def result(self) -> DataFrame:
         return self.scored.read()
 
+    def backfill(self, table: str) -> DataFrame:
+        """A stored table need not keep files whole or in order, so it is always cut anew."""
+        lines = read_line_table(self.spark, table)
+        return self.replay(lines, in_file_order(lines))
+
 
 def _pooled_averages(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     comments, total = F.sum("comments"), F.sum("total_score")

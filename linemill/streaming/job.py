@@ -60,8 +60,21 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(self.input_schema).options(**options)
         return self.start(reader.parquet(inbox, recursiveFileLookup=True), every)
 
+    def backfill(self, table: str) -> DataFrame:
+        """Stream a stored table through a new job in several batches, and return the result.
+
+        A table of many files is streamed where it lies. One of too few is first cut into deliveries
+        along its first column, the arrival id.
+        """
+        rows = self.spark.read.schema(self.input_schema).parquet(table)
+        files_per_batch = len(rows.inputFiles()) // DELIVERIES
+        if not files_per_batch:
+            return self.replay(rows, in_id_order(rows, rows.columns[0]))
+        self.watch(table, maxFilesPerTrigger=str(files_per_batch)).awaitTermination()
+        return self.result()
+
     def replay(self, rows: DataFrame, delivery: Column) -> DataFrame:
-        """Backfill a new job from a stored table, and return its result.
+        """Deliver rows to a new job in a given order, and return the result.
 
         Rows arrive in ascending order of the small integer `delivery`. The job stops after each
         delivery and starts again from its saved progress, as it would on a schedule.
@@ -79,7 +92,7 @@ class StreamJob(ABC):
             self.apply(batch, number)
 
 
-def in_id_order(rows: DataFrame, key: str = "line_id", deliveries: int = DELIVERIES) -> Column:
+def in_id_order(rows: DataFrame, key: str, deliveries: int = DELIVERIES) -> Column:
     """Delivery numbers that cut a table into about equal ranges of its arrival ids."""
     shares = [part / deliveries for part in range(1, deliveries)]
     return _bounds_reached(key, rows.approxQuantile(key, shares, 0.01))

@@ -14,7 +14,7 @@ LEADER_SCHEMA = "hour_key string, views bigint, title string"
 
 
 class PopularPagesStream(StreamJob):
-    """Keeps `folder/leaders`, one row per hour. The state is that one row, so it is kept forever."""
+    """Keeps `folder/leaders`, one row per hour. That row is all the state an hour needs."""
 
     output_mode = "update"
 

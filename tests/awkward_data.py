@@ -14,7 +14,7 @@ ODD_TEXT = [
     "Hello, hello  WORLD!",
     "don't stop_me-now",
     "...3.14 Élan élan—vital",
-    "tab\tform\ffeed\vvertical no break “curly” é ДОМ 文 🙂",
+    "tab\tform\ffeed\vvertical no\u00a0break “curly” e\u0301 ДОМ 文 🙂",
 ]
 
 ODD_COMMENTS = [
@@ -48,7 +48,7 @@ ODD_COMMENTS = [
 ODD_PAGECOUNTS = [
     "",
     "20240310-020000 en Short 99",
-    " 20240310-020000\ten Padded  007 1 extra ",
+    " 20240310-020000\ten\u00a0Padded  007 1 extra ",
     "20240310-020000 en Fraction 3.5 1",
     "20240310-020000 en Vast 99999999999999999999 1",
     "20240310-020000 EN Shouting 900 1",
@@ -90,7 +90,7 @@ ODD_LOG_LINES = [
     'h1 - - [10/Mar/2024:02:30:00 -0400] "GET /a b HTTP/1.0" 200 9',
     'h1 - - [10/Mar/2024:02:30:00 -0400] "get /a HTTP/1.0" 200 9',
     'h1 - - [10/Mar/2024:02:30:00 -0400] "GET /a HTTP/1.0" 200 9 ',
-    'h1 - - [10/Mar/2024:02:30:00 -0400] "GET /a HTTP/1.0" 200 9 ',
+    'h1 - - [10/Mar/2024:02:30:00 -0400] "GET /a HTTP/1.0" 200 9\u2028',
     'h1 - - [10/Mar/2024:02:30:00 -0400] "GET /a HTTP/1.0" 200 99999999999999999999',
     'H1 - - [10/Mar/2024:02:30:00 +0900] "POST /ü?q=1 HTTP/1.1" 500 5000000000',
     'h2 - - [31/Jun/2024:10:00:00 -0400] "GET /a HTTP/1.0" 200 007',
@@ -116,7 +116,7 @@ ODD_LINKS = [
     "7 : 8",
     "7: 8,9",
     "7: 99999999999999999999",
-    "100:: 100\t5 5 ",
+    "100:: 100\t5\u00a05 ",
     "-3 +4 9000000000000",
     "500:",
     "501: 501",
@@ -176,7 +176,7 @@ def _comments(chance: random.Random) -> list[str]:
         json.dumps(
             {
                 "id": f"c{number}",
-                "parent_id": f"c{number - 1}" if number < 40 else _skewed(chance, "c0", ["c9", "p1"]),
+                "parent_id": f"c{number - 1 if number < 40 else _skewed(chance, 0, [9, -1])}",
                 "subreddit": _skewed(chance, "hot", list("abcdef")),
                 "author": _skewed(chance, "bot", ["[deleted]", "u1", "u2", "u3"]),
                 "score": chance.randrange(-5, 12),
@@ -190,9 +190,10 @@ def _comments(chance: random.Random) -> list[str]:
 
 def _pagecounts(chance: random.Random) -> list[str]:
     hours = ["20240309-220000", "20240309-230000", "20240310-000000", "20240310-030000"]
+    languages = ["en"] * 5 + ["en.b"]
     titles = ["Main_Page", "Special:Search", *(f"Page_{number}" for number in range(25))]
     return [
-        f"{_skewed(chance, '20240310-020000', hours)} {_skewed(chance, 'de', ['en'] * 5 + ['en.b'])}"
+        f"{_skewed(chance, '20240310-020000', hours)} {_skewed(chance, 'de', languages)}"
         f" {_skewed(chance, 'Hot', titles)} {chance.randrange(9)} 1"
         for _ in range(500)
     ]

@@ -18,7 +18,11 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These four only lower the fixed cost of a query, which is all there is to tiny data.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # A zone with daylight saving time shows up any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -11,6 +11,7 @@ from linemill.analyses import traffic, words
 from linemill.functions.text import words as words_of
 from linemill.plans import comments, steps, text, weblogs
 from linemill.sources import warehouse
+from linemill.sources.external import REQUEST_SCHEMA
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, frame, write_warehouse
 
@@ -43,7 +44,8 @@ def assert_frequent_words(lines):
 
 def test_vocabulary_sizes(spark, folder):
     used = defaultdict(list, {None: []})
-    for name, found in warehouse.text(spark, folder).select("file_name", words_of("line")).collect():
+    lines = warehouse.text(spark, folder)
+    for name, found in lines.select("file_name", words_of("line")).collect():
         used[name] += found
         used[None] += found
     rows = text.approx_vocabulary_size(spark, folder).collect()
@@ -87,7 +89,7 @@ def test_distinct_hosts(spark, folder):
 def test_host_sketches_of_several_loads_merge(spark, tmp_path):
     noon = datetime(2024, 5, 1, 12)
     for hosts in (["a", ""], ["a", "b"]):
-        requests = frame(spark, [(host, noon) for host in hosts], "host string, datetime timestamp_ntz")
+        requests = frame(spark, [(1, host, noon, "/", 0) for host in hosts], REQUEST_SCHEMA)
         sketches = traffic.save_host_sketches(requests, str(tmp_path / "sketches"))
     assert_same_rows(traffic.trailing_distinct_hosts(sketches), [(noon.date(), 4, 3, 3)])
 

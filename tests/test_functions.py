@@ -18,7 +18,7 @@ def test_words_split_at_ascii_punctuation_and_space_only(spark):
         "Hello, hello  WORLD!": ["hello", "hello", "world"],
         "don't stop_me-now": ["don", "t", "stop", "me", "now"],
         "...3.14 Élan élan—vital": ["3", "14", "élan", "élan—vital"],
-        "a\vb\fc d": ["a", "b", "c d"],
+        "a\vb\fc\u00a0d": ["a", "b", "c\u00a0d"],
         "ΟΔΟΣ İ": "ΟΔΟΣ İ".lower().split(),
         "": [],
         None: None,
@@ -27,7 +27,7 @@ def test_words_split_at_ascii_punctuation_and_space_only(spark):
 
 
 def test_fields_split_at_unicode_space(spark):
-    cases = {" a\t b c,d\u0085": ["a", "b", "c,d"], "a​b": ["a​b"], "  ": []}
+    cases = {" a\t\u00a0b\u2003c,d\u0085": ["a", "b", "c,d"], "a\u200bb": ["a\u200bb"], "  ": []}
     assert evaluate(spark, text.fields, cases) == cases
 
 
@@ -38,7 +38,7 @@ def test_a_tab_separated_line_keeps_its_fields_apart(spark):
 
 def test_integers_are_a_sign_and_ascii_digits(spark):
     cases = {"007": 7, "+5": 5, "-9223372036854775808": -(2**63)}
-    cases |= dict.fromkeys(["9223372036854775808", " 1", "1 ", "2.0", "1e3", "٣", "-", ""])
+    cases |= dict.fromkeys(["9223372036854775808", " 1", "1\u2028", "2.0", "1e3", "٣", "-", ""])
     assert evaluate(spark, numbers.integer, cases) == cases
 
 

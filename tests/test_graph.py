@@ -46,7 +46,8 @@ def links_frame(spark, links):
 
 def graph(spark, links):
     nodes = sorted({LONER, *(node for link in links for node in link)})
-    return nodes, (frame(spark, [(node,) for node in nodes], "node bigint"), links_frame(spark, links))
+    nodes_frame = frame(spark, [(node,) for node in nodes], "node bigint")
+    return nodes, (nodes_frame, links_frame(spark, links))
 
 
 def breadth_first(links, source, max_hops=None):
@@ -205,7 +206,7 @@ class TestPathSearch:
         assert rows_of(path_search.path()) == list(enumerate(path))
         assert path_search.saved() == snapshots
 
-    def test_resuming_keeps_complete_snapshots_and_redoes_a_partial_one(self, spark, tmp_path, line):
+    def test_resuming_redoes_only_a_partly_written_snapshot(self, spark, tmp_path, line):
         PathSearch(spark, str(tmp_path), 1, 4).run(line, pause_after=1)
         assert not (tmp_path / "path").exists()
         first_files = sorted((tmp_path / "iter-0").iterdir())

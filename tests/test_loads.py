@@ -62,7 +62,7 @@ def test_archiving_again_adds_only_new_files_under_new_ids(spark, tmp_path):
 def test_a_broken_off_request_load_can_be_run_again(spark, tmp_path, stop_before_commit, stop_at):
     table = RequestTable(spark, str(tmp_path))
     old = datetime(2020, 1, 1)
-    table.import_rows(frame(spark, [(key, "old", old, "/", 0) for key in (1, 2, 9)], REQUEST_SCHEMA))
+    table.start_from(frame(spark, [(key, "old", old, "/", 0) for key in (1, 2, 9)], REQUEST_SCHEMA))
     line = 'new - - [{}/Jun/2024:13:07:09 -0400] "GET /a HTTP/1.0" 200 5'
     lines = frame(spark, numbered([line.format(31), "junk", line.format("05")]) * 2, LINE_SCHEMA)
     with stop_before_commit(stop_at):

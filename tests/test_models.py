@@ -1,6 +1,5 @@
 """The models on held-out rows, after saving and loading, and on degenerate input."""
 
-import json
 import math
 import random
 from collections import Counter
@@ -178,7 +177,7 @@ def test_awkward_input_gives_finite_results(spark, tmp_path, query):
 
 
 def test_a_single_training_row(spark, tmp_path):
-    posted = [json.dumps({"subreddit": name, "score": score}) for name, score in [("a", 1), ("b", 2)]]
+    posted = ['{"subreddit":"a","score":1}', '{"subreddit":"b","score":2}']
     folder = write_warehouse(
         tmp_path,
         comment_lines=numbered(posted, first_id=4),

@@ -29,7 +29,7 @@ ONE_LONG_GROUP = [("hot", number % 7) for number in range(50)] + [("a", 1), (Non
 
 def skewed(spark, rows=60_000):
     """A third of the rows have key 0; the others have keys of their own."""
-    return spark.range(rows).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    return spark.range(rows).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
 def largest_partition_share(df) -> float:

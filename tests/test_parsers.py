@@ -56,7 +56,7 @@ def test_names_and_shapes_of_comments(spark):
 
 def test_pagecounts(spark):
     cases = {
-        "\tkey en  %41 007 - extra ": ("key", "en", "%41", 7, "-"),
+        "\tkey\u00a0en  %41 007 - extra ": ("key", "en", "%41", 7, "-"),
         "key en Title 1": None,
         "key en Title 2.5 1": None,
         "": None,
@@ -104,7 +104,7 @@ def test_adjacency_lines(spark):
     many = list(range(100_000))
     cases = {
         "1: 3 2 2 1": (1, [3, 2, 2, 1]),
-        " :1:0::\t+2 -3 ": (10, [2, -3]),
+        " :1:0::\t+2\u2003-3 ": (10, [2, -3]),
         "7": (7, []),
         "8: " + " ".join(map(str, many)): (8, many),
         **dict.fromkeys(["", ":", ": 1", "1 : 2", "1: 2:", "1: 2.0", "1: 2-3", f"1: {2**63}"]),

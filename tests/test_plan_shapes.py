@@ -41,7 +41,12 @@ def test_one_scan_and_no_join(plan, name, shuffles):
 
 @pytest.mark.parametrize(
     ("name", "parser"),
-    [("subreddit_average", "parseJson"), ("temp_range_df", "from_csv"), ("log_correlation", "HTTP")],
+    [
+        ("subreddit_average", "parseJson"),
+        ("popular_pages", "regexp_extract_all"),
+        ("temp_range_df", "from_csv"),
+        ("log_correlation", "HTTP"),
+    ],
 )
 def test_each_line_is_parsed_once(plan, name, parser):
     assert plan(name).count(parser) == 1

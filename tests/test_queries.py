@@ -9,7 +9,9 @@ from linemill.storage import scratch
 from tests.awkward_data import awkward_tables
 from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, write_warehouse
 
-QUERIES = {name: query for name, query in catalog.queries().items() if catalog.equivalent_sql(query)}
+QUERIES = {
+    name: query for name, query in catalog.queries().items() if catalog.equivalent_sql(query)
+}
 CASES = [
     (warehouse, name)
     for warehouse in ("sample", "awkward", "empty")
