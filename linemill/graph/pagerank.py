@@ -21,10 +21,11 @@ def pagerank(
         nodes.join(out_degrees, "node", "left").withColumn("received", F.lit(0.0)),
         received=F.sum("received"),
     )
-    node_count = max(state.rows, 1)
+    if not state.rows:
+        return nodes.withColumn("score", F.lit(0.0))
 
     def score() -> Column:
-        common = (1 - damping * (state.metrics["received"] or 0.0)) / node_count
+        common = (1 - damping * state.metrics["received"]) / state.rows
         return common + damping * F.col("received")
 
     with RepeatedJoin(links, ["src"]) as index:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from linemill.graph.search import MAX_HOPS
 from linemill.jobs import core, upkeep
 from linemill.jobs.checks import OnMalformed
+from linemill.jobs.predictors import PREDICTORS
 from linemill.plans import catalog
 from linemill.session import start_session
 from linemill.sources.external import ExternalStore
@@ -17,6 +18,7 @@ POSITIONAL_HELP = {
     "output": "output folder",
     "keyspace": "keyspace, database schema or folder",
     "table": "table name",
+    "model": "the folder that was given to the query as --keep",
     "statement": "a SELECT statement",
 }
 
@@ -97,15 +99,22 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream = command(upkeep.stream, "path", "output", name=list(upkeep.STREAMS))
     stream.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
     stream.add_argument("--batch-size", help="the most input per batch, in bytes")
-    stream.add_argument("--source", type=int, help="the source node of hop_distances")
-
-    for reading in (
-        command(upkeep.query, "path", name=sorted(catalog.queries())),
-        command(upkeep.sql, "statement", "path"),
-    ):
+    _add_parameter(stream, "--source", int, "the source node of hop_distances")
+
+    query = command(upkeep.query, "path", name=sorted(catalog.queries()))
+    _add_parameter(query, "--keep", str, "a folder for the model or files that the query writes")
+    for flag in ("--source", "--dest", "--target"):
+        _add_parameter(query, flag, int, "a node, for the searches in the link graph")
+    predict = command(upkeep.predict, "model", "path", name=list(PREDICTORS))
+    for reading in (query, predict, command(upkeep.sql, "statement", "path")):
         reading.add_argument("--output", help="write all rows as Parquet instead of showing a few")
 
 
+def _add_parameter(parser: argparse.ArgumentParser, flag: str, kind: type, meaning: str) -> None:
+    """An option that only some jobs take, and that is passed on only if it is given."""
+    parser.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=meaning)
+
+
 def _add_screening(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--fail-on-malformed", action="store_true", help="fail instead of skipping")
     parser.add_argument("--quarantine", help="a new folder to write the malformed lines to")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.jobs.predictors import PREDICTORS
 from linemill.loads import ingest, validation
 from linemill.loads.archive import archive_files
 from linemill.loads.requests import RequestTable
@@ -87,19 +88,28 @@ def stream(
     output: str,
     every: str | None = None,
     batch_size: str | None = None,
-    source: int | None = None,
+    **parameters: object,
 ) -> None:
     """Keep a streaming job's tables up to date from the Parquet files arriving in a folder."""
-    job = STREAMS[name](spark, output, **({} if source is None else {"source": source}))
+    job = STREAMS[name](spark, output, **parameters)
     options = {"maxBytesPerTrigger": batch_size} if batch_size else {}
     job.watch(path, every, **options).awaitTermination()
 
 
-def query(spark: SparkSession, name: str, path: str, output: str | None = None) -> None:
+def query(
+    spark: SparkSession, name: str, path: str, output: str | None = None, **parameters: object
+) -> None:
     """Run a ready-made query over a warehouse."""
     if output:
         files.require_absent(spark, output)
-    _deliver(catalog.queries()[name](spark, path), output)
+    _deliver(catalog.queries()[name](spark, path, **parameters), output)
+
+
+def predict(
+    spark: SparkSession, name: str, model: str, path: str, output: str | None = None
+) -> None:
+    """Apply a model that a query has kept to all rows of a warehouse."""
+    _deliver(PREDICTORS[name](spark, model, path), output)
 
 
 def sql(spark: SparkSession, statement: str, path: str, output: str | None = None) -> None:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.times import log_time
-from linemill.loads.ingest import ACCESS_LOG, ingest, quarantine_table
+from linemill.loads.ingest import quarantine_table
+from linemill.sources.access_log import parse_access_log
 from linemill.sources.external import REQUEST_SCHEMA
-from linemill.storage.scratch import new_folder
+from linemill.sources.lines import accepted, rejected, without_accepted_text
+from linemill.storage.scratch import store
 from linemill.storage.table import Table, by_id_range
 
 
@@ -31,8 +33,13 @@ class RequestTable:
 
         A loaded row replaces a stored one entirely. A time that does not exist becomes null.
         """
-        parsed = ingest(log_lines, ACCESS_LOG, new_folder(log_lines.sparkSession, "log"))
-        requests = parsed.rows.withColumnRenamed("line_id", "request_id")
-        timed = requests.withColumn("datetime", log_time(F.col("datetime")))
-        self.requests.upsert(timed.distinct(), ["request_id"])
-        self.quarantine.upsert(parsed.quarantine.distinct(), ["line_id"])
+        parsed = store(
+            without_accepted_text(parse_access_log(log_lines)).distinct(),
+            id_ranges=F.collect_set(by_id_range("line_id")),
+        )
+        requests = accepted(parsed.df).withColumns(
+            {"request_id": F.col("line_id"), "datetime": log_time(F.col("datetime"))}
+        )
+        self.requests.upsert(requests, ["request_id"], parsed.metrics["id_ranges"])
+        self.quarantine.upsert(rejected(parsed.df), ["line_id"], parsed.metrics["id_ranges"])
+        parsed.discard()

@@ -36,7 +36,7 @@ CHECKS = {
 
 
 def malformed_lines(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """`feed`, `line_id`, `file_name`, `line` and `reason` of every line its feed's check rejects."""
+    """`feed`, `line_id`, `file_name`, `line` and `reason` of every line that fails its check."""
     return _stacked({name: rejected(CHECKS[name](lines)) for name, lines in feeds.items()})
 
 

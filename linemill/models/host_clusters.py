@@ -1,6 +1,6 @@
 """Groups of hosts that behave alike, to tell readers from crawlers, pollers and downloaders."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -12,24 +12,39 @@ from linemill.functions.statistics import varies
 from linemill.models.evaluation import report_quality
 from linemill.storage.scratch import store
 
+# K-means can get stuck on outliers, so it starts afresh while it explains less than this share.
+GOOD_ENOUGH = 0.6
+MAX_STARTS = 4
+# A fit ends once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.01
+
 
 def cluster_hosts(requests: DataFrame, folder: str, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Each host's `requests`, `total_bytes`, `paths` and `cluster`. Saves `folder/model`.
+    """Each host's `requests`, `total_bytes`, `paths` and `cluster`.
 
-    K-means on the standardised logarithms of requests, paths and bytes per request. The quality
-    report gives the hosts' summed squared distance from their cluster's centre. If no two hosts
-    differ there is nothing to fit, and all are in cluster 0.
+    K-means on the standardised logarithms of requests, paths and bytes per request. Saves
+    `folder/model` and reports the share of their variance that the clusters explain. If no two
+    hosts differ there is nothing to fit, and all are in cluster 0.
     """
     profiles = host_profiles(requests).select("host", "requests", "total_bytes", "paths")
     hosts = store(profiles, differ=varies(_behavior()))
     if not hosts.metrics["differ"]:
         return hosts.df.withColumn("cluster", F.lit(0))
-    scaler = StandardScaler(inputCol="behavior", outputCol="features", withMean=True)
-    k_means = KMeans(k=clusters, seed=seed, predictionCol="cluster")
-    model = Pipeline(stages=[scaler, k_means]).fit(_with_behavior(hosts.df))
+
+    behavior = _with_behavior(hosts.df)
+    scaler = StandardScaler(inputCol="behavior", outputCol="features", withMean=True).fit(behavior)
+    total_spread = (hosts.rows - 1) * scaler.std.numNonzeros()
+    fits = {}
+    for attempt in range(MAX_STARTS):
+        k_means = KMeans(k=clusters, seed=seed + attempt, predictionCol="cluster", tol=TOLERANCE)
+        fitted = k_means.fit(scaler.transform(behavior))
+        fits[1 - fitted.summary.trainingCost / total_spread] = fitted
+        if max(fits) >= GOOD_ENOUGH:
+            break
+    model = PipelineModel([scaler, fits[max(fits)]])
     model.save(f"{folder}/model")
-    cost = model.stages[-1].summary.trainingCost
-    report_quality(requests.sparkSession, folder, {"hosts": hosts.rows, "squared_distance": cost})
+    quality = {"hosts": hosts.rows, "explained_variance": max(fits)}
+    report_quality(requests.sparkSession, folder, quality)
     return assign_clusters(model, hosts.df)
 
 

@@ -75,7 +75,8 @@ class HotKeys:
         self.keys = list(keys)
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         work = F.count("*") if work is None else work
-        loads = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(work.alias("work"))
+        per_key = rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        loads = per_key.agg(work.alias("work"))
         share = F.col("work") / loads.agg(F.sum("work")).scalar()
         slices = F.ceil(share * tasks * SLICES_PER_TASK).cast("int")
         self._hot = store(loads.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))

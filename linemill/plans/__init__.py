@@ -1,5 +1,8 @@
 """Ready-made queries over a warehouse folder, each a function `(spark, folder) -> DataFrame`.
 
+Queries that fit a model or write files on the side do so in scratch space, or in the new folder
+`keep` if one is given.
+
 Where SQL can state a query's result, the constant `<NAME>_SQL` beside it does so for DuckDB, in the
 plainest way and with no regard for speed. The tests compare the two.
 """

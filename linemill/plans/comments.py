@@ -170,21 +170,22 @@ threads AS (
 SELECT comment_id, root_id, depth FROM latest LEFT JOIN threads USING (comment_id)"""
 
 
-def comment_score_model(spark: SparkSession, folder: str) -> DataFrame:
+def comment_score_model(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """For held-out comments, the predicted chance of scoring above the subreddit's mean."""
     comments = warehouse.comments(spark, folder, "strict")
-    return predict_held_out(comments, new_folder(spark, "score-model"))
+    return predict_held_out(comments, keep or new_folder(spark, "score-model"))
 
 
-def subreddit_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def subreddit_classifier(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """For held-out comments, the large subreddit suggested by their words, or none."""
     comments = warehouse.comments(spark, folder, "strict")
-    return classify_held_out(comments, new_folder(spark, "classifier"))
+    return classify_held_out(comments, keep or new_folder(spark, "classifier"))
 
 
-def comment_topics(spark: SparkSession, folder: str) -> DataFrame:
+def comment_topics(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """The topics of the comments with their typical words, and each subreddit's mix of them."""
-    return discover_topics(warehouse.comments(spark, folder, "strict"), new_folder(spark, "topics"))
+    comments = warehouse.comments(spark, folder, "strict")
+    return discover_topics(comments, keep or new_folder(spark, "topics"))
 
 
 def stream_subreddit_average(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,10 +161,10 @@ SELECT node,
 FROM nodes"""
 
 
-def backlinks(spark: SparkSession, folder: str) -> DataFrame:
+def backlinks(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """The pages that link to each page, also written as adjacency lists that a search can read."""
     lists = store(structure.backlink_lists(warehouse.stored_links(spark, folder))).df
-    structure.write_adjacency(lists, "sources", new_folder(spark, "backlinks"))
+    structure.write_adjacency(lists, "sources", keep or new_folder(spark, "backlinks"))
     return lists
 
 
@@ -204,6 +204,26 @@ def link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(nodes, store(links.distinct()).df)
 
 
+LINK_PAGERANK_SQL = f"""
+WITH RECURSIVE {LINKS},
+weighted AS MATERIALIZED (SELECT *, 1 / count(*) OVER (PARTITION BY src) AS weight FROM links),
+scores AS (
+    SELECT node, 1 / count(*) OVER () AS score, count(*) OVER () AS n, 0 AS iteration FROM nodes
+    UNION ALL
+    SELECT node, 0.15 / n + 0.85 * (coalesce(received, 0) + coalesce(dangling, 0) / n),
+        n, iteration + 1
+    FROM (
+        SELECT *, sum(score) FILTER (node NOT IN (SELECT src FROM links)) OVER () AS dangling
+        FROM scores
+    ) LEFT JOIN (
+        SELECT dst AS node, sum(score * weight) AS received
+        FROM scores JOIN weighted ON src = scores.node GROUP BY dst
+    ) USING (node)
+    WHERE iteration < 20
+)
+SELECT node, score FROM scores WHERE iteration = 20"""
+
+
 def approx_reach_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For every page, an estimate of how many pages lie within six links of it."""
     return reach_counts(*_nodes_and_links(spark, folder))

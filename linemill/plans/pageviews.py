@@ -101,7 +101,7 @@ SELECT hour_key,
 FROM changes WHERE gain > 0 QUALIFY rank <= 10"""
 
 
-def page_view_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def page_view_forecast(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """The latest day's hourly views of every English content page, forecast from earlier days."""
     pages = content_pages(warehouse.pagecounts(spark, folder))
-    return forecast_latest_day(pages, new_folder(spark, "forecast"))
+    return forecast_latest_day(pages, keep or new_folder(spark, "forecast"))

@@ -162,9 +162,10 @@ SELECT station, count(*) AS readings, count(qflag) AS flagged,
 FROM readings r WHERE station IS NOT NULL GROUP BY station"""
 
 
-def tmin_estimate(spark: SparkSession, folder: str) -> DataFrame:
+def tmin_estimate(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """Estimated lows for days that have only a high, and for held-out days to judge them by."""
-    return estimate_missing_lows(warehouse.readings(spark, folder), new_folder(spark, "lows"))
+    readings = warehouse.readings(spark, folder)
+    return estimate_missing_lows(readings, keep or new_folder(spark, "lows"))
 
 
 def _newest_file(spark: SparkSession, folder: str) -> Column:

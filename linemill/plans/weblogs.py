@@ -118,9 +118,9 @@ SELECT split_part(path, '?', 1) AS page, count(*) AS requests, count(DISTINCT ho
 FROM stored_requests WHERE path IS NOT NULL GROUP BY page"""
 
 
-def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_hosts(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """Estimated unique visitors of each day and its trailing week, from saved daily sketches."""
-    return traffic.trailing_distinct_hosts(_host_sketches(spark, folder))
+    return traffic.trailing_distinct_hosts(_host_sketches(spark, folder, keep))
 
 
 def approx_weekly_hosts(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,9 +128,9 @@ def approx_weekly_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.distinct_hosts_by_period(_host_sketches(spark, folder), "week")
 
 
-def _host_sketches(spark: SparkSession, folder: str) -> DataFrame:
+def _host_sketches(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     requests = warehouse.stored_requests(spark, folder)
-    return traffic.save_host_sketches(requests, new_folder(spark, "host-sketches"))
+    return traffic.save_host_sketches(requests, keep or new_folder(spark, "host-sketches"))
 
 
 def approx_response_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,9 +138,10 @@ def approx_response_size_quantiles(spark: SparkSession, folder: str) -> DataFram
     return traffic.response_size_quantiles(warehouse.stored_requests(spark, folder))
 
 
-def host_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def host_clusters(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """Hosts grouped by behavior, to tell readers from crawlers, pollers and bulk downloaders."""
-    return cluster_hosts(warehouse.stored_requests(spark, folder), new_folder(spark, "clusters"))
+    requests = warehouse.stored_requests(spark, folder)
+    return cluster_hosts(requests, keep or new_folder(spark, "clusters"))
 
 
 def host_sessions(spark: SparkSession, folder: str) -> DataFrame:

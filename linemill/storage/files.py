@@ -85,4 +85,5 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
 def _hidden_sibling(path: str, purpose: str) -> str:
     """An unused name next to `path`. Spark's readers skip names that start with an underscore."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_{name}.{purpose}-{uuid.uuid4().hex[:12]}"
+    # With an equals sign the name would still be taken for a partition.
+    return f"{parent}{slash}_{name.replace('=', '-')}.{purpose}-{uuid.uuid4().hex[:12]}"

@@ -110,13 +110,21 @@ class Table:
             self.replace(combine(self.read(touched), changes.df), touched, version)
         changes.discard()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows in place of the stored rows with the same keys, which decide the partition."""
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], touched: Collection[int] | None = None
+    ) -> None:
+        """Add rows in place of the stored rows with the same keys, which decide the partition.
+
+        For rows that are stored already, pass the partitions they have `touched` to save a copy.
+        """
 
         def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
-        self.merge(rows, newest)
+        if touched is None:
+            self.merge(rows, newest)
+        elif touched:
+            self.replace(newest(self.read(touched), rows.select(*self.schema.names)), touched)
 
     def add_up(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
         """Add the other columns of `rows` to those stored under the same keys."""

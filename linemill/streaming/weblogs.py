@@ -24,7 +24,8 @@ HOUR_SCHEMA = "hour_start timestamp_ntz, requests bigint, total_bytes bigint"
 class LogCorrelationStream(StreamJob):
     """Keeps volumes per host in `folder/hosts` and publishes r to `folder/correlation`.
 
-    The correlation has one version per batch, so its earlier values stay readable.
+    The correlation has one version per batch, so its earlier values stay readable. As in the batch
+    job, bytes are added as doubles so that no total can overflow.
     """
 
     output_mode = "update"

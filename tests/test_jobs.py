@@ -1,12 +1,16 @@
 """The command line, from raw files to finished output. All input is made up for the tests."""
 
+import re
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 
 from linemill.jobs.cli import main
+from linemill.jobs.predictors import PREDICTORS
 from linemill.loads.requests import RequestTable
 from linemill.loads.weather import CurrentReadings, WidestRanges
+from linemill.plans import catalog
 from linemill.sources.external import ExternalStore
 from linemill.streaming.words import WordCountStream
 from tests.support import assert_same_rows, frame, numbered, part_lines, write_warehouse
@@ -207,3 +211,16 @@ def test_queries_sql_and_validation_over_a_warehouse(spark, tmp_path, capsys):
     main(["validate", folder, str(tmp_path / "checked")])
     report = spark.read.parquet(str(tmp_path / "checked/report"))
     assert_same_rows(report, [("comment_lines", "input.txt", 7, 6, 1, 7)])
+
+
+@pytest.mark.parametrize("name", PREDICTORS)
+def test_a_kept_model_scores_another_warehouse(spark, tmp_path, data_dir, name):
+    model, output = str(tmp_path / "model"), str(tmp_path / "out")
+    main(["query", name, str(data_dir / "sf0.001"), "--keep", model])
+    main(["predict", name, model, str(data_dir / "sf0.01"), "--output", output])
+    assert spark.read.parquet(output).count() > 100
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(catalog.queries())
