@@ -18,19 +18,21 @@ from linemill.functions.numbers import wide
 from linemill.functions.statistics import pearson_from_sums
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import leaders
-from linemill.operators.rows import COPIES_PER_PIECE, repeat_rows
-from linemill.storage.scratch import store
+from linemill.operators.rows import COPIES_PER_PIECE, repeat_rows, shuffle_tasks
+from linemill.storage.scratch import Sized, store
 
 HIGH, LOW = "TMAX", "TMIN"
 TENTHS = 10
 STATION_DAY = ("station", "date")
+# Nearly all pairs occur at most this often, and are written out without a further shuffle.
+FEW_COPIES = 16
 
 WIDEST_RANGES_STATEMENT = """
 WITH counted AS (
     SELECT station, date, CAST(value AS BIGINT) AS value,
            count_if(observation = 'TMAX') AS highs,
            count_if(observation = 'TMIN') AS lows
-    FROM IDENTIFIER(:relation)
+    FROM IDENTIFIER({relation})
     WHERE observation IN ('TMAX', 'TMIN') AND qflag IS NULL
       AND station IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL
     GROUP BY station, date, value
@@ -49,12 +51,12 @@ ranked AS (
     WHERE tenths IS NOT NULL
 ),
 pieces AS (
-    SELECT /*+ REPARTITION(date, station, start) */ date, station, tenths, copies, start
-    FROM ranked LATERAL VIEW explode(sequence(0L, copies - 1, :piece)) AS start
+    SELECT /*+ REPARTITION({tasks}, date, station, start) */ date, station, tenths, copies, start
+    FROM ranked LATERAL VIEW explode(sequence(0L, copies - 1, {piece})) AS start
     WHERE place = 1
 )
 SELECT date, station, tenths / 10 AS range
-FROM pieces LATERAL VIEW explode(sequence(1L, least(copies - start, :piece))) AS copy
+FROM pieces LATERAL VIEW explode(sequence(1L, least(copies - start, {piece}))) AS copy
 """
 
 
@@ -108,7 +110,8 @@ def widest_per_station(counted: DataFrame) -> DataFrame:
 
 def widest_ranges_in_sql(spark: SparkSession, relation: str) -> DataFrame:
     """`widest_ranges` as one SQL statement over a named table or view of readings."""
-    return spark.sql(WIDEST_RANGES_STATEMENT, {"relation": relation, "piece": COPIES_PER_PIECE})
+    sizes = {"piece": COPIES_PER_PIECE, "tasks": shuffle_tasks(spark.table(relation))}
+    return spark.sql(WIDEST_RANGES_STATEMENT, relation=relation, **sizes)
 
 
 def report_order() -> list[Column]:
@@ -118,8 +121,8 @@ def report_order() -> list[Column]:
 
 def daily_ranges(readings: DataFrame) -> DataFrame:
     """`station`, `date`, `temp_max`, `temp_min` and `range` of every pair, in degrees."""
-    pairs = repeat_rows(distinct_pairs(store(counted_values(readings)).df), "copies")
-    return pairs.select(
+    pairs = distinct_pairs(store(counted_values(readings)))
+    return repeat_rows(pairs, "copies", in_place=FEW_COPIES).select(
         *STATION_DAY,
         (F.col("high") / TENTHS).alias("temp_max"),
         (F.col("low") / TENTHS).alias("temp_min"),
@@ -127,11 +130,11 @@ def daily_ranges(readings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pairs(counted: DataFrame) -> DataFrame:
+def distinct_pairs(counted: Sized) -> DataFrame:
     """Each different `high` and `low` of a station-day, their range in `tenths` and `copies`."""
-    highs = counted.where("highs > 0").select(*STATION_DAY, F.col("value").alias("high"), "highs")
-    lows = counted.where("lows > 0").select(*STATION_DAY, F.col("value").alias("low"), "lows")
-    return balanced_join(highs, lows, STATION_DAY).select(
+    highs = counted.df.where("highs > 0").drop("lows").withColumnRenamed("value", "high")
+    lows = counted.df.where("lows > 0").drop("highs").withColumnRenamed("value", "low")
+    return balanced_join(highs, counted.part(lows), STATION_DAY).select(
         *STATION_DAY,
         "high",
         "low",
@@ -142,9 +145,9 @@ def distinct_pairs(counted: DataFrame) -> DataFrame:
 
 def unusual_ranges(readings: DataFrame, factor: Fraction = Fraction(3, 2)) -> DataFrame:
     """The pairs whose range is at least `factor` times their station's positive mean range."""
-    counted = store(counted_values(readings)).df
+    counted = store(counted_values(readings))
     total = (F.col("sum_high") - F.col("sum_low")).alias("total")
-    stations = _pair_sums(counted).select("station", "pairs", total).where("total > 0")
+    stations = _pair_sums(counted.df).select("station", "pairs", total).where("total > 0")
     # Cross-multiplied in integers, so a pair exactly on the threshold is kept.
     unusual = balanced_join(distinct_pairs(counted), stations, ["station"]).where(
         F.col("pairs") * F.col("tenths") * factor.denominator >= F.col("total") * factor.numerator
@@ -157,7 +160,7 @@ def unusual_ranges(readings: DataFrame, factor: Fraction = Fraction(3, 2)) -> Da
         (F.col("tenths") / mean_tenths).alias("relative_range"),
         "copies",
     )
-    return repeat_rows(described, "copies")
+    return repeat_rows(described, "copies", in_place=FEW_COPIES)
 
 
 def high_low_correlation(readings: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PADDED_INTEGER = r"(?U)\A\s*([+-]?[0-9]+)\s*\z"
+
 
 def field_type(document: Column, name: str) -> Column:
     """`STRING`, `BIGINT`, `DECIMAL(p,s)` and so on; `VOID` for a JSON null; null if absent."""
@@ -24,6 +26,13 @@ def integer_field(document: Column, name: str, data_type: str = "bigint") -> Col
     return F.when(field_type(document, name) == "BIGINT", coerced_field(document, name, data_type))
 
 
+def coerced_integer(document: Column, name: str) -> Column:
+    """A number cut toward zero, a boolean as 1 or 0, or the integer a string holds; else null."""
+    digits = F.regexp_extract(coerced_field(document, name, "string"), PADDED_INTEGER, 1)
+    from_text = F.when(field_type(document, name) == "STRING", digits.try_cast("bigint"))
+    return from_text.otherwise(coerced_field(document, name, "bigint"))
+
+
 def is_name_field(document: Column, name: str) -> Column:
     """Whether a field can serve as a name: a string, a number or a JSON null. Null if absent."""
     kind = F.substring_index(field_type(document, name), "(", 1)

@@ -8,6 +8,7 @@ The links are scanned once per level, so pass them as a stored table rather than
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def explore(
 def hop_distances(links: DataFrame, source: int | str, max_hops: int = MAX_HOPS) -> DataFrame:
     """`node`, `pred`, `dist` for every node within `max_hops` links of `source`."""
     with RepeatedJoin(links, ["src"]) as index:
-        levels = explore([start_level(links, source)], lambda level: expand(index, level), max_hops)
+        levels = explore([start_level(links, source)], partial(expand, index), max_hops)
     return combined(levels).df
 
 
@@ -94,10 +95,10 @@ def all_distances(links: DataFrame, source: int) -> DataFrame:
     twice the length, again and again, so a tail of n links takes on the order of log n steps.
     """
     jumps = links.select("src", "dst", F.col("src").alias("pred"), F.lit(1).alias("length"))
-    finished, levels = [], [start_level(links, source)]
+    finished, levels, advance = [], [start_level(links, source)], expand
     while True:
         with RepeatedJoin(jumps, ["src"]) as index:
-            levels = explore(levels, lambda level: _jump(index, level), STEPS_PER_PHASE)
+            levels = explore(levels, partial(advance, index), STEPS_PER_PHASE)
         if not levels[-1].rows:
             return combined(finished + levels).df
         finished.append(store(combined(levels[:-2]).df))
@@ -107,7 +108,7 @@ def all_distances(links: DataFrame, source: int) -> DataFrame:
         joined_rows = walks_through(jumps).agg(F.sum("walks")).first()[0] or 0
         if joined_rows <= DOUBLING_GROWTH * left.rows:
             # Jumps of twice the length have to start from a band of twice the depth.
-            jumps, levels = store(_doubled(left)).df, [combined(levels)]
+            jumps, levels, advance = store(_doubled(left)).df, [combined(levels)], _jump
 
 
 def routes_to(links: DataFrame, target: int) -> DataFrame:

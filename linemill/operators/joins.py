@@ -4,8 +4,8 @@ The smaller side is measured first. Within `spark.sql.autoBroadcastJoinThreshold
 and the large side does not move. Beyond it both sides are shuffled, and every hot key is salted:
 its rows are split over several tasks and its partners are copied to each of them.
 
-A row's salt is a hash of its content, so a task that is run again puts it in the same place.
-Rows should therefore carry an id, or equal rows be counted beforehand.
+A row's salt is a hash of its content and of the partition it comes from. Even a mass of equal rows
+is thus split, and a task that is run again after a failure puts each row in the same place.
 """
 
 import re
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.operators.rows import shuffle_tasks
 from linemill.storage.scratch import Sized, store
 
 SALT = "_salt"
@@ -73,12 +74,11 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], work: Column | None = None):
         self.keys = list(keys)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         work = F.count("*") if work is None else work
         per_key = rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         loads = per_key.agg(work.alias("work"))
         share = F.col("work") / loads.agg(F.sum("work")).scalar()
-        slices = F.ceil(share * tasks * SLICES_PER_TASK).cast("int")
+        slices = F.ceil(share * shuffle_tasks(rows) * SLICES_PER_TASK).cast("int")
         self._hot = store(loads.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +88,8 @@ class HotKeys:
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
-        salt = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")
+        origin = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salt = F.pmod(origin, F.col("_slices")).cast("int")
         return self._with_slices(rows).select(*rows.columns, salt.alias(SALT))
 
     def join(
@@ -128,7 +129,7 @@ class RepeatedJoin:
         return self._hot_keys.join(self._partitioned, partners.df)
 
     def _partition(self) -> None:
-        tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self.rows)
         self._hot_keys = HotKeys(self.rows, self.keys)
         placed = self._hot_keys.split(self.rows).repartition(tasks, *self.keys, SALT)
         self._partitioned = placed.sortWithinPartitions(*self.keys, SALT).persist()

@@ -1,4 +1,4 @@
-"""Row-wise operators."""
+"""Making, spreading and repeating rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 COPIES_PER_PIECE = 100_000
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """The number of tasks that the session asks for after a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
     """A table of one row that lives in the plan, so reading it starts no task."""
     markers = ", ".join("?" for _ in values)
@@ -30,16 +35,25 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def repeat_rows(df: DataFrame, copies: str, piece: int = COPIES_PER_PIECE) -> DataFrame:
+def repeat_rows(
+    df: DataFrame, copies: str, in_place: int = 0, piece: int = COPIES_PER_PIECE
+) -> DataFrame:
     """Replace the column `copies`, at least 1, by that many equal rows.
 
-    Large counts are first cut into pieces that are spread over the cluster.
+    Rows with up to `in_place` copies are repeated where they are. The others are cut into pieces
+    that are spread over the cluster first.
     """
-    starts = F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(piece))
+    count = F.col(copies)
+    if in_place:
+        spread = repeat_rows(df.where(count > in_place), copies, piece=piece)
+        return _repeated(df.where(count <= in_place), count).drop(copies).unionByName(spread)
+
+    starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(piece))
     pieces = df.withColumn("_start", F.explode(starts))
-    length = F.least(F.col(copies) - F.col("_start"), F.lit(piece)).cast("int")
-    return (
-        pieces.repartition(*pieces.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
-        .drop(copies, "_start", "_copy")
-    )
+    # Pieces are tiny until they are expanded, so Spark would merge their tasks if it were free to.
+    placed = pieces.repartition(shuffle_tasks(df), *pieces.columns)
+    return _repeated(placed, F.least(count - F.col("_start"), F.lit(piece))).drop(copies, "_start")
+
+
+def _repeated(df: DataFrame, times: Column) -> DataFrame:
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), times.cast("int")))).drop("_copy")

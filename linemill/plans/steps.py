@@ -287,7 +287,7 @@ HIGHS_AND_LOWS_SQL = f"WITH {READINGS} SELECT * FROM readings WHERE observation
 def reading_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each different high and low of a station-day, and how many pairs they stand for."""
     counted = store(temperature.counted_values(warehouse.readings(spark, folder)))
-    return temperature.distinct_pairs(counted.df)
+    return temperature.distinct_pairs(counted)
 
 
 READING_PAIRS_SQL = f"""

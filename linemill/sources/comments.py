@@ -15,7 +15,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.variants import coerced_field, integer_field, is_name_field, string_field
+from linemill.functions.variants import (
+    coerced_field,
+    coerced_integer,
+    integer_field,
+    is_name_field,
+    string_field,
+)
 from linemill.operators.rows import compute_once
 
 Reading = Literal["strict", "coerced", "either"]
@@ -30,7 +36,7 @@ def parse_comments(lines: DataFrame, reading: Reading = "either") -> DataFrame:
     document = F.col("_document")
     has_subreddit = is_name_field(document, "subreddit")
     has_author = is_name_field(document, "author")
-    score = coerced_field(document, "score", "bigint")
+    score = coerced_integer(document, "score")
     strict_ok = (
         string_field(document, "subreddit").isNotNull()
         & integer_field(document, "score", "int").isNotNull()

@@ -37,6 +37,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob, the greatest first. Each is fetched only when it is needed."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    for status in reversed(file_system.globStatus(hadoop_path) or []):
+        yield status.getPath().getName()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name that is not taken yet."""
     require_absent(spark, target)

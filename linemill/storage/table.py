@@ -63,17 +63,18 @@ class Table:
         self.partitioned = partition is not None
         self.partition = partition if self.partitioned else F.lit(0)
 
-    def versions(self) -> list[int]:
-        """The published versions, oldest first."""
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return [int(name.removesuffix(".json")) for name in names if name[0].isdigit()]
+    def version(self, before: int | None = None) -> int | None:
+        """The latest published version, or the latest below `before`; None if there is none."""
+        names = files.names_from_last(self.spark, f"{self.path}/versions/[0-9]*.json")
+        versions = (int(name.removesuffix(".json")) for name in names)
+        return next((version for version in versions if before is None or version < before), None)
 
     def listing(self, before: int | None = None) -> Listing:
-        """The folders of each partition in the latest version, or the latest below `before`."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
+        """The folders of each partition in that version."""
+        version = self.version(before)
+        if version is None:
             return {}
-        published = json.loads(files.read_text(self.spark, self._listing_path(versions[-1])))
+        published = json.loads(files.read_text(self.spark, self._listing_path(version)))
         return {int(partition): folders for partition, folders in published.items()}
 
     def read(
@@ -153,10 +154,10 @@ class Table:
         return placed.repartitionByRange(PARTITION, F.xxhash64(*self.schema.names))
 
     def _commit(self, placed: DataFrame, emptied: Collection[int], version: int | None) -> None:
-        latest = max(self.versions(), default=-1)
-        if version is None:
-            version = latest + 1
-        if version <= latest:
+        latest = self.version()
+        first_free = 0 if latest is None else latest + 1
+        version = first_free if version is None else version
+        if version < first_free:
             return
         name = uuid.uuid4().hex
         placed.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{name}")

@@ -35,6 +35,6 @@ class HopDistanceStream(StreamJob):
         self.distances.overwrite(updated, number)
 
     def result(self) -> DataFrame:
-        if self.distances.versions():
+        if self.distances.listing():
             return self.distances.read()
         return start_level(self.links.read(), self.source).df

@@ -44,7 +44,7 @@ class LogCorrelationStream(StreamJob):
         self.correlation.overwrite(self._summary(), number)
 
     def result(self) -> DataFrame:
-        return self.correlation.read() if self.correlation.versions() else self._summary()
+        return self.correlation.read() if self.correlation.listing() else self._summary()
 
     def _summary(self) -> DataFrame:
         counts = F.count("*").alias("hosts"), sum_or_zero("requests").alias("requests")
@@ -78,7 +78,7 @@ class HourlyTrafficStream(StreamJob):
             F.count("*").alias("requests"), F.sum("bytes").alias("total_bytes")
         )
         self.hours.add_up(per_hour, ["hour_start"], number)
-        self.seen.append(new, number)
+        self.seen.append(arrived.df, number)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -61,6 +61,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, settings):
     assert largest_partition_share(balanced_join(rows, partners, ["key"])) < 2 / 32
 
 
+def test_a_mass_of_equal_rows_is_spread_too(spark, as_if_large, settings):
+    settings("spark.sql.shuffle.partitions", "32")
+    copies = spark.range(64_000, numPartitions=64).selectExpr("id div 1000000 AS key")
+    joined = balanced_join(copies, spark.range(10).toDF("key"), ["key"])
+    assert largest_partition_share(joined) < 1 / 8
+
+
 def test_the_broadcast_limit_counts_bytes_not_rows(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "1MB")
     assert fits_broadcast(store(spark.range(10_000)))
@@ -122,13 +129,15 @@ def test_best_rows_of_a_group(spark):
     assert_same_rows(ranked, [(*rows[2], 1), (*rows[1], 2), (*rows[3], 1)])
 
 
-def test_rows_are_repeated_in_pieces(spark):
+@pytest.mark.parametrize("in_place", [0, 10])
+def test_rows_are_repeated_in_pieces(spark, in_place):
     counts = {"one": 1, "exact": 10, "over": 11, "many": 205}
     df = frame(spark, list(counts.items()), "name string, copies bigint")
-    assert Counter(row.name for row in repeat_rows(df, "copies", piece=10).collect()) == counts
+    repeated = repeat_rows(df, "copies", in_place, piece=10)
+    assert Counter(row.name for row in repeated.collect()) == counts
 
 
-def test_copies_of_one_row_are_made_by_many_tasks(spark, as_if_large):
+def test_copies_of_one_row_are_made_by_many_tasks(spark):
     df = frame(spark, [("only", 10_000)], "name string, copies bigint")
     assert largest_partition_share(repeat_rows(df, "copies", piece=10)) < 1 / 3
 
