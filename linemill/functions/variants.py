@@ -21,9 +21,9 @@ def string_field(document: Column, name: str) -> Column:
     return F.when(field_type(document, name) == "STRING", coerced_field(document, name, "string"))
 
 
-def integer_field(document: Column, name: str, data_type: str = "bigint") -> Column:
-    """A field if it is a JSON integer that fits `data_type`, else null."""
-    return F.when(field_type(document, name) == "BIGINT", coerced_field(document, name, data_type))
+def integer_field(document: Column, name: str) -> Column:
+    """A field if it is a JSON integer that fits 64 bits, else null."""
+    return F.when(field_type(document, name) == "BIGINT", coerced_field(document, name, "bigint"))
 
 
 def coerced_integer(document: Column, name: str) -> Column:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.graph.components import named_groups
-from linemill.graph.structure import both_ways, undirected_links
-from linemill.operators.joins import RepeatedJoin, balanced_join
+from linemill.graph.structure import ENDS, both_ways, undirected_links
+from linemill.operators.joins import RepeatedJoin, balanced_join, join_each
 from linemill.storage.scratch import Sized, Stored, store
 
 # A community counts as large from this share of all link ends, so at most 1000 are large.
@@ -50,12 +50,9 @@ def community_profile(members: DataFrame, links: DataFrame) -> DataFrame:
     """
     stored = store(members)
     edges = store(undirected_links(links))
-    labelled = edges.df
-    for end in ("src", "dst"):
-        labelled = balanced_join(labelled, stored.renamed(node=end, community=f"{end}_in"), [end])
-    ends = labelled.select(
-        F.explode(F.array("src_in", "dst_in")).alias("community"),
-        (F.col("src_in") == F.col("dst_in")).alias("inner"),
+    ends = join_each(edges.df, stored, ENDS).select(
+        F.explode(F.array("src_community", "dst_community")).alias("community"),
+        (F.col("src_community") == F.col("dst_community")).alias("inner"),
     )
     inner_ends, all_ends = F.count_if("inner"), F.count("inner")
     total = 2 * max(edges.rows, 1)

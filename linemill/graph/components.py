@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.graph.structure import both_ways, undirected_links, walks_through
-from linemill.operators.joins import RepeatedJoin, balanced_join
+from linemill.graph.structure import ENDS, both_ways, undirected_links, walks_through
+from linemill.operators.joins import RepeatedJoin, balanced_join, join_each
 from linemill.storage.scratch import Sized, Stored, combined, store
 
 LEAST_LONG = -(2**63)
@@ -30,7 +30,7 @@ def weak_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         )
         winner = F.min_by("member", F.xxhash64("member")).alias("label")
         merges.append(store(neighborhoods.groupBy("node").agg(winner)))
-        merged = _with_labels(edges.df, merges[-1]).select("src_label", "dst_label")
+        merged = join_each(edges.df, merges[-1], ENDS).select("src_label", "dst_label")
         previous, edges = edges, store(undirected_links(merged.toDF("src", "dst")))
         previous.discard()
     return named_groups(nodes, [store(reduce(_compose, reversed(merges)).df)] if merges else [])
@@ -51,10 +51,11 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         settled = F.col("ancestor") == F.col("descendant")
         found = firsts.df.where(settled).select("node", F.col("ancestor").alias("label"))
         labels.append(firsts.part(found))
-        pending = firsts.df.where(~settled).select(
-            "node", F.struct("ancestor", "descendant").alias("label")
-        )
-        agreeing = _with_labels(edges, firsts.part(pending)).where("src_label = dst_label")
+        piece = F.struct(*RELATIVES).alias("piece")
+        pending = store(firsts.df.where(~settled).select("node", piece))
+        if not pending.rows:
+            break
+        agreeing = join_each(edges, pending, ENDS).where("src_piece = dst_piece")
         edges = store(agreeing.select("src", "dst")).df
     return named_groups(nodes, labels)
 
@@ -79,13 +80,6 @@ def _compose(later: Sized, earlier: Sized) -> Sized:
     return earlier.part(followed.select("node", F.coalesce("final", "label").alias("label")))
 
 
-def _with_labels(edges: DataFrame, labels: Sized) -> DataFrame:
-    """The edges whose ends both have a label, with `src_label` and `dst_label`."""
-    for end in ("src", "dst"):
-        edges = balanced_join(edges, labels.renamed(node=end, label=f"{end}_label"), [end])
-    return edges
-
-
 def _inner_nodes(edges: DataFrame) -> Stored:
     """The nodes with links both in and out, which alone can be on a cycle, and the top `hub`."""
     return store(walks_through(edges).where("walks > 0"), hub=F.max_by("node", "walks"))

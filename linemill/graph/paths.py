@@ -92,10 +92,10 @@ class PathSearch:
         ]
 
     def _save(self, state: DataFrame, hops: int) -> dict:
-        observation = Observation()
-        observed = state.drop("improved").observe(observation, *self._progress(hops))
-        with files.replacing(self.spark, self._snapshot_folder(hops - 1)) as draft:
-            observed.write.csv(draft, sep="\t")
+        folder, observation = self._snapshot_folder(hops - 1), Observation()
+        files.set_aside(self.spark, folder)
+        observed = state.observe(observation, *self._progress(hops))
+        observed.write.options(**files.MARK_COMPLETION).csv(folder, sep="\t")
         return observation.get
 
     def _inspect(self, hops: int) -> dict:

@@ -10,6 +10,7 @@ from linemill.sources.adjacency import ADJACENCY_FILE, adjacency_line
 from linemill.storage.scratch import store
 from linemill.storage.sinks import write_lines
 
+ENDS = ("src", "dst")
 SOURCES_PER_PIECE = 1_000
 
 

@@ -98,6 +98,7 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
 
     stream = command(upkeep.stream, "path", "output", name=list(upkeep.STREAMS))
     stream.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    stream.add_argument("--text", action="store_true", help="read raw text files, not Parquet")
     stream.add_argument("--batch-size", help="the most input per batch, in bytes")
     _add_parameter(stream, "--source", int, "the source node of hop_distances")
 

@@ -87,13 +87,14 @@ def stream(
     path: str,
     output: str,
     every: str | None = None,
+    text: bool = False,
     batch_size: str | None = None,
     **parameters: object,
 ) -> None:
-    """Keep a streaming job's tables up to date from the Parquet files arriving in a folder."""
+    """Keep a streaming job's tables up to date from the files arriving in a folder."""
     job = STREAMS[name](spark, output, **parameters)
     options = {"maxBytesPerTrigger": batch_size} if batch_size else {}
-    job.watch(path, every, **options).awaitTermination()
+    job.watch(path, every, text, **options).awaitTermination()
 
 
 def query(

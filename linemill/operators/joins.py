@@ -63,6 +63,23 @@ def balanced_join(
     return hot_keys.join(hot_keys.split(rows), partners.df, how, null_safe)
 
 
+def join_each(rows: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFrame:
+    """Look up each of the `keys` columns in a table of a key and a value, as `<key>_<value>`.
+
+    Rows that miss a lookup are dropped. Unlike a chain of `balanced_join` calls, this finds all hot
+    keys in `rows` itself, so no join is run merely to measure the next one.
+    """
+    joined = rows
+    for key in keys:
+        partners = lookup.df.toDF(key, f"{key}_{lookup.df.columns[1]}")
+        if fits_broadcast(lookup):
+            joined = joined.join(F.broadcast(partners), key)
+        else:
+            hot_keys = HotKeys(rows, [key])
+            joined = hot_keys.join(hot_keys.split(joined), partners)
+    return joined
+
+
 class HotKeys:
     """The keys of `rows` that would overload a task, each with the number of slices it needs.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linemill.functions.variants import (
     coerced_field,
     coerced_integer,
+    field_type,
     integer_field,
     is_name_field,
     string_field,
@@ -36,10 +37,12 @@ def parse_comments(lines: DataFrame, reading: Reading = "either") -> DataFrame:
     document = F.col("_document")
     has_subreddit = is_name_field(document, "subreddit")
     has_author = is_name_field(document, "author")
-    score = coerced_integer(document, "score")
-    strict_ok = (
-        string_field(document, "subreddit").isNotNull()
-        & integer_field(document, "score", "int").isNotNull()
+    score = F.col("score")
+    strict_ok = F.coalesce(
+        (field_type(document, "subreddit") == "STRING")
+        & (field_type(document, "score") == "BIGINT")
+        & score.between(-(2**31), 2**31 - 1),
+        F.lit(False),
     )
     coerced_ok = F.coalesce(has_subreddit & has_author & score.isNotNull(), F.lit(False))
     acceptable = {"strict": strict_ok, "coerced": coerced_ok, "either": strict_ok | coerced_ok}
@@ -51,7 +54,6 @@ def parse_comments(lines: DataFrame, reading: Reading = "either") -> DataFrame:
     columns = {
         "subreddit": F.when(has_subreddit, coerced_field(document, "subreddit", "string")),
         "author": F.when(has_author, coerced_field(document, "author", "string")),
-        "score": score,
         "strict_ok": strict_ok,
         "coerced_ok": coerced_ok,
         "author_name": string_field(document, "author"),
@@ -62,4 +64,5 @@ def parse_comments(lines: DataFrame, reading: Reading = "either") -> DataFrame:
         "reason": F.when(~acceptable[reading], fault),
     }
     documents = compute_once(lines, "_document", F.try_parse_json("line"))
+    documents = compute_once(documents, "score", coerced_integer(document, "score"))
     return documents.withColumns(columns).drop("_document")

@@ -7,7 +7,7 @@ one; `linemill.loads.archive` makes it from text files.
 A parser keeps every line, adds typed columns, and says in `reason` why a line is not acceptable.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -16,8 +16,13 @@ REJECT_SCHEMA = f"{LINE_SCHEMA}, reason string"
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, folder or glob. Ids are unique and rise within a file."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    return as_lines(spark.read.text(path), F.monotonically_increasing_id())
+
+
+def as_lines(text_files: DataFrame, line_id: Column) -> DataFrame:
+    """What Spark's text reader gives, in a batch or a stream, under the common column names."""
+    return text_files.select(
+        line_id.alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )

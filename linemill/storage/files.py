@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Writer options that make `is_complete` work even where the cluster has turned the marker off.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in that file system's terms."""
@@ -75,17 +78,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-@contextmanager
-def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a fresh folder to write to, which takes the place of `folder` once that succeeded.
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Free the name `folder`. What it holds is kept next to it as `_<name>.previous-<id>`.
 
-    A failed write leaves `folder` as it was. The previous content is not destroyed but kept next
-    to it as `_<name>.previous-<id>`, so a mistyped output path cannot cost any data.
+    Nothing is destroyed, so a mistyped output path cannot cost any data.
     """
-    draft = _hidden_sibling(folder, "draft")
-    yield draft
     if exists(spark, folder):
         rename(spark, folder, _hidden_sibling(folder, "previous"))
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a fresh folder to write to, which takes the place of `folder` once that succeeded."""
+    draft = _hidden_sibling(folder, "draft")
+    yield draft
+    set_aside(spark, folder)
     rename(spark, draft, folder)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linemill.sources.lines import LINE_SCHEMA
+from linemill.sources.lines import LINE_SCHEMA, as_lines
 from linemill.storage import files
 from linemill.storage.scratch import new_folder, scope
 
@@ -22,6 +22,7 @@ class StreamJob(ABC):
     """
 
     input_schema = LINE_SCHEMA
+    needs_ids = False
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -52,13 +53,19 @@ class StreamJob(ABC):
             .start()
         )
 
-    def watch(self, inbox: str, every: str | None = None, **options: str) -> StreamingQuery:
-        """Start on the Parquet files that arrive in or below the folder `inbox`.
+    def watch(
+        self, inbox: str, every: str | None = None, text: bool = False, **options: str
+    ) -> StreamingQuery:
+        """Start on the Parquet files, or the raw `text` files, that arrive in or below `inbox`.
 
         Reader options such as `maxBytesPerTrigger` bound the size of a batch.
         """
-        reader = self.spark.readStream.schema(self.input_schema).options(**options)
-        return self.start(reader.parquet(inbox, recursiveFileLookup=True), every)
+        if text and self.needs_ids:
+            raise ValueError(f"{type(self).__name__} needs ids, which raw text does not have")
+        reader = self.spark.readStream.options(recursiveFileLookup="true", **options)
+        if text:
+            return self.start(as_lines(reader.text(inbox), F.lit(None).cast("bigint")), every)
+        return self.start(reader.schema(self.input_schema).parquet(inbox), every)
 
     def backfill(self, table: str) -> DataFrame:
         """Stream a stored table through a new job in several batches, and return the result.
@@ -70,7 +77,8 @@ class StreamJob(ABC):
         files_per_batch = len(rows.inputFiles()) // DELIVERIES
         if not files_per_batch:
             return self.replay(rows, in_id_order(rows, rows.columns[0]))
-        self.watch(table, maxFilesPerTrigger=str(files_per_batch)).awaitTermination()
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        self.start(reader.schema(self.input_schema).parquet(table)).awaitTermination()
         return self.result()
 
     def replay(self, rows: DataFrame, delivery: Column) -> DataFrame:

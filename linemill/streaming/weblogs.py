@@ -58,6 +58,8 @@ class HourlyTrafficStream(StreamJob):
     in `folder/seen` rather than in executor state, and a batch reads only its own id ranges.
     """
 
+    needs_ids = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         by_month = by_period(F.col("hour_start"), days=30)
@@ -92,6 +94,7 @@ class HostSessionStream(StreamJob):
     """
 
     input_schema = REQUEST_SCHEMA
+    needs_ids = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

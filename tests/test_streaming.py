@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linemill.plans import comments, links, pageviews, text, weather, weblogs
+from linemill.sources.lines import LINE_SCHEMA
 from linemill.streaming.comments import RelativeScoreStream, SubredditAverageStream
 from linemill.streaming.links import HopDistanceStream
 from linemill.streaming.pageviews import PopularPagesStream
@@ -78,6 +79,33 @@ def test_a_stop_after_every_table_write_loses_and_repeats_nothing(
     assert_matches_sql(job.result(), statement, folder)
 
 
+def test_a_high_and_its_low_arrive_in_different_raw_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = TemperatureRangeStream(spark, str(tmp_path / "job"))
+    deliveries = {
+        "A,20240101,TMAX,50\nA,20240101,TMIN,0\nB,20240101,TMAX,90": ("20240101", "A", 5.0),
+        "B,20240101,TMIN,0": ("20240101", "B", 9.0),
+    }
+    for number, (content, winner) in enumerate(deliveries.items()):
+        (inbox / f"{number}.csv").write_text(content)
+        job.watch(str(inbox), text=True).awaitTermination()
+        assert_same_rows(job.result(), [winner])
+    with pytest.raises(ValueError, match="needs ids"):
+        HourlyTrafficStream(spark, str(tmp_path / "hours")).watch(str(inbox), text=True)
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    table = tmp_path / "lines"
+    table.mkdir()
+    for number in range(6):
+        lines = numbered([json.dumps({"subreddit": "a", "score": number})], first_id=number)
+        pq.write_table(arrow_table(lines, LINE_SCHEMA), table / f"{number}.parquet")
+    job = SubredditAverageStream(spark, str(tmp_path / "job"))
+    assert_same_rows(job.backfill(str(table)), [("a", 6, 15, 2.5)])
+    assert job.averages.version() == 2
+
+
 def test_a_late_request_bridges_two_visits(spark, tmp_path, deliver):
     times = datetime(2024, 5, 1, 23, 20), datetime(2024, 5, 2, 0, 20), datetime(2024, 5, 1, 23, 50)
     requests = [(number, "h", time, "/", 1) for number, time in enumerate(times)]
