@@ -44,7 +44,7 @@ class CurrentReadings:
         candidates = self.readings.read(periods).unionByName(accepted(parsed.df).drop("mflag"))
         latest = greatest_row(candidates, READING_KEY, ["file_name", "line_id", "value", "qflag"])
         self.readings.replace(latest, periods)
-        self.quarantine.upsert(rejected(parsed.df), ["line_id"])
+        self.quarantine.upsert(rejected(parsed.df), ["file_name", "line_id"])
         parsed.discard()
 
 

@@ -1,4 +1,4 @@
-"""Whether a comment will score above its subreddit's mean, judged from its text and context."""
+"""Whether a comment will score above its subreddit's mean, predicted from its text and context."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression

@@ -1,4 +1,4 @@
-"""The large subreddit that a comment belongs in, or none, judged from its words alone."""
+"""The large subreddit that a comment belongs in, or none, predicted from its words alone."""
 
 import json
 from dataclasses import dataclass

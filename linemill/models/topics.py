@@ -6,9 +6,10 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linemill.functions.text import words
-from linemill.operators.rows import on_all_cores
+from linemill.operators.rows import no_rows, on_all_cores
 from linemill.storage.scratch import Sized, store
 
 TOPIC_SCHEMA = "subreddit string, topic int, share double, words array<string>"
@@ -38,7 +39,7 @@ def discover_topics(
     texts = store(comments.select("subreddit", "body").where(F.col("body").isNotNull()))
     vocabulary = _telling_words(texts)
     if not vocabulary:
-        return comments.sparkSession.createDataFrame([], TOPIC_SCHEMA)
+        return no_rows(comments.sparkSession, StructType.fromDDL(TOPIC_SCHEMA))
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
     allocation = LDA(

@@ -1,7 +1,7 @@
 """The best rows of each group.
 
 Spark applies these limits in every task before the shuffle, so however large a group is, only
-each task's best rows of it meet in one place.
+each task's best rows of it meet in one place. For `leaders` those include all ties for the lead.
 """
 
 from collections.abc import Sequence

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COPIES_PER_PIECE = 100_000
 
@@ -17,6 +18,12 @@ def single_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.sql(f"VALUES ({markers})", list(values.values())).toDF(*values)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nothing = single_row(spark, row=None).limit(0)
+    return nothing.select(F.col("row").cast(schema)).select("row.*")
+
+
 def compute_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a column whose costly expression is evaluated once per row.
 

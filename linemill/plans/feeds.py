@@ -62,12 +62,12 @@ def input_validation(spark: SparkSession, folder: str, fail: bool = False) -> Da
     return validation.validate(feeds, new_folder(spark, "quarantine"), fail)
 
 
-JUDGED = f"""{COMMENTS}, {PAGECOUNTS}, {READINGS}, {REQUESTS}, {LINKS},
+CHECKED = f"""{COMMENTS}, {PAGECOUNTS}, {READINGS}, {REQUESTS}, {LINKS},
 complete_readings AS (
     SELECT line_id FROM readings
     WHERE station IS NOT NULL AND date IS NOT NULL AND observation IS NOT NULL AND value IS NOT NULL
 ),
-judged AS (
+checked AS (
     SELECT 'comment_lines' AS feed, *, line_id IN (SELECT line_id FROM coerced_comments) AS ok
     FROM comment_lines
     UNION ALL
@@ -81,7 +81,7 @@ judged AS (
 )"""
 
 INPUT_VALIDATION_SQL = f"""
-WITH {JUDGED}
+WITH {CHECKED}
 SELECT feed, file_name, count(*) AS lines, count(*) FILTER (ok) AS accepted,
     count(*) FILTER (NOT ok) AS rejected, min(line_id) FILTER (NOT ok) AS first_rejected_id
-FROM judged GROUP BY feed, file_name"""
+FROM checked GROUP BY feed, file_name"""

@@ -199,7 +199,7 @@ def link_strong_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """The importance of every page, judged by the links that lead to it."""
+    """The importance of every page, going by the links that lead to it."""
     nodes, links = _nodes_and_links(spark, folder)
     return pagerank(nodes, store(links.distinct()).df)
 
@@ -235,7 +235,7 @@ def link_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_community_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Size, inner links and modularity of each community, to judge how real it is."""
+    """Size, inner links and modularity of each community, to tell how real it is."""
     nodes, links = _nodes_and_links(spark, folder)
     return communities.community_profile(communities.communities(nodes, links), links)
 

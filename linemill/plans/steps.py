@@ -15,7 +15,7 @@ from linemill.operators import joins, ranking
 from linemill.plans.comments import RELATIVE_SCORE_SQL, STREAM_SUBREDDIT_AVERAGE_SQL
 from linemill.plans.feeds import (
     ACCESS_LOG_INGEST_SQL,
-    JUDGED,
+    CHECKED,
     LINKS_INGEST_SQL,
     PAGECOUNTS_INGEST_SQL,
 )
@@ -581,4 +581,4 @@ def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return validation.malformed_lines(feeds).drop("reason")
 
 
-MALFORMED_LINES_SQL = f"WITH {JUDGED} SELECT * EXCLUDE (ok) FROM judged WHERE NOT ok"
+MALFORMED_LINES_SQL = f"WITH {CHECKED} SELECT * EXCLUDE (ok) FROM checked WHERE NOT ok"

@@ -163,7 +163,7 @@ FROM readings r WHERE station IS NOT NULL GROUP BY station"""
 
 
 def tmin_estimate(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
-    """Estimated lows for days that have only a high, and for held-out days to judge them by."""
+    """Estimated lows for days that have only a high, and for held-out days to test them on."""
     readings = warehouse.readings(spark, folder)
     return estimate_missing_lows(readings, keep or new_folder(spark, "lows"))
 

@@ -125,9 +125,13 @@ def _row_size(df: DataFrame) -> Column:
     """Bytes of a row in memory: a header, one slot per column and the variable-length content."""
     size = F.lit(SLOT_BYTES * (1 + len(df.schema)))
     for field in df.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        kind = field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
             size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            # Every element takes at least two characters of JSON and at most two slots more.
-            size += SLOT_BYTES * F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("long")
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            size += SLOT_BYTES * (2 + F.zeroifnull(F.array_size(field.name)).cast("long"))
+        elif not isinstance(kind, T.AtomicType):
+            # No element of a nested value takes more slots than it has characters as text.
+            text = F.col(field.name).cast("string")
+            size += SLOT_BYTES * F.zeroifnull(F.octet_length(text)).cast("long")
     return size

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linemill.operators.rows import single_row
+from linemill.operators.rows import no_rows
 from linemill.storage import files
 from linemill.storage.scratch import store
 
@@ -84,7 +84,9 @@ class Table:
         listing = self.listing(before)
         wanted = listing if partitions is None else partitions
         paths = [f"{self.path}/data/{name}" for part in wanted for name in listing.get(part, [])]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, version: int | None = None, grouped: bool = False) -> None:
         """Add rows without rewriting any. If they come `grouped` by partition, they do not move."""
@@ -169,9 +171,5 @@ class Table:
                 listing.setdefault(int(value), []).append(f"{name}/{child}")
         files.create_text(self.spark, self._listing_path(version), json.dumps(listing))
 
-    def _no_rows(self) -> DataFrame:
-        nothing = single_row(self.spark, row=None).limit(0)
-        return nothing.select(F.col("row").cast(self.schema)).select("row.*")
-
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

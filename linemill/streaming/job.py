@@ -11,6 +11,8 @@ from linemill.storage import files
 from linemill.storage.scratch import new_folder, scope
 
 DELIVERIES = 3
+# By default Spark would ignore a file that is moved in more than a week after it was written.
+INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -62,7 +64,7 @@ class StreamJob(ABC):
         """
         if text and self.needs_ids:
             raise ValueError(f"{type(self).__name__} needs ids, which raw text does not have")
-        reader = self.spark.readStream.options(recursiveFileLookup="true", **options)
+        reader = self.spark.readStream.options(**INBOX_OPTIONS | options)
         if text:
             return self.start(as_lines(reader.text(inbox), F.lit(None).cast("bigint")), every)
         return self.start(reader.schema(self.input_schema).parquet(inbox), every)

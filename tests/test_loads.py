@@ -81,6 +81,7 @@ def test_a_broken_off_request_load_can_be_run_again(spark, tmp_path, stop_before
 def test_corrections_win_in_whatever_order_files_are_merged(spark, tmp_path):
     first = numbered(["A,20240101,TMAX,1", "A,20240101,TMIN,2", ",20240101,TMIN,3"], "week-1", 50)
     second = numbered(["A,20240101,TMAX,4", "A,20240101,TMAX,,,X", "A,soon,TMAX,6"], "week-2", 10)
+    second += numbered(["A"], "week-2", 52)
     current = CurrentReadings(spark, str(tmp_path))
     for delivery in (second, first, first):
         current.merge(frame(spark, delivery, LINE_SCHEMA))
@@ -92,7 +93,8 @@ def test_corrections_win_in_whatever_order_files_are_merged(spark, tmp_path):
             ("A", "soon", "TMAX", 6, None, 12, "week-2"),
         ],
     )
-    assert rows_of(current.quarantine.read().select("line_id", "reason")) == [(52, "no station")]
+    set_aside = current.quarantine.read().select("file_name", "line_id", "reason")
+    assert_same_rows(set_aside, [("week-1", 52, "no station"), ("week-2", 52, "no date")])
 
 
 def test_a_refresh_touches_only_its_dates_and_can_be_repeated(spark, tmp_path, stop_before_commit):

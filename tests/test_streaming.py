@@ -1,8 +1,10 @@
 """The streaming jobs under failures and awkward orders of arrival."""
 
 import json
+import os
+import time
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -79,7 +81,7 @@ def test_a_stop_after_every_table_write_loses_and_repeats_nothing(
     assert_matches_sql(job.result(), statement, folder)
 
 
-def test_a_high_and_its_low_arrive_in_different_raw_files(spark, tmp_path):
+def test_a_low_finds_its_high_from_a_raw_file_that_is_a_month_late(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = TemperatureRangeStream(spark, str(tmp_path / "job"))
@@ -89,6 +91,8 @@ def test_a_high_and_its_low_arrive_in_different_raw_files(spark, tmp_path):
     }
     for number, (content, winner) in enumerate(deliveries.items()):
         (inbox / f"{number}.csv").write_text(content)
+        written = time.time() - timedelta(days=30 * number).total_seconds()
+        os.utime(inbox / f"{number}.csv", (written, written))
         job.watch(str(inbox), text=True).awaitTermination()
         assert_same_rows(job.result(), [winner])
     with pytest.raises(ValueError, match="needs ids"):
@@ -108,7 +112,7 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
 
 def test_a_late_request_bridges_two_visits(spark, tmp_path, deliver):
     times = datetime(2024, 5, 1, 23, 20), datetime(2024, 5, 2, 0, 20), datetime(2024, 5, 1, 23, 50)
-    requests = [(number, "h", time, "/", 1) for number, time in enumerate(times)]
+    requests = [(number, "h", when, "/", 1) for number, when in enumerate(times)]
     job = HostSessionStream(spark, str(tmp_path / "job"))
     deliver(job, requests[:2])
     assert job.result().count() == 2
