@@ -12,7 +12,7 @@ from linemill.storage.scratch import Sized, Stored, combined, store
 LEAST_LONG = -(2**63)
 RELATIVES = ("ancestor", "descendant")
 # The dense core of a link graph is crossed in about this many steps; shortcuts only help beyond.
-STEPS_BEFORE_SHORTCUTS = 6
+CORE_STEPS = 6
 
 
 def weak_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where(F.col("src") != F.col("dst"))
     labels: list[Sized] = []
     while (inner := _inner_nodes(edges)).rows:
-        firsts = _first_relatives(edges, inner)
+        firsts = _first_relatives(edges, inner, plain_steps=0 if labels else CORE_STEPS)
         settled = F.col("ancestor") == F.col("descendant")
         found = firsts.df.where(settled).select("node", F.col("ancestor").alias("label"))
         labels.append(firsts.part(found))
@@ -85,11 +85,12 @@ def _inner_nodes(edges: DataFrame) -> Stored:
     return store(walks_through(edges).where("walks > 0"), hub=F.max_by("node", "walks"))
 
 
-def _first_relatives(edges: DataFrame, inner: Stored) -> Stored:
+def _first_relatives(edges: DataFrame, inner: Stored, plain_steps: int) -> Stored:
     """Per inner `node`, the first `ancestor` and `descendant` in a random order of the nodes.
 
     The hub is put first, which settles a giant component at the first attempt. Its members leave
-    the loop as soon as they know, so the long tail of small changes runs on a small table.
+    the loop as soon as they know, so the long tail of small changes runs on a small table. After
+    `plain_steps`, nodes also hear directly from the relatives they know.
     """
     hub = F.lit(inner.metrics["hub"]).cast("long")
     with_hub = (F.col("ancestor") == hub) & (F.col("descendant") == hub)
@@ -99,7 +100,7 @@ def _first_relatives(edges: DataFrame, inner: Stored) -> Stored:
     with RepeatedJoin(both_ways(edges), ["src"]) as links:
         while speakers.rows:
             news = _news(links.join(speakers.renamed(node="src")))
-            if len(settled) >= STEPS_BEFORE_SHORTCUTS:
+            if len(settled) >= plain_steps:
                 shortcuts = _shortcuts(state.df).where(F.col("src") != hub)
                 direct = balanced_join(shortcuts, state.renamed(node="src"), ["src"])
                 news = news.unionByName(_news(direct))

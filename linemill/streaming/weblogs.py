@@ -89,8 +89,8 @@ class HourlyTrafficStream(StreamJob):
 class HostSessionStream(StreamJob):
     """Keeps all visits in `folder/sessions`, merging two when a late request bridges them.
 
-    Visits are partitioned by the day they end. A request can only join visits that end no more
-    than the gap before it, so earlier days are neither read nor rewritten.
+    Visits are partitioned by the day they end. A batch rewrites only the partitions that hold a
+    visit which was under way on one of the batch's days, so a stray old request costs little.
     """
 
     input_schema = REQUEST_SCHEMA
@@ -104,16 +104,23 @@ class HostSessionStream(StreamJob):
         return arrivals.select("host", "datetime", "bytes")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        first_day = F.min(_day(F.col("started") - F.lit(SESSION_GAP)))
-        fragments = store(session_fragments(batch), first_day=first_day)
+        gap = F.lit(SESSION_GAP)
+        first_days = F.collect_set(_day(F.col("started") - gap))
+        last_days = F.collect_set(_day(F.col("ended") + gap))
+        fragments = store(session_fragments(batch), days=F.array_union(first_days, last_days))
         if fragments.rows:
-            days = [day for day in self.sessions.listing() if day >= fragments.metrics["first_day"]]
-            merged = merge_fragments(self.sessions.read(days).unionByName(fragments.df))
-            self.sessions.replace(merged, days, number)
+            affected = self._partitions_with_visits_on(fragments.metrics["days"])
+            merged = merge_fragments(self.sessions.read(affected).unionByName(fragments.df))
+            self.sessions.replace(merged, affected, number)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _partitions_with_visits_on(self, days: list[int]) -> list[int]:
+        later = self.sessions.read([day for day in self.sessions.listing() if day >= min(days)])
+        spans = later.groupBy(_day(F.col("ended"))).agg(F.min(_day(F.col("started")))).collect()
+        return [last for last, first in spans if any(first <= day <= last for day in days)]
+
 
 def _day(time: Column) -> Column:
     return by_period(time, days=1)

@@ -120,6 +120,18 @@ def test_a_late_request_bridges_two_visits(spark, tmp_path, deliver):
     assert_same_rows(job.result(), [("h", times[0], times[1], 3, 3)])
 
 
+def test_a_late_request_joins_a_visit_of_several_days_and_spares_the_rest(spark, tmp_path, deliver):
+    start, later = datetime(2024, 5, 1), datetime(2024, 5, 20)
+    long_visit = [(step, "h", start + step * timedelta(minutes=30), "/", 1) for step in range(200)]
+    job = HostSessionStream(spark, str(tmp_path / "job"))
+    deliver(job, [*long_visit, (500, "h", later, "/", 1)])
+    last_partition = max(job.sessions.listing().items())
+    deliver(job, [(501, "h", start + timedelta(hours=5), "/", 1)])
+    expected = [("h", start, long_visit[-1][2], 201, 201), ("h", later, later, 1, 1)]
+    assert_same_rows(job.result(), expected)
+    assert max(job.sessions.listing().items()) == last_partition
+
+
 def test_a_new_link_shortens_routes_over_old_links(spark, tmp_path, deliver):
     job = HopDistanceStream(spark, str(tmp_path / "job"), source=1, max_hops=3)
     deliver(job, numbered(["1: 5", "5: 6 9", "6: 7", "7: 8", "2: 9"]))
