@@ -51,12 +51,11 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         settled = F.col("ancestor") == F.col("descendant")
         found = firsts.df.where(settled).select("node", F.col("ancestor").alias("label"))
         labels.append(firsts.part(found))
-        piece = F.struct(*RELATIVES).alias("piece")
-        pending = store(firsts.df.where(~settled).select("node", piece))
+        pending = _pieces_to_search(firsts.df.where(~settled), inner.df)
         if not pending.rows:
             break
         agreeing = join_each(edges, pending, ENDS).where("src_piece = dst_piece")
-        edges = store(agreeing.select("src", "dst")).df
+        edges = store(agreeing.select(*ENDS).distinct()).df
     return named_groups(nodes, labels)
 
 
@@ -85,6 +84,17 @@ def _inner_nodes(edges: DataFrame) -> Stored:
     return store(walks_through(edges).where("walks > 0"), hub=F.max_by("node", "walks"))
 
 
+def _pieces_to_search(unsettled: DataFrame, inner: DataFrame) -> Stored:
+    """`node` and `piece` for the pieces that may still hold a cycle.
+
+    A cycle that is not settled has a way in or out, so it branches somewhere. A piece that branches
+    nowhere is a mere chain, and is finished however long it is.
+    """
+    pieces = unsettled.select("node", F.struct(*RELATIVES).alias("piece"))
+    branching = pieces.join(inner.where("walks > 1"), "node").select("piece").distinct()
+    return store(balanced_join(pieces, branching, ["piece"], "left_semi").select("node", "piece"))
+
+
 def _first_relatives(edges: DataFrame, inner: Stored, plain_steps: int) -> Stored:
     """Per inner `node`, the first `ancestor` and `descendant` in a random order of the nodes.
 
@@ -95,14 +105,14 @@ def _first_relatives(edges: DataFrame, inner: Stored, plain_steps: int) -> Store
     hub = F.lit(inner.metrics["hub"]).cast("long")
     with_hub = (F.col("ancestor") == hub) & (F.col("descendant") == hub)
     start = inner.df.select("node", *(F.col("node").alias(name) for name in RELATIVES))
-    state = speakers = Sized.of_numbers(start, inner.rows)
+    latest = state = speakers = Sized.of_numbers(start, inner.rows)
     settled: list[Sized] = []
     with RepeatedJoin(both_ways(edges), ["src"]) as links:
         while speakers.rows:
             news = _news(links.join(speakers.renamed(node="src")))
             if len(settled) >= plain_steps:
                 shortcuts = _shortcuts(state.df).where(F.col("src") != hub)
-                direct = balanced_join(shortcuts, state.renamed(node="src"), ["src"])
+                direct = balanced_join(shortcuts, latest.renamed(node="src"), ["src"])
                 news = news.unionByName(_news(direct))
             latest = store(
                 _after_news(state.df, news, hub),
