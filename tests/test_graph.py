@@ -123,6 +123,16 @@ def test_strong_components(spark, either_join):
     assert_same_rows(strong_components(*frames), mutual_groups(nodes, links))
 
 
+def test_strong_components_of_many_small_random_graphs(spark):
+    links = [
+        (seed * 100 + src, seed * 100 + dst)
+        for seed in range(10, 210)
+        for src, dst in random_links(seed, nodes=10, links=14)
+    ]
+    nodes, frames = graph(spark, links)
+    assert_same_rows(strong_components(*frames), mutual_groups(nodes, links))
+
+
 def test_pagerank(spark, either_join):
     links = sorted(set(random_links(5)))
     nodes, frames = graph(spark, links)
