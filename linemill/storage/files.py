@@ -16,6 +16,12 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI, which means the same on every machine."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -68,11 +74,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
+    create(spark, path, text.encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     draft = _hidden_sibling(path, "draft")
     file_system, draft_path = resolve(spark, draft)
     stream = file_system.create(draft_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
