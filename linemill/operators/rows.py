@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COPIES_PER_PIECE = 100_000
+INPUT_BYTES_PER_FILE = 8 << 20
+ADAPTIVE_MERGING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def shuffle_tasks(df: DataFrame) -> int:
@@ -42,6 +44,21 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def in_few_files(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Keep a plan over little input from writing one tiny file per shuffle partition.
+
+    Adaptive execution sees to that where it may merge partitions. Elsewhere the finished rows are
+    gathered, which leaves the partitioning of all the work before as it is. The input is that of
+    `source`, if the plan itself does not show all that it reads.
+    """
+    if all(df.sparkSession.conf.get(setting) == "true" for setting in ADAPTIVE_MERGING):
+        return df
+    leaves = (df if source is None else source)._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    file_count = sum(sizes) // INPUT_BYTES_PER_FILE + 1
+    return df.repartition(file_count) if 4 * file_count < shuffle_tasks(df) else df
+
+
 def repeat_rows(
     df: DataFrame, copies: str, in_place: int = 0, piece: int = COPIES_PER_PIECE
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linemill.operators.rows import in_few_files
 from linemill.storage import files
 
 SLOT_BYTES = 8
@@ -102,7 +103,7 @@ def store(df: DataFrame, **metrics: Column) -> Stored:
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
     observation = Observation()
-    measured = df.observe(
+    measured = in_few_files(df).observe(
         observation,
         F.count("*").alias("_rows"),
         F.sum(_row_size(df)).alias("_size"),
