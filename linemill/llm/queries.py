@@ -18,6 +18,7 @@ from linemill.llm.quality import QualityRules
 from linemill.llm.tables import table
 from linemill.llm.token_files import read_tokens, write_tokens
 from linemill.llm.toxicity import fit_toxicity
+from linemill.operators.rows import in_few_files
 from linemill.storage.scratch import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -146,7 +147,8 @@ def token_file_index(
     docs = table(spark, sf_dir, "documents")
     write_tokens(docs, folder, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
     stored = read_tokens(spark, folder, packed=True)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    index = stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return in_few_files(index, source=docs)
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
