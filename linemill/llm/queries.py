@@ -136,7 +136,7 @@ FROM texts LEFT JOIN covered USING (doc_id)"""
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
-    return PassageSearch().find(table(spark, sf_dir, "documents"))
+    return in_few_files(PassageSearch().find(table(spark, sf_dir, "documents")))
 
 
 def token_file_index(
@@ -153,7 +153,8 @@ def token_file_index(
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its group among those whose three-word shingles are 90% alike."""
-    return JaccardJoin(width=3, threshold=0.9).components(table(spark, sf_dir, "documents"))
+    join = JaccardJoin(width=3, threshold=0.9)
+    return in_few_files(join.components(table(spark, sf_dir, "documents")))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
