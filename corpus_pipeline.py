@@ -16,13 +16,14 @@ from linemill.llm.pii import default_detector
 from linemill.llm.quality import QualityRules
 from linemill.llm.queries import encoded_documents
 from linemill.llm.tables import table
+from linemill.operators.rows import in_few_files
 from linemill.session import start_session
 from linemill.storage import files, scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, null, repetitive or unlike the rest of their language."""
-    return QualityRules().keep(docs)
+    return in_few_files(QualityRules().keep(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows become one. Null and wordless texts are like no other and stay.
     """
-    return JaccardJoin().deduplicate(docs)
+    return in_few_files(JaccardJoin().deduplicate(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
