@@ -19,6 +19,8 @@ from linemill.storage.scratch import Sized, store
 
 SALT = "_salt"
 SLICES_PER_TASK = 8
+# What `xxhash64` gives for nothing but nulls: its seed.
+NULL_KEY_HASH = 42
 SIZE_UNITS = "bkmgtp"
 
 
@@ -85,8 +87,8 @@ class HotKeys:
 
     The total work is divided into `SLICES_PER_TASK` slices per shuffle partition, and a key is hot
     if it fills more than one. There are thus fewer hot keys than slices whatever the data, and each
-    is kept as two numbers, so the list can always be broadcast. `work` is an aggregate that
-    measures a key, by default its number of rows.
+    is kept as one hash, so the list can always be part of an expression. `work` is an aggregate
+    that measures a key, by default its number of rows.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], work: Column | None = None):
@@ -96,7 +98,12 @@ class HotKeys:
         loads = per_key.agg(work.alias("work"))
         share = F.col("work") / loads.agg(F.sum("work")).scalar()
         slices = F.ceil(share * shuffle_tasks(rows) * SLICES_PER_TASK).cast("int")
-        self._hot = store(loads.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
+        hot = loads.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
+        self._hot: dict[int, list[str]] = {}
+        # Always splitting the null key gives a join the same plan whether or not any key is hot.
+        for key_hash, needed in sorted(({NULL_KEY_HASH: 2} | dict(hot.collect())).items()):
+            # With powers of two, a row is looked up in a few sets however many keys are hot.
+            self._hot.setdefault(1 << (needed - 1).bit_length(), []).append(f"{key_hash}L")
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
@@ -118,9 +125,12 @@ class HotKeys:
         return join_on(split, copies.hint("merge"), [*self.keys, SALT], how, null_safe).drop(SALT)
 
     def _with_slices(self, df: DataFrame) -> DataFrame:
-        is_hot = F.xxhash64(*self.keys) == F.col("_key_hash")
-        joined = df.join(F.broadcast(self._hot.df), is_hot, "left")
-        return joined.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+        cases = (
+            F.when(F.expr(f"_key_hash IN ({', '.join(hashes)})"), slices)
+            for slices, hashes in self._hot.items()
+        )
+        hashed = df.withColumn("_key_hash", F.xxhash64(*self.keys))
+        return hashed.withColumn("_slices", F.coalesce(*cases, F.lit(1)))
 
 
 class RepeatedJoin:
