@@ -14,9 +14,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import wide
+from linemill.functions.numbers import quotient, wide
 from linemill.functions.statistics import pearson_from_sums
-from linemill.operators.joins import balanced_join
+from linemill.operators.joins import balanced_join, pair_join
+from linemill.operators.ordering import running_totals
 from linemill.operators.ranking import leaders
 from linemill.operators.rows import COPIES_PER_PIECE, repeat_rows, shuffle_tasks
 from linemill.storage.scratch import Sized, store
@@ -26,6 +27,7 @@ TENTHS = 10
 STATION_DAY = ("station", "date")
 # Nearly all pairs occur at most this often, and are written out without a further shuffle.
 FEW_COPIES = 16
+LOWS_PER_BLOCK = 64
 
 WIDEST_RANGES_STATEMENT = """
 WITH counted AS (
@@ -134,7 +136,32 @@ def distinct_pairs(counted: Sized) -> DataFrame:
     """Each different `high` and `low` of a station-day, their range in `tenths` and `copies`."""
     highs = counted.df.where("highs > 0").drop("lows").withColumnRenamed("value", "high")
     lows = counted.df.where("lows > 0").drop("highs").withColumnRenamed("value", "low")
-    return balanced_join(highs, counted.part(lows), STATION_DAY).select(
+    return _described(pair_join(highs, lows, STATION_DAY))
+
+
+def wide_pairs(counted: DataFrame) -> DataFrame:
+    """The `distinct_pairs` whose range reaches the column `least`, found without forming the rest.
+
+    A high qualifies with a day's lowest lows, so it is joined only with their blocks.
+    """
+    lows = counted.where("lows > 0").withColumn("reach", F.col("value"))
+    highs = counted.where("highs > 0").withColumn("reach", F.col("value") - F.col("least"))
+    both = lows.withColumn("is_low", F.lit(1)).unionByName(highs.withColumn("is_low", F.lit(0)))
+    order = ["reach", F.desc("is_low")]
+    ranked = store(running_totals(both, STATION_DAY, order, below=F.col("is_low"))).df
+    block = quotient(F.col("below") - 1, LOWS_PER_BLOCK)
+    blocks = F.explode(F.sequence(F.lit(0), block))
+    highs = ranked.where("is_low = 0 AND below > 0").select(
+        *STATION_DAY, F.col("value").alias("high"), "highs", "reach", blocks.alias("block")
+    )
+    lows = ranked.where("is_low = 1").select(
+        *STATION_DAY, F.col("value").alias("low"), "lows", block.alias("block")
+    )
+    return _described(pair_join(highs, lows, [*STATION_DAY, "block"]).where("low <= reach"))
+
+
+def _described(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
         *STATION_DAY,
         "high",
         "low",
@@ -147,11 +174,12 @@ def unusual_ranges(readings: DataFrame, factor: Fraction = Fraction(3, 2)) -> Da
     """The pairs whose range is at least `factor` times their station's positive mean range."""
     counted = store(counted_values(readings))
     total = (F.col("sum_high") - F.col("sum_low")).alias("total")
-    stations = _pair_sums(counted.df).select("station", "pairs", total).where("total > 0")
-    # Cross-multiplied in integers, so a pair exactly on the threshold is kept.
-    unusual = balanced_join(distinct_pairs(counted), stations, ["station"]).where(
-        F.col("pairs") * F.col("tenths") * factor.denominator >= F.col("total") * factor.numerator
-    )
+    stations = store(_pair_sums(counted.df).select("station", "pairs", total).where("total > 0"))
+    # Rounded up in integers, so a pair exactly on the threshold is kept.
+    least = quotient(F.col("total") * factor.numerator - 1, F.col("pairs") * factor.denominator) + 1
+    thresholds = stations.part(stations.df.select("station", least.alias("least")))
+    pairs = store(wide_pairs(balanced_join(counted.df, thresholds, ["station"])))
+    unusual = balanced_join(pairs.df, stations, ["station"])
     mean_tenths = F.col("total").cast("double") / F.col("pairs").cast("double")
     described = unusual.select(
         *STATION_DAY,

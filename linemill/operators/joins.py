@@ -65,6 +65,29 @@ def balanced_join(
     return hot_keys.join(hot_keys.split(rows), partners.df, how, null_safe)
 
 
+def join_counted(rows: DataFrame, totals: Sized, keys: Sequence[str], count: str) -> DataFrame:
+    """Join `rows` with their own aggregate, whose column `count` tells which keys need salt."""
+    if fits_broadcast(totals):
+        return rows.join(F.broadcast(totals.df), list(keys))
+    hot_keys = HotKeys(totals.df, keys, work=F.sum(count))
+    return hot_keys.join(hot_keys.split(rows), totals.df)
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join two stored tables that can both have many rows of a key, spreading the pairs evenly.
+
+    Few rows can make many pairs, so nothing is broadcast and Spark may not merge the tasks.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    pairs = F.count_if("_left").cast("double") * F.count_if(~F.col("_left"))
+    hot_keys = HotKeys(sides, keys, work=pairs)
+    placed = (
+        side.repartition(shuffle_tasks(left), *keys, SALT).hint("merge")
+        for side in (hot_keys.split(left), hot_keys.copies(right))
+    )
+    return join_on(*placed, [*keys, SALT]).drop(SALT)
+
+
 def join_each(rows: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFrame:
     """Look up each of the `keys` columns in a table of a key and a value, as `<key>_<value>`.
 
@@ -96,7 +119,7 @@ class HotKeys:
         work = F.count("*") if work is None else work
         per_key = rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         loads = per_key.agg(work.alias("work"))
-        share = F.col("work") / loads.agg(F.sum("work")).scalar()
+        share = F.try_divide("work", loads.agg(F.sum("work")).scalar())
         slices = F.ceil(share * shuffle_tasks(rows) * SLICES_PER_TASK).cast("int")
         hot = loads.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
         self._hot: dict[int, list[str]] = {}
@@ -120,9 +143,13 @@ class HotKeys:
         self, split: DataFrame, partners: DataFrame, how: str = "inner", null_safe: bool = False
     ) -> DataFrame:
         """Join the result of `split` with a copy of `partners` for every salt."""
+        copies = self.copies(partners).hint("merge")
+        return join_on(split, copies, [*self.keys, SALT], how, null_safe).drop(SALT)
+
+    def copies(self, partners: DataFrame) -> DataFrame:
+        """Each row once for every salt of its key."""
         salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        copies = self._with_slices(partners).select(*partners.columns, salts.alias(SALT))
-        return join_on(split, copies.hint("merge"), [*self.keys, SALT], how, null_safe).drop(SALT)
+        return self._with_slices(partners).select(*partners.columns, salts.alias(SALT))
 
     def _with_slices(self, df: DataFrame) -> DataFrame:
         cases = (

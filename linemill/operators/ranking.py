@@ -1,7 +1,8 @@
 """The best rows of each group.
 
 Spark applies these limits in every task before the shuffle, so however large a group is, only
-each task's best rows of it meet in one place. For `leaders` those include all ties for the lead.
+each task's best rows of it meet in one place. For `leaders` those include all ties for the lead;
+where nothing bounds their number, `all_leaders` leaves them spread out.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.operators.joins import join_counted
+from linemill.storage.scratch import store
+
 
 def greatest_row(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group: the greatest by the first of `columns`, with the others breaking ties."""
@@ -23,6 +27,14 @@ def leaders(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     return measured.withColumn("_rank", F.rank().over(ranking)).where("_rank = 1").drop("_rank")
 
 
+def all_leaders(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """`leaders` for keys that are never null, by joining each group's maximum back to its rows."""
+    rows = store(df).df
+    best = store(rows.groupBy(*keys).agg(F.max(measure).alias("_best"), F.count("*").alias("_n")))
+    marked = join_counted(rows, best, keys, "_n")
+    return marked.where(F.col(measure) >= F.col("_best")).select(df.columns)
+
+
 def top_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
