@@ -1,28 +1,26 @@
 """Communities: groups of nodes that link mostly to one another. Direction is ignored."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.graph.components import named_groups
 from linemill.graph.structure import ENDS, both_ways, undirected_links
-from linemill.operators.joins import RepeatedJoin, balanced_join, join_each
+from linemill.operators.joins import RepeatedJoin, balanced_join, join_counted, join_each
 from linemill.storage.scratch import Sized, Stored, store
 
-# A community counts as large from this share of all link ends, so at most 1000 are large.
-LARGE_SHARE = 0.001
 # One node in this many sits out each sweep; otherwise neighbors can swap labels forever.
 RESTING_ONE_IN = 4
 
 
-def communities(
-    nodes: DataFrame, links: DataFrame, max_sweeps: int = 8, settled_share: float = 0.01
-) -> DataFrame:
+def communities(nodes: DataFrame, links: DataFrame, least_gain: float = 0.002) -> DataFrame:
     """`node` and its `community`, named by the community's smallest node.
 
     Label propagation under a modularity constraint (Barber and Clark, 2009): each node adopts the
-    label most of its neighbors have, not counting the neighbors that a large community would have
-    there by chance. That keeps hubs from flooding the graph with one label. Sweeps end early once
-    no more than `settled_share` of the nodes move.
+    label most of its neighbors have, not counting the neighbors that the community would have
+    there by chance. That keeps hubs from flooding the graph with one label. Sweeps go on until the
+    modularity has settled: the last two have raised it by less than `least_gain` each.
     """
     edges = both_ways(store(undirected_links(links)).df).drop("forward")
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
@@ -32,11 +30,13 @@ def communities(
     stored = degrees
     labels = Sized.of_numbers(degrees.df.withColumn("label", F.col("node")), degrees.rows)
     with RepeatedJoin(edges, ["src"]) as index:
-        for sweep in range(max_sweeps):
+        modularities = []
+        for sweep in count():
             previous, stored = stored, _sweep(index, labels, degrees.metrics["link_ends"], sweep)
             previous.discard()
             labels = stored
-            if stored.metrics["moved"] <= settled_share * stored.rows:
+            modularities.append(stored.metrics["modularity"] or 0.0)
+            if sweep >= 2 and modularities[-1] - modularities[-3] < 2 * least_gain:
                 break
     named = named_groups(nodes, [labels.part(labels.df.select("node", "label"))])
     return named.select("node", F.col("component").alias("community"))
@@ -69,9 +69,12 @@ def community_profile(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _sweep(edges: RepeatedJoin, labels: Sized, link_ends: int, sweep: int) -> Stored:
-    """Let the nodes vote once. Each edge carries the `degree` of the node it leads to."""
+    """Let the nodes vote once, and measure the `modularity` that the labels had before.
+
+    Each edge carries the `degree` of the node it leads to.
+    """
     share = (F.sum("degree") / link_ends).alias("share")
-    large = labels.df.groupBy("label").agg(share).where(F.col("share") >= LARGE_SHARE)
+    volumes = store(labels.df.groupBy("label").agg(share))
     voters = labels.part(labels.df.select(F.col("node").alias("src"), "label"))
     ballots = edges.join(voters).select(
         F.col("dst").alias("node"), "degree", "label", F.lit(False).alias("own")
@@ -80,16 +83,19 @@ def _sweep(edges: RepeatedJoin, labels: Sized, link_ends: int, sweep: int) -> St
         ballots.unionByName(labels.df.select("node", "degree", "label", F.lit(True).alias("own")))
         .groupBy("node", "degree", "label")
         .agg(F.count_if(~F.col("own")).alias("votes"), F.bool_or("own").alias("own"))
-        .join(F.broadcast(large), "label", "left")
     )
+    tallies = join_counted(tallies, volumes, ["label"], "share")
 
     own, degree = F.col("own"), F.col("degree")
     others_share = F.col("share") - F.when(own, degree / link_ends).otherwise(0)
-    by_chance = F.zeroifnull(F.floor(degree * others_share + 1e-9))
+    by_chance = F.floor(degree * others_share + 1e-9)
     tie_break = F.shiftrightunsigned(F.xxhash64(F.lit(sweep), "label"), 1) / 2.0**64
     rests = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(RESTING_ONE_IN)) == 0
     merit = F.when(own | ~rests, F.col("votes") - by_chance + tie_break)
+    surplus = F.sum(F.when(own, F.col("votes") - degree * F.col("share"))) / link_ends
     chosen = tallies.groupBy("node", "degree").agg(
-        F.max_by("label", merit).alias("label"), F.max_by(~own, merit).alias("moved")
+        F.max_by("label", merit).alias("label"), surplus.alias("surplus")
     )
-    return store(chosen, moved=F.count_if("moved"))
+    stored = store(chosen, modularity=F.sum("surplus"))
+    volumes.discard()
+    return stored

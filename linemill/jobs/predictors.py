@@ -23,7 +23,7 @@ def suggested_subreddits(spark: SparkSession, model: str, folder: str) -> DataFr
 
 
 def topic_mixes(spark: SparkSession, model: str, folder: str) -> DataFrame:
-    comments = warehouse.comments(spark, folder, "strict")
+    comments = warehouse.comment_texts(spark, folder)
     return topics.topic_mix(PipelineModel.load(f"{model}/model"), comments)
 
 

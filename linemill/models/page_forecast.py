@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.analyses.pageviews import hourly_views
@@ -10,36 +10,42 @@ from linemill.models.evaluation import report_quality
 from linemill.storage.scratch import store
 
 HOURS = 24
-SEASON_DAYS = 7
+NEIGHBORING_HOURS = [-1, 0, 1]
 
 
-def forecast_day(hourly: DataFrame, day: date, history_days: int = SEASON_DAYS) -> DataFrame:
+def forecast_day(hourly: DataFrame, day: date, history_days: int) -> DataFrame:
     """`title`, `hour`, `actual_views` and `forecast_views` on `day`, for all titles seen before it.
 
-    The forecast is the median of the title's views in that hour and its two neighbors on each of
-    the `history_days` before, with 0 for an hour without rows. It follows the title's own daily
-    rhythm and ignores bursts. A title is gathered in one row of at most 24 counts per such day.
+    The forecast is the median of the title's views in that hour and its two neighbors over the
+    whole history, with 0 for an hour without rows. It follows the title's own daily rhythm and
+    ignores bursts. `history_days` is the number of earlier days that have any rows, so an outage of
+    the feed does not count as a lack of readers. The calendar bounds the size of a group.
     """
     age = F.datediff(F.lit(day), F.col("hour_start").cast("date"))
-    slot = F.struct(age * HOURS + F.hour("hour_start"), "views")
-    recent = F.map_from_entries(F.collect_list(F.when(age.between(0, history_days), slot)))
-    titles = hourly.groupBy("title").agg(recent.alias("recent"), F.bool_or(age > 0).alias("seen"))
-    slots = F.sequence(F.lit(0), F.lit((history_days + 1) * HOURS - 1))
-    series = F.transform(slots, lambda index: F.coalesce(F.col("recent")[index], F.lit(0)))
+    shifts = F.when(age > 0, F.lit(NEIGHBORING_HOURS)).when(age == 0, F.lit([0]))
+    hour = F.pmod(F.hour("hour_start") + F.col("shift"), F.lit(HOURS)).alias("hour")
+    per_hour = hourly.withColumn("shift", F.explode(shifts)).groupBy("title", hour)
+    gathered = per_hour.agg(
+        F.collect_list(F.when(age > 0, F.col("views"))).alias("seen"),
+        F.sum(F.when(age == 0, F.col("views"))).alias("actual"),
+    )
+    samples = len(NEIGHBORING_HOURS) * max(history_days, 1)
+    silent = F.array_repeat(F.lit(0), samples - F.size("seen"))
+    lower, upper = F.get("ordered", (samples - 1) // 2), F.get("ordered", samples // 2)
+    figures = F.struct("actual", (lower / 2 + upper / 2).alias("median"))
+    ordered = gathered.withColumn("ordered", F.sort_array(F.concat("seen", silent)))
+    titles = ordered.groupBy("title").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", figures))).alias("hours"),
+        F.bool_or(F.size("seen") > 0).alias("has_history"),
+    )
+    own = F.col("hours")[F.col("hour")]
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1)))
-    hours = titles.where("seen").withColumn("series", series).withColumn("hour", every_hour)
-
-    def views(days_before: int, hours_later: int) -> Column:
-        hour = F.pmod(F.col("hour") + hours_later, F.lit(HOURS))
-        return F.get("series", days_before * HOURS + hour)
-
-    samples = [views(back, shift) for back in range(1, history_days + 1) for shift in (-1, 0, 1)]
-    lower, upper = F.get("ordered", (len(samples) - 1) // 2), F.get("ordered", len(samples) // 2)
-    return hours.withColumn("ordered", F.sort_array(F.array(*samples))).select(
+    hours = titles.where("has_history").withColumn("hour", every_hour)
+    return hours.select(
         "title",
         "hour",
-        views(0, 0).alias("actual_views"),
-        F.greatest(lower / 2 + upper / 2, F.lit(0.0)).alias("forecast_views"),
+        F.zeroifnull(own["actual"]).alias("actual_views"),
+        F.greatest(own["median"], F.lit(0.0)).alias("forecast_views"),
     )
 
 
@@ -47,8 +53,8 @@ def forecast_latest_day(pages: DataFrame, folder: str) -> DataFrame:
     """Forecast the latest day in the data from the days before it, and report the error."""
     day = F.col("hour_start").cast("date")
     timed = hourly_views(pages).where(day.isNotNull()).drop("hour_key")
-    hourly = store(timed, latest=F.max(day), earlier_days=F.datediff(F.max(day), F.min(day)))
-    history_days = min(hourly.metrics["earlier_days"] or 1, SEASON_DAYS)
+    hourly = store(timed, latest=F.max(day), days=F.size(F.collect_set(day)))
+    history_days = hourly.metrics["days"] - 1
     error = F.abs(F.col("forecast_views") - F.col("actual_views"))
     forecasts = store(
         forecast_day(hourly.df, hourly.metrics["latest"], history_days),

@@ -1,30 +1,32 @@
 """The large subreddit that a comment belongs in, or none, predicted from its words alone."""
 
 import json
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import words
 from linemill.models.evaluation import is_held_out, report_quality
+from linemill.operators.joins import balanced_join
 from linemill.storage import files
-from linemill.storage.scratch import store
+from linemill.storage.scratch import Sized, store
 
 # A subreddit is a class of its own from one in this many comments, so there are at most so many.
 MAX_CLASSES = 100
-VOCABULARY_SIZE = 2**17
 SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class SubredditClassifier:
-    """Naive Bayes over the words of a comment. `None` among the classes is all small subreddits."""
+    """Naive Bayes over the words of a comment. `None` among the classes is all small subreddits.
 
-    model: PipelineModel
+    The model is a table of every training `word` with its log `weights`, one per class, so no
+    vocabulary has to fit into memory. The empty word, which every comment has, holds the priors.
+    """
+
+    model: Sized
     classes: list[str | None]
 
     @classmethod
@@ -35,30 +37,40 @@ class SubredditClassifier:
         classes = sorted(large) + ([None] if sum(large.values()) < count else [])
         position = F.array_position(F.lit(classes).cast("array<string>"), F.col("subreddit"))
         label = F.when(position > 0, position - 1).otherwise(len(large))
-        vectorizer = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=min(2, count),
-            binary=True,
-        )
-        pipeline = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=SMOOTHING)])
-        return cls(pipeline.fit(_with_tokens(comments).withColumn("label", label)), classes)
+        used = comments.select(label.alias("label"), _each_word())
+        labels = range(len(classes))
+        counts = F.array(*(F.count_if(F.col("label") == own) for own in labels)).alias("counts")
+        totals = F.array(*(F.sum(F.col("counts")[own]) for own in labels))
+        counted = store(used.groupBy("word").agg(counts), totals=totals)
+        sizes = [math.log(total + SMOOTHING * counted.rows) for total in counted.metrics["totals"]]
+
+        def weight(count: Column, size: Column) -> Column:
+            return F.log(count + SMOOTHING) - F.when(F.col("word") != "", size).otherwise(0)
+
+        weights = F.zip_with("counts", F.lit(sizes), weight).alias("weights")
+        return cls(counted.part(counted.df.select("word", weights)), classes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SubredditClassifier":
-        classes = json.loads(files.read_text(spark, f"{folder}/classes.json"))
-        return cls(PipelineModel.load(f"{folder}/model"), classes)
+        saved = json.loads(files.read_text(spark, f"{folder}/classes.json"))
+        model = Sized(spark.read.parquet(f"{folder}/model"), saved["words"], saved["size"])
+        return cls(model, saved["classes"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.save(f"{folder}/model")
-        files.create_text(spark, f"{folder}/classes.json", json.dumps(self.classes))
+        self.model.df.write.parquet(f"{folder}/model")
+        saved = {"classes": self.classes, "words": self.model.rows, "size": self.model.size}
+        files.create_text(spark, f"{folder}/classes.json", json.dumps(saved))
 
     def predict(self, comments: DataFrame) -> DataFrame:
-        """Add the `predicted` subreddit."""
-        names = F.lit(self.classes).cast("array<string>")
-        predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted")
-        return self.model.transform(_with_tokens(comments)).select(*comments.columns, predicted)
+        """Add the `predicted` subreddit. Each different body is scored once."""
+        keyed = comments.withColumn("_body", F.xxhash64(F.coalesce("body", F.lit(""))))
+        bodies = keyed.select("_body", "body").dropDuplicates(["_body"])
+        weighted = balanced_join(bodies.select("_body", _each_word()), self.model, ["word"])
+        scores = F.array(*(F.sum(F.col("weights")[own]) for own in range(len(self.classes))))
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        predicted = F.element_at(F.lit(self.classes).cast("array<string>"), best).alias("predicted")
+        chosen = weighted.groupBy("_body").agg(scores.alias("scores")).select("_body", predicted)
+        return balanced_join(keyed, chosen, ["_body"]).select(*comments.columns, "predicted")
 
 
 def classify_held_out(comments: DataFrame, folder: str) -> DataFrame:
@@ -86,7 +98,7 @@ def classify_held_out(comments: DataFrame, folder: str) -> DataFrame:
     return predictions.df
 
 
-def _with_tokens(comments: DataFrame) -> DataFrame:
-    """Every comment also gets the empty token, so that the vocabulary is never empty."""
-    tokens = F.array_append(words(F.coalesce("body", F.lit(""))), "")
-    return comments.withColumn("tokens", tokens)
+def _each_word() -> Column:
+    """A row for each different word of `body`, and one for the empty word."""
+    own = F.array_distinct(words(F.coalesce("body", F.lit(""))))
+    return F.explode(F.array_append(own, "")).alias("word")

@@ -2,24 +2,25 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linemill.functions.text import words
+from linemill.operators.ranking import top_rows
 from linemill.operators.rows import no_rows, on_all_cores
 from linemill.storage.scratch import Sized, store
 
 TOPIC_SCHEMA = "subreddit string, topic int, share double, words array<string>"
-VOCABULARY_SIZE = 20_000
+# All words are hashed into slots: two for each telling word and some to spare, up to a limit.
+SPARE_SLOTS = 1 << 13
+MOST_SLOTS = 1 << 20
 # A word tells of a topic if it is in several comments, but not in more than this share of them.
 # However few words there are, at most a tenth are left out as too common.
 MIN_COMMENTS = 3
 MAX_SHARE = 0.08
-# Each update of the model learns from about this many comments, drawn afresh from all of them.
-COMMENTS_PER_UPDATE = 4_000
 
 
 def discover_topics(
@@ -27,41 +28,47 @@ def discover_topics(
     folder: str,
     topics: int = 10,
     top_words: int = 10,
-    updates: int = 12,
+    passes: int = 12,
+    starts: int = 3,
     seed: int = 1,
 ) -> DataFrame:
     """Per `subreddit` and `topic`: its `share` of the subreddit and the topic's typical `words`.
 
-    Latent Dirichlet allocation with online updates (Hoffman, Blei and Bach, 2010). A subreddit's
-    shares are the mean topic mix of all its comments that have a telling word, and add up to 1.
-    Saves `folder/model`.
+    Latent Dirichlet allocation (Hoffman, Blei and Bach, 2010), fitted in `passes` over all
+    comments. It can get stuck with two topics merged, so the likeliest of several `starts` is kept.
+    A subreddit's shares are the mean topic mix of its comments, and add up to 1. Only comments with
+    none but the very commonest words have no mix. Saves `folder/model`.
     """
     texts = store(comments.select("subreddit", "body").where(F.col("body").isNotNull()))
-    vocabulary = _telling_words(texts)
-    if not vocabulary:
+    holders = texts.df.select(F.explode(F.array_distinct(words("body"))).alias("word"))
+    counts = store(holders.groupBy("word").count().where(F.col("count") >= MIN_COMMENTS))
+    if not counts.rows:
         return no_rows(comments.sparkSession, StructType.fromDDL(TOPIC_SCHEMA))
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    allocation = LDA(
-        k=topics,
-        maxIter=updates,
-        subsamplingRate=min(1.0, max(1 / updates, COMMENTS_PER_UPDATE / texts.rows)),
-        learningOffset=1.0,
-        seed=seed,
-    )
-    vectors = store(vectorizer.transform(_with_tokens(texts.df)).select("features")).df
-    model = PipelineModel([vectorizer, allocation.fit(on_all_cores(vectors))])
+    remover = StopWordsRemover(inputCol="tokens", outputCol="telling", caseSensitive=True)
+    remover.setStopWords(_words_everywhere(counts, texts.rows))
+    slots = min(2 * counts.rows + SPARE_SLOTS, MOST_SLOTS)
+    stages = [remover, HashingTF(numFeatures=slots, inputCol="telling", outputCol="features")]
+    vectors = store(PipelineModel(stages).transform(_with_tokens(texts.df)).select("features")).df
+    allocation = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0)
+    spread = on_all_cores(vectors)
+    fits = (allocation.fit(spread, {allocation.seed: seed + start}) for start in range(starts))
+    model = PipelineModel([*stages, max(fits, key=lambda fitted: fitted.logLikelihood(spread))])
     model.save(f"{folder}/model")
-    typical = F.array(*(F.lit(listed) for listed in typical_words(model, top_words)))
-    return topic_mix(model, on_all_cores(texts.df)).withColumn("words", F.get(typical, "topic"))
+    typical = typical_words(model, counts.df, top_words)
+    mixes = topic_mix(model, on_all_cores(texts.df)).join(F.broadcast(typical), "topic")
+    return mixes.select("subreddit", "topic", "share", "words")
 
 
-def typical_words(model: PipelineModel, count: int) -> list[list[str]]:
-    """For each topic its `count` most probable words, the most probable first."""
-    vectorizer, allocation = model.stages
-    vocabulary = vectorizer.vocabulary
-    weights = allocation.topicsMatrix().toArray().T
-    return [[vocabulary[index] for index in (-topic).argsort()[:count]] for topic in weights]
+def typical_words(model: PipelineModel, counts: DataFrame, count: int) -> DataFrame:
+    """For each `topic`, the `count` `words` whose uses it has the most of, in that order."""
+    alone = model.transform(counts.withColumn("tokens", F.array("word")))
+    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    order = [(F.col("count") * F.col("share")).desc(), "word"]
+    uses = alone.select("word", "count", shares).where("share > 0")
+    top = top_rows(uses, ["topic"], order, count)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return top.groupBy("topic").agg(ranked["word"].alias("words"))
 
 
 def topic_mix(model: PipelineModel, comments: DataFrame) -> DataFrame:
@@ -83,10 +90,7 @@ def _with_tokens(comments: DataFrame) -> DataFrame:
     return comments.withColumn("tokens", words(F.coalesce("body", F.lit(""))))
 
 
-def _telling_words(texts: Sized) -> list[str]:
-    """The model's vocabulary: the commonest words that are neither rare nor everywhere."""
-    holders = texts.df.select(F.explode(F.array_distinct(words("body"))).alias("word"))
-    counts = holders.groupBy("word").count().where(F.col("count") >= MIN_COMMENTS)
-    commonest = counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    everywhere = sum(row["count"] > MAX_SHARE * texts.rows for row in commonest)
-    return [row.word for row in commonest[min(everywhere, len(commonest) // 10) :]]
+def _words_everywhere(counts: Sized, comments: int) -> list[str]:
+    """The words in too many comments. They are fewer than a comment's words over `MAX_SHARE`."""
+    common = counts.df.where(F.col("count") > MAX_SHARE * comments).orderBy(F.desc("count"), "word")
+    return [row.word for row in common.collect()[: counts.rows // 10]]

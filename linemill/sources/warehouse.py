@@ -47,6 +47,12 @@ def comments(spark: SparkSession, folder: str, reading: Reading) -> DataFrame:
     return accepted(parse_comments(table(spark, folder, "comment_lines"), reading))
 
 
+def comment_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """`subreddit` and `body` of all comments that have both, whatever their other fields hold."""
+    parsed = parse_comments(table(spark, folder, "comment_lines"), "either")
+    return parsed.select("subreddit", "body").dropna()
+
+
 def pagecounts(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed page counts."""
     return accepted(parse_pagecounts(table(spark, folder, "pagecount_lines")))
