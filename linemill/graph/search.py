@@ -93,24 +93,70 @@ def all_distances(links: DataFrame, source: int) -> DataFrame:
     After every few levels the links into finished nodes are dropped, so the tails are searched in
     a table of their own size. Once that table is chain-like, its links are composed into jumps of
     twice the length, again and again, so a tail of n links takes on the order of log n steps.
+    Dense parts that the search has not come to are left out of the doubling. If it does reach one,
+    it goes on from there link by link.
+    """
+    finished, level = [], start_level(links, source)
+    while True:
+        nearer, level = _search_until_dense(links, level)
+        finished.append(nearer)
+        if not level.rows:
+            return combined(finished).df
+        links = _without_links_into(links, nearer).df
+
+
+def _search_until_dense(links: DataFrame, start: Sized) -> tuple[Sized, Sized]:
+    """The nodes nearer than any that was left out of a doubling, and the level of the first such.
+
+    No shortest path to those passes through a node that was left out, so their routes are exact.
     """
     jumps = links.select("src", "dst", F.col("src").alias("pred"), F.lit(1).alias("length"))
-    finished, levels, advance = [], [start_level(links, source)], expand
+    finished, levels, advance, left_out = [], [start], expand, []
     while True:
         with RepeatedJoin(jumps, ["src"]) as index:
             levels = explore(levels, partial(advance, index), STEPS_PER_PHASE)
+        recent, known = combined(levels).df, combined(finished + levels)
+        if left_out:
+            limit = recent.join(combined(left_out).df, "node").agg(F.min("dist")).first()[0]
+            if limit is not None:
+                dist = F.col("dist")
+                return store(known.df.where(dist < limit)), store(known.df.where(dist == limit))
         if not levels[-1].rows:
-            return combined(finished + levels).df
+            return known, levels[-1]
         finished.append(store(combined(levels[:-2]).df))
-        levels = levels[-2:]
-        left = store(balanced_join(jumps, finished[-1].renamed(node="dst"), ["dst"], "left_anti"))
+        levels, left = levels[-2:], _without_links_into(jumps, finished[-1])
         jumps = left.df
-        joined_rows = walks_through(jumps).agg(F.sum("walks")).first()[0] or 0
-        if joined_rows <= DOUBLING_GROWTH * left.rows:
+        dense = _dense_nodes(jumps, recent)
+        if dense is not None:
+            if dense.rows:
+                left_out.append(dense)
+                sparse = balanced_join(jumps, dense.renamed(node="src"), ["src"], "left_anti")
+                left = left.part(sparse)
             # Jumps of twice the length have to start from a band of twice the depth.
             jumps, levels, advance = store(_doubled(left)).df, [combined(levels)], _jump
 
 
+def _without_links_into(links: DataFrame, nodes: Sized) -> Sized:
+    targets = nodes.part(nodes.df.select(F.col("node").alias("dst")))
+    return store(balanced_join(links, targets, ["dst"], "left_anti"))
+
+
+def _dense_nodes(jumps: DataFrame, recent: DataFrame) -> Sized | None:
+    """The busiest nodes, without which doubling is affordable; None if a `recent` one is such."""
+    nodes = walks_through(jumps).withColumn("grade", F.ceil(F.log2(F.col("walks") + 1)))
+    grades = nodes.join(recent.select("node", "dist"), "node", "left").groupBy("grade")
+    excess = F.sum(F.col("walks") - DOUBLING_GROWTH * F.col("out"))
+    totals = sorted(grades.agg(excess, F.count("*"), F.count("dist")).collect())
+    dropped = 0
+    while sum(total[1] for total in totals) > 0:
+        _, _, count, reached = totals.pop()
+        if reached:
+            return None
+        dropped += count
+    dense = nodes.where(F.col("grade") > (totals[-1].grade if totals else -1)).select("node")
+    return store(dense) if dropped else Sized.of_numbers(dense, 0)
+
+
 def routes_to(links: DataFrame, target: int) -> DataFrame:
     """Every `node` that can reach `target`, the `next_node` to go to, and the `dist` left."""
     return all_distances(reversed_links(links), target).withColumnRenamed("pred", "next_node")

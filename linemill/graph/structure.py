@@ -43,9 +43,11 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def walks_through(links: DataFrame) -> DataFrame:
-    """Per `node`, the two-link `walks` with it in the middle: links in times links out."""
-    walks = F.count_if("forward").cast("double") * F.count_if(~F.col("forward"))
-    return both_ways(links).groupBy(F.col("src").alias("node")).agg(walks.alias("walks"))
+    """Per `node`, the two-link `walks` with it in the middle: links in times links `out`."""
+    out = F.count_if("forward")
+    walks = out.cast("double") * F.count_if(~F.col("forward"))
+    per_node = both_ways(links).groupBy(F.col("src").alias("node"))
+    return per_node.agg(walks.alias("walks"), out.alias("out"))
 
 
 def degrees(adjacency: DataFrame) -> DataFrame:

@@ -97,10 +97,14 @@ def test_searches_that_meet_in_the_middle_find_the_forward_path(spark, max_hops)
     assert_same_rows(shortest_paths(links_frame(spark, links), table, max_hops), expected)
 
 
-def test_a_long_tail_takes_far_fewer_steps_than_it_has_links(spark, monkeypatch):
+CLIQUE = [(src, dst) for src in range(5_000, 5_030) for dst in range(5_000, 5_030)]
+
+
+@pytest.mark.parametrize("dense", [[], CLIQUE, [*CLIQUE, (1_299, 5_003), (5_007, 6_000)]])
+def test_a_long_tail_takes_far_fewer_steps_than_it_has_links(spark, monkeypatch, dense):
     tail = chain(0, *range(1_000, 1_300))
     detours = [link for at in range(1_000, 1_290, 17) for link in chain(at, -at, at + 2, at - 3)]
-    links = random_links(2) + tail + detours + [(1_100, 1_105), (1_200, 1_200)]
+    links = random_links(2) + tail + detours + [(1_100, 1_105), (1_200, 1_200)] + dense
     writes = []
     store = search.store
     monkeypatch.setattr(search, "store", lambda df, **more: writes.append(df) or store(df, **more))
