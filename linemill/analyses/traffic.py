@@ -1,10 +1,15 @@
 """Traffic of a web site by host, page and day."""
 
-from pyspark.sql import DataFrame
+import hashlib
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import sum_or_zero, wide
 from linemill.functions.text import page_of
+from linemill.operators.ranking import top_rows
+from linemill.storage import files
 from linemill.storage.scratch import store
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -86,18 +91,47 @@ def page_traffic(requests: DataFrame) -> DataFrame:
     return pages.df.withColumn("byte_share", share)
 
 
-def save_host_sketches(requests: DataFrame, folder: str) -> DataFrame:
+def busiest_minutes(requests: DataFrame) -> DataFrame:
+    """Per `host`, the sixty seconds with the most `requests`: when they `started`, `total_bytes`.
+
+    Windows start at any request, and the earliest wins a tie. Going back in time, a request enters
+    the count at its own instant and leaves it a minute earlier. That running sum needs nothing
+    beyond the next clock minute, so a busy host is spread over one group per minute.
+    """
+    timed = requests.dropna(subset=["host", "datetime"]).groupBy("host", "datetime")
+    instants = timed.agg(F.count("*").alias("n"), sum_or_zero(wide("bytes")).alias("size"))
+    now, before = F.col("datetime"), F.col("datetime") - F.lit(timedelta(minutes=1))
+    steps = (now, now, F.lit(1)), (before, now, F.lit(1)), (before, before, F.lit(-1))
+    stacked = F.stack(F.lit(len(steps)), *(value for step in steps for value in step))
+    events = instants.select("*", stacked.alias("minute", "started", "sign"))
+    minute = F.col("minute").cast("date"), F.hour("minute"), F.minute("minute")
+    back = Window.partitionBy("host", *minute).orderBy(F.desc("started"))
+    sums = {"requests": "n", "total_bytes": "size"}
+    windows = events.withColumns(
+        {name: F.sum(F.col("sign") * F.col(term)).over(back) for name, term in sums.items()}
+    ).where(F.col("minute") == now)
+    return top_rows(windows, ["host"], [F.desc("requests"), "started"], 1).select(
+        "host", "started", "requests", F.col("total_bytes").cast("bigint")
+    )
+
+
+def save_host_sketches(requests: DataFrame, folder: str, load: str | None = None) -> DataFrame:
     """Add to `folder`, per `day`, the exact `requests` and a `sketch` of the hosts; return it all.
 
     A sketch takes at most 16 KB, and sketches merge. The distinct hosts of any span of days can so
-    be estimated without the requests, also if a day's requests were added in several loads.
+    be estimated without the requests, also if a day's requests were added in several loads. A load
+    replaces an earlier one of the same name; without a name it is known by its rows.
     """
     # The sketch would ignore the empty string, which is a host like any other.
     sketch = F.hll_sketch_agg(F.xxhash64("host"), HOST_SKETCH_PRECISION)
     days = with_day(requests.where(F.col("host").isNotNull())).groupBy("day")
     sketches = days.agg(F.count("*").alias("requests"), sketch.alias("sketch"))
-    sketches.write.mode("append").parquet(folder)
-    return requests.sparkSession.read.schema(sketches.schema).parquet(folder)
+    spark = requests.sparkSession
+    load = load or str(requests.agg(F.sum(wide(F.xxhash64(*requests.columns)))).first()[0])
+    digest = hashlib.sha256(load.encode()).hexdigest()
+    with files.replacing(spark, f"{folder}/load={digest}") as draft:
+        sketches.write.parquet(draft)
+    return spark.read.schema(sketches.schema).parquet(folder).select(sketches.columns)
 
 
 def trailing_distinct_hosts(sketches: DataFrame, days: int = 7) -> DataFrame:

@@ -8,7 +8,7 @@ WORD = r"[^\p{Punct}\s]+"
 # A field is a run of anything but Unicode white space.
 FIELD = r"(?U)\S+"
 # Characters that would break a tab-separated line, and how they are written instead.
-TSV_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+TSV_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
 def words(text: Column | str) -> Column:
@@ -31,6 +31,18 @@ def tab_separated(*names: str) -> Column:
     return F.concat_ws("\t", *(_tsv_field(name) for name in names))
 
 
+def unescaped(field: Column) -> Column:
+    """The text that a field of `tab_separated` stands for."""
+
+    def decoded(stretch: Column) -> Column:
+        for character, escape in TSV_ESCAPES.items():
+            stretch = F.replace(stretch, F.lit(escape), F.lit(character))
+        return stretch
+
+    # Between the escaped backslashes, every backslash starts one of the other escapes.
+    return F.array_join(F.transform(F.split(field, r"\\\\"), decoded), "\\")
+
+
 def _tsv_field(name: str) -> Column:
     text = F.col(name).cast("string")
     for character, escape in TSV_ESCAPES.items():

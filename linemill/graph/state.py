@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.graph.search import MAX_HOPS, expand
-from linemill.operators.joins import RepeatedJoin
+from linemill.operators.joins import RepeatedJoin, balanced_join
 from linemill.operators.rows import single_row
 from linemill.storage.scratch import Sized, Stored, store
 
@@ -58,22 +58,29 @@ def keep_nearest(state: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def after_new_links(
-    state: DataFrame, new_links: DataFrame, all_links: DataFrame, max_hops: int = MAX_HOPS
+    state: DataFrame, new_links: Sized, all_links: DataFrame, max_hops: int = MAX_HOPS
 ) -> DataFrame:
-    """Bring distances up to date once `new_links` have been added to `all_links`.
+    """The routes of the nodes that `new_links` touch, once those have been added to `all_links`.
 
     Only the new links are tried from every node. Older links are followed again only from nodes
-    that have come nearer, so a delivery that shortens nothing does not read them at all.
+    that have come nearer, so a delivery that shortens nothing does not read them at all. The
+    state is only looked up, so what is written grows with the change and not with the graph.
     """
     can_go_on = F.col("dist") < max_hops
     passes_on = F.col("improved") & can_go_on
 
-    def relax(current: DataFrame, links: RepeatedJoin, frontier: Sized) -> Stored:
-        merged = keep_nearest(current.drop("improved"), expand(links, frontier))
+    def known(nodes: Sized) -> DataFrame:
+        return balanced_join(state, nodes.part(nodes.df.select("node")), ["node"], "left_semi")
+
+    def relax(touched: DataFrame, links: RepeatedJoin, frontier: Sized) -> Stored:
+        offers = store(expand(links, frontier))
+        merged = keep_nearest(touched.drop("improved").unionByName(known(offers)), offers.df)
         return store(merged, open=F.count_if(passes_on))
 
-    with RepeatedJoin(new_links, ["src"]) as links:
-        latest = relax(state, links, Sized.of_numbers(state.where(can_go_on), state.count()))
+    sources = new_links.part(new_links.df.select(F.col("src").alias("node")).distinct())
+    starts = store(known(sources))
+    with RepeatedJoin(new_links.df, ["src"]) as links:
+        latest = relax(starts.df, links, starts.part(starts.df.where(can_go_on)))
     with RepeatedJoin(all_links, ["src"]) as links:
         while latest.metrics["open"]:
             frontier = Sized.of_numbers(latest.df.where(passes_on), latest.metrics["open"])

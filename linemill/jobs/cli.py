@@ -19,6 +19,7 @@ POSITIONAL_HELP = {
     "keyspace": "keyspace, database schema or folder",
     "table": "table name",
     "model": "the folder that was given to the query as --keep",
+    "cutoff": "a time such as 2024-05-20T12:00",
     "statement": "a SELECT statement",
 }
 
@@ -85,6 +86,9 @@ def _add_core_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
 
 def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     command(upkeep.archive, "path", "output")
+    command(upkeep.unused, "path")
+    expiry = command(upkeep.expire_requests, "path", "output", "cutoff")
+    expiry.add_argument("--free", action="store_true", help="remove this run's superseded files")
     for load in (
         command(upkeep.ingest_feed, "path", "output", feed=list(upkeep.FEEDS)),
         command(upkeep.merge_weather, "path", "output"),

@@ -1,18 +1,23 @@
 """Jobs that fill a warehouse, keep its derived tables current and query it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.predictors import PREDICTORS
 from linemill.loads import ingest, validation
 from linemill.loads.archive import archive_files
+from linemill.loads.deliveries import read_deliveries
 from linemill.loads.requests import RequestTable
+from linemill.loads.retention import RequestArchive
 from linemill.loads.weather import CurrentReadings, WidestRanges
 from linemill.plans import catalog
 from linemill.sources import warehouse
 from linemill.sources.lines import accepted, read_line_table, read_text_lines
 from linemill.sources.weather import parse_weather
 from linemill.storage import files
+from linemill.storage.table import Table
 from linemill.streaming.comments import RelativeScoreStream, SubredditAverageStream
 from linemill.streaming.links import HopDistanceStream
 from linemill.streaming.pageviews import PopularPagesStream
@@ -49,7 +54,7 @@ def ingest_feed(
     spark: SparkSession, feed: str, path: str, output: str, line_table: bool = False
 ) -> None:
     """Parse a feed into a typed table and a quarantine, in a new folder."""
-    lines = _lines(spark, path, line_table)
+    lines = read_line_table(spark, path) if line_table else read_text_lines(spark, path)
     if FEEDS[feed] is ingest.LINKS:
         ingest.ingest_links(lines, output)
     else:
@@ -81,6 +86,27 @@ def refresh_ranges(spark: SparkSession, path: str, output: str, line_table: bool
     WidestRanges(spark, output).update(readings, F.col("file_name"))
 
 
+def expire_requests(
+    spark: SparkSession, path: str, output: str, cutoff: str, free: bool = False
+) -> None:
+    """Fold the requests before a time into daily totals, in a copy of the request table."""
+    requests = RequestArchive(spark, output)
+    requests.start_from(spark.read.parquet(path))
+    requests.expire(datetime.fromisoformat(cutoff))
+    if free:
+        requests.free_superseded()
+
+
+def unused(spark: SparkSession, path: str) -> None:
+    """List the folders that a job's tables, and replaced outputs next to them, no longer need."""
+    for name in files.list_names(spark, path):
+        if name.startswith("_") and ".previous-" in name:
+            print(f"{path}/{name}")
+        elif files.exists(spark, f"{path}/{name}/versions"):
+            for folder in Table(spark, f"{path}/{name}", "any string").unused_folders():
+                print(folder)
+
+
 def stream(
     spark: SparkSession,
     name: str,
@@ -120,7 +146,7 @@ def sql(spark: SparkSession, statement: str, path: str, output: str | None = Non
 
 
 def _lines(spark: SparkSession, path: str, line_table: bool) -> DataFrame:
-    return read_line_table(spark, path) if line_table else read_text_lines(spark, path)
+    return read_line_table(spark, path) if line_table else read_deliveries(spark, path)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

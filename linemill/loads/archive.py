@@ -1,40 +1,29 @@
 """Keeping raw text files as a line table, where every line has an id that never changes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from linemill.loads.deliveries import new_deliveries, read_deliveries
 from linemill.operators.joins import balanced_join
-from linemill.sources.lines import read_line_table, read_text_lines
+from linemill.operators.ordering import running_totals
+from linemill.sources.lines import read_line_table
 from linemill.storage import files
-from linemill.storage.scratch import store
-
-# `read_text_lines` keeps a line's position within its task in this many low bits of the id.
-POSITION_BITS = 33
 
 
 def archive_files(spark: SparkSession, path: str, table: str) -> None:
     """Append the lines of the text files at `path` to the line table in the folder `table`.
 
-    Files are known by name, and one that is already archived is skipped, so a folder that keeps
-    filling can be archived again and again. Ids go on from the greatest one so far.
+    Files are known by name and folder. One that is already archived is skipped, so a folder that
+    keeps filling can be archived again and again; if its content has changed, the job fails. Ids go
+    on from the greatest one so far.
     """
-    lines, next_id = read_text_lines(spark, path), 0
+    lines, next_id = read_deliveries(spark, path), 0
     if files.exists(spark, table):
         archived = read_line_table(spark, table)
-        per_file = archived.groupBy("file_name").agg(F.max("line_id").alias("last"))
-        known = store(per_file, next_id=F.zeroifnull(F.max("last") + 1))
-        lines = balanced_join(lines, known, ["file_name"], "left_anti")
-        next_id = known.metrics["next_id"]
-    _renumbered(store(lines).df, next_id).write.mode("append").parquet(table)
-
-
-def _renumbered(lines: DataFrame, first_id: int) -> DataFrame:
-    """Close the gaps between the ids of different tasks, without moving any line."""
-    placed = lines.withColumn("task", F.shiftright("line_id", POSITION_BITS))
-    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.lit(first_id) + F.zeroifnull(F.sum("count").over(earlier))
-    starts = placed.groupBy("task").count().select("task", start.alias("start"))
-    position = F.col("line_id").bitwiseAND(2**POSITION_BITS - 1)
-    return balanced_join(placed, starts, ["task"]).select(
-        (F.col("start") + position).alias("line_id"), "file_name", "line"
-    )
+        lines = new_deliveries(lines, archived.drop("line_id"), "file_name")
+        next_id = archived.agg(F.zeroifnull(F.max("line_id") + 1)).first()[0]
+    counts = lines.groupBy("file_name").count()
+    sizes = running_totals(counts, [], ["file_name"], end=F.col("count"))
+    line_id = next_id + F.col("end") - F.col("count") + F.col("line_id")
+    placed = balanced_join(lines, sizes, ["file_name"])
+    placed.select(line_id.alias("line_id"), "file_name", "line").write.mode("append").parquet(table)

@@ -4,42 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.times import log_time
-from linemill.loads.ingest import quarantine_table
 from linemill.sources.access_log import parse_access_log
 from linemill.sources.external import REQUEST_SCHEMA
-from linemill.sources.lines import accepted, rejected, without_accepted_text
+from linemill.sources.lines import REJECT_SCHEMA, accepted, rejected, without_accepted_text
+from linemill.storage.keyed import KeyedTable
 from linemill.storage.scratch import store
-from linemill.storage.table import Table, by_id_range
 
 
 class RequestTable:
     """One row per `request_id` in `folder/requests`, and rejected lines in `folder/quarantine`.
 
-    Ids rise with arrival and the table is partitioned by id range, so a load rewrites only the
-    ranges it falls into, however long the history is.
+    A load writes about as many rows as it brings, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_id = by_id_range("request_id")
-        self.requests = Table(spark, f"{folder}/requests", REQUEST_SCHEMA, by_id)
-        self.quarantine = quarantine_table(spark, folder)
+        self.requests = KeyedTable(spark, f"{folder}/requests", REQUEST_SCHEMA, ["request_id"])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECT_SCHEMA, ["line_id"])
 
     def start_from(self, history: DataFrame) -> None:
-        """Copy existing requests, roughly in id order, into the table if it is still new."""
-        self.requests.append(history, version=0, grouped=True)
+        """Copy existing requests into the table if it is still new."""
+        self.requests.start_from(history)
 
     def load(self, log_lines: DataFrame) -> None:
         """Upsert each request under its line's id. Loading the same lines again changes nothing.
 
         A loaded row replaces a stored one entirely. A time that does not exist becomes null.
         """
-        parsed = store(
-            without_accepted_text(parse_access_log(log_lines)).distinct(),
-            id_ranges=F.collect_set(by_id_range("line_id")),
-        )
+        parsed = store(without_accepted_text(parse_access_log(log_lines)).distinct())
         requests = accepted(parsed.df).withColumns(
             {"request_id": F.col("line_id"), "datetime": log_time(F.col("datetime"))}
         )
-        self.requests.upsert(requests, ["request_id"], parsed.metrics["id_ranges"])
-        self.quarantine.upsert(rejected(parsed.df), ["line_id"], parsed.metrics["id_ranges"])
+        self.requests.upsert(requests)
+        self.quarantine.upsert(rejected(parsed.df))
         parsed.discard()

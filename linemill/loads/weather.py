@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from linemill.analyses.temperature import usable, widest_ranges
 from linemill.functions.times import compact_date
-from linemill.loads.ingest import quarantine_table
+from linemill.loads.deliveries import new_deliveries
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import greatest_row
-from linemill.sources.lines import accepted, rejected, without_accepted_text
+from linemill.sources.lines import REJECT_SCHEMA, accepted, rejected, without_accepted_text
 from linemill.sources.weather import SHORT_SCHEMA, parse_weather, require_fields
+from linemill.storage.keyed import KeyedTable
 from linemill.storage.scratch import scope, store
 from linemill.storage.table import Table, by_period
 
 DAYS_PER_PARTITION = 7
 READING_KEY = ("station", "date", "observation")
+LINE_KEY = ("file_name", "line_id")
 READING_SCHEMA = "station string, date string, observation string, value int, qflag string"
 CURRENT_SCHEMA = f"{READING_SCHEMA}, line_id bigint, file_name string"
 TEMPERATURE_SCHEMA = f"{READING_SCHEMA}, delivery string"
@@ -34,7 +36,7 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.readings = Table(spark, f"{folder}/readings", CURRENT_SCHEMA, _by_date())
-        self.quarantine = quarantine_table(spark, folder)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECT_SCHEMA, LINE_KEY)
 
     def merge(self, lines: DataFrame) -> None:
         """Merge a delivery. A reading wins even if it is flagged or has no value."""
@@ -44,7 +46,7 @@ class CurrentReadings:
         candidates = self.readings.read(periods).unionByName(accepted(parsed.df).drop("mflag"))
         latest = greatest_row(candidates, READING_KEY, ["file_name", "line_id", "value", "qflag"])
         self.readings.replace(latest, periods)
-        self.quarantine.upsert(rejected(parsed.df), ["file_name", "line_id"])
+        self.quarantine.upsert(rejected(parsed.df))
         parsed.discard()
 
 
@@ -61,7 +63,10 @@ class WidestRanges:
         self.widest = Table(spark, f"{folder}/widest", WIDEST_SCHEMA, _by_date())
 
     def update(self, readings: DataFrame, delivery: Column) -> None:
-        """Take in the readings of whole deliveries. One that is already known adds nothing."""
+        """Take in the readings of whole deliveries. One that is already known adds nothing.
+
+        It is an error if a known delivery comes with other readings for the same weeks.
+        """
         dated = readings.where(F.col("date").isNotNull())
         columns = *READING_KEY, "value", "qflag", delivery.alias("delivery")
         with scope(readings.sparkSession):
@@ -72,8 +77,7 @@ class WidestRanges:
                 periods=F.collect_set(_by_date()),
             )
             periods = dates.metrics["periods"]
-            known = self.temperatures.read(periods).select("delivery").distinct()
-            new = balanced_join(usable(arrived), known, ["delivery"], "left_anti")
+            new = new_deliveries(usable(arrived), self.temperatures.read(periods), "delivery")
             self.temperatures.append(new)
 
             so_far = balanced_join(self.temperatures.read(periods), dates, ["date"], "left_semi")

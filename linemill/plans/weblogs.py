@@ -1,16 +1,22 @@
 """Queries over web server logs and the stored request table."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.analyses import correlation, traffic, visits
 from linemill.loads.requests import RequestTable
+from linemill.loads.retention import RequestArchive
 from linemill.models.host_clusters import cluster_hosts
 from linemill.plans.parsed_sql import REQUESTS
 from linemill.sources import warehouse
 from linemill.sources.external import ExternalStore
+from linemill.storage import files
 from linemill.storage.scratch import new_folder
 from linemill.streaming.weblogs import HostSessionStream, HourlyTrafficStream, LogCorrelationStream
 
+CUTOFFS = (datetime(2024, 5, 10, 12), datetime(2024, 5, 20, 12), datetime(2024, 5, 20, 12))
 R = "nullif(corr(requests, total_bytes), 'NaN')"
 REPORTED_R = f"round({R}, 6) AS r, round({R} ** 2, 6) AS r2"
 TOTAL_BYTES = "CAST(coalesce(sum(bytes), 0) AS BIGINT)"
@@ -130,7 +136,8 @@ def approx_weekly_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _host_sketches(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     requests = warehouse.stored_requests(spark, folder)
-    return traffic.save_host_sketches(requests, keep or new_folder(spark, "host-sketches"))
+    source = files.qualified(spark, warehouse.path(folder, "stored_requests"))
+    return traffic.save_host_sketches(requests, keep or new_folder(spark, "host-sketches"), source)
 
 
 def approx_response_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,3 +257,40 @@ def stream_host_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_HOST_SESSIONS_SQL = HOST_SESSIONS_SQL
+
+
+def host_request_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every host's busiest sixty seconds, to spot floods and to choose a rate limit."""
+    return traffic.busiest_minutes(warehouse.stored_requests(spark, folder))
+
+
+HOST_REQUEST_BURSTS_SQL = """
+WITH windows AS (
+    SELECT host, datetime AS started, count(*) OVER w AS requests,
+        CAST(coalesce(sum(bytes) OVER w, 0) AS BIGINT) AS total_bytes
+    FROM stored_requests WHERE host IS NOT NULL AND datetime IS NOT NULL
+    WINDOW w AS (
+        PARTITION BY host ORDER BY epoch_us(datetime)
+        RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING)
+)
+FROM windows QUALIFY row_number() OVER (PARTITION BY host ORDER BY requests DESC, started) = 1"""
+
+
+def request_table_retention(
+    spark: SparkSession, folder: str, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """A copy of the request table whose old requests have been folded into daily totals."""
+    archive = RequestArchive(spark, new_folder(spark, "retention"))
+    archive.start_from(warehouse.stored_requests(spark, folder))
+    for cutoff in cutoffs:
+        archive.expire(cutoff)
+    archive.free_superseded()
+    return archive.read()
+
+
+REQUEST_TABLE_RETENTION_SQL = f"""
+SELECT request_id, host, CAST(datetime AS DATE) AS day, CAST(1 AS BIGINT) AS requests, bytes
+FROM stored_requests WHERE datetime IS NULL OR datetime >= '{CUTOFFS[-1]}'
+UNION ALL
+SELECT NULL, host, CAST(datetime AS DATE), count(*), {TOTAL_BYTES}
+FROM stored_requests WHERE datetime < '{CUTOFFS[-1]}' GROUP BY 2, 3"""

@@ -89,6 +89,12 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
     rename(spark, draft, path)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself named and made in this run."""
+    file_system, hadoop_path = resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
 def set_aside(spark: SparkSession, folder: str) -> None:
     """Free the name `folder`. What it holds is kept next to it as `_<name>.previous-<id>`.
 

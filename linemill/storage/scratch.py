@@ -57,12 +57,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in made:
-            _remove(spark, folder)
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, hadoop_path = files.resolve(spark, own_folder)
-    file_system.delete(hadoop_path, True)
+            files.remove_own(spark, folder)
 
 
 @dataclass(frozen=True)
@@ -113,7 +108,7 @@ def store(df: DataFrame, **metrics: Column) -> Stored:
     found = observation.get
     rows, size = found.pop("_rows"), found.pop("_size") or 0
     written = spark.read.schema(df.schema).parquet(folder)
-    return Stored(written, rows, size, found, discard=lambda: _remove(spark, folder))
+    return Stored(written, rows, size, found, discard=lambda: files.remove_own(spark, folder))
 
 
 def combined(tables: Sequence[Sized]) -> Sized:

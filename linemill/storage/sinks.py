@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linemill.functions.text import tab_separated
+from linemill.functions.text import tab_separated, unescaped
 from linemill.storage import files
 
 # Quotes are doubled and padding is kept, so the weather reader gets back what was written.
@@ -24,7 +24,8 @@ def write_tsv(df: DataFrame, folder: str, order: Sequence[Column | str] = ()) ->
 
 def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows that `write_tsv` wrote. An empty field is null."""
-    fields = spark.read.text(folder).select(F.split("value", "\t").alias("fields"))
+    texts = F.transform(F.split("value", "\t"), unescaped)
+    fields = spark.read.text(folder).select(texts.alias("fields"))
     columns = (
         F.nullif(F.col("fields")[index], F.lit("")).cast(field.dataType).alias(field.name)
         for index, field in enumerate(schema)

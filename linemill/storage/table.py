@@ -23,7 +23,6 @@ from linemill.storage import files
 from linemill.storage.scratch import store
 
 PARTITION = "part"
-HASH_PARTITIONS = 16
 ID_RANGE_BITS = 32
 ID_PARTITIONS = 4_096
 
@@ -31,11 +30,6 @@ Listing = dict[int, list[str]]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def by_hash(*keys: str) -> Column:
-    """Partitioning for keys without a useful order."""
-    return F.pmod(F.xxhash64(*keys), F.lit(HASH_PARTITIONS))
-
-
 def by_id_range(key: str) -> Column:
     """Partitioning for ids that rise with arrival: new ids fall into few of the partitions."""
     return F.pmod(F.shiftright(key, ID_RANGE_BITS), F.lit(ID_PARTITIONS))
@@ -62,6 +56,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partitioned = partition is not None
         self.partition = partition if self.partitioned else F.lit(0)
+        self._written: set[str] = set()
 
     def version(self, before: int | None = None) -> int | None:
         """The latest published version, or the latest below `before`; None if there is none."""
@@ -90,13 +85,17 @@ class Table:
 
     def append(self, rows: DataFrame, version: int | None = None, grouped: bool = False) -> None:
         """Add rows without rewriting any. If they come `grouped` by partition, they do not move."""
-        self._commit(self._placed(rows) if grouped else self._grouped(rows), (), version)
+        self.replace(rows, (), version, grouped)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[int], version: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[int],
+        version: int | None = None,
+        grouped: bool = False,
     ) -> None:
         """Empty `partitions` and add `rows`, as one step."""
-        self._commit(self._grouped(rows), partitions, version)
+        self._commit(self._placed(rows) if grouped else self._grouped(rows), partitions, version)
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole content of the table."""
@@ -113,21 +112,13 @@ class Table:
             self.replace(combine(self.read(touched), changes.df), touched, version)
         changes.discard()
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], touched: Collection[int] | None = None
-    ) -> None:
-        """Add rows in place of the stored rows with the same keys, which decide the partition.
-
-        For rows that are stored already, pass the partitions they have `touched` to save a copy.
-        """
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows in place of the stored rows with the same keys, which decide the partition."""
 
         def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
-        if touched is None:
-            self.merge(rows, newest)
-        elif touched:
-            self.replace(newest(self.read(touched), rows.select(*self.schema.names)), touched)
+        self.merge(rows, newest)
 
     def add_up(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
         """Add the other columns of `rows` to those stored under the same keys."""
@@ -140,9 +131,22 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version does not need, for a retention job to remove."""
-        used = {folder.split("/")[0] for folders in self.listing().values() for folder in folders}
-        names = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        used = {folder for folders in self.listing().values() for folder in folders}
+        partly_used, unused = {folder.split("/")[0] for folder in used}, []
+        for name in files.list_names(self.spark, f"{self.path}/data"):
+            if name in partly_used:
+                children = files.list_names(self.spark, f"{self.path}/data/{name}")
+                unused += sorted({f"{name}/{child}" for child in children if "=" in child} - used)
+            else:
+                unused.append(name)
+        return [f"{self.path}/data/{name}" for name in unused]
+
+    def free_superseded(self) -> list[str]:
+        """Remove and list the unused folders that this very object wrote. Older ones are left."""
+        freed = sorted(self._written.intersection(self.unused_folders()))
+        for folder in freed:
+            files.remove_own(self.spark, folder)
+        return freed
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -163,12 +167,14 @@ class Table:
             return
         name = uuid.uuid4().hex
         placed.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{name}")
+        self._written.add(f"{self.path}/data/{name}")
 
         listing = {part: old for part, old in self.listing().items() if part not in emptied}
         for child in files.list_names(self.spark, f"{self.path}/data/{name}"):
             column, _, value = child.partition("=")
             if column == PARTITION:
                 listing.setdefault(int(value), []).append(f"{name}/{child}")
+                self._written.add(f"{self.path}/data/{name}/{child}")
         files.create_text(self.spark, self._listing_path(version), json.dumps(listing))
 
     def _listing_path(self, version: int) -> str:

@@ -14,8 +14,9 @@ from linemill.sources.lines import (
     rejected,
     without_accepted_text,
 )
+from linemill.storage.keyed import KeyedTable
 from linemill.storage.scratch import store
-from linemill.storage.table import Table, by_hash
+from linemill.storage.table import Table
 from linemill.streaming.job import StreamJob, in_file_order
 
 AVERAGE_SCHEMA = "subreddit string, comments bigint, total_score bigint, avg_score double"
@@ -31,7 +32,7 @@ class SubredditAverageStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.averages = Table(spark, f"{folder}/averages", AVERAGE_SCHEMA, by_hash("subreddit"))
+        self.averages = KeyedTable(spark, f"{folder}/averages", AVERAGE_SCHEMA, ["subreddit"])
         self.quarantine = Table(spark, f"{folder}/quarantine", REJECT_SCHEMA)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ class SubredditAverageStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         parsed = store(batch)
         self.quarantine.append(rejected(parsed.df), number)
-        self.averages.merge(subreddit_totals(accepted(parsed.df)), _pooled_averages, number)
+        arrived = store(subreddit_totals(accepted(parsed.df)))
+        earlier = self.averages.lookup(arrived, before=number)
+        self.averages.upsert(_pooled_averages(earlier, arrived.df), number)
 
     def result(self) -> DataFrame:
         return self.averages.read()
@@ -57,7 +60,7 @@ class RelativeScoreStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = Table(spark, f"{folder}/totals", TOTALS_SCHEMA, by_hash("subreddit"))
+        self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, ["subreddit"])
         self.scored = Table(spark, f"{folder}/scored", SCORED_SCHEMA)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -69,11 +72,13 @@ class RelativeScoreStream(StreamJob):
         per_file = comments.df.groupBy("subreddit", "file_name").agg(
             F.count("*").alias("comments"), F.sum(wide("score")).alias("total")
         )
-        means = store(_running_means(self.totals.read(before=number), per_file))
+        arrived = store(per_file)
+        earlier = store(self.totals.lookup(arrived, before=number)).df
+        means = store(_running_means(earlier, arrived.df))
         scored = balanced_join(comments.df, means, ["subreddit", "file_name"], null_safe=True)
         relative_score = F.col("score") / F.col("mean")
         self.scored.append(scored.withColumn("relative_score", relative_score), number)
-        self.totals.merge(per_file, _pooled_totals, number)
+        self.totals.upsert(_pooled_totals(earlier, arrived.df), number)
 
     def result(self) -> DataFrame:
         return self.scored.read()

@@ -6,6 +6,7 @@ from linemill.graph.search import MAX_HOPS, start_level
 from linemill.graph.state import STATE_SCHEMA, after_new_links
 from linemill.sources.adjacency import links_of, parse_adjacency
 from linemill.sources.lines import accepted
+from linemill.storage.keyed import KeyedTable
 from linemill.storage.scratch import store
 from linemill.storage.table import Table
 from linemill.streaming.job import StreamJob
@@ -23,7 +24,7 @@ class HopDistanceStream(StreamJob):
         self.source = source
         self.max_hops = max_hops
         self.links = Table(spark, f"{folder}/links", "src bigint, dst bigint")
-        self.distances = Table(spark, f"{folder}/distances", STATE_SCHEMA)
+        self.distances = KeyedTable(spark, f"{folder}/distances", STATE_SCHEMA, ["node"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return links_of(accepted(parse_adjacency(arrivals)))
@@ -31,10 +32,10 @@ class HopDistanceStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         new_links = store(batch)
         self.links.append(new_links.df, number)
-        updated = after_new_links(self.result(), new_links.df, self.links.read(), self.max_hops)
-        self.distances.overwrite(updated, number)
+        touched = after_new_links(self.result(), new_links, self.links.read(), self.max_hops)
+        self.distances.upsert(touched, number)
 
     def result(self) -> DataFrame:
-        if self.distances.listing():
+        if self.distances.runs.listing():
             return self.distances.read()
         return start_level(self.links.read(), self.source).df

@@ -12,8 +12,9 @@ from linemill.operators.rows import compute_once
 from linemill.sources.access_log import parse_access_log
 from linemill.sources.external import REQUEST_SCHEMA
 from linemill.sources.lines import accepted
+from linemill.storage.keyed import KeyedTable
 from linemill.storage.scratch import store
-from linemill.storage.table import Table, by_hash, by_id_range, by_period
+from linemill.storage.table import Table, by_id_range, by_period
 from linemill.streaming.job import StreamJob
 
 HOST_SCHEMA = "host string, requests bigint, total_bytes double"
@@ -32,7 +33,7 @@ class LogCorrelationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hosts = Table(spark, f"{folder}/hosts", HOST_SCHEMA, by_hash("host"))
+        self.hosts = KeyedTable(spark, f"{folder}/hosts", HOST_SCHEMA, ["host"])
         self.correlation = Table(spark, f"{folder}/correlation", CORRELATION_SCHEMA)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ class LogCorrelationStream(StreamJob):
         return host_volumes(requests.select("host", F.col("bytes").cast("double")))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.hosts.upsert(batch, ["host"])
+        self.hosts.upsert(batch, number)
         self.correlation.overwrite(self._summary(), number)
 
     def result(self) -> DataFrame:
@@ -55,7 +56,7 @@ class HourlyTrafficStream(StreamJob):
     """Keeps requests and bytes per hour of request time in `folder/hours`; each line counts once.
 
     A line may be delivered again at any time, so its id can never be forgotten. The ids are kept
-    in `folder/seen` rather than in executor state, and a batch reads only its own id ranges.
+    in `folder/seen` rather than in executor state, and a batch reads only its own span of ids.
     """
 
     needs_ids = True
@@ -73,9 +74,12 @@ class HourlyTrafficStream(StreamJob):
         return timed.where(F.col("time").isNotNull()).select("line_id", hour, "bytes")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = store(batch.distinct(), id_ranges=F.collect_set(self.seen.partition))
+        span = F.array(F.min("line_id"), F.max("line_id"))
+        arrived = store(batch.distinct(), id_ranges=F.collect_set(self.seen.partition), span=span)
         seen = self.seen.read(arrived.metrics["id_ranges"], before=number)
-        new = arrived.df.join(seen, "line_id", "left_anti")
+        # Parquet's statistics rule out the files of earlier batches without reading their ids.
+        nearby = seen.where(F.col("line_id").between(*arrived.metrics["span"]))
+        new = arrived.df.join(nearby, "line_id", "left_anti")
         per_hour = new.groupBy("hour_start").agg(
             F.count("*").alias("requests"), F.sum("bytes").alias("total_bytes")
         )

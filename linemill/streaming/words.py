@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.analyses.words import word_counts
-from linemill.storage.table import Table, by_hash
+from linemill.storage.keyed import KeyedTable
 from linemill.streaming.job import StreamJob
 
 
@@ -14,13 +14,13 @@ class WordCountStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = Table(spark, f"{folder}/counts", "word string, count bigint", by_hash("word"))
+        self.counts = KeyedTable(spark, f"{folder}/counts", "word string, count bigint", ["word"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return word_counts(arrivals)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.counts.upsert(batch, ["word"])
+        self.counts.upsert(batch, number)
 
     def result(self) -> DataFrame:
         return self.counts.read()
