@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.analyses.temperature import HIGH, LOW, STATION_DAY, TENTHS, usable
+from linemill.functions.numbers import fraction_sort_keys, quotient
 from linemill.functions.times import compact_date
 
 # The column that holds each observation's daily figure.
@@ -18,6 +19,36 @@ def daily_figures(readings: DataFrame, kinds: Sequence[str] = tuple(FIGURES)) ->
     return usable(readings, kinds).groupBy(*STATION_DAY).agg(*figures)
 
 
+def heat_waves(readings: DataFrame, percentile: int = 90, min_days: int = 3) -> DataFrame:
+    """`station`, `started`, `ended`, `days`, `peak` and `threshold` of each run of hot days.
+
+    A day is hot if its mean high is above the `percentile` of the station's daily highs, compared
+    exactly. The windows see one row per station and calendar day.
+    """
+    highs = usable(readings, [HIGH]).groupBy("station", compact_date(F.col("date")).alias("day"))
+    days = highs.agg(F.sum("value").alias("total"), F.count("*").alias("n")).dropna(subset="day")
+    total, n = F.col("total"), F.col("n")
+    rest = F.pmod(total, n)
+    exact = quotient(total - rest, n), *fraction_sort_keys(rest, n)
+    measured = days.withColumn("high", F.struct(*exact, (total / n / TENTHS).alias("degrees")))
+
+    station = Window.partitionBy("station")
+    wanted = quotient(percentile * F.count("*").over(station) + 99, 100)
+    marked = measured.withColumn("marks", F.row_number().over(station.orderBy("high")) == wanted)
+    limit = F.max(F.when(F.col("marks"), F.col("high"))).over(station)
+    hot = marked.withColumn("limit", limit).where(F.col("high") > F.col("limit"))
+    run = F.unix_date("day") - F.row_number().over(station.orderBy("day"))
+    runs = hot.withColumn("run", run).groupBy("station", "run")
+    waves = runs.agg(
+        F.min("day").alias("started"),
+        F.max("day").alias("ended"),
+        F.count("*").cast("int").alias("days"),
+        F.max("high.degrees").alias("peak"),
+        F.max("limit.degrees").alias("threshold"),
+    )
+    return waves.where(F.col("days") >= min_days).drop("run")
+
+
 def monthly_summary(readings: DataFrame) -> DataFrame:
     """Per `station` and `month`: reporting days, mean high and low, precipitation, frost days."""
     days = daily_figures(readings).where(compact_date(F.col("date")).isNotNull())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.analyses import forums, scores
 from linemill.models.comment_score import predict_held_out
+from linemill.models.recommendations import recommend_and_evaluate
 from linemill.models.subreddit_classifier import classify_held_out
 from linemill.models.topics import discover_topics
 from linemill.plans.parsed_sql import COMMENTS, WORD
@@ -184,7 +185,7 @@ def subreddit_classifier(spark: SparkSession, folder: str, keep: str | None = No
 
 def comment_topics(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
     """The topics of the comments with their typical words, and each subreddit's mix of them."""
-    comments = warehouse.comments(spark, folder, "strict")
+    comments = warehouse.comment_texts(spark, folder)
     return discover_topics(comments, keep or new_folder(spark, "topics"))
 
 
@@ -214,3 +215,11 @@ running AS (
     FROM coerced_comments
 )
 SELECT line_id, subreddit, author, score / mean AS relative_score FROM running WHERE mean > 0"""
+
+
+def subreddit_recommendations(
+    spark: SparkSession, folder: str, keep: str | None = None
+) -> DataFrame:
+    """For every author, five subreddits that they have not commented in but are likely to."""
+    comments = warehouse.comments(spark, folder, "strict")
+    return recommend_and_evaluate(comments, keep or new_folder(spark, "recommendations"))

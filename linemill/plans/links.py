@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.graph import communities, components, paths, search, structure
 from linemill.graph.pagerank import pagerank
 from linemill.graph.reach import reach_counts
+from linemill.graph.triangles import triangle_counts
 from linemill.plans.parsed_sql import LINKS
 from linemill.sources import warehouse
 from linemill.sources.adjacency import links_of
@@ -243,3 +244,24 @@ def link_community_profile(spark: SparkSession, folder: str) -> DataFrame:
 def _nodes_and_links(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     adjacency = warehouse.stored_adjacency(spark, folder)
     return structure.nodes_of(adjacency), links_of(adjacency)
+
+
+def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly the neighbors of every page link to one another, to tell link farms from hubs."""
+    adjacency = warehouse.stored_adjacency(spark, folder)
+    return triangle_counts(structure.nodes_of(adjacency), links_of(adjacency))
+
+
+LINK_TRIANGLES_SQL = f"""
+WITH {LINKS},
+near AS (FROM (SELECT src, dst FROM links UNION SELECT dst, src FROM links) WHERE src <> dst),
+closed AS (
+    SELECT a.src FROM near a JOIN near b ON a.src = b.src AND a.dst < b.dst
+    JOIN near c ON c.src = a.dst AND c.dst = b.dst
+),
+counted AS (
+    SELECT node, (SELECT count(*) FROM near WHERE src = node) AS degree,
+        (SELECT count(*) FROM closed WHERE src = node) AS triangles
+    FROM nodes
+)
+SELECT *, 2 * triangles / nullif(degree * (degree - 1), 0) AS clustering FROM counted"""

@@ -142,19 +142,19 @@ POSITIVE_MEANS_SQL = f"WITH {COMMENTS} SELECT DISTINCT subreddit, avg_score FROM
 
 def comments_with_means(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment beside its subreddit's mean."""
-    return scores.relative_scores(warehouse.comments(spark, folder, "coerced"), "line_id")
+    return scores.relative_scores(warehouse.comments(spark, folder, "coerced"), "line_id", "author")
 
 
 COMMENTS_WITH_MEANS_SQL = f"""
-WITH {COMMENTS} SELECT subreddit, score, line_id, avg_score, relative_score FROM scored"""
+WITH {COMMENTS} SELECT subreddit, score, line_id, author, avg_score, relative_score FROM scored"""
 
 
 def ranked_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Each comment beside its subreddit's mean, best relative score first."""
-    return comments_with_means(spark, folder).orderBy(F.desc("relative_score"), "line_id")
+    """Each comment beside its subreddit's mean, best relative score first and then by author."""
+    return comments_with_means(spark, folder).orderBy(F.desc("relative_score"), "author", "line_id")
 
 
-RANKED_COMMENTS_SQL = f"{COMMENTS_WITH_MEANS_SQL} ORDER BY relative_score DESC, line_id"
+RANKED_COMMENTS_SQL = f"{COMMENTS_WITH_MEANS_SQL} ORDER BY relative_score DESC, author, line_id"
 
 
 def written_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +221,7 @@ LEADER_CANDIDATES_SQL = f"WITH {PAGECOUNTS} SELECT hour_key, views, title AS pag
 
 def tied_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """All counts that share the lead of their hour, before the tie is broken."""
-    return ranking.leaders(leader_candidates(spark, folder), ["hour_key"], "views")
+    return ranking.all_leaders(leader_candidates(spark, folder), ["hour_key"], "views")
 
 
 TIED_LEADERS_SQL = f"""
@@ -285,14 +285,12 @@ HIGHS_AND_LOWS_SQL = f"WITH {READINGS} SELECT * FROM readings WHERE observation
 
 
 def reading_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each different high and low of a station-day, and how many pairs they stand for."""
-    counted = store(temperature.counted_values(warehouse.readings(spark, folder)))
-    return temperature.distinct_pairs(counted)
+    """Every high of a station-day with every low of it, in degrees; repeats multiply."""
+    return temperature.daily_ranges(warehouse.readings(spark, folder)).drop("range")
 
 
 READING_PAIRS_SQL = f"""
-WITH {READINGS}
-SELECT station, date, high, low, tenths, count(*) AS copies FROM pairs GROUP BY ALL"""
+WITH {READINGS} SELECT station, date, high / 10 AS temp_max, low / 10 AS temp_min FROM pairs"""
 
 
 def widest_range_per_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,12 +484,12 @@ SELECT node, CAST(NULL AS BIGINT) AS pred, CASE WHEN node = {SOURCE} THEN 0 END
 FROM (SELECT node FROM adjacency UNION SELECT {SOURCE})"""
 
 
-def distances_before_last_hop(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
-    """The nodes within five links of the source."""
-    return search.hop_distances(warehouse.stored_links(spark, folder), source, search.MAX_HOPS - 1)
+def reached_nodes(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
+    """The nodes within six links of the source, with their distance and predecessor."""
+    return search.hop_distances(warehouse.stored_links(spark, folder), source)
 
 
-DISTANCES_BEFORE_LAST_HOP_SQL = f"WITH RECURSIVE {DISTANCES} SELECT * FROM distances WHERE dist < 6"
+REACHED_NODES_SQL = f"WITH RECURSIVE {DISTANCES} SELECT * FROM distances"
 
 
 def last_hop_offers(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:

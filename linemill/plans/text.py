@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.analyses import words
+from linemill.analyses.word_index import build_index
 from linemill.plans.parsed_sql import LINE_WORDS, WORD
 from linemill.sources import warehouse
 from linemill.storage.scratch import new_folder
@@ -70,3 +71,21 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
     """The words that make up at least a thousandth of the text, found in bounded memory."""
     return words.frequent_words(warehouse.text(spark, folder))
+
+
+def word_index(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+    """An inverted index, written as a table, with every position of every word in its file."""
+    return build_index(warehouse.text(spark, folder), keep or new_folder(spark, "word-index"))
+
+
+WORD_INDEX_SQL = f"""
+WITH {LINE_WORDS},
+uses AS (
+    SELECT word, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id, i) AS place
+    FROM (SELECT *, unnest(words) AS word, unnest(range(len(words))) AS i FROM line_words)
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY word, file_name ORDER BY place) - 1 AS n FROM uses
+)
+SELECT word, file_name, CAST(n // 1000 AS INTEGER) AS piece, list(place ORDER BY place) AS positions
+FROM numbered GROUP BY ALL"""

@@ -170,3 +170,30 @@ def tmin_estimate(spark: SparkSession, folder: str, keep: str | None = None) ->
 
 def _newest_file(spark: SparkSession, folder: str) -> Column:
     return F.lit(warehouse.table(spark, folder, "weather_lines").agg(F.max("file_name")).first()[0])
+
+
+def station_heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more days that are unusually hot for their station."""
+    return stations.heat_waves(warehouse.readings(spark, folder))
+
+
+STATION_HEAT_WAVES_SQL = f"""
+WITH {READINGS},
+days AS (
+    SELECT station, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS day,
+        sum(value) / count(*) / 10 AS high
+    FROM usable
+    WHERE observation = 'TMAX' AND regexp_full_match(date, '[0-9]{{8}}') AND day IS NOT NULL
+    GROUP BY ALL
+),
+limits AS (
+    SELECT station, list(high ORDER BY high)[(9 * count(*) + 9) // 10] AS threshold
+    FROM days GROUP BY station
+),
+hot AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY station ORDER BY day) AS INTEGER) AS run
+    FROM days JOIN limits USING (station) WHERE high > threshold
+)
+SELECT station, min(day) AS started, max(day) AS ended, CAST(count(*) AS INTEGER) AS days,
+    max(high) AS peak, threshold
+FROM hot GROUP BY station, run, threshold HAVING count(*) >= 3"""

@@ -54,7 +54,8 @@ def test_archiving_again_adds_only_new_files_under_new_ids(spark, tmp_path):
     (inbox / "b.log").write_text("four\nfive\n")
     for _ in range(2):
         archive_files(spark, str(inbox), table)
-    expected = numbered(["one", "", "three"], "a.log", 0) + numbered(["four", "five"], "b.log", 3)
+    first, second = (f"{name}.log in file:{inbox}" for name in "ab")
+    expected = numbered(["one", "", "three"], first, 0) + numbered(["four", "five"], second, 3)
     assert_same_rows(read_line_table(spark, table), expected)
 
 

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from linemill.plans import catalog, steps
+from linemill.plans import catalog
 from linemill.storage import scratch
 from tests.awkward_data import awkward_tables
 from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, write_warehouse
@@ -12,12 +12,7 @@ from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, write_warehou
 QUERIES = {
     name: query for name, query in catalog.queries().items() if catalog.equivalent_sql(query)
 }
-CASES = [
-    (warehouse, name)
-    for warehouse in ("sample", "awkward", "empty")
-    for name, query in QUERIES.items()
-    if warehouse == "sample" or query.__module__ != steps.__name__
-]
+CASES = [(warehouse, name) for warehouse in ("sample", "awkward", "empty") for name in QUERIES]
 
 
 @pytest.fixture(scope="module")
