@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from linemill.graph.components import weak_components
 from linemill.llm import arrays
 from linemill.llm.shingles import COUNTERS, ShingleOrder, shingle_sets
-from linemill.llm.tables import join_counted, stage
+from linemill.llm.tables import stage
 from linemill.llm.tasks import PORTION_BYTES, Batches, byte_lengths, map_groups, text_function
-from linemill.operators.joins import balanced_join
+from linemill.operators.joins import balanced_join, join_counted
 from linemill.storage.scratch import Stored
 
 PAIRS_AT_ONCE = 1 << 19

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from linemill.llm.arrays import first_places, run_offsets
 from linemill.llm.compact_windows import cartesian_windows, similar_runs
 from linemill.llm.expressions import let
-from linemill.llm.tables import join_counted, stage, unused_name, with_text
+from linemill.llm.tables import stage, unused_name, with_text
 from linemill.llm.tasks import Batches, in_portions, map_batches
 from linemill.llm.words import Words, mixed
-from linemill.operators.joins import HotKeys, balanced_join
+from linemill.operators.joins import HotKeys, balanced_join, join_counted
 from linemill.storage.scratch import Stored
 
 WINDOW_COLUMNS = "signature long, is_first boolean, left int, stop int, right int, doc_id long"
