@@ -21,7 +21,10 @@ SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 ID_TYPE = np.dtype("<i4")
 MEMORY_BYTES = 64 << 20
-ENTRY_OVERHEAD = 120
+ENTRY_OVERHEAD = 150
+
+# Gives each piece's ids as `ID_TYPE` bytes.
+PieceEncoder = Callable[[list[bytes]], list[bytes]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,33 +47,29 @@ def safe_cuts(data: bytes) -> np.ndarray:
 
 
 class PieceMemory:
-    """Encodes texts through `encode_pieces`, which gives each piece's ids as `ID_TYPE` bytes.
-
-    It remembers pieces until `MEMORY_BYTES` are used. Frequent ones come early, so they all fit.
-    """
+    """Remembers pieces until `MEMORY_BYTES` are used. Frequent ones come early, so they all fit."""
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], list[bytes]]):
-        self._encode_pieces = encode_pieces
+    def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
         self._room = MEMORY_BYTES
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, encode_pieces: PieceEncoder) -> pa.Array:
         """The list of ids of each text. Null is empty."""
         data, text_offsets = flat_bytes(texts)
         cuts = safe_cuts(data)
         cuts[text_offsets] = True
         piece_offsets = np.flatnonzero(cuts)
         pieces = binary_array(data, piece_offsets).dictionary_encode()
-        encoded = pa.array(self._look_up(as_list(pieces.dictionary)), pa.large_binary())
-        ids, id_offsets = flat_bytes(encoded.take(pieces.indices))
+        encoded = self._look_up(as_list(pieces.dictionary), encode_pieces)
+        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
         per_text = id_offsets[np.searchsorted(piece_offsets, text_offsets)] // ID_TYPE.itemsize
         return list_array(np.frombuffer(ids, ID_TYPE), per_text)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+    def _look_up(self, pieces: list[bytes], encode_pieces: PieceEncoder) -> list[bytes]:
         encoded = list(map(self._known.get, pieces))
         places = [place for place, ids in enumerate(encoded) if ids is None]
         new = [pieces[place] for place in places]
-        for place, piece, ids in zip(places, new, self._encode_pieces(new)):
+        for place, piece, ids in zip(places, new, encode_pieces(new)):
             encoded[place] = ids
             if self._room > 0:
                 self._known[piece] = ids

@@ -42,7 +42,7 @@ class Vocabulary:
         self._token_bytes = pa.array(self.tokens[:-1], pa.large_binary())
         self._pairs: dict[int, bool] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._memory = PieceMemory(self._encode_pieces)
+        self._memory = PieceMemory()
 
     def encode(self, text: str) -> list[int]:
         """The ids of one text. A match of the split pattern that is a token stays whole."""
@@ -54,7 +54,7 @@ class Vocabulary:
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. Null is empty."""
-        return self._memory.encode(texts)
+        return self._memory.encode(texts, self._encode_pieces)
 
     def decode_all(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids. A null list is empty; an unknown id is an error."""

@@ -79,6 +79,8 @@ def text_function(
         for texts in batches:
             for rows in text_portions(texts):
                 yield function(texts[rows])
+        # A worker outlives its task, and would otherwise keep its largest buffers while idle.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 

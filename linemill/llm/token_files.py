@@ -121,11 +121,12 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._by_pieces = _splits_into_pieces(json.loads(definition))
+        self._memory = PieceMemory()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. Null is empty."""
         if self._by_pieces:
-            return self._memory.encode(texts)
+            return self._memory.encode(texts, self._encode_pieces)
         id_lists = [self._ids(text or "") for text in arrays.as_list(texts)]
         return pa.array(id_lists, pa.list_(pa.int32()))
 
@@ -141,10 +142,6 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _memory(self) -> PieceMemory:
-        return PieceMemory(self._encode_pieces)
-
     @cached_property
     def _token_sizes(self) -> np.ndarray:
         """The length of each token; a byte-level vocabulary spells a byte as one character."""
