@@ -4,14 +4,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-MOST_STEPS = 5000
+MOST_STEPS = 1000
 TOLERANCE = 1e-6
 RIDGE = 1.0
+FIRST_COLUMNS = 100
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The probabilities that these log odds stand for."""
-    return np.exp(-np.logaddexp(0, -logits))
+    return (1 + np.tanh(logits / 2)) / 2
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,12 @@ class SparseRows:
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
+    def only(self, columns: np.ndarray) -> "SparseRows":
+        """The matrix of just these columns, which must be ascending."""
+        kept = np.isin(self.columns, columns)
+        places = np.searchsorted(columns, self.columns[kept])
+        return SparseRows(self.rows[kept], places, self.values[kept], (self.shape[0], len(columns)))
+
     def minus(self, other: "SparseRows") -> "SparseRows":
         rows, columns = np.append(self.rows, other.rows), np.append(self.columns, other.columns)
         return SparseRows(rows, columns, np.append(self.values, -other.values), self.shape)
@@ -50,26 +57,42 @@ def fit_paired(
     """The weights and bias that minimize log loss, the pair penalty and an elastic net.
 
     Each example, which has no negative entries, counts `counts` times. Each row of `differences`
-    costs half its penalty times its squared score. The method is accelerated proximal gradient
-    descent with a step size per weight.
+    costs half its penalty times its squared score. Most weights end up zero, so the descent runs on
+    a working set of columns, which grows until no other column could lower the objective.
     """
+    weights, bias, working = np.zeros(examples.shape[1]), 0.0, np.empty(0, np.int64)
+    while True:
+        problem = examples.only(working), labels, counts, differences.only(working), penalties
+        weights[working], bias = _descend(*problem, sparsity, np.append(weights[working], bias))
+        pull = np.abs(_gradient(examples, labels, counts, differences, penalties, weights, bias))
+        pull[[*working, -1]] = 0
+        strongest = np.argsort(-pull, kind="stable")[: FIRST_COLUMNS + len(working)]
+        if not len(wanted := strongest[pull[strongest] > sparsity]):
+            return weights, bias
+        working = np.union1d(working, wanted)
+
+
+def _gradient(examples, labels, counts, differences, penalties, weights, bias) -> np.ndarray:
+    """That of the smooth part of the objective, by each weight and then by the bias."""
+    errors = counts * (sigmoid(examples.times(weights) + bias) - labels)
+    paired = differences.transposed_times(penalties * differences.times(weights))
+    # Half an example of either label keeps the bias finite if the data has only one.
+    for_bias = errors.sum() + sigmoid(bias) - 0.5
+    return np.append(examples.transposed_times(errors) + paired + RIDGE * weights, for_bias)
+
+
+def _descend(examples, labels, counts, differences, penalties, sparsity, start):
+    """Accelerated proximal gradient descent with a step size per weight."""
     row_sizes = 1 + examples.times(np.ones(examples.shape[1]))
     curvature = examples.curvature(counts / 4, more=1) + differences.curvature(penalties) + RIDGE
     steps = 1 / np.append(curvature, (counts @ row_sizes + 1) / 4)
     shrinkage = np.append(sparsity * steps[:-1], 0)
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bias = point[:-1], point[-1]
-        errors = counts * (sigmoid(examples.times(weights) + bias) - labels)
-        paired = differences.transposed_times(penalties * differences.times(weights))
-        # Half an example of either label keeps the bias finite if the data has only one.
-        for_bias = errors.sum() + sigmoid(bias) - 0.5
-        return np.append(examples.transposed_times(errors) + paired + RIDGE * weights, for_bias)
-
-    point = ahead = np.zeros(len(steps))
+    point = ahead = start
     run = 0
     for _ in range(MOST_STEPS):
-        moved = ahead - steps * gradient(ahead)
+        slope = _gradient(examples, labels, counts, differences, penalties, ahead[:-1], ahead[-1])
+        moved = ahead - steps * slope
         following = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
         change, correction = following - point, following - ahead
         # Momentum starts over whenever it points uphill.

@@ -82,18 +82,15 @@ def fit_toxicity(
 
     At most `max_rows` labelled documents are used, chosen by a hash of their id; their texts count
     whole. `pairing` weighs the counterfactual penalty and `sparsity` the L1 penalty. Other labels
-    and null ids are ignored. An id with both labels is toxic, and one with several texts has the
-    greatest of them. Without any label, every score is one half.
+    and null ids are ignored. An id with both labels is toxic. Equal texts with equal labels count
+    once, so masses of copies teach nothing extra. Without any label, every score is one half.
     """
     spark = docs.sparkSession
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = stage(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)).df
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = stage(
-        labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")),
-        toxic=F.count_if(F.col("toxic") == 1),
-    )
+    sample = stage(labelled.select("toxic", "text").distinct(), toxic=F.zeroifnull(F.sum("toxic")))
 
     features, evidence = _telling_features(sample)
     present = _feature_lists(spark, features)

@@ -76,7 +76,7 @@ def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
     ],
 )
 def test_odd_rows_get_the_prior(spark, labels, side):
-    docs = documents(spark, [*ODD_TEXTS, "again"], [*range(len(ODD_TEXTS)), 3])
+    docs = documents(spark, [*ODD_TEXTS, "one"], [*range(len(ODD_TEXTS)), 3])
     model = fit_toxicity(docs, frame(spark, labels, SCHEMAS["labels"]))
     assert scores(spark, model, ODD_TEXTS) == pytest.approx([0.5 + side / 3] * 7, abs=1e-3)
     assert scores(spark, model, []) == []
