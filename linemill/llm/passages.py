@@ -46,7 +46,8 @@ class PassageSearch:
     runs exactly on the threshold, and to more of those that are longer or more alike.
 
     Null, empty and shorter texts have no passages, nor have rows without an id. Rows that share an
-    id are not compared with each other, and equal rows are reported once.
+    id are not compared with each other, only one of their texts is tried as the source of a
+    passage, and equal rows are reported once.
     """
 
     min_words: int = 50
