@@ -13,7 +13,6 @@ from linemill.graph.search import MAX_HOPS, explore, start_level
 from linemill.graph.state import STATE_SCHEMA, after_next_hop, initial_state, trace_path
 from linemill.graph.structure import both_ways
 from linemill.operators.joins import RepeatedJoin, balanced_join
-from linemill.sources.adjacency import links_of
 from linemill.storage import files
 from linemill.storage.scratch import Sized, combined, store
 
@@ -50,7 +49,8 @@ class PathSearch:
         """
         hops = self.saved()
         progress = self._inspect(hops) if hops else {"distance": None}
-        with RepeatedJoin(links_of(adjacency), ["src"]) as links:
+        lists = adjacency.select(F.col("node").alias("src"), "neighbors")
+        with RepeatedJoin(lists, ["src"]) as links:
             while progress["distance"] is None and hops < self.max_hops:
                 if hops == pause_after:
                     return

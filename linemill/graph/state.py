@@ -20,14 +20,15 @@ def initial_state(adjacency: DataFrame, source: int) -> DataFrame:
     )
 
 
-def after_next_hop(state: DataFrame, links: RepeatedJoin, frontier: Sized) -> DataFrame:
+def after_next_hop(state: DataFrame, lists: RepeatedJoin, frontier: Sized) -> DataFrame:
     """The state after following the links of `frontier`, the furthest nodes reached so far.
 
     No new route can beat a known one, and all new ones are equally long. So, unlike in
-    `keep_nearest`, plain minima suffice and one aggregation does everything.
+    `keep_nearest`, plain minima suffice and one aggregation does everything. `lists` has `src` and
+    its `neighbors`, and only the lists of the frontier are unpacked.
     """
-    offers = links.join(frontier.renamed(node="src")).select(
-        F.col("dst").alias("node"), "src", (F.col("dist") + 1).alias("dist")
+    offers = lists.join(frontier.renamed(node="src")).select(
+        F.explode("neighbors").alias("node"), "src", (F.col("dist") + 1).alias("dist")
     )
     pred = F.when(F.min("dist") > 0, F.coalesce(F.min("pred"), F.min("src")))
     everything = state.unionByName(offers, allowMissingColumns=True)
