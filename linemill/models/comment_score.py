@@ -21,7 +21,10 @@ ITERATIONS = 12
 
 
 def predict_held_out(
-    comments: DataFrame, folder: str, features: int = HASHED_FEATURES
+    comments: DataFrame,
+    folder: str,
+    features: int = HASHED_FEATURES,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """`line_id`, `above_mean` and its predicted `probability` for the held-out comments.
 
@@ -41,7 +44,7 @@ def predict_held_out(
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
     regression = LogisticRegression(
-        regParam=PENALTY_COMMENTS / training_count, standardization=False, maxIter=ITERATIONS
+        regParam=PENALTY_COMMENTS / training_count, standardization=False, maxIter=iterations
     )
     examples = hashing.transform(_with_tokens(labelled.where(~is_held_out())))
     label = F.col("above_mean").cast("double").alias("label")

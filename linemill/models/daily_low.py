@@ -19,14 +19,14 @@ PRIOR_DAYS = 1
 PRIOR_SPREAD = 200
 
 
-def fit_lines(days: DataFrame) -> DataFrame:
+def fit_lines(days: DataFrame, plausible_degrees: float = PLAUSIBLE_DEGREES) -> DataFrame:
     """Per `station`, the `intercept` and `slope` that give its daily range from its high.
 
     Stations with few days lean on the figures of all stations. The row without a station holds the
     overall mean range, which serves for stations that are new.
     """
     high, low = F.col("temp_max"), F.col("temp_min")
-    plausible = (F.abs(high) <= PLAUSIBLE_DEGREES) & (F.abs(low) <= PLAUSIBLE_DEGREES)
+    plausible = (F.abs(high) <= plausible_degrees) & (F.abs(low) <= plausible_degrees)
     moments = (
         days.where(plausible)
         .groupBy("station")

@@ -19,7 +19,14 @@ MAX_STARTS = 4
 TOLERANCE = 0.01
 
 
-def cluster_hosts(requests: DataFrame, folder: str, clusters: int = 4, seed: int = 1) -> DataFrame:
+def cluster_hosts(
+    requests: DataFrame,
+    folder: str,
+    clusters: int = 4,
+    seed: int = 1,
+    max_starts: int = MAX_STARTS,
+    good_enough: float = GOOD_ENOUGH,
+) -> DataFrame:
     """Each host's `requests`, `total_bytes`, `paths` and `cluster`.
 
     K-means on the standardised logarithms of requests, paths and bytes per request. Saves
@@ -35,11 +42,11 @@ def cluster_hosts(requests: DataFrame, folder: str, clusters: int = 4, seed: int
     scaler = StandardScaler(inputCol="behavior", outputCol="features", withMean=True).fit(behavior)
     total_spread = (hosts.rows - 1) * scaler.std.numNonzeros()
     fits = {}
-    for attempt in range(MAX_STARTS):
+    for attempt in range(max_starts):
         k_means = KMeans(k=clusters, seed=seed + attempt, predictionCol="cluster", tol=TOLERANCE)
         fitted = k_means.fit(scaler.transform(behavior))
         fits[1 - fitted.summary.trainingCost / total_spread] = fitted
-        if max(fits) >= GOOD_ENOUGH:
+        if max(fits) >= good_enough:
             break
     model = PipelineModel([scaler, fits[max(fits)]])
     model.save(f"{folder}/model")

@@ -7,7 +7,8 @@ There are two readings of a line:
   made a 64-bit integer. Fractions are cut toward zero, booleans are 1 and 0, and a string must
   hold an integer.
 
-An object with a repeated key is invalid, and text after the object is ignored.
+A number in place of a name is known by its value, not its spelling: `2.0` gives `2`, and `1e3`
+gives `1000.0`. An object with a repeated key is invalid, and text after the object is ignored.
 """
 
 from typing import Literal

@@ -126,3 +126,9 @@ def test_line_ids_rise_within_a_file_that_is_read_in_many_splits(spark, tmp_path
     rows = sorted(read_text_lines(spark, f"{tmp_path}/*.txt").collect())
     assert len({row.line_id for row in rows}) == 1_450
     assert [int(row.line) for row in rows if row.file_name == "a.txt"] == list(range(1_000))
+
+
+def test_numbers_as_names_are_known_by_their_value(spark):
+    lines = [f'{{"subreddit": {name}, "author": "a", "score": 1}}' for name in ("2", "2.0", "1e3")]
+    parsed = accepted(parse_comments(lines_frame(spark, lines), "coerced"))
+    assert [row.subreddit for row in parsed.orderBy("line_id").collect()] == ["2", "2", "1000.0"]
