@@ -51,6 +51,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# The part of a name such as `post-4711` that changes from page to page.
+RECORD_NUMBER = re.compile("[-_][0-9]{3,}")
 ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # Blocks nested deeper than this still separate texts, but are no elements of their own.
 DEEPEST = 60
@@ -174,7 +176,7 @@ def _describe(tag: str, source: str, in_content: bool) -> tuple[Label, bool]:
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _without_codes(names))}
     is_head = (tag == "header" or words & HEAD_WORDS) and not (in_content or words & CONTENT_WORDS)
     is_furniture = bool(tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_head)
-    name = "".join(f".{re.sub('[0-9]+', '', first)[:40]}" for first in names.split()[:1])
+    name = "".join(f".{RECORD_NUMBER.sub('', own)[:40]}" for own in names.split()[:2])
     hidden = "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style", ""))
     return Label(tag, name, is_furniture), bool(hidden or tag in UNREAD_TAGS)
 

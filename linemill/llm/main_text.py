@@ -49,12 +49,15 @@ class ArticleReader:
         if not blocks:
             return ""
         best = max(matches, key=lambda own: (self._ranks[id(own.node)], own.stop - own.start))
+
+        def lacks_headline(match: _Match) -> bool:
+            return all(tag != "h1" for _, _, tag in blocks[match.start : match.stop])
+
         # One of several like sections stands for all of them.
-        while best.parent and best.node.label.tag != "article" and _repeats(best.node):
+        while _repeats(best.node) and best.node.label.tag != "article" and lacks_headline(best):
             best = best.parent
-
         chosen = blocks[best.start : best.stop]
-        if all(tag != "h1" for _, _, tag in chosen):
+        if lacks_headline(best):
             chosen = _heading(blocks, best) + chosen
         # Where most of an article never changes, the pages are copies rather than a template.
         if self._mostly_varies[id(best.node)]:

@@ -25,6 +25,10 @@ LAYOUTS = {
     "obscure": """<div class="a1">{menu}</div><div class="b">{terms}</div><div class="c"><h1>{title}
         </h1>{body}<p>Thanks for reading!</p><div class="d">{menu}</div></div><div class="e">
         {comments}</div><div class="f">{advert}</div>""",
+    "numbered": """<div class="x c1"><p>{advert}</div><div class="c2 post-{number}"><h1>{title}
+        </h1>{body}</div><div class="x c3">{comments}</div><div class="x c4">{terms}</div>""",
+    "bare": """<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1><div>{body}</div></div>
+        <div><h3>Your turn</h3>{comments}</div><div>{terms}</div>""",
     "tables": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table>{terms}""",
 }
 ELEMENTS = st.recursive(
@@ -58,6 +62,7 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     shapes = ("<p>{}</p>", "<h2>{}</h2>", "<p>\n <b>{}</b>", "<ul><li>{}</ul>", "<p>{}</p>")
     source = LAYOUTS[layout].format(
         title=title,
+        number=1000 + seed,
         body="".join(shapes[n % 5].format(block) for n, block in enumerate(blocks)),
         menu=f"<ul>{''.join(f'<li><a href=/>{words(-n, 2)}</a>' for n in range(1, 6))}</ul>",
         advert=words("advert", 12),
