@@ -7,10 +7,10 @@ empty, and the rows without a `conv_id` are one conversation. Other columns are
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linemill.llm.tables import stage
-from linemill.llm.tasks import Batches, in_portions, map_batches
+from linemill.llm.tasks import PORTION_BYTES, Batches, in_portions, map_batches
 from linemill.llm.template_compiler import compile_template
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import running_totals
@@ -54,7 +54,10 @@ CONTROL_STRINGS = (
 )
 PART_BYTES = 8 << 20
 TURN_OVERHEAD = 256
-DIGESTS_PER_BATCH = 4096
+PART_COLUMNS = """part long, text string, loss_spans array<struct<start: int, end: int>>,
+    is_whole boolean"""
+DIGEST_COLUMNS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long"""
 
 
 @dataclass(frozen=True)
@@ -102,16 +105,13 @@ class ChatFormat:
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat = ChatFormat(), part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """`conv_id`, `part`, the formatted `text` and its `loss_spans`.
+    """`conv_id`, `part`, the formatted `text`, its `loss_spans`, and whether it `is_whole`.
 
     A span is the `start` and `end`, in code points, of what one generation block wrote. Usually a
-    conversation is one row, with part 0. One of over `part_bytes` is cut between turns into parts
-    with rising numbers, which different tasks render; no turn is left out.
+    conversation is one whole row, with part 0. One of over `part_bytes` is cut between turns into
+    parts with rising numbers, which different tasks render; no turn is left out.
     """
     render = compile_template(chat_format.template, chat_format.constants)
-    spans = "loss_spans array<struct<start: int, end: int>>"
-    schema = f"{_id_field(turns)}, part long, text string, {spans}"
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def rendered(rows: list[dict]) -> dict:
         messages = [
@@ -120,21 +120,14 @@ def format_conversations(
         ]
         opens, closes = (any(row[flag] for row in rows) for flag in ("opens", "closes"))
         out = render(messages=messages, is_first_part=opens, is_last_part=closes)
-        return {**rows[0], "text": out.text, "loss_spans": out.spans}
+        return {**rows[0], "text": out.text, "loss_spans": out.spans, "is_whole": opens and closes}
 
-    def render_parts(batches: Batches) -> Batches:
-        pending, size = [], 0
-        for _, rows in groupby(_rows(batches), itemgetter("conv_id", "part")):
-            pending.append(rendered(list(rows)))
-            size += len(pending[-1]["text"]) + TURN_OVERHEAD
-            if size >= PART_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+    def render_parts(rows: Iterator[dict]) -> Iterator[dict]:
+        return (rendered(list(part)) for _, part in groupby(rows, itemgetter("conv_id", "part")))
 
     together = _in_parts(turns, part_bytes).repartition("conv_id", "part")
     ordered = together.sortWithinPartitions("conv_id", "part", *_turn_order())
-    return map_batches(ordered.drop("turn"), render_parts, schema)
+    return _map_rows(ordered.drop("turn"), render_parts, PART_COLUMNS)
 
 
 def audit(formatted: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
@@ -142,11 +135,10 @@ def audit(formatted: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataF
 
     Per `conv_id`: `n_turns`; `turns_sha256` over each turn's role and text, each followed by a line
     feed; `loss_chars` and `loss_sha256` of the unescaped text under the mask; `formatted_chars`.
-    A digest is sequential, so the parts of a conversation stream through one task, one at a time.
+
+    A whole conversation is read where it lies. Only the text of one that was cut has to move: a
+    digest is sequential, so its parts stream through one task, one at a time.
     """
-    schema = f"""{_id_field(formatted)}, n_turns long, turns_sha256 string,
-        loss_chars long, loss_sha256 string, formatted_chars long"""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def digest(conv_id: object, parts: Iterable[dict]) -> dict:
         turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -161,15 +153,18 @@ def audit(formatted: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataF
                 loss.update(learned.encode())
                 counts["loss_chars"] += len(learned)
         digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        return {"conv_id": conv_id, **counts, **digests}
+        return {"conv_id": conv_id, "is_whole": True, **counts, **digests}
 
-    def digest_all(batches: Batches) -> Batches:
-        found = (digest(*group) for group in groupby(_rows(batches), itemgetter("conv_id")))
-        while rows := list(islice(found, DIGESTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        return (digest(row["conv_id"], [row]) if row["is_whole"] else row for row in rows)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(ordered, digest_all, schema)
+    def digest_cut(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, is_whole), own in groupby(rows, itemgetter("conv_id", "is_whole")):
+            yield from own if is_whole else [digest(conv_id, own)]
+
+    mixed = _map_rows(formatted, digest_whole, f"{PART_COLUMNS}, {DIGEST_COLUMNS}")
+    ordered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(ordered, digest_cut, DIGEST_COLUMNS)
 
 
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
@@ -202,9 +197,22 @@ def _turn_order() -> list:
     return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def _id_field(df: DataFrame) -> str:
-    return f"conv_id {df.schema['conv_id'].dataType.simpleString()}"
+def _map_rows(
+    df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], columns: str
+) -> DataFrame:
+    """Turn each task's rows into rows of `conv_id` and `columns`, in batches of bounded size."""
+    schema = f"conv_id {df.schema['conv_id'].dataType.simpleString()}, {columns}"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def apply(batches: Batches) -> Batches:
+        rows = chain.from_iterable(batch.to_pylist() for batch in in_portions(batches, "text"))
+        pending, size = [], 0
+        for row in function(rows):
+            pending.append(row)
+            size += len(row.get("text") or "") + TURN_OVERHEAD
+            if size >= PORTION_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return chain.from_iterable(batch.to_pylist() for batch in in_portions(batches, "text"))
+    return map_batches(df, apply, schema)

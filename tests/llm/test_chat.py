@@ -84,7 +84,7 @@ def test_generation_markers_and_prompt(spark):
     user = "<|im_start|>user<|im_sep|>😀<|im_end|>\n"
     prompt, answer = "<|im_start|>assistant<|im_sep|>", "<\\/s><|im_end|>"
     span = (len(user + prompt), len(user + prompt + answer))
-    expected = [(1, 0, f"{user}{prompt}{answer}\n{prompt}", [span])]
+    expected = [(1, 0, f"{user}{prompt}{answer}\n{prompt}", [span], True)]
     assert rows_of(format_conversations(turns, options)) == expected
 
 
@@ -102,5 +102,14 @@ def test_conversations_are_read_back_exactly(spark, as_if_large, part_bytes, lea
     assert_same_rows(audit(formatted).drop("formatted_chars"), expected)
 
 
+def test_stored_output_is_read_back_in_any_order(spark, tmp_path):
+    turns, folder = turns_frame(spark, TURNS), str(tmp_path / "formatted")
+    format_conversations(turns, part_bytes=5000).repartition(5).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    kinds = [(1, True), (None, True), (2, False), (3, False)]
+    assert_same_rows(stored.select("conv_id", "is_whole").distinct(), kinds)
+    assert_same_rows(audit(stored), audit(format_conversations(turns)))
+
+
 def test_empty_table(spark):
     assert audit(format_conversations(turns_frame(spark, []))).count() == 0
