@@ -1,10 +1,12 @@
 """The state of a search as one table: `node`, `pred` and `dist`, the last two null if unreached."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.graph.search import MAX_HOPS, expand
-from linemill.operators.joins import RepeatedJoin, balanced_join
+from linemill.operators.joins import RepeatedJoin
 from linemill.operators.rows import single_row
 from linemill.storage.scratch import Sized, Stored, store
 
@@ -59,20 +61,20 @@ def keep_nearest(state: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def after_new_links(
-    state: DataFrame, new_links: Sized, all_links: DataFrame, max_hops: int = MAX_HOPS
+    known: Callable[[Sized], DataFrame],
+    new_links: Sized,
+    all_links: DataFrame,
+    max_hops: int = MAX_HOPS,
 ) -> DataFrame:
     """The routes of the nodes that `new_links` touch, once those have been added to `all_links`.
 
     Only the new links are tried from every node. Older links are followed again only from nodes
-    that have come nearer, so a delivery that shortens nothing does not read them at all. The
-    state is only looked up, so what is written grows with the change and not with the graph.
+    that have come nearer, so a delivery that shortens nothing does not read them at all. `known`
+    looks up the state of some nodes, so what is written grows with the change, not the graph.
     """
     can_go_on = F.col("dist") < max_hops
     passes_on = F.col("improved") & can_go_on
 
-    def known(nodes: Sized) -> DataFrame:
-        return balanced_join(state, nodes.part(nodes.df.select("node")), ["node"], "left_semi")
-
     def relax(touched: DataFrame, links: RepeatedJoin, frontier: Sized) -> Stored:
         offers = store(expand(links, frontier))
         merged = keep_nearest(touched.drop("improved").unionByName(known(offers)), offers.df)
@@ -82,7 +84,7 @@ def after_new_links(
     starts = store(known(sources))
     with RepeatedJoin(new_links.df, ["src"]) as links:
         latest = relax(starts.df, links, starts.part(starts.df.where(can_go_on)))
-    with RepeatedJoin(all_links, ["src"]) as links:
+    with RepeatedJoin(all_links, ["src"], is_sorted=True) as links:
         while latest.metrics["open"]:
             frontier = Sized.of_numbers(latest.df.where(passes_on), latest.metrics["open"])
             previous, latest = latest, relax(latest.df, links, frontier)

@@ -22,6 +22,10 @@ SLICES_PER_TASK = 8
 # What `xxhash64` gives for nothing but nulls: its seed.
 NULL_KEY_HASH = 42
 SIZE_UNITS = "bkmgtp"
+# The most keys that are written into a scan's filter.
+LISTED_KEYS = 256
+# Of a longer list than this, Parquet's page index heeds only the least and the greatest value.
+KEYS_PER_LIST = 10
 
 
 def fits_broadcast(table: Sized) -> bool:
@@ -46,6 +50,21 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed(rows: DataFrame, wanted: Sized, key: str) -> DataFrame:
+    """Tell the scan of `rows` which values of `key` a following join wants, if they are few.
+
+    Where files are sorted by the key, Parquet then skips the pages that hold none of them.
+    """
+    if wanted.rows > LISTED_KEYS or not fits_broadcast(wanted):
+        return rows
+    values = {value for (value,) in wanted.df.select(key).collect()}
+    ordered = sorted(values - {None})
+    listed = F.col(key).isNull() if None in values else F.lit(False)
+    for start in range(0, len(ordered), KEYS_PER_LIST):
+        listed |= F.col(key).isin(ordered[start : start + KEYS_PER_LIST])
+    return rows.where(listed)
+
+
 def balanced_join(
     rows: DataFrame,
     partners: DataFrame | Sized,
@@ -165,19 +184,22 @@ class RepeatedJoin:
 
     While the changing side can be broadcast, the large table is only scanned. The first time it
     cannot, the large table is salted, partitioned, sorted and cached, so it is shuffled at most
-    once. Use this as a context manager, which releases the cache.
+    once. If its files are sorted by the first key, `is_sorted` lets a join with few partners skip
+    most of the scan. Use this as a context manager, which releases the cache.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], is_sorted: bool = False):
         self.rows = rows
         self.keys = list(keys)
+        self.is_sorted = is_sorted
         self._hot_keys: HotKeys | None = None
         self._partitioned: DataFrame | None = None
 
     def join(self, partners: Sized) -> DataFrame:
         """The inner join with `partners`."""
         if fits_broadcast(partners):
-            return self.rows.join(F.broadcast(partners.df), self.keys)
+            rows = narrowed(self.rows, partners, self.keys[0]) if self.is_sorted else self.rows
+            return rows.join(F.broadcast(partners.df), self.keys)
         if self._partitioned is None:
             self._partition()
         return self._hot_keys.join(self._partitioned, partners.df)

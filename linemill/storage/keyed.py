@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import balanced_join, join_on
+from linemill.operators.joins import fits_broadcast, join_on, narrowed
 from linemill.storage.scratch import Sized, store
 from linemill.storage.table import Table
 
@@ -35,9 +35,13 @@ class KeyedTable:
         return self._newest([self._run(run, before) for run in sorted(self.runs.listing(before))])
 
     def lookup(self, wanted: Sized, before: int | None = None) -> DataFrame:
-        """The rows whose keys are in `wanted`."""
-        keys = wanted.part(wanted.df.select(self.keys))
-        return balanced_join(self.read(before), keys, self.keys, "left_semi", null_safe=True)
+        """The rows whose keys are in `wanted`. Only those rows are compared across the runs."""
+        keys = wanted.df.select(self.keys)
+        partners = F.broadcast(keys) if fits_broadcast(wanted) else keys.distinct()
+        scanned = narrowed(self.runs.read(before=before), wanted, self.keys[0])
+        found = join_on(scanned, partners, self.keys, "left_semi", null_safe=True)
+        newest = F.max_by(F.struct(*self.columns), "_run").alias("_newest")
+        return found.groupBy(self.keys).agg(newest).select("_newest.*")
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill the table if it is still new, without moving the rows."""

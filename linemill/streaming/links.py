@@ -7,7 +7,7 @@ from linemill.graph.state import STATE_SCHEMA, after_new_links
 from linemill.sources.adjacency import links_of, parse_adjacency
 from linemill.sources.lines import accepted
 from linemill.storage.keyed import KeyedTable
-from linemill.storage.scratch import store
+from linemill.storage.scratch import Sized, store
 from linemill.storage.table import Table
 from linemill.streaming.job import StreamJob
 
@@ -31,11 +31,16 @@ class HopDistanceStream(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         new_links = store(batch)
-        self.links.append(new_links.df, number)
-        touched = after_new_links(self.result(), new_links, self.links.read(), self.max_hops)
+        self.links.append(new_links.df.sortWithinPartitions("src"), number)
+        touched = after_new_links(self._known, new_links, self.links.read(), self.max_hops)
         self.distances.upsert(touched, number)
 
     def result(self) -> DataFrame:
         if self.distances.runs.listing():
             return self.distances.read()
         return start_level(self.links.read(), self.source).df
+
+    def _known(self, nodes: Sized) -> DataFrame:
+        if self.distances.runs.listing():
+            return self.distances.lookup(nodes)
+        return self.result().join(nodes.df.where(nodes.df.node == self.source), "node", "left_semi")

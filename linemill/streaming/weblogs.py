@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.analyses.correlation import correlation_columns
+from linemill.analyses.correlation import REPORTED_DECIMALS
 from linemill.analyses.traffic import host_volumes
 from linemill.analyses.visits import SESSION_GAP, SESSION_SCHEMA, merge_fragments, session_fragments
-from linemill.functions.numbers import sum_or_zero
 from linemill.functions.times import log_time, whole_hour
-from linemill.operators.rows import compute_once
+from linemill.operators.moments import Moments
+from linemill.operators.rows import compute_once, single_row
 from linemill.sources.access_log import parse_access_log
 from linemill.sources.external import REQUEST_SCHEMA
 from linemill.sources.lines import accepted
@@ -18,7 +18,7 @@ from linemill.storage.table import Table, by_id_range, by_period
 from linemill.streaming.job import StreamJob
 
 HOST_SCHEMA = "host string, requests bigint, total_bytes double"
-CORRELATION_SCHEMA = "hosts bigint, requests bigint, r double, r2 double"
+CORRELATION_SCHEMA = "hosts bigint, requests bigint, r double, r2 double, moments string"
 HOUR_SCHEMA = "hour_start timestamp_ntz, requests bigint, total_bytes bigint"
 
 
@@ -26,7 +26,8 @@ class LogCorrelationStream(StreamJob):
     """Keeps volumes per host in `folder/hosts` and publishes r to `folder/correlation`.
 
     The correlation has one version per batch, so its earlier values stay readable. As in the batch
-    job, bytes are added as doubles so that no total can overflow.
+    job, bytes are added as doubles so that no total can overflow. The exact sums behind r are
+    published with it, and a batch corrects them by just the hosts that it changes.
     """
 
     output_mode = "update"
@@ -41,15 +42,35 @@ class LogCorrelationStream(StreamJob):
         return host_volumes(requests.select("host", F.col("bytes").cast("double")))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.hosts.upsert(batch, number)
-        self.correlation.overwrite(self._summary(), number)
+        changed = store(batch)
+        outdated = self.hosts.lookup(changed, before=number).withColumn("sign", F.lit(-1))
+        signed = changed.df.withColumn("sign", F.lit(1)).unionByName(outdated)
+        moments = self._moments(number).plus(_host_moments(signed, F.col("sign")))
+        self.hosts.upsert(changed.df, number)
+        self.correlation.overwrite(self._summary(moments), number)
 
     def result(self) -> DataFrame:
-        return self.correlation.read() if self.correlation.listing() else self._summary()
-
-    def _summary(self) -> DataFrame:
-        counts = F.count("*").alias("hosts"), sum_or_zero("requests").alias("requests")
-        return self.hosts.read().agg(*counts, *correlation_columns())
+        if self.correlation.listing():
+            return self.correlation.read().drop("moments")
+        return self._summary(self._moments()).drop("moments")
+
+    def _moments(self, before: int | None = None) -> Moments:
+        """The published sums or, if there are none, those of the stored hosts."""
+        published = self.correlation.read(before=before).first()
+        if published and published.moments:
+            return Moments(*map(int, published.moments.split()))
+        return _host_moments(self.hosts.read(before), F.lit(1))
+
+    def _summary(self, moments: Moments) -> DataFrame:
+        counts = {"hosts": moments.n, "requests": moments.x}
+        row = single_row(self.spark, **counts, r=moments.pearson())
+        r = F.col("r").cast("double")
+        return row.select(
+            *(F.col(name).cast("bigint") for name in counts),
+            F.round(r, REPORTED_DECIMALS).alias("r"),
+            F.round(r * r, REPORTED_DECIMALS).alias("r2"),
+            F.lit(" ".join(map(str, moments))).alias("moments"),
+        )
 
 
 class HourlyTrafficStream(StreamJob):
@@ -126,5 +147,9 @@ class HostSessionStream(StreamJob):
         return [last for last, first in spans if any(first <= day <= last for day in days)]
 
 
+def _host_moments(hosts: DataFrame, sign: Column) -> Moments:
+    return Moments.of(hosts, "requests", "total_bytes", sign)
+
+
 def _day(time: Column) -> Column:
     return by_period(time, days=1)
