@@ -157,7 +157,7 @@ class Table:
         placed = self._placed(rows)
         if not self.partitioned:
             return placed
-        return placed.repartitionByRange(PARTITION, F.xxhash64(*self.schema.names))
+        return placed.hint("rebalance", PARTITION)
 
     def _commit(self, placed: DataFrame, emptied: Collection[int], version: int | None) -> None:
         latest = self.version()

@@ -67,6 +67,24 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert_same_rows(table.read([0], before=1), [(1, 1), (2, 2)])
 
 
+@pytest.mark.parametrize("task_size, file_count", [("64m", 1), ("20k", 4)])
+def test_rows_are_computed_once_and_only_a_large_partition_spans_tasks(
+    spark, table, settings, task_size, file_count
+):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_size)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def mostly_zero(number):
+        computed.add(1)
+        return 0 if number % 1000 else 10
+
+    amounts = spark.range(40_000, numPartitions=4).toDF("amount")
+    table.append(amounts.withColumn("id", mostly_zero.asNondeterministic()("amount")))
+    assert computed.value == table.read().count() == 40_000
+    assert len(table.read([0]).inputFiles()) == file_count
+
+
 def test_a_version_is_applied_once(spark, table):
     for version in (0, 0, 1, 1, 0):
         table.add_up(frame(spark, [(1, 5), (1, 1)], SCHEMA), ["id"], version)
