@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import quotient, wide
 from linemill.functions.times import SECONDS_PER_DAY
-from linemill.operators.joins import balanced_join
+from linemill.operators.joins import balanced_join, fits_broadcast
 from linemill.operators.ordering import running_totals
-from linemill.storage.scratch import store
+from linemill.storage.scratch import Sized, store
 
 # Unix time of the last second before the year 2100. Anything later is in the wrong unit.
 LAST_PLAUSIBLE_SECOND = 4_102_444_799
@@ -46,8 +46,10 @@ def relative_scores(comments: DataFrame, *keep: str) -> DataFrame:
     Comments are needed twice, for the means and to be divided by them. Parsing is by far the
     dearest step, so the few columns needed are stored in between.
     """
-    parsed = store(comments.select("subreddit", "score", *keep)).df
-    return _divided_by_means(parsed, positive_means(parsed))
+    parsed = store(comments.select("subreddit", "score", *keep))
+    means = positive_means(parsed.df)
+    # There are no more means than comments, so those of a small table need no measuring.
+    return _divided_by_means(parsed.df, parsed.part(means) if fits_broadcast(parsed) else means)
 
 
 def ranking(comments: DataFrame) -> DataFrame:
@@ -165,6 +167,6 @@ def score_spread(comments: DataFrame) -> DataFrame:
     )
 
 
-def _divided_by_means(comments: DataFrame, means: DataFrame) -> DataFrame:
+def _divided_by_means(comments: DataFrame, means: DataFrame | Sized) -> DataFrame:
     joined = balanced_join(comments, means, ["subreddit"], null_safe=True)
     return joined.withColumn("relative_score", F.col("score") / F.col("avg_score"))

@@ -9,7 +9,7 @@ from linemill.functions.numbers import sum_or_zero
 from linemill.functions.text import words
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import running_totals
-from linemill.operators.rows import compute_once, on_all_cores
+from linemill.operators.rows import compute_once, on_all_cores, single_row
 from linemill.storage.scratch import store
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -77,11 +77,12 @@ def vocabulary_sizes(lines: DataFrame) -> DataFrame:
             F.hll_sketch_agg("word", VOCABULARY_PRECISION).alias("sketch"),
         )
     )
-    overall = per_file.agg(
-        sum_or_zero("words").alias("words"), F.hll_union_agg("sketch").alias("sketch")
-    )
-    return per_file.unionByName(overall, allowMissingColumns=True).select(
-        "file_name", "words", F.hll_sketch_estimate("sketch").alias("distinct_words")
+    # Unlike a rollup, this also has its overall row when there are no lines.
+    twice = per_file.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
+    seeded = twice.unionByName(single_row(lines.sparkSession, words=0), allowMissingColumns=True)
+    return seeded.groupBy("file_name").agg(
+        F.sum("words").alias("words"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"),
     )
 
 

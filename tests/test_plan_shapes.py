@@ -22,6 +22,7 @@ def plan(spark, data_dir, settings):
         ("popular_pages", 1),
         ("log_correlation", 1),
         ("table_correlation", 1),
+        ("approx_vocabulary_size", 2),
         ("daily_top_pages", 2),
         ("language_traffic_totals", 2),
         ("host_sessions", 2),
