@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm.bpe import ByteBpe
+from linemill.llm.chat import format_conversations
 from linemill.llm.decontamination import find_matches, words_hit
 from linemill.llm.extraction import extract_articles
 from linemill.llm.jaccard import JaccardJoin
@@ -75,6 +76,11 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item"""
 
 
+def training_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as formatted text, with the spans that a model is to learn."""
+    return format_conversations(table(spark, sf_dir, "conversations"))
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its base spans counted by kind and digested, and a list of all its spans."""
 
