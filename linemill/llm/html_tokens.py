@@ -7,6 +7,7 @@ that HTML lets authors leave open are closed.
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -20,6 +21,7 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 RAW_TAGS = "iframe|noscript|script|style|textarea|title"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # The open tags that a tag closes. Every block also closes a paragraph.
 CLOSES = {
@@ -41,6 +43,15 @@ FURNITURE_WORDS = frozenset(
 )
 HEAD_WORDS = frozenset("header masthead topbar".split())
 CONTENT_WORDS = frozenset("article entry post story".split())
+# Names such as `has-sidebar` or `tag-social` tell what an element holds, not what it is.
+DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+# Captions by which reader comments and adverts announce themselves.
+COMMENTS_CAPTION = re.compile(
+    r"(?i)(?:[0-9]+ |no |reader )?comments(?: \([0-9]+\))?|1 comment|[0-9]+ replies"
+    "|leave a (?:comment|reply)"
+)
+ADVERT_CAPTION = re.compile("(?i)advertisement|sponsored|anzeige|publicidad|publicité")
+LARGEST_ADVERT_CHARS = 300
 
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -158,6 +169,8 @@ class _Builder:
                 if tag in ("div", "td") and not element.label.name and isinstance(first, Element):
                     name = f">{first.label.tag}{first.label.name}"[:40]
                     element.label = element.label._replace(name=name)
+                if _is_captioned_furniture(element):
+                    element.label = element.label._replace(is_furniture=True)
                 self.blocks[-1].children.append(element)
         return tag
 
@@ -168,12 +181,35 @@ class _Builder:
             self.pieces, self.linked = [], 0
 
 
+def _is_captioned_furniture(element: Element) -> bool:
+    """Whether a container without a headline opens like reader comments, or like a short advert."""
+    if element.label.tag not in ("div", "section"):
+        return False
+    first = element.children[0]
+    is_heading = isinstance(first, Element) and first.label.tag in HEADINGS
+    caption = first.children[0] if isinstance(first, Element) else first
+    if not isinstance(caption, Text):
+        return False
+    is_comments = is_heading and COMMENTS_CAPTION.fullmatch(caption.text)
+    if not (is_comments or ADVERT_CAPTION.fullmatch(caption.text)):
+        return False
+    tags, texts = zip(*_blocks(element))
+    return "h1" not in tags and bool(is_comments or sum(map(len, texts)) <= LARGEST_ADVERT_CHARS)
+
+
+def _blocks(element: Element) -> Iterator[tuple[str, str]]:
+    """Every text below an element, after the tag that holds it."""
+    for child in element.children:
+        yield from [(element.label.tag, child.text)] if isinstance(child, Text) else _blocks(child)
+
+
 @lru_cache(maxsize=1024)
 def _describe(tag: str, source: str, in_content: bool) -> tuple[Label, bool]:
     """A tag's label, and whether it hides its content from readers."""
     attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _without_codes(names))}
+    telling = _without_codes(DESCRIBING_NAME.sub("", names))
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
     is_head = (tag == "header" or words & HEAD_WORDS) and not (in_content or words & CONTENT_WORDS)
     is_furniture = bool(tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_head)
     name = "".join(f".{RECORD_NUMBER.sub('', own)[:40]}" for own in names.split()[:2])

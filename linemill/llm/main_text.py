@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from linemill.llm.html_tokens import Element, Text
+from linemill.llm.html_tokens import HEADINGS, Element, Text
 from linemill.llm.wrappers import TEXT, Wrapper, label_of
 
 # Tags of running text, as opposed to containers that divide a page.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FLOW_TAGS = HEADINGS | {TEXT.tag, *"blockquote dl figure ol p pre ul".split()}
 # A slot with this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.8
@@ -28,9 +27,9 @@ class _Match:
 class ArticleReader:
     """Reads the article from pages that `wrapper` matches.
 
-    Furniture is what a tag, class, id or role names as such, a slot that is nearly all links, and
-    text that never changes. Of the rest, the article is the `<article>` element, or else the
-    container whose running text varies most over the whole site, together with its headline.
+    Furniture is what a tag, class, id, role or caption names as such, a slot that is nearly all
+    links, and text that never changes. Of the rest, the article is the `<article>` element, or else
+    the container whose running text varies most over the whole site, together with its headline.
     """
 
     def __init__(self, wrapper: Wrapper):
@@ -121,9 +120,16 @@ def _is_fixed(text: str, slot: Wrapper, tag: str) -> bool:
 
 
 def _heading(blocks: list, body: _Match) -> list:
-    """The nearest changing headline before `body`, with the lead if the two are siblings."""
+    """The nearest changing headline before `body`, with the lead if the two are siblings.
+
+    Without an `<h1>`, a lesser heading counts if it alone comes before `body` in their container.
+    """
     for place in reversed(range(body.start)):
         text, slot, tag = blocks[place]
         if tag == "h1" and text not in slot.fixed:
             return blocks[place : body.start if place >= body.parent.start else place + 1]
+    if body.parent and body.parent.start == body.start - 1 and body.node.label.tag != "article":
+        text, slot, tag = blocks[body.start - 1]
+        if tag in HEADINGS and text not in slot.fixed:
+            return [(text, slot, tag)]
     return []

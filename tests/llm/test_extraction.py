@@ -30,6 +30,12 @@ LAYOUTS = {
     "bare": """<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1><div>{body}</div></div>
         <div><h3>Your turn</h3>{comments}</div><div>{terms}</div>""",
     "tables": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table>{terms}""",
+    "lesser": """<div>{menu}</div><div class="a"><h2>{title}</h2><div class="b">{body}</div></div>
+        <div class="c">{terms}</div>""",
+    "captioned": """<div class="a"><h1>{title}</h1><div class="b"><small>Advertisement</small><p>
+        {advert}</div>{body}<div class="c"><h3>{number} Comments</h3>{comments}</div></div>""",
+    "described": """<div class="layout with-sidebar"><article class="post tag-social"><h2>{title}
+        </h2>{body}</article><div class="sidebar">{advert}</div></div><div>{terms}</div>""",
 }
 ELEMENTS = st.recursive(
     st.sampled_from(["x", "<p>y</p>", "<h2>z</h2>"]),
@@ -109,6 +115,8 @@ def test_odd_pages(spark):
         "<p title='a>b'>in<i>li</i>ne\n\t end<br>next": "inline end\nnext",
         "<p>kept<script>'</p>'</script><!-- <p>never closed": "kept",
         "<p>seen<span hidden>unseen</span></p></div></p><p>too <svg/>it": "seen\ntoo it",
+        "<div><h2>Comments</h2><h1>in code</h1></div>": "Comments\nin code",
+        f"<div><p>Sponsored<p>{'long' * 99}</div>": f"Sponsored\n{'long' * 99}",
         "<div>" * 5000 + "deep": "deep",
         "<p>many" * 20_000: "\n".join(["many"] * 20_000),
         "<p>&#" + "9" * 5000 + ";" + "<a " * 50_000: "\ufffd",
