@@ -17,7 +17,7 @@ from linemill.sources.lines import (
 from linemill.storage.keyed import KeyedTable
 from linemill.storage.scratch import store
 from linemill.storage.table import Table
-from linemill.streaming.job import StreamJob, in_file_order
+from linemill.streaming.job import DELIVERIES, StreamJob, in_file_order, is_stored_in_file_order
 
 AVERAGE_SCHEMA = "subreddit string, comments bigint, total_score bigint, avg_score double"
 TOTALS_SCHEMA = f"subreddit string, comments bigint, total {WIDE_INTEGER}, file_name string"
@@ -84,8 +84,10 @@ class RelativeScoreStream(StreamJob):
         return self.scored.read()
 
     def backfill(self, table: str) -> DataFrame:
-        """A stored table need not keep files whole or in order, so it is always cut anew."""
+        """A table with whole files in order is streamed where it lies; any other is cut anew."""
         lines = read_line_table(self.spark, table)
+        if len(lines.inputFiles()) >= DELIVERIES and is_stored_in_file_order(lines):
+            return super().backfill(table)
         return self.replay(lines, in_file_order(lines))
 
 

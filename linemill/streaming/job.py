@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -115,5 +115,21 @@ def in_file_order(lines: DataFrame, deliveries: int = DELIVERIES) -> Column:
     return _bounds_reached("file_name", [row.first for row in firsts.collect()])
 
 
+def is_stored_in_file_order(lines: DataFrame) -> bool:
+    """Whether a stream over a line table meets its files whole and in the order of their names.
+
+    A stream takes the Parquet parts by age, and those of equal age in any order. The window sees
+    one row per part, as many as the stream's own listing holds.
+    """
+    written = F.col("_metadata.file_modification_time").alias("written")
+    parts = lines.groupBy("_metadata.file_path", written).agg(
+        F.min("file_name").alias("first"), F.max("file_name").alias("last")
+    )
+    by_age = Window.orderBy("written")
+    same_age = F.col("written") == F.lag("written").over(by_age)
+    overlaps = F.col("first") <= F.lag("last").over(by_age)
+    return parts.select((same_age | overlaps).alias("astray")).where("astray").isEmpty()
+
+
 def _bounds_reached(key: str, bounds: list) -> Column:
     return sum(((F.col(key) >= bound).cast("int") for bound in bounds), F.lit(0))

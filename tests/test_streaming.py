@@ -6,6 +6,7 @@ import time
 from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,6 +111,34 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     assert job.averages.version() == 2
 
 
+@pytest.mark.parametrize(
+    ("names", "minutes", "in_place"),
+    [
+        ("abc", (1, 2, 3), True),
+        ("abc", (3, 2, 1), False),
+        ("abc", (1, 1, 1), False),
+        ("abb", (1, 2, 3), False),
+    ],
+    ids=["in order", "reversed", "equally old", "split file"],
+)
+def test_comments_are_copied_only_if_their_table_is_out_of_order(
+    spark, tmp_path, names, minutes, in_place
+):
+    table = tmp_path / "lines"
+    table.mkdir()
+    for number, (name, minute) in enumerate(zip(names, minutes), 1):
+        comment = json.dumps({"subreddit": "a", "author": "u", "score": number})
+        part = table / f"{number}.parquet"
+        pq.write_table(arrow_table(numbered([comment], name, number), LINE_SCHEMA), part)
+        os.utime(part, (60 * minute, 60 * minute))
+    job = RelativeScoreStream(spark, str(tmp_path / "job"))
+    job.replay = Mock(wraps=job.replay)
+    means = [(2 + names.rindex(name)) / 2 for name in names]
+    expected = [(number, "a", "u", number / mean) for number, mean in enumerate(means, 1)]
+    assert_same_rows(job.backfill(str(table)), expected)
+    assert job.replay.called != in_place
+
+
 def test_a_late_request_bridges_two_visits(spark, tmp_path, deliver):
     times = datetime(2024, 5, 1, 23, 20), datetime(2024, 5, 2, 0, 20), datetime(2024, 5, 1, 23, 50)
     requests = [(number, "h", when, "/", 1) for number, when in enumerate(times)]
