@@ -12,6 +12,10 @@ MENU_LINK_SHARE = 0.8
 # Something marked as furniture that has the headline and this share of all text frames the article.
 FRAME_SHARE = 0.6
 HEADLINE_BONUS = 3
+# Where a site's template is unknown, its boilerplate looks like content, and length tells less.
+LONE_HEADLINE_BONUS = 10
+# A site's name and tagline also come under a heading, but are no longer than this.
+TAGLINE_CHARS = 60
 
 
 @dataclass(slots=True)
@@ -30,6 +34,7 @@ class ArticleReader:
     Furniture is what a tag, class, id, role or caption names as such, a slot that is nearly all
     links, and text that never changes. Of the rest, the article is the `<article>` element, or else
     the container whose running text varies most over the whole site, together with its headline.
+    On a page that has a wrapper to itself, the text that follows the top heading is favoured.
     """
 
     def __init__(self, wrapper: Wrapper):
@@ -38,7 +43,10 @@ class ArticleReader:
         self._children: dict[int, dict] = {}
         self._ranks: dict[int, tuple] = {}
         self._mostly_varies: dict[int, bool] = {}
+        self._flows: dict[int, float] = {}
         self._rate(wrapper)
+        if wrapper.pages == 1:
+            self._favour_headed_text()
 
     def read(self, page: Element) -> str:
         """The article's blocks in page order, one per line."""
@@ -91,6 +99,7 @@ class ArticleReader:
 
         is_article = node.label.tag == "article" and (has_headline or not _repeats(node))
         weight = (varying if is_article else flow) / node.matches
+        self._flows[id(node)] = weight
         self._children[id(node)] = {child.label: child for child in children}
         self._ranks[id(node)] = (
             is_article and has_headline,
@@ -99,6 +108,18 @@ class ArticleReader:
         self._mostly_varies[id(node)] = varying > fixed
         return varying, fixed, has_headline
 
+    def _favour_headed_text(self) -> None:
+        """Raise the containers that open with the page's top heading, or directly follow it."""
+        kept = [node for node in self._wrapper.nodes() if id(node) in self._ranks]
+        top = min({"h1", "h2"}.intersection(node.label.tag for node in kept), default=None)
+        for parent in kept:
+            opening = list(self._children[id(parent)].values())[:2]
+            if opening and opening[0].label.tag == top and not _repeats(parent):
+                for node in (parent, *opening[1:]):
+                    flow, (is_marked, _) = self._flows[id(node)], self._ranks[id(node)]
+                    if flow > TAGLINE_CHARS and not _may_be_lead(node):
+                        self._ranks[id(node)] = is_marked, flow * LONE_HEADLINE_BONUS
+
     def _is_furniture(self, node: Wrapper, parent: Wrapper) -> bool:
         if node.label == TEXT:
             is_prose = parent.label.tag == "p" or parent.label.tag in HEADINGS
@@ -115,6 +136,13 @@ def _repeats(node: Wrapper) -> bool:
     return node.matches > node.pages
 
 
+def _may_be_lead(node: Wrapper) -> bool:
+    """A heading with a single block of text may only introduce the article that comes after it."""
+    blocks = sum(own.matches for own in node.nodes() if own.label == TEXT)
+    is_headed = any(child.label.tag in HEADINGS for child in node.children[:1])
+    return is_headed and blocks <= 2 and node.label.tag not in ("article", "main")
+
+
 def _is_fixed(text: str, slot: Wrapper, tag: str) -> bool:
     return text in slot.fixed and tag != "h1"
 

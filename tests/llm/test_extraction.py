@@ -36,6 +36,7 @@ LAYOUTS = {
         {advert}</div>{body}<div class="c"><h3>{number} Comments</h3>{comments}</div></div>""",
     "described": """<div class="layout with-sidebar"><article class="post tag-social"><h2>{title}
         </h2>{body}</article><div class="sidebar">{advert}</div></div><div>{terms}</div>""",
+    "flat": """<h1>{title}</h1><div class="a">{body}</div><div class="b">{terms}</div>""",
 }
 ELEMENTS = st.recursive(
     st.sampled_from(["x", "<p>y</p>", "<h2>z</h2>"]),
@@ -106,6 +107,18 @@ def test_articles_of_different_layouts(spark):
     assert_same_rows(extracted(spark, rows), expected)
 
 
+def test_a_page_alone_on_its_host_prefers_headed_text_to_longer_boilerplate(spark):
+    # Only other pages could tell that the closing line of the obscure layout is boilerplate.
+    layouts = [layout for layout in LAYOUTS if layout != "obscure"]
+    pages = [made_up_page(layout, seed) for layout in layouts for seed in range(1, 6)]
+    title, lead, body = (text_of(prose(count, count)) for count in (5, 12, 90))
+    introduced = f"<div><div class=a><h1>{title}</h1><p>{lead}</div><div class=b><p>{body}"
+    pages.append((introduced, f"{title}\n{lead}\n{body}"))
+    rows = [(n, f"https://host{n}.example/", page) for n, (page, _) in enumerate(pages)]
+    expected = [(n, text, len(text)) for n, (_, text) in enumerate(pages)]
+    assert_same_rows(extracted(spark, rows), expected)
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
