@@ -122,8 +122,9 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     ids=["in order", "reversed", "equally old", "split file"],
 )
 def test_comments_are_copied_only_if_their_table_is_out_of_order(
-    spark, tmp_path, names, minutes, in_place
+    spark, tmp_path, settings, names, minutes, in_place
 ):
+    settings("spark.sql.shuffle.partitions", "2")
     table = tmp_path / "lines"
     table.mkdir()
     for number, (name, minute) in enumerate(zip(names, minutes), 1):
