@@ -4,11 +4,16 @@ Each task aligns the pages it reads into one wrapper per host. Only those wrappe
 they are aligned in two steps, so a host with most of the pages burdens no task. A second pass
 matches every page against its host's wrapper.
 
+A host whose wrapper grows too large is aligned anew, after counting what its pages share: rare ids
+are dropped and rare elements are folded into groups. It thus keeps its template, and each page
+supplies its own rare elements again when it is read.
+
 A null page is empty. A page has a wrapper of its own if its address is null or has no host, or if
-its host's pages have no common layout. Every row gives one result row, repeated rows too.
+it shares no slot with its host's wrapper. Every row gives one result row, repeated rows too.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -18,23 +23,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import as_list
-from linemill.llm.html_tokens import parse_page
+from linemill.llm.folding import folded, names_of, paths_of
+from linemill.llm.html_tokens import Element, parse_page
 from linemill.llm.main_text import ArticleReader
 from linemill.llm.tables import stage
 from linemill.llm.tasks import Batches, in_portions, map_batches
 from linemill.llm.wrappers import Wrapper
 from linemill.operators.joins import balanced_join
+from linemill.operators.ranking import top_rows
+from linemill.storage.scratch import Sized, combined
 
-# A host whose wrapper would need more nodes than this has no common layout.
+# A host whose wrapper would need more nodes than this has its rarer elements folded.
 LARGEST_WRAPPER = 2000
 # Text counts as part of a template once so many different pages, and half of all, agree on it.
 WITNESSES = 3
 NODES_PER_TASK = 50_000
 MERGE_SALTS = 32
 SITE_SCHEMA = pa.schema(
-    {"host": pa.string(), "wrapper": pa.string(), "witnesses": pa.list_(pa.int64())}
+    dict.fromkeys(("host", "wrapper", "names"), pa.string()) | {"witnesses": pa.list_(pa.int64())}
 )
-SITE_COLUMNS = "host string, wrapper string, witnesses array<long>"
+SITE_COLUMNS = "host string, wrapper string, names string, witnesses array<long>"
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -45,25 +53,68 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
 
     def extract(batches: Batches) -> Batches:
-        reader_of = lru_cache(64)(lambda source: ArticleReader(Wrapper.from_json(source)))
-        for batch in in_portions(batches, "html", "wrapper"):
-            texts = []
-            for source, wrapper in zip(as_list(batch["html"]), as_list(batch["wrapper"])):
-                page = parse_page(source or "")
-                reader = reader_of(wrapper) if wrapper else ArticleReader(_own_wrapper(page))
-                texts.append(reader.read(page))
+        wrapper_of = lru_cache(64)(Wrapper.from_json)
+        reader_of = lru_cache(64)(lambda wrapper: ArticleReader(wrapper_of(wrapper)))
+
+        def article(source: str | None, wrapper: str | None, names: str | None) -> str:
+            page = parse_page(source or "", _listed(names))
+            if names:
+                if wrapper_of(wrapper).shares_slot(own := _own_wrapper(page)):
+                    return reader_of(wrapper).including(own).read(page)
+                return article(source, None, None)
+            return (reader_of(wrapper) if wrapper else ArticleReader(_own_wrapper(page))).read(page)
+
+        for batch in in_portions(batches, "html", "wrapper", "names"):
+            texts = [article(*row) for row in _rows(batch, "html", "wrapper", "names")]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
     hosted = pages.select("page_id", "url", "html", _host())
-    wrapped = balanced_join(hosted, stage(infer_wrappers(pages)), ["host"], "left")
+    wrapped = balanced_join(hosted, infer_wrappers(pages), ["host"], "left")
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
     articles = map_batches(wrapped, extract, schema)
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """`host` and its `wrapper` as JSON, for the hosts whose several pages have a common layout."""
-    hosted = pages.select(_host(), "html").where(F.col("host").isNotNull())
+def infer_wrappers(pages: DataFrame) -> Sized:
+    """`host` and its `wrapper` as JSON, for the hosts with several pages.
+
+    Where rare elements were folded, `names` lists the names to parse the host's pages with.
+    """
+    unlisted = dict.fromkeys(("names", "paths"), F.lit(None).cast("string"))
+    hosted = pages.select(_host(), "html").where(F.col("host").isNotNull()).withColumns(unlisted)
+    is_large = F.col("wrapper").isNull()
+    sites = stage(_aligned_hosts(hosted), large=F.count_if(is_large))
+    if not sites.metrics["large"]:
+        return sites
+
+    hosted = balanced_join(hosted, stage(sites.df.where(is_large).select("host")), ["host"])
+    for column, keys_of in (("names", names_of), ("paths", paths_of)):
+        shared = stage(_most_shared(hosted, keys_of).toDF("host", column))
+        hosted = balanced_join(hosted.drop(column), shared, ["host"])
+    return combined([sites.part(sites.df.where(~is_large)), stage(_aligned_hosts(hosted))])
+
+
+def _most_shared(hosted: DataFrame, keys_of: Callable[[Element], Iterable[str]]) -> DataFrame:
+    """Per `host`, a JSON list of the commonest keys among those that different pages have."""
+
+    def list_keys(batches: Batches) -> Batches:
+        for batch in in_portions(batches, "html", "names"):
+            pages = _rows(batch, "html", "names")
+            keys = [list({*keys_of(parse_page(source, _listed(names)))}) for source, names in pages]
+            yield batch.select(["host", "witness"]).append_column("keys", pa.array(keys))
+
+    pages = hosted.select("host", "html", "names", F.xxhash64("html").alias("witness"))
+    schema = "host string, witness long, keys array<string>"
+    listed = map_batches(pages.dropna(subset="html"), list_keys, schema)
+    per_key = listed.withColumn("key", F.explode("keys")).groupBy("host", "key")
+    is_shared = F.min("witness") < F.max("witness")
+    shared = per_key.agg(F.count("*").alias("pages"), is_shared.alias("shared")).where("shared")
+    commonest = top_rows(shared, ["host"], [F.desc("pages"), "key"], LARGEST_WRAPPER)
+    return commonest.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("key"))))
+
+
+def _aligned_hosts(hosted: DataFrame) -> DataFrame:
+    """`host`, `wrapper` and `names`. The wrapper is null if the host's pages need folding."""
     per_task = map_batches(hosted, _align_pages, SITE_COLUMNS)
     salt = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))
     salted = per_task.repartition("host", salt).sortWithinPartitions("host")
@@ -72,7 +123,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def finish(batches: Batches) -> Batches:
         for batch in _align_wrappers(batches):
             sites = map(_Site.from_row, batch.to_pylist())
-            shared = (site for site in sites if site.wrapper and site.wrapper.pages > 1)
+            shared = (site for site in sites if not site.wrapper or site.wrapper.pages > 1)
             yield pa.RecordBatch.from_pylist([site.settled().row() for site in shared], SITE_SCHEMA)
 
     together = partial.repartition("host").sortWithinPartitions("host")
@@ -81,11 +132,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 @dataclass
 class _Site:
-    """What is known of a host: its wrapper, or None if too large, and hashes of different pages."""
+    """A host's wrapper, or None if its pages need folding first, and hashes of different pages."""
 
     host: str
     wrapper: Wrapper | None
     witnesses: list[int]
+    names: str | None = None
 
     def __post_init__(self) -> None:
         self._measure()
@@ -93,11 +145,11 @@ class _Site:
     @staticmethod
     def from_row(row: dict) -> "_Site":
         wrapper = row["wrapper"] and Wrapper.from_json(row["wrapper"])
-        return _Site(row["host"], wrapper, row["witnesses"])
+        return _Site(row["host"], wrapper, row["witnesses"], row["names"])
 
     def row(self) -> dict:
         wrapper = self.wrapper and self.wrapper.to_json()
-        return {"host": self.host, "wrapper": wrapper, "witnesses": self.witnesses}
+        return dict(host=self.host, wrapper=wrapper, names=self.names, witnesses=self.witnesses)
 
     def absorb(self, other: "_Site") -> None:
         self.witnesses = sorted({*self.witnesses, *other.witnesses})[:WITNESSES]
@@ -109,6 +161,8 @@ class _Site:
 
     def settled(self) -> "_Site":
         """Forget the fixed texts that too few pages vouch for."""
+        if not self.wrapper:
+            return self
         needed = max(WITNESSES, self.wrapper.pages / 2)
         for node in self.wrapper.nodes():
             if len(self.witnesses) < WITNESSES or node.pages < needed:
@@ -117,7 +171,7 @@ class _Site:
 
     def _measure(self) -> None:
         nodes = list(self.wrapper.nodes()) if self.wrapper else []
-        if len(nodes) > LARGEST_WRAPPER:
+        if len(nodes) > LARGEST_WRAPPER and self.names is None:
             self.wrapper, nodes = None, []
         self.size = 1 + sum(1 + len(node.fixed) for node in nodes)
 
@@ -127,6 +181,15 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", pattern, 1)), F.lit("")).alias("host")
 
 
+def _rows(batch: pa.RecordBatch, *columns: str) -> Iterable[tuple]:
+    return zip(*(as_list(batch[name]) for name in columns))
+
+
+@lru_cache(64)
+def _listed(source: str | None) -> frozenset[str] | None:
+    return None if source is None else frozenset(json.loads(source))
+
+
 def _own_wrapper(page) -> Wrapper:
     wrapper = Wrapper.of_page(page)
     for node in wrapper.nodes():
@@ -136,11 +199,12 @@ def _own_wrapper(page) -> Wrapper:
 
 def _align_pages(batches: Batches) -> Batches:
     def sites() -> Iterable[_Site]:
-        for batch in in_portions(batches, "html"):
-            for host, source in zip(as_list(batch["host"]), as_list(batch["html"])):
-                if (page := parse_page(source or "")).children:
+        for batch in in_portions(batches, "html", "names", "paths"):
+            for host, source, names, paths in _rows(batch, "host", "html", "names", "paths"):
+                if (page := parse_page(source or "", _listed(names))).children:
+                    page = folded(page, _listed(paths)) if paths else page
                     witness = xxhash.xxh32_intdigest(source.encode())
-                    yield _Site(host, Wrapper.of_page(page), [witness])
+                    yield _Site(host, Wrapper.of_page(page), [witness], names)
 
     return _combined(sites())
 

@@ -90,9 +90,12 @@ class Element:
     children: list["Element | Text"] = field(default_factory=list)
 
 
-def parse_page(source: str) -> Element:
-    """The blocks of a page, however malformed it is. Elements without text are left out."""
-    page, position = _Builder(), 0
+def parse_page(source: str, names: frozenset[str] | None = None) -> Element:
+    """The blocks of a page, however malformed it is. Elements without text are left out.
+
+    Given `names`, an element with any other name is known by its first class alone.
+    """
+    page, position = _Builder(names), 0
     for match in MARKUP.finditer(source):
         if match.start() > position:
             page.add_text(source[position : match.start()])
@@ -107,7 +110,8 @@ def parse_page(source: str) -> Element:
 
 
 class _Builder:
-    def __init__(self) -> None:
+    def __init__(self, names: frozenset[str] | None) -> None:
+        self.names = names
         self.blocks = [Element(Label("body"))]
         # Each open tag, whether it has an entry in `blocks`, and whether its text is unread.
         self.stack: list[tuple[str, bool, bool]] = [("", False, False)]
@@ -135,7 +139,9 @@ class _Builder:
 
         in_content = bool(self.open_tags.get("article") or self.open_tags.get("main"))
         is_plain_link = tag == "a" and "class" not in attributes
-        label, hidden = _describe(tag, "" if is_plain_link else attributes, in_content)
+        label, kind, hidden = _describe(tag, "" if is_plain_link else attributes, in_content)
+        if self.names is not None and label.name not in self.names:
+            label = label._replace(name=kind)
         in_code = self.open_tags.get("pre") or self.open_tags.get("code")
         unread = self.stack[-1][2] or hidden or (label.is_furniture and not (is_block or in_code))
         is_element = is_block and len(self.blocks) < DEEPEST
@@ -204,17 +210,18 @@ def _blocks(element: Element) -> Iterator[tuple[str, str]]:
 
 
 @lru_cache(maxsize=1024)
-def _describe(tag: str, source: str, in_content: bool) -> tuple[Label, bool]:
-    """A tag's label, and whether it hides its content from readers."""
+def _describe(tag: str, source: str, in_content: bool) -> tuple[Label, str, bool]:
+    """A tag's label, its name by first class alone, and whether it hides its content from readers."""
     attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
     telling = _without_codes(DESCRIBING_NAME.sub("", names))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
     is_head = (tag == "header" or words & HEAD_WORDS) and not (in_content or words & CONTENT_WORDS)
     is_furniture = bool(tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_head)
-    name = "".join(f".{RECORD_NUMBER.sub('', own)[:40]}" for own in names.split()[:2])
+    parts = [f".{RECORD_NUMBER.sub('', own)[:40]}" for own in names.split()[:2]]
+    kind = parts[0] if attributes.get("class", "").strip() else ""
     hidden = "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style", ""))
-    return Label(tag, name, is_furniture), bool(hidden or tag in UNREAD_TAGS)
+    return Label(tag, "".join(parts), is_furniture), kind, bool(hidden or tag in UNREAD_TAGS)
 
 
 def _without_codes(names: str) -> str:

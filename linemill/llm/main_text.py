@@ -1,5 +1,6 @@
 """Telling which slots of a site's wrapper hold a page's article."""
 
+from copy import copy
 from dataclasses import dataclass
 
 from linemill.llm.html_tokens import HEADINGS, Element, Text
@@ -71,6 +72,25 @@ class ArticleReader:
             chosen = [block for block in chosen if not _is_fixed(*block)]
         return "\n".join(text for text, _, _ in chosen)
 
+    def including(self, own: Wrapper) -> "ArticleReader":
+        """A reader for one page, which takes what the site's wrapper lacks from its `own`."""
+        reader = copy(self)
+        tables = {name: dict(value) for name, value in vars(self).items() if type(value) is dict}
+        vars(reader).update(tables)
+        reader._all_chars = sum(node.chars for node in own.nodes())
+        reader._graft(self._wrapper, own)
+        return reader
+
+    def _graft(self, node: Wrapper, own: Wrapper) -> None:
+        known = {child.label for child in node.children}
+        children = self._children[id(node)] = dict(self._children[id(node)])
+        for child in own.children:
+            if child.label in children:
+                self._graft(children[child.label], child)
+            elif child.label not in known and not self._is_furniture(child, own):
+                self._rate(child)
+                children[child.label] = child
+
     def _match(self, element: Element, match: _Match, blocks: list, matches: list) -> None:
         nodes = self._children[id(match.node)]
         for child in element.children:

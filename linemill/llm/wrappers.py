@@ -71,6 +71,13 @@ class Wrapper:
         for child in self.children:
             yield from child.nodes()
 
+    def shares_slot(self, other: "Wrapper") -> bool:
+        """Whether both have a text slot in the same place."""
+        nodes = {child.label: child for child in self.children}
+        return self.label == TEXT or any(
+            nodes[own.label].shares_slot(own) for own in other.children if own.label in nodes
+        )
+
     def expression(self) -> str:
         """The wrapper as a regular expression over tags, with `#text` for a slot."""
         if self.label == TEXT:

@@ -119,6 +119,23 @@ def test_a_page_alone_on_its_host_prefers_headed_text_to_longer_boilerplate(spar
     assert_same_rows(extracted(spark, rows), expected)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_host_keeps_its_template_despite_per_page_ids_and_a_huge_page(spark):
+    pages = []
+    for host, tag, count in (("a", "<h1", 2500), ("b", '<div class="c"', 600), ("c", None, 12)):
+        for seed in range(count):
+            page, text = made_up_page("obscure", seed)
+            pages.append((host, page.replace(tag, f"{tag} id=c{seed}") if tag else page, text))
+        page, text = made_up_page("obscure", count)
+        lines = [f"line {n}" for n in range(3000)]
+        more = "".join(f"<p class=k{n}>{line}</p>" for n, line in enumerate(lines))
+        huge = page.replace("<p>Thanks", f"{more}<p>Thanks")
+        pages += [(host, huge, "\n".join([text, *lines])), (host, *made_up_page("tables", 3))]
+    rows = [(n, f"https://{host}.example/{n}", page) for n, (host, page, _) in enumerate(pages)]
+    expected = [(n, text, len(text)) for n, (_, _, text) in enumerate(pages)]
+    assert_same_rows(extracted(spark, rows), expected)
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
