@@ -45,6 +45,7 @@ class ArticleReader:
         self._ranks: dict[int, tuple] = {}
         self._mostly_varies: dict[int, bool] = {}
         self._flows: dict[int, float] = {}
+        self._varying_prose: dict[int, int] = {}
         self._rate(wrapper)
         if wrapper.pages == 1:
             self._favour_headed_text()
@@ -68,7 +69,7 @@ class ArticleReader:
         if lacks_headline(best):
             chosen = _heading(blocks, best) + chosen
         # Where most of an article never changes, the pages are copies rather than a template.
-        if self._mostly_varies[id(best.node)]:
+        if self._mostly_varies[id(best.node)] or self._has_own_article(best.node, chosen):
             chosen = [block for block in chosen if not _is_fixed(*block)]
         return "\n".join(text for text, _, _ in chosen)
 
@@ -91,6 +92,17 @@ class ArticleReader:
                 self._rate(child)
                 children[child.label] = child
 
+    def _has_own_article(self, node: Wrapper, blocks: list) -> bool:
+        """Whether the changing blocks are an article, even if a long notice outweighs them.
+
+        They must be more than a dateline, and include the first heading or half of the blocks.
+        """
+        if self._varying_prose[id(node)] <= TAGLINE_CHARS * node.pages:
+            return False
+        changes = [not slot.always_holds(text) for text, slot, _ in blocks]
+        headings = (changed for changed, (_, _, tag) in zip(changes, blocks) if tag in HEADINGS)
+        return next(headings, False) or 2 * sum(changes) >= len(changes)
+
     def _match(self, element: Element, match: _Match, blocks: list, matches: list) -> None:
         nodes = self._children[id(match.node)]
         for child in element.children:
@@ -105,13 +117,15 @@ class ArticleReader:
 
     def _rate(self, node: Wrapper) -> tuple[int, int, bool]:
         """Rank a node, and give its varying and fixed characters and whether it has a headline."""
-        fixed = node.pages * sum(map(len, node.fixed))
+        fixed = node.pages * node.fixed_chars()
         varying, flow = max(node.chars - max(fixed, node.linked), 0), 0
+        prose = varying
         has_headline = leads = node.label.tag == "h1"
         children = [child for child in node.children if not self._is_furniture(child, node)]
         for child in children:
             own_varying, own_fixed, own_headline = self._rate(child)
             varying, fixed = varying + own_varying, fixed + own_fixed
+            prose += self._varying_prose[id(child)]
             has_headline |= own_headline
             leads |= child.label.tag in ("h1", "header", "hgroup") and own_headline
             is_paragraph = _repeats(child) and all(own.label == TEXT for own in child.children)
@@ -126,6 +140,7 @@ class ArticleReader:
             weight * (HEADLINE_BONUS if leads or is_article else 1),
         )
         self._mostly_varies[id(node)] = varying > fixed
+        self._varying_prose[id(node)] = 0 if node.label.tag in HEADINGS else prose
         return varying, fixed, has_headline
 
     def _favour_headed_text(self) -> None:
@@ -164,7 +179,7 @@ def _may_be_lead(node: Wrapper) -> bool:
 
 
 def _is_fixed(text: str, slot: Wrapper, tag: str) -> bool:
-    return text in slot.fixed and tag != "h1"
+    return slot.always_holds(text) and tag != "h1"
 
 
 def _heading(blocks: list, body: _Match) -> list:
@@ -174,10 +189,10 @@ def _heading(blocks: list, body: _Match) -> list:
     """
     for place in reversed(range(body.start)):
         text, slot, tag = blocks[place]
-        if tag == "h1" and text not in slot.fixed:
+        if tag == "h1" and not slot.always_holds(text):
             return blocks[place : body.start if place >= body.parent.start else place + 1]
     if body.parent and body.parent.start == body.start - 1 and body.node.label.tag != "article":
         text, slot, tag = blocks[body.start - 1]
-        if tag in HEADINGS and text not in slot.fixed:
+        if tag in HEADINGS and not slot.always_holds(text):
             return [(text, slot, tag)]
     return []

@@ -14,10 +14,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+import xxhash
+
 from linemill.llm.html_tokens import Element, Label, Text
 
 TEXT = Label("#text")
-LONGEST_FIXED_TEXT = 500
+# A text up to this length is shorter than a digest, and stands for itself.
+DIGEST_CHARS = 32
 
 
 @dataclass(slots=True)
@@ -25,7 +28,7 @@ class Wrapper:
     """An element or text slot of the expression, with counts of what it has matched.
 
     `loops` are the repeated groups, as first and last indexes into `children`. `fixed` are the
-    texts that a slot has held on every one of its `pages`.
+    fingerprints of the texts that a slot has held on every one of its `pages`.
     """
 
     label: Label
@@ -71,6 +74,14 @@ class Wrapper:
         for child in self.children:
             yield from child.nodes()
 
+    def always_holds(self, text: str) -> bool:
+        """Whether `text` is one of this slot's fixed texts."""
+        return bool(self.fixed) and _fingerprint(text) in self.fixed
+
+    def fixed_chars(self) -> int:
+        """The length of this slot's fixed texts together."""
+        return sum(int(own[DIGEST_CHARS:] or len(own)) for own in self.fixed)
+
     def shares_slot(self, other: "Wrapper") -> bool:
         """Whether both have a text slot in the same place."""
         nodes = {child.label: child for child in self.children}
@@ -114,6 +125,13 @@ def label_of(token: Element | Text) -> Label:
     return TEXT if isinstance(token, Text) else token.label
 
 
+def _fingerprint(text: str) -> str:
+    """A short text itself, or else its digest followed by its length."""
+    if len(text) <= DIGEST_CHARS:
+        return text
+    return f"{xxhash.xxh3_128_hexdigest(text.encode())}{len(text)}"
+
+
 def _labels(wrapper: Wrapper) -> list[Label]:
     return [child.label for child in wrapper.children]
 
@@ -124,7 +142,7 @@ def _generalize(label: Label, instances: list) -> Wrapper:
     if label == TEXT:
         texts, linked = zip(*instances)
         node.chars, node.linked = sum(map(len, texts)), sum(linked)
-        node.fixed = {text for text in texts if len(text) <= LONGEST_FIXED_TEXT}
+        node.fixed = set(map(_fingerprint, texts))
         return node
 
     found: dict[Label, list] = {}

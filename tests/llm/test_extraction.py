@@ -136,6 +136,23 @@ def test_a_host_keeps_its_template_despite_per_page_ids_and_a_huge_page(spark):
     assert_same_rows(extracted(spark, rows), expected)
 
 
+def test_long_notices_are_template_but_copied_articles_are_not(spark):
+    notice, pages = text_of(prose("notice", 900)), []
+    for seed in range(8):
+        title, body = text_of(prose(f"title {seed}", 5)), text_of(prose(f"body {seed}", 30))
+        head, text = f"<div class=a><h1>{title}</h1><p>{body}</p>", f"{title}\n{body}"
+        pages += [
+            ("inside", f"{head}<p>{notice}</p></div>", text),
+            ("beside", f"{head}</div><div class=b><p>{notice}</p></div>", text),
+            ("untitled", f"<div class=a><p>{body}<p>{notice}", body),
+            ("copies", f"<div><h1>Same</h1><p>{notice}<p>{body}", f"Same\n{notice}\n{body}"),
+            ("retitled", f"<div><h1>{title}</h1><p>{notice}", f"{title}\n{notice}"),
+        ]
+    rows = [(n, f"https://{host}.example/{n}", page) for n, (host, page, _) in enumerate(pages)]
+    expected = [(n, text, len(text)) for n, (_, _, text) in enumerate(pages)]
+    assert_same_rows(extracted(spark, rows), expected)
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
