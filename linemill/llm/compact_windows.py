@@ -48,12 +48,12 @@ def similar_runs(
     this gives their first word, their partner's, the similarity, and whether they are verbatim.
     """
     runs = ours.run_starts(length)
-    partners = _same_runs(ours, theirs, length)[runs]
+    partners = same_runs(ours, theirs, length)[runs]
     verbatim = partners >= 0
     similarity = verbatim.astype(np.float64)
 
     shingles = length - width + 1
-    counterparts = _same_runs(ours, theirs, width)
+    counterparts = same_runs(ours, theirs, width)
     anchors = np.flatnonzero(counterparts >= 0)
     first, beyond = np.searchsorted(anchors, runs), np.searchsorted(anchors, runs + shingles)
     text = ours.text_of[runs]
@@ -77,7 +77,7 @@ def similar_runs(
     return runs[found], partners[found], similarity[found], verbatim[found]
 
 
-def _same_runs(ours: Words, theirs: Words, length: int) -> np.ndarray:
+def same_runs(ours: Words, theirs: Words, length: int) -> np.ndarray:
     """For each of our words, where the run from it on first occurs in their text, or -1."""
 
     def keyed(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,8 @@
    functions agree. Only those excerpts are moved and verified on their shingle sets.
 4. A run whose min-hashes are led by several different documents may have too few votes for any of
    them. Such runs are matched by a fingerprint instead, so no verbatim repeat is ever missed.
+5. A run that collides and still has no source is joined exactly with all runs that share any
+   min-hash with another document. Unrelated holders of its shingles thus hide no near copy.
 
 Intervals are UTF-8 byte offsets. The runs of an interval begin in `left:stop` and end by `right`.
 """
@@ -17,12 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import first_places, run_offsets
 from linemill.llm.compact_windows import cartesian_windows, similar_runs
 from linemill.llm.expressions import let
+from linemill.llm.run_join import STRIP_COLUMNS, RunJoin
 from linemill.llm.tables import stage, unused_name, with_text
 from linemill.llm.tasks import Batches, in_portions, map_batches
 from linemill.llm.words import Words, mixed
@@ -33,6 +37,8 @@ WINDOW_COLUMNS = "signature long, is_first boolean, left int, stop int, right in
 VERIFIED_COLUMNS = """
     doc_id long, version long, source long, left int, stop int, right int,
     source_left int, source_right int, similarity double, verbatim boolean"""
+# What is known of a run: it shares a min-hash, does so with an earlier document, or has a source.
+SHARED, FOLLOWING, ALTERED, VERBATIM = range(4)
 
 
 @dataclass(frozen=True)
@@ -41,13 +47,13 @@ class PassageSearch:
 
     Runs resemble each other if their sets of `width`-word shingles reach the Jaccard `threshold`.
     Words are separated by ASCII white space, with A to Z lower-cased. Every reported run is
-    verified, and every verbatim one is found. An altered run is examined if `votes` of the `hashes`
-    min-hashes agree on it or on a run next to it. With the defaults, that happens to 97% of lone
-    runs exactly on the threshold, and to more of those that are longer or more alike.
+    verified, and every verbatim one is found. An altered run is found if any of its `hashes`
+    min-hashes agrees with its source's, whatever other documents hold. With the defaults, the
+    chance that none does is 0.16% on the threshold, and less above it. `votes` decides which runs
+    are tried against their earliest holder before the exact join.
 
     Null, empty and shorter texts have no passages, nor have rows without an id. Rows that share an
-    id are not compared with each other, only one of their texts is tried as the source of a
-    passage, and equal rows are reported once.
+    id are not compared with each other, and equal rows are reported once.
     """
 
     min_words: int = 50
@@ -108,14 +114,35 @@ class PassageSearch:
         # If the earliest copy of a run leads too few min-hashes to be verified, it follows in all
         # the others, and so do the later copies. Runs already found verbatim are left out.
         settled = verified.where("verbatim").withColumn("weight", F.lit(-self.hashes))
-        following = collisions.df.withColumn("weight", F.lit(1))
+        following = collisions.df.where("NOT leads").drop("leads").withColumn("weight", F.lit(1))
         intervals = following.unionByName(settled.select(following.columns))
         divided = stage(_stretches(intervals, ["doc_id"], floor=self.hashes - self.votes + 1))
-        collisions.discard()
         schema = f"{WINDOW_COLUMNS}, version long"
         exact = _collisions(map_batches(_excerpts(divided.df, texts), self._fingerprints, schema))
         rest = exact.df.where("source < doc_id").withColumn("similarity", F.lit(1.0))
-        return verified.drop("verbatim").unionByName(rest).withColumn("stop", F.col("right"))
+        found = verified.unionByName(rest.drop("leads").withColumn("verbatim", F.lit(True)))
+
+        strips = map_batches(_marked(texts, collisions.df, found), self._strips, STRIP_COLUMNS)
+        altered = self._join.matches(strips)
+        collisions.discard()
+        repeats = found.drop("verbatim", "stop").unionByName(altered)
+        return repeats.withColumn("stop", F.col("right"))
+
+    @property
+    def _join(self) -> RunJoin:
+        return RunJoin(self.min_words, self.width, self.threshold)
+
+    def _strips(self, batches: Batches) -> Batches:
+        """The runs that share a min-hash. Of verbatim copies, the earliest stands for all."""
+        for batch in in_portions(batches, "text"):
+            words = Words(batch["text"])
+            runs = words.run_starts(self.min_words)
+            places = (words.text_of[runs] << 32) + words.start_bytes(runs)
+            shared, following, altered, verbatim = (
+                _has_mark(batch, state, places) for state in (SHARED, FOLLOWING, ALTERED, VERBATIM)
+            )
+            if (kept := (shared | following) & ~verbatim).any():
+                yield self._join.strips(batch, words, runs[kept], (following & ~altered)[kept])
 
     def _windows(self, batches: Batches) -> Batches:
         """Compact windows, narrowed to their shortest runs; a longer run consists of such."""
@@ -188,7 +215,7 @@ class PassageSearch:
 
 
 def _collisions(windows: DataFrame) -> Stored:
-    """The windows that follow an earlier one of a signature that several documents have."""
+    """The windows of signatures that several documents have. The earliest of each `leads`."""
     stored = stage(windows)
     # As one number, the extent keeps this a hash aggregate.
     extent = F.shiftleft(F.col("left").cast("long"), 32) + F.col("right")
@@ -201,10 +228,11 @@ def _collisions(windows: DataFrame) -> Stored:
     leaders = stage(signatures.where("source < latest").drop("latest"))
     rows = stored.df.drop("is_first")
     leads = (F.col("doc_id") == F.col("source")) & (extent == F.col("extent"))
-    followers = join_counted(rows, leaders, ["signature"], "windows").where(~leads)
+    shared = join_counted(rows, leaders, ["signature"], "windows")
     collisions = stage(
-        followers.select(
+        shared.select(
             *rows.drop("signature").columns,
+            leads.alias("leads"),
             "source",
             F.shiftright("extent", 32).cast("int").alias("source_left"),
             F.col("extent").bitwiseAND(2**32 - 1).cast("int").alias("source_right"),
@@ -215,6 +243,35 @@ def _collisions(windows: DataFrame) -> Stored:
     return collisions
 
 
+def _marked(texts: DataFrame, collisions: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts that collide, each with its `version` and lists of its intervals and their states."""
+    interval = ["doc_id", "left", "stop"]
+    role = F.when(F.col("source") < F.col("doc_id"), FOLLOWING).otherwise(SHARED).alias("state")
+    result = F.when(F.col("verbatim"), VERBATIM).otherwise(ALTERED).alias("state")
+    marks = collisions.select(*interval, role).unionByName(
+        found.select(*interval, result, "version"), allowMissingColumns=True
+    )
+    listed = F.collect_set(F.struct("left", "stop", "state", "version")).alias("marks")
+    per_id = marks.groupBy("doc_id").agg(listed)
+    # Arrays of plain numbers are measured exactly, which lets more of these tables be broadcast.
+    fields = (f"marks.{name}" for name in ("left", "stop", "state"))
+    stored = stage(per_id.select("doc_id", *fields, F.col("marks.version").alias("versions")))
+    return balanced_join(texts, stored, ["doc_id"]).select("*", _version())
+
+
+def _has_mark(batch: pa.RecordBatch, state: int, places: np.ndarray) -> np.ndarray:
+    """Whether an interval of `state` covers each place: a row's number, then 32 bits of offset."""
+    rows = pc.list_parent_indices(batch["state"])
+    applies = pc.equal(batch["versions"].flatten(), batch["version"].take(rows)).fill_null(True)
+    wanted = pc.and_(applies, pc.equal(batch["state"].flatten(), state))
+    base = rows.filter(wanted).to_numpy() << 32
+    opened, closed = (
+        np.sort(base + batch[end].flatten().filter(wanted).to_numpy()).searchsorted(places, "right")
+        for end in ("left", "stop")
+    )
+    return opened > closed
+
+
 def _stretches(
     intervals: DataFrame, keys: Sequence[str], *summaries: Column, floor: int = 1
 ) -> DataFrame:

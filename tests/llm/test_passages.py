@@ -80,6 +80,23 @@ def test_verbatim_repeats_are_all_found_and_altered_ones_nearly_all(spark):
     assert all(row.source_doc_id < row.doc_id and row.similarity >= 0.8 for row in found)
 
 
+def test_near_copies_made_of_frequent_lines_are_found(spark):
+    # Made-up text: all lines stand in earlier documents, and each copy has one word changed.
+    draw, lines = random.Random(1), [prose(f"line {number}", 20) for number in range(40)]
+    texts = [text_of(prose(f"a{n}", 20), lines[n % 40], prose(f"b{n}", 20)) for n in range(200)]
+    for _ in range(40):
+        passage = [word for line in draw.sample(lines, 4) for word in line]
+        texts += [text_of(passage), text_of(altered(passage, [40]))]
+    for number in range(10):
+        # The earliest holders take the votes, but are too different.
+        passage = prose(f"passage {number}", 80)
+        texts += [text_of(altered(passage, own)) for own in ([31, 46], [33, 48], [], [40])]
+    texts = dict(enumerate(texts))
+    found = PassageSearch().find(documents(spark, list(texts.values()))).collect()
+    reported, alike = reported_words(found, texts), repeated_words(texts, near=True)
+    assert len(reported) == len(alike) and reported == alike
+
+
 def test_query_finds_all_verbatim_repeats_of_the_sample(spark, data_dir, as_if_large):
     folder = str(data_dir / "sf0.01")
     texts = dict(rows_of(table(spark, folder, "documents").select("doc_id", "text")))
