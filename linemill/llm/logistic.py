@@ -1,9 +1,11 @@
 """Sparse logistic regression with a penalty on the score differences of given pairs."""
 
+import itertools
 from dataclasses import dataclass, replace
 
 import numpy as np
 
+# Bounds only the descents that choose the working set. The last one runs to the tolerance.
 MOST_STEPS = 1000
 TOLERANCE = 1e-6
 RIDGE = 1.0
@@ -61,15 +63,18 @@ def fit_paired(
     a working set of columns, which grows until no other column could lower the objective.
     """
     weights, bias, working = np.zeros(examples.shape[1]), 0.0, np.empty(0, np.int64)
+    is_last = False
     while True:
         problem = examples.only(working), labels, counts, differences.only(working), penalties
-        weights[working], bias = _descend(*problem, sparsity, np.append(weights[working], bias))
+        start = np.append(weights[working], bias)
+        weights[working], bias = _descend(*problem, sparsity, start, is_last)
         pull = np.abs(_gradient(examples, labels, counts, differences, penalties, weights, bias))
         pull[[*working, -1]] = 0
         strongest = np.argsort(-pull, kind="stable")[: FIRST_COLUMNS + len(working)]
-        if not len(wanted := strongest[pull[strongest] > sparsity]):
+        wanted = strongest[pull[strongest] > sparsity]
+        if is_last and not len(wanted):
             return weights, bias
-        working = np.union1d(working, wanted)
+        working, is_last = np.union1d(working, wanted), not len(wanted)
 
 
 def _gradient(examples, labels, counts, differences, penalties, weights, bias) -> np.ndarray:
@@ -81,7 +86,7 @@ def _gradient(examples, labels, counts, differences, penalties, weights, bias) -
     return np.append(examples.transposed_times(errors) + paired + RIDGE * weights, for_bias)
 
 
-def _descend(examples, labels, counts, differences, penalties, sparsity, start):
+def _descend(examples, labels, counts, differences, penalties, sparsity, start, is_last):
     """Accelerated proximal gradient descent with a step size per weight."""
     row_sizes = 1 + examples.times(np.ones(examples.shape[1]))
     curvature = examples.curvature(counts / 4, more=1) + differences.curvature(penalties) + RIDGE
@@ -90,7 +95,7 @@ def _descend(examples, labels, counts, differences, penalties, sparsity, start):
 
     point = ahead = start
     run = 0
-    for _ in range(MOST_STEPS):
+    for _ in itertools.count() if is_last else range(MOST_STEPS):
         slope = _gradient(examples, labels, counts, differences, penalties, ahead[:-1], ahead[-1])
         moved = ahead - steps * slope
         following = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)

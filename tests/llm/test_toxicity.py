@@ -3,10 +3,11 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.llm import queries
+from linemill.llm import logistic, queries
 from linemill.llm.tables import SCHEMAS, table
 from linemill.llm.toxicity import counterfactuals, fit_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, text_of, write_corpus
@@ -36,6 +37,16 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     assert min(paired[2:]) > 0.5
 
 
+def test_a_slowly_converging_fit_reaches_its_optimum():
+    # A heavy pair penalty ties the first two weights together and makes their steps tiny.
+    examples = logistic.SparseRows(np.arange(2), np.arange(2), np.ones(2), (3, 2))
+    pair = logistic.SparseRows(np.zeros(2, int), np.arange(2), np.array([1.0, -1.0]), (1, 2))
+    labels, counts = np.array([1, 1, 0]), np.full(3, 100.0)
+    weights, bias = logistic.fit_paired(examples, labels, counts, pair, np.array([1e7]), 0.3)
+    slopes = 100 * (logistic.sigmoid(weights + bias) - 1) + logistic.RIDGE * weights + 0.3
+    assert slopes.sum() == pytest.approx(0, abs=0.1)
+
+
 def test_each_identity_term_is_swapped_in_its_sentence(spark):
     docs = documents(spark, ["Nice day. Red, red and BIG! Reddish.\nA blue one", None])
     assert_same_rows(
