@@ -122,3 +122,14 @@ def test_recommendations_end_when_candidates_run_out(spark):
     found = recommend(frame(spark, rows, "author string, subreddit string"))
     lists = {"x": "d", "y": "bd", "z": "cbd", "w": "acb"}
     assert_same_rows(found, [(k, n, name) for k in lists for n, name in enumerate(lists[k], 1)])
+
+
+def test_recommendations_weigh_every_home_and_every_partner(spark):
+    # The author uses the 60 best partners of each home, and only their least home leads to "rare".
+    common = [f"common{number}" for number in range(60)]
+    rows = [(author, name) for author in ("me", "me", "a", "b", "c") for name in common]
+    rows += [("a", "next"), ("b", "next"), ("me", "least"), ("d", "least"), ("d", "rare")]
+    rows += [(f"other{n}", f"popular{number}") for n in range(9) for number in range(5)]
+    found = recommend(frame(spark, rows, "author string, subreddit string")).where("author = 'me'")
+    names = ["next", "rare", "popular0", "popular1", "popular2"]
+    assert_same_rows(found, [("me", rank, name) for rank, name in enumerate(names, 1)])
