@@ -178,7 +178,7 @@ def unusual_ranges(readings: DataFrame, factor: Fraction = Fraction(3, 2)) -> Da
     # Rounded up in integers, so a pair exactly on the threshold is kept.
     least = quotient(F.col("total") * factor.numerator - 1, F.col("pairs") * factor.denominator) + 1
     thresholds = stations.part(stations.df.select("station", least.alias("least")))
-    pairs = store(wide_pairs(balanced_join(counted.df, thresholds, ["station"])))
+    pairs = store(wide_pairs(balanced_join(counted.df, thresholds, ["station"])), may_grow=True)
     unusual = balanced_join(pairs.df, stations, ["station"])
     mean_tenths = F.col("total").cast("double") / F.col("pairs").cast("double")
     described = unusual.select(

@@ -93,12 +93,15 @@ class Stored(Sized):
     discard: Callable[[], None]
 
 
-def store(df: DataFrame, **metrics: Column) -> Stored:
-    """Compute `df` once into a scratch table. The aggregates in `metrics` cost no extra pass."""
+def store(df: DataFrame, *, may_grow: bool = False, **metrics: Column) -> Stored:
+    """Compute `df` once into a scratch table. The aggregates in `metrics` cost no extra pass.
+
+    A table that `may_grow` far beyond its input is written by the tasks that form its rows.
+    """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
     observation = Observation()
-    measured = in_few_files(df).observe(
+    measured = (df if may_grow else in_few_files(df)).observe(
         observation,
         F.count("*").alias("_rows"),
         F.sum(_row_size(df)).alias("_size"),

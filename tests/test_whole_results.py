@@ -133,3 +133,18 @@ def test_recommendations_weigh_every_home_and_every_partner(spark):
     found = recommend(frame(spark, rows, "author string, subreddit string")).where("author = 'me'")
     names = ["next", "rare", "popular0", "popular1", "popular2"]
     assert_same_rows(found, [("me", rank, name) for rank, name in enumerate(names, 1)])
+
+
+def test_unusual_pairs_are_written_by_many_tasks(spark, settings, monkeypatch):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tables = []
+
+    def store_and_keep(*arguments, **options):
+        tables.append(store(*arguments, **options))
+        return tables[-1]
+
+    monkeypatch.setattr(temperature, "store", store_and_keep)
+    temperature.unusual_ranges(readings(spark, 600, high="id + 100"))
+    (pairs,) = (table for table in tables if "tenths" in table.df.columns)
+    per_file = pairs.df.groupBy(F.input_file_name()).count().collect()
+    assert max(count for _, count in per_file) < pairs.rows / 2
