@@ -211,7 +211,7 @@ def _blocks(element: Element) -> Iterator[tuple[str, str]]:
 
 @lru_cache(maxsize=1024)
 def _describe(tag: str, source: str, in_content: bool) -> tuple[Label, str, bool]:
-    """A tag's label, its name by first class alone, and whether it hides its content from readers."""
+    """A tag's label, its name by first class alone, and whether it hides its content."""
     attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
     telling = _without_codes(DESCRIBING_NAME.sub("", names))

@@ -244,7 +244,7 @@ def _collisions(windows: DataFrame) -> Stored:
 
 
 def _marked(texts: DataFrame, collisions: DataFrame, found: DataFrame) -> DataFrame:
-    """The texts that collide, each with its `version` and lists of its intervals and their states."""
+    """The texts that collide, each with its `version` and lists of its intervals and states."""
     interval = ["doc_id", "left", "stop"]
     role = F.when(F.col("source") < F.col("doc_id"), FOLLOWING).otherwise(SHARED).alias("state")
     result = F.when(F.col("verbatim"), VERBATIM).otherwise(ALTERED).alias("state")
