@@ -3,7 +3,7 @@
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from linemill.llm.arrays import first_places
+from linemill.llm.arrays import first_places, offsets_of
 from linemill.llm.words import MULTIPLIER, Words, mixed
 
 LOW_HALF = np.uint64(2**32 - 1)
@@ -53,11 +53,12 @@ def similar_runs(
     similarity = verbatim.astype(np.float64)
 
     shingles = length - width + 1
-    counterparts = same_runs(ours, theirs, width)
-    anchors = np.flatnonzero(counterparts >= 0)
-    first, beyond = np.searchsorted(anchors, runs), np.searchsorted(anchors, runs + shingles)
+    counterparts, lacking = shingle_places(ours, theirs, width)
+    anchors, before = np.flatnonzero(counterparts >= 0), offsets_of(counterparts >= 0)
+    first, beyond = before[runs], before[runs + shingles]
     text = ours.text_of[runs]
     possible = (first < beyond) & (theirs.counts[text] >= length)
+    possible &= may_reach(lacking, runs, shingles, threshold)
     our_hashes, their_hashes = ours.run_hashes(width), theirs.run_hashes(width)
     for choice in (first, beyond - 1):
         tried = np.flatnonzero(possible & (similarity < threshold))
@@ -79,18 +80,48 @@ def similar_runs(
 
 def same_runs(ours: Words, theirs: Words, length: int) -> np.ndarray:
     """For each of our words, where the run from it on first occurs in their text, or -1."""
-
-    def keyed(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        starts = words.run_starts(length)
-        salts = mixed(words.text_of[starts].astype(np.uint64))
-        return starts, words.run_hashes(length)[starts] ^ salts
-
-    (our_starts, our_keys), (their_starts, their_keys) = keyed(ours), keyed(theirs)
+    our_starts, our_keys = _keyed(ours, length)
+    their_starts, their_keys = _keyed(theirs, length)
     places = np.full(len(ours.codes), -1)
     places[our_starts] = np.append(their_starts, -1)[first_places(our_keys, their_keys)]
     return places
 
 
+def shingle_places(ours: Words, theirs: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """`same_runs` for shingles, and a mark on the first use of each one that their text lacks."""
+    our_starts, our_keys = _keyed(ours, width)
+    their_starts, their_keys = _keyed(theirs, width)
+    found = first_places(our_keys, their_keys)
+    places, lacking = np.full(len(ours.codes), -1), np.zeros(len(ours.codes), bool)
+    places[our_starts] = np.append(their_starts, -1)[found]
+    missing = our_keys[found < 0]
+    lacking[our_starts[found < 0]] = first_places(missing, missing) == np.arange(len(missing))
+    return places, lacking
+
+
+def first_uses(words: Words, width: int) -> np.ndarray:
+    """For each shingle, whether its text has not had it before."""
+    _, keys = _keyed(words, width)
+    return first_places(keys, keys) == np.arange(len(keys))
+
+
+def may_reach(lacking, runs, shingles: int, threshold: float, repeats=np.inf) -> np.ndarray:
+    """Whether each run has so few `lacking` shingles that it can still reach `threshold`.
+
+    The bound is tighter if a run's partner is known to have at most so many `repeats`.
+    """
+    sums = offsets_of(lacking)
+    missed = sums[runs + shingles] - sums[runs]
+    return (shingles - missed) / (shingles + np.maximum(missed - repeats, 0)) >= threshold
+
+
+def _keyed(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start of every run, and a hash of its words and of the number of its text."""
+    starts = words.run_starts(length)
+    salts = mixed(np.arange(len(words.counts), dtype=np.uint64))
+    return starts, (words.run_hashes(length) ^ np.repeat(salts, words.counts))[starts]
+
+
 def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The similarity of the sets in each row of two matrices."""
 

@@ -14,21 +14,22 @@
 Intervals are UTF-8 byte offsets. The runs of an interval begin in `left:stop` and end by `right`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import first_places, run_offsets
+from linemill.llm.arrays import first_places, owners, run_offsets
 from linemill.llm.compact_windows import cartesian_windows, similar_runs
 from linemill.llm.expressions import let
+from linemill.llm.repeated_keys import with_repeated_keys
 from linemill.llm.run_join import STRIP_COLUMNS, RunJoin
 from linemill.llm.tables import stage, unused_name, with_text
-from linemill.llm.tasks import Batches, in_portions, map_batches
+from linemill.llm.tasks import Batches, in_portions, map_batches, map_groups
 from linemill.llm.words import Words, mixed
 from linemill.operators.joins import HotKeys, balanced_join, join_counted
 from linemill.storage.scratch import Stored
@@ -39,6 +40,7 @@ VERIFIED_COLUMNS = """
     source_left int, source_right int, similarity double, verbatim boolean"""
 # What is known of a run: it shares a min-hash, does so with an earlier document, or has a source.
 SHARED, FOLLOWING, ALTERED, VERBATIM = range(4)
+SOURCE_EXTENT = {"source_left": np.minimum, "source_right": np.maximum}
 
 
 @dataclass(frozen=True)
@@ -77,8 +79,8 @@ class PassageSearch:
         passages = _stretches(
             self._repeats(docs),
             ["doc_id", "version", "source"],
-            *_source_extent(),
-            F.min("similarity").alias("similarity"),
+            **SOURCE_EXTENT,
+            similarity=np.minimum,
         )
         return passages.select(
             "doc_id",
@@ -104,9 +106,9 @@ class PassageSearch:
     def _repeats(self, docs: DataFrame) -> DataFrame:
         """Verified intervals whose `stop` is their `right`, so that they merge where words do."""
         texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-        collisions = _collisions(map_batches(texts, self._windows, WINDOW_COLUMNS))
+        collisions = _collisions(texts, self._windows, WINDOW_COLUMNS)
         across = collisions.df.where("source < doc_id")
-        voted = _stretches(across, ["doc_id", "source"], *_source_extent())
+        voted = _stretches(across, ["doc_id", "source"], **SOURCE_EXTENT)
         candidates = stage(voted.where(F.col("peak") >= self.votes))
         pairs = _excerpt_pairs(candidates.df, texts)
         verified = stage(map_batches(pairs, self._verify, VERIFIED_COLUMNS)).df
@@ -118,7 +120,7 @@ class PassageSearch:
         intervals = following.unionByName(settled.select(following.columns))
         divided = stage(_stretches(intervals, ["doc_id"], floor=self.hashes - self.votes + 1))
         schema = f"{WINDOW_COLUMNS}, version long"
-        exact = _collisions(map_batches(_excerpts(divided.df, texts), self._fingerprints, schema))
+        exact = _collisions(_excerpts(divided.df, texts), self._fingerprints, schema)
         rest = exact.df.where("source < doc_id").withColumn("similarity", F.lit(1.0))
         found = verified.unionByName(rest.drop("leads").withColumn("verbatim", F.lit(True)))
 
@@ -214,9 +216,9 @@ class PassageSearch:
             )
 
 
-def _collisions(windows: DataFrame) -> Stored:
+def _collisions(texts: DataFrame, windows: Callable[[Batches], Batches], schema: str) -> Stored:
     """The windows of signatures that several documents have. The earliest of each `leads`."""
-    stored = stage(windows)
+    stored = stage(with_repeated_keys(texts, windows, schema, "signature"))
     # As one number, the extent keeps this a hash aggregate.
     extent = F.shiftleft(F.col("left").cast("long"), 32) + F.col("right")
     signatures = stored.df.groupBy("signature").agg(
@@ -245,14 +247,14 @@ def _collisions(windows: DataFrame) -> Stored:
 
 def _marked(texts: DataFrame, collisions: DataFrame, found: DataFrame) -> DataFrame:
     """The texts that collide, each with its `version` and lists of its intervals and states."""
-    interval = ["doc_id", "left", "stop"]
+    interval = ["doc_id", "left", "stop", "right"]
     role = F.when(F.col("source") < F.col("doc_id"), FOLLOWING).otherwise(SHARED).alias("state")
     result = F.when(F.col("verbatim"), VERBATIM).otherwise(ALTERED).alias("state")
-    marks = collisions.select(*interval, role).unionByName(
-        found.select(*interval, result, "version"), allowMissingColumns=True
+    marks = collisions.select(*interval, role, F.lit(0).alias("version")).unionByName(
+        found.select(*interval, result, "version")
     )
-    listed = F.collect_set(F.struct("left", "stop", "state", "version")).alias("marks")
-    per_id = marks.groupBy("doc_id").agg(listed)
+    listed = F.collect_list(F.struct("left", "stop", "state", "version")).alias("marks")
+    per_id = _stretches(marks, ["doc_id", "state", "version"]).groupBy("doc_id").agg(listed)
     # Arrays of plain numbers are measured exactly, which lets more of these tables be broadcast.
     fields = (f"marks.{name}" for name in ("left", "stop", "state"))
     stored = stage(per_id.select("doc_id", *fields, F.col("marks.version").alias("versions")))
@@ -262,8 +264,10 @@ def _marked(texts: DataFrame, collisions: DataFrame, found: DataFrame) -> DataFr
 def _has_mark(batch: pa.RecordBatch, state: int, places: np.ndarray) -> np.ndarray:
     """Whether an interval of `state` covers each place: a row's number, then 32 bits of offset."""
     rows = pc.list_parent_indices(batch["state"])
-    applies = pc.equal(batch["versions"].flatten(), batch["version"].take(rows)).fill_null(True)
-    wanted = pc.and_(applies, pc.equal(batch["state"].flatten(), state))
+    wanted = pc.equal(batch["state"].flatten(), state)
+    # Collisions hold for every text of an id, sources only for the one that was verified.
+    if state in (ALTERED, VERBATIM):
+        wanted = pc.and_(wanted, pc.equal(batch["versions"].flatten(), batch["version"].take(rows)))
     base = rows.filter(wanted).to_numpy() << 32
     opened, closed = (
         np.sort(base + batch[end].flatten().filter(wanted).to_numpy()).searchsorted(places, "right")
@@ -273,36 +277,44 @@ def _has_mark(batch: pa.RecordBatch, state: int, places: np.ndarray) -> np.ndarr
 
 
 def _stretches(
-    intervals: DataFrame, keys: Sequence[str], *summaries: Column, floor: int = 1
+    intervals: DataFrame, keys: Sequence[str], floor: int = 1, **summaries: np.ufunc
 ) -> DataFrame:
     """Sweep each key's intervals for the stretches in which at least `floor` of them overlap.
 
     An interval counts as its `weight`, if there is such a column. The result is intervals again,
-    each with its `peak` overlap. A key belongs to one text, whose length bounds its rows.
+    each with its `peak` overlap and the columns in `summaries`, reduced by their functions. The
+    keys include `doc_id`, and a text's length bounds its rows.
     """
     weight = F.col("weight") if "weight" in intervals.columns else F.lit(1)
-    ends = F.stack(F.lit(2), "left", weight, "stop", -weight).alias("at", "change")
-    sweep = Window.partitionBy(*keys).orderBy("at")
-    swept = intervals.select("*", ends).withColumns(
-        {
-            "depth": F.sum("change").over(sweep),
-            "reach": F.max("right").over(sweep),
-            "next": F.lead("at").over(sweep),
-        }
-    )
-    numbered = swept.withColumn("stretch", F.count_if(F.col("depth") < floor).over(sweep))
-    stretches = numbered.where(F.col("depth") >= floor).groupBy(*keys, "stretch")
-    return stretches.agg(
-        F.min("at").alias("left"),
-        F.max("next").alias("stop"),
-        F.max("reach").alias("right"),
-        F.max("depth").alias("peak"),
-        *summaries,
-    ).drop("stretch")
-
-
-def _source_extent() -> tuple[Column, Column]:
-    return F.min("source_left").alias("source_left"), F.max("source_right").alias("source_right")
+    rows = intervals.select(*keys, "left", "stop", "right", weight.alias("peak"), *summaries)
+
+    def sweep(batch: pa.RecordBatch) -> Batches:
+        own = {name: batch[name].to_numpy() for name in batch.schema.names}
+        by_key = np.lexsort([own[key] for key in reversed(keys)])
+        base = np.empty(len(batch), np.int64)
+        base[by_key] = owners(np.diff(run_offsets(*(own[key][by_key] for key in keys)))) << 32
+        ends = np.append(base + own["left"], base + own["stop"])
+        order = np.argsort(ends)
+        ends, row = ends[order], order % len(batch)
+        points = run_offsets(ends)
+        depth = np.cumsum(np.append(own["peak"], -own["peak"])[order])[points[1:] - 1]
+        # Stretches open and close in turn, since each key's last point has depth 0.
+        turns = np.flatnonzero(np.diff(depth >= floor, prepend=False))
+        bounds = points[turns]
+        first, beyond = bounds[::2], bounds[1::2]
+        reach = np.maximum.accumulate((base + own["right"])[row])
+        yield pa.record_batch(
+            {
+                **{key: own[key][row[first]] for key in keys},
+                "left": ends[first].astype(np.int32),
+                "stop": ends[beyond].astype(np.int32),
+                "right": reach[beyond - 1].astype(np.int32),
+                "peak": np.maximum.reduceat(depth, turns)[::2].astype(np.int32),
+                **{name: f.reduceat(own[name][row], bounds)[::2] for name, f in summaries.items()},
+            }
+        )
+
+    return map_groups(rows, "doc_id", sweep, rows.schema.simpleString())
 
 
 def _version() -> Column:

@@ -2,7 +2,8 @@
 
 Consecutive runs travel together as a *strip*, an excerpt in which each run is one bit of a mask.
 A run needs just one earlier partner, so it first meets the most promising holders of its prefix
-tokens. Only if none of them is similar does it meet all the others.
+tokens. Only if none of them is similar does it meet all the others. Two strips that meet
+are first compared by short codes of their shingles, so that a shared phrase alone moves no text.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm import arrays
-from linemill.llm.compact_windows import same_runs
+from linemill.llm.compact_windows import first_uses, may_reach, shingle_places
+from linemill.llm.repeated_keys import with_repeated_keys
 from linemill.llm.shingles import ShingleOrder
 from linemill.llm.tables import stage
 from linemill.llm.tasks import Batches, in_portions, map_batches
@@ -24,6 +26,9 @@ from linemill.storage.scratch import Stored
 
 RUNS_PER_STRIP = 63
 STRIPS_AT_ONCE = 128
+PAIRS_AT_ONCE = 512
+# A shingle's code is one of so many. That number is added where its strip repeats the shingle.
+CODES = 1 << 12
 # Keeps a product that should be whole from being rounded up.
 SLACK = 1e-9
 STRIP_COLUMNS = "doc_id long, version long, left int, open long, text binary"
@@ -69,7 +74,9 @@ class RunJoin:
         stored = stage(named)
         postings = self._shared_postings(stored.df)
         needed = balanced_join(stored.df, stage(postings.df.select("strip").distinct()), ["strip"])
-        excerpts = stage(needed.dropDuplicates(["strip"]))
+        schema = f"{STRIP_COLUMNS}, strip long, codes binary"
+        once = needed.dropDuplicates(["strip"]).select(named.columns)
+        excerpts = stage(map_batches(once, self._with_codes, schema))
         stored.discard()
 
         seekers = _in_lanes(postings.df.where("open != 0"), 1)
@@ -78,14 +85,15 @@ class RunJoin:
         )
         earliest = F.min("source").alias("source"), F.min_by("strip", "source").alias("strip")
         promising = stage(holders.groupBy("token", "lane", "position").agg(*earliest))
-        found = self._compared(seekers, promising.df, excerpts)
+        tried = stage(_pairs(seekers, promising.df))
+        found = self._compared(tried.df, excerpts)
 
         done = stage(found.groupBy("strip").agg(F.bit_or("run").alias("done")))
         marked = balanced_join(seekers, done, ["strip"], "left")
         waiting = stage(marked.where("(open & ~coalesce(done, 0)) != 0"))
-        others = holders.join(promising.df, holders.columns, "left_anti")
-        found = found.unionByName(self._compared(waiting.df, others, excerpts))
-        for table in (postings, excerpts, promising, done, waiting):
+        others = stage(_pairs(waiting.df, holders).join(tried.df, ["our", "their"], "left_anti"))
+        found = found.unionByName(self._compared(others.df, excerpts))
+        for table in (postings, excerpts, promising, tried, done, waiting, others):
             table.discard()
 
         best = F.min(F.struct("source", "source_left", "source_right", "similarity")).alias("best")
@@ -105,7 +113,7 @@ class RunJoin:
                 for start in range(0, len(batch), STRIPS_AT_ONCE):
                     yield self._postings(batch[start : start + STRIPS_AT_ONCE], order.value)
 
-        postings = stage(map_batches(strips, post, POSTING_COLUMNS))
+        postings = stage(with_repeated_keys(strips, post, POSTING_COLUMNS, "token"))
         tokens = postings.df.groupBy("token").agg(
             F.min("doc_id").alias("first"),
             F.max(F.when(F.col("open") != 0, F.col("doc_id"))).alias("last"),
@@ -157,16 +165,49 @@ class RunJoin:
             }
         )
 
-    def _compared(self, seekers: DataFrame, holders: DataFrame, excerpts: Stored) -> DataFrame:
-        """The similar runs of all pairs of strips that meet at a token."""
-        keys = ["token", "lane"]
-        met = pair_join(
-            seekers.select(*keys, "doc_id", F.col("strip").alias("our")),
-            holders.select(*keys, "source", F.col("strip").alias("their")),
-            keys,
+    def _with_codes(self, batches: Batches) -> Batches:
+        """Add the `codes` of each strip's shingles, two bytes each."""
+        for batch in in_portions(batches, "text"):
+            words = Words(batch["text"])
+            hashes = words.run_hashes(self.width)[words.run_starts(self.width)]
+            codes = (hashes % np.uint64(CODES)).astype("<u2")
+            codes[~first_uses(words, self.width)] += CODES
+            offsets = 2 * arrays.offsets_of(words.counts - self.width + 1)
+            column = arrays.binary_array(codes.tobytes(), offsets).cast(pa.binary())
+            yield batch.append_column("codes", column)
+
+    def _hopeful_pairs(self, pairs: DataFrame, excerpts: Stored) -> DataFrame:
+        """The pairs in which their strip has enough of the codes of one of our open runs."""
+        coded = excerpts.df.select("strip", F.struct("open", "codes").alias("row"))
+        both = join_each(pairs, excerpts.part(coded), ["our", "their"]).selectExpr(
+            "our", "their", "our_row.*", "their_row.codes AS source_codes"
         )
-        pairs = stage(met.where("source < doc_id").select("our", "their").distinct())
-        lookup = excerpts.part(excerpts.df.select("strip", F.struct("*").alias("row")))
+
+        def sift(batches: Batches) -> Batches:
+            for batch in batches:
+                for start in range(0, len(batch), PAIRS_AT_ONCE):
+                    part = batch[start : start + PAIRS_AT_ONCE]
+                    yield part.select(["our", "their"]).take(self._hopeful_rows(part))
+
+        return map_batches(both, sift, "our long, their long")
+
+    def _hopeful_rows(self, pairs: pa.RecordBatch) -> np.ndarray:
+        ours, sizes = _decoded(pairs["codes"])
+        theirs, their_sizes = _decoded(pairs["source_codes"])
+        holder, holds = arrays.owners(their_sizes), np.zeros(len(pairs) * CODES, bool)
+        holds[holder * CODES + theirs % CODES] = True
+        lacking = (ours < CODES) & ~holds[arrays.owners(sizes) * CODES + ours % CODES]
+        repeats = np.bincount(holder[theirs >= CODES], minlength=len(pairs))
+        pair, bit = np.nonzero(pairs["open"].to_numpy()[:, None] >> np.arange(RUNS_PER_STRIP) & 1)
+        runs = arrays.offsets_of(sizes)[pair] + bit
+        hopeful = may_reach(lacking, runs, self._shingles, self.threshold, repeats[pair])
+        return np.unique(pair[hopeful])
+
+    def _compared(self, met: DataFrame, excerpts: Stored) -> DataFrame:
+        """The similar runs of these pairs of strips."""
+        pairs = stage(self._hopeful_pairs(met, excerpts))
+        texts = excerpts.df.drop("codes")
+        lookup = excerpts.part(texts.select("strip", F.struct("*").alias("row")))
         both = join_each(pairs.df, lookup, ["our", "their"]).selectExpr(
             "our_row.*",
             "their_row.doc_id AS source",
@@ -203,10 +244,8 @@ class RunJoin:
         runs = ours.run_starts(self.length)
         strip = ours.text_of[runs]
         is_open = (masks[strip] & _bits(ours, runs)) != 0
-        is_new = same_runs(ours, ours, self.width) == np.arange(len(ours.codes))
-        sums = arrays.offsets_of(is_new & (same_runs(ours, theirs, self.width) < 0))
-        lacking = sums[runs + self._shingles] - sums[runs]
-        return runs[is_open & ((self._shingles - lacking) / self._shingles >= self.threshold)]
+        _, lacking = shingle_places(ours, theirs, self.width)
+        return runs[is_open & may_reach(lacking, runs, self._shingles, self.threshold)]
 
     def _best_partners(self, ours: Words, theirs: Words, runs) -> tuple[np.ndarray, np.ndarray]:
         """For each of our `runs`, the most similar run of the other strip, and the similarity."""
@@ -228,6 +267,23 @@ class RunJoin:
         return partners, similarity
 
 
+def _pairs(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    """The strips `our` and `their` that meet at a token, the second in an earlier document."""
+    keys = ["token", "lane"]
+    met = pair_join(
+        seekers.select(*keys, "doc_id", F.col("strip").alias("our")),
+        holders.select(*keys, "source", F.col("strip").alias("their")),
+        keys,
+    )
+    return met.where("source < doc_id").select("our", "their").distinct()
+
+
+def _decoded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all strips in a row, and how many each strip has."""
+    data, offsets = arrays.flat_bytes(codes)
+    return np.frombuffer(data, "<u2"), np.diff(offsets) // 2
+
+
 def _bits(strips: Words, runs: np.ndarray) -> np.ndarray:
     """Each run's bit in the masks of its strip."""
     return 1 << (runs - strips.offsets[strips.text_of[runs]])

@@ -33,13 +33,25 @@ class Words:
         self._starts = np.flatnonzero(inside > joined[:-1])
         self._ends = np.flatnonzero(inside > joined[1:]) + 1
 
-        letters = data.translate(LOWER_CASE, separators)
-        encoded = binary_array(letters, offsets_of(self._ends - self._starts)).dictionary_encode()
-        self.vocabulary: pa.Array = encoded.dictionary
-        self.codes: np.ndarray = encoded.indices.to_numpy()
+        self._data, self._separators = data, separators
         self.offsets = np.searchsorted(self._starts, self._text_offsets)
         self.counts = np.diff(self.offsets)
 
+    @cached_property
+    def vocabulary(self) -> pa.Array:
+        """The different words."""
+        return self._encoded.dictionary
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """For each word, its place in the vocabulary."""
+        return self._encoded.indices.to_numpy()
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        letters = self._data.translate(LOWER_CASE, self._separators)
+        return binary_array(letters, offsets_of(self._ends - self._starts)).dictionary_encode()
+
     @cached_property
     def text_of(self) -> np.ndarray:
         """For each word, the number of its text."""

@@ -6,9 +6,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linemill.llm import queries
+from linemill.llm import queries, tables
 from linemill.llm.compact_windows import cartesian_windows
 from linemill.llm.passages import PassageSearch
+from linemill.llm.repeated_keys import with_repeated_keys
 from linemill.llm.tables import table
 from tests.llm.corpus import ODD_TEXTS, altered, document_rows, documents, prose, text_of
 from tests.support import assert_same_rows, rows_of
@@ -119,3 +120,28 @@ def test_later_copies_are_cut_out_and_odd_rows_kept(spark):
 
 def test_empty_table(spark):
     assert PassageSearch().remove(documents(spark, [])).count() == 0
+
+
+def test_unique_windows_and_merely_shared_lines_cost_no_rows(spark, monkeypatch):
+    # Made-up text: every document strings frequent lines together, but no passage repeats.
+    lines = [prose(f"line {number}", 18) for number in range(13)]
+    texts = [
+        text_of(*(lines[(first + n * step) % 13] for n in (0, 1, 3)), prose(f"{first} {step}", 400))
+        for first in range(13)
+        for step in range(1, 7)
+    ]
+    stored, store = [], tables.store
+    monkeypatch.setattr(tables, "store", lambda df: stored.append(store(df)) or stored[-1])
+    assert PassageSearch().find(documents(spark, texts)).count() == 0
+    windows = next(own.rows for own in stored if "is_first" in own.df.columns)
+    assert 0 < windows < 20 * len(texts)
+    met, compared = [own.rows for own in stored if own.df.columns == ["our", "their"]][:2]
+    assert met > 50 and compared == 0
+
+
+def test_rows_with_repeated_keys_survive_across_batches_and_tasks(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id < 9000 THEN id % 6000 ELSE id END AS key"
+    rows = spark.range(30_000, numPartitions=7).selectExpr(key, "id", "id % 2 = 0 AS even")
+    kept = with_repeated_keys(rows, iter, "key long, id long, even boolean", "key")
+    repeated = rows.groupBy("key").count().where("count > 1")
+    assert sorted(kept.collect()) == sorted(rows.join(repeated, "key", "left_semi").collect())
