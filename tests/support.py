@@ -1,6 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -62,6 +65,26 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffle_writes(spark):
+    """Yields a counter that gets the `rows` and `bytes` shuffled in the block when it ends."""
+    context, written = spark.sparkContext, Counter()
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Skipped stages are the first that Spark forgets.
+        if tracker.getStageInfo(stage):
+            attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            written.update(rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())
+
+
 def part_lines(folder: Path) -> list[str]:
     """The lines of a text output, in the order of its part files."""
     parts = sorted(folder.glob("part-*"))
