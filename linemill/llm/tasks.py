@@ -1,11 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, on portions of bounded size."""
 
-import io
-import uuid
-import weakref
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,38 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import portions
-from linemill.storage import files, scratch
+from linemill.operators.tasks import Batches, map_batches, ship_library
 
 # Text is worked on in portions of this size, which bounds a task's memory.
 PORTION_BYTES = 2 << 20
 
-Batches = Iterable[pa.RecordBatch]
-
-_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on every executor, also on those that join later."""
-    context = spark.sparkContext
-    package = Path(__file__).resolve().parents[1]
-    # Where the library is no folder, it came in an archive that Spark distributes itself.
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch.shared_folder(spark)}/linemill/library-{uuid.uuid4().hex}.zip"
-    files.create(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-    _supplied_contexts.add(context)
-
-
-def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` with a function of this library."""
-    ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
-
 
 def map_groups(
     df: DataFrame, key: str, function: Callable[[pa.RecordBatch], Batches], schema: str

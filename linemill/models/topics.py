@@ -1,14 +1,13 @@
 """The topics that comments are about, and how much of each subreddit is devoted to them."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linemill.functions.text import words
+from linemill.models.allocation import fit_topics, hashed
 from linemill.operators.ranking import top_rows
 from linemill.operators.rows import no_rows, on_all_cores
 from linemill.storage.scratch import Sized, store
@@ -48,12 +47,11 @@ def discover_topics(
     remover = StopWordsRemover(inputCol="tokens", outputCol="telling", caseSensitive=True)
     remover.setStopWords(_words_everywhere(counts, texts.rows))
     slots = min(2 * counts.rows + SPARE_SLOTS, MOST_SLOTS)
-    stages = [remover, HashingTF(numFeatures=slots, inputCol="telling", outputCol="features")]
-    vectors = store(PipelineModel(stages).transform(_with_tokens(texts.df)).select("features")).df
-    allocation = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0)
-    spread = on_all_cores(vectors)
-    fits = (allocation.fit(spread, {allocation.seed: seed + start}) for start in range(starts))
-    model = PipelineModel([*stages, max(fits, key=lambda fitted: fitted.logLikelihood(spread))])
+    telling = remover.transform(_with_tokens(on_all_cores(texts.df)))
+    vectors = store(telling.select(hashed("telling", slots).alias("slots")))
+    fitted = fit_topics(on_all_cores(vectors.df), slots, topics, passes, starts, seed)
+    vectors.discard()
+    model = PipelineModel([remover, fitted])
     model.save(f"{folder}/model")
     typical = typical_words(model, counts.df, top_words)
     mixes = topic_mix(model, on_all_cores(texts.df)).join(F.broadcast(typical), "topic")
@@ -63,7 +61,7 @@ def discover_topics(
 def typical_words(model: PipelineModel, counts: DataFrame, count: int) -> DataFrame:
     """For each `topic`, the `count` `words` whose uses it has the most of, in that order."""
     alone = model.transform(counts.withColumn("tokens", F.array("word")))
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    shares = F.posexplode("mix").alias("topic", "share")
     order = [(F.col("count") * F.col("share")).desc(), "word"]
     uses = alone.select("word", "count", shares).where("share > 0")
     top = top_rows(uses, ["topic"], order, count)
@@ -73,10 +71,8 @@ def typical_words(model: PipelineModel, counts: DataFrame, count: int) -> DataFr
 
 def topic_mix(model: PipelineModel, comments: DataFrame) -> DataFrame:
     """`subreddit`, `topic`, `share`, with a fitted model or one from `PipelineModel.load`."""
-    mixes = model.transform(_with_tokens(comments)).select(
-        "subreddit", vector_to_array(F.col("topicDistribution")).alias("mix")
-    )
-    totals = [F.sum(F.col("mix")[topic]) for topic in range(model.stages[-1].getK())]
+    mixes = model.transform(_with_tokens(comments))
+    totals = [F.sum(F.col("mix")[topic]) for topic in range(model.stages[-1].topics)]
     return (
         mixes.groupBy("subreddit")
         .agg(F.array(*totals).alias("totals"), sum(totals).alias("all"))
