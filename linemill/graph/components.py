@@ -11,8 +11,8 @@ from linemill.storage.scratch import Sized, Stored, combined, store
 
 LEAST_LONG = -(2**63)
 RELATIVES = ("ancestor", "descendant")
-# The dense core of a link graph is crossed in about this many steps; shortcuts only help beyond.
-CORE_STEPS = 6
+# The hub's news spreads alone until no more than one node in this many is left unsettled.
+LEFT_ONE_IN = 8
 
 
 def weak_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where(F.col("src") != F.col("dst"))
     labels: list[Sized] = []
     while (inner := _inner_nodes(edges)).rows:
-        firsts = _first_relatives(edges, inner, plain_steps=0 if labels else CORE_STEPS)
+        # The dense core of a link graph is crossed in a logarithmic number of steps.
+        firsts = _first_relatives(edges, inner, hub_steps=0 if labels else inner.rows.bit_length())
         settled = F.col("ancestor") == F.col("descendant")
         found = firsts.df.where(settled).select("node", F.col("ancestor").alias("label"))
         labels.append(firsts.part(found))
@@ -95,34 +96,55 @@ def _pieces_to_search(unsettled: DataFrame, inner: DataFrame) -> Stored:
     return store(balanced_join(pieces, branching, ["piece"], "left_semi").select("node", "piece"))
 
 
-def _first_relatives(edges: DataFrame, inner: Stored, plain_steps: int) -> Stored:
+def _first_relatives(edges: DataFrame, inner: Stored, hub_steps: int) -> Stored:
     """Per inner `node`, the first `ancestor` and `descendant` in a random order of the nodes.
 
-    The hub is put first, which settles a giant component at the first attempt. Its members leave
-    the loop as soon as they know, so the long tail of small changes runs on a small table. After
-    `plain_steps`, nodes also hear directly from the relatives they know.
+    The hub is put first, and for up to `hub_steps` only news of it is passed on. That settles a
+    giant component with about one message per link and direction. Then all other nodes speak, over
+    just the links that lead to them, and also hear directly from the relatives they know.
     """
     hub = F.lit(inner.metrics["hub"]).cast("long")
-    with_hub = (F.col("ancestor") == hub) & (F.col("descendant") == hub)
-    start = inner.df.select("node", *(F.col("node").alias(name) for name in RELATIVES))
-    latest = state = speakers = Sized.of_numbers(start, inner.rows)
+    from_hub, to_hub = (F.col(name) == hub for name in RELATIVES)
+    with_hub = from_hub & to_hub
     settled: list[Sized] = []
-    with RepeatedJoin(both_ways(edges), ["src"]) as links:
-        while speakers.rows:
+
+    def step(state: Sized, news: DataFrame) -> tuple[Sized, Sized]:
+        """The nodes that are still unsettled after the news, and those that have learned some."""
+        latest = store(
+            _after_news(state.df, news, hub),
+            changed=F.count_if("changed"),
+            unsettled=F.count_if(~with_hub),
+        )
+        settled.append(latest.part(latest.df.where(with_hub).drop("changed")))
+        unsettled = latest.df.where(~with_hub).drop("changed")
+        changed = latest.df.where("changed").drop("changed")
+        return (
+            Sized.of_numbers(unsettled, latest.metrics["unsettled"]),
+            Sized.of_numbers(changed, latest.metrics["changed"]),
+        )
+
+    start = inner.df.select("node", *(F.col("node").alias(name) for name in RELATIVES))
+    state = speakers = Sized.of_numbers(start, inner.rows)
+    ways = both_ways(edges)
+    if hub_steps:
+        speakers = Sized.of_numbers(start.where(with_hub), 1)
+        with RepeatedJoin(ways, ["src"]) as links:
+            for _ in range(hub_steps):
+                news = _news(links.join(speakers.renamed(node="src")))
+                state, speakers = step(state, news.where(from_hub | to_hub))
+                if not speakers.rows or state.rows * LEFT_ONE_IN <= inner.rows:
+                    break
+            outward = links.join(state.renamed(node="src"))
+            inward = outward.selectExpr("dst AS src", "src AS dst", "NOT forward AS forward")
+            ways = store(inward).df
+        speakers = combined([state, speakers.part(speakers.df.where(with_hub))])
+    with RepeatedJoin(ways, ["src"]) as links:
+        while speakers.rows and state.rows:
             news = _news(links.join(speakers.renamed(node="src")))
-            if len(settled) >= plain_steps:
-                shortcuts = _shortcuts(state.df).where(F.col("src") != hub)
-                direct = balanced_join(shortcuts, latest.renamed(node="src"), ["src"])
-                news = news.unionByName(_news(direct))
-            latest = store(
-                _after_news(state.df, news, hub),
-                changed=F.count_if("changed"),
-                unsettled=F.count_if(~with_hub),
-            )
-            settled.append(latest.part(latest.df.where(with_hub).drop("changed")))
-            unsettled = latest.df.where(~with_hub).drop("changed")
-            state = Sized.of_numbers(unsettled, latest.metrics["unsettled"])
-            speakers = Sized.of_numbers(latest.df.where("changed"), latest.metrics["changed"])
+            shortcuts = _shortcuts(state.df).where(F.col("src") != hub)
+            known = combined([state, speakers.part(speakers.df.where(with_hub))])
+            direct = balanced_join(shortcuts, known.renamed(node="src"), ["src"])
+            state, speakers = step(state, news.unionByName(_news(direct)))
     return store(combined([*settled, state]).df)
 
 
