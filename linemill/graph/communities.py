@@ -1,17 +1,22 @@
 """Communities: groups of nodes that link mostly to one another. Direction is ignored."""
 
+from contextlib import nullcontext
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.graph.components import named_groups
 from linemill.graph.structure import ENDS, both_ways, undirected_links
-from linemill.operators.joins import RepeatedJoin, balanced_join, join_counted, join_each
+from linemill.operators.joins import RepeatedJoin, balanced_join, join_each
+from linemill.operators.rows import tasks_for
 from linemill.storage.scratch import Sized, Stored, store
 
 # One node in this many sits out each sweep; otherwise neighbors can swap labels forever.
 RESTING_ONE_IN = 4
+# The ballots of a node with more neighbors are counted in many tasks, those of any other in one.
+HUB_DEGREE = 1 << 16
+BALLOTS_PER_TASK = 1 << 21
 
 
 def communities(nodes: DataFrame, links: DataFrame, least_gain: float = 0.002) -> DataFrame:
@@ -24,15 +29,22 @@ def communities(nodes: DataFrame, links: DataFrame, least_gain: float = 0.002) -
     """
     edges = both_ways(store(undirected_links(links)).df).drop("forward")
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    degrees = store(degrees, link_ends=F.sum("degree"))
-    edges = store(balanced_join(edges, degrees.renamed(node="dst"), ["dst"])).df
+    is_hub = F.col("degree") > HUB_DEGREE
+    degrees = store(degrees, link_ends=F.sum("degree"), hubs=F.count_if(is_hub))
+    link_ends, to_hubs = degrees.metrics["link_ends"] or 1, None
+    if degrees.metrics["hubs"]:
+        hubs = degrees.df.where(is_hub).withColumnRenamed("node", "dst")
+        hubs = Sized.of_numbers(hubs, degrees.metrics["hubs"])
+        marked = store(balanced_join(edges, hubs, ["dst"], "left")).df
+        edges = marked.where("degree IS NULL").drop("degree")
+        to_hubs = RepeatedJoin(marked.where(is_hub), ["src"])
 
     stored = degrees
     labels = Sized.of_numbers(degrees.df.withColumn("label", F.col("node")), degrees.rows)
-    with RepeatedJoin(edges, ["src"]) as index:
+    with RepeatedJoin(edges, ["src"]) as index, to_hubs or nullcontext():
         modularities = []
         for sweep in count():
-            previous, stored = stored, _sweep(index, labels, degrees.metrics["link_ends"], sweep)
+            previous, stored = stored, _sweep(index, to_hubs, labels, link_ends, sweep)
             previous.discard()
             labels = stored
             modularities.append(stored.metrics["modularity"] or 0.0)
@@ -68,34 +80,68 @@ def community_profile(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(edges: RepeatedJoin, labels: Sized, link_ends: int, sweep: int) -> Stored:
+def _sweep(
+    edges: RepeatedJoin, to_hubs: RepeatedJoin | None, labels: Sized, link_ends: int, sweep: int
+) -> Stored:
     """Let the nodes vote once, and measure the `modularity` that the labels had before.
 
-    Each edge carries the `degree` of the node it leads to.
+    The edges `to_hubs` are apart from the others, and carry the `degree` of their hub.
     """
     share = (F.sum("degree") / link_ends).alias("share")
-    volumes = store(labels.df.groupBy("label").agg(share))
+    volumes = store(labels.df.groupBy("label").agg(share), chance=F.sum(F.col("share") ** 2))
     voters = labels.part(labels.df.select(F.col("node").alias("src"), "label"))
-    ballots = edges.join(voters).select(
-        F.col("dst").alias("node"), "degree", "label", F.lit(False).alias("own")
-    )
-    tallies = (
-        ballots.unionByName(labels.df.select("node", "degree", "label", F.lit(True).alias("own")))
-        .groupBy("node", "degree", "label")
-        .agg(F.count_if(~F.col("own")).alias("votes"), F.bool_or("own").alias("own"))
+    selves = labels.df.select("node", "degree", "label", F.lit(0).alias("ends"))
+    is_hub = F.col("degree") > HUB_DEGREE
+
+    ballots = _ballots(edges.join(voters), selves.where(~is_hub), sweep)
+    placed = ballots.repartition(tasks_for(ballots, link_ends, BALLOTS_PER_TASK), "node")
+    degree = F.max("degree").over(Window.partitionBy("node"))
+    tallies = _tallies(placed).withColumn("degree", degree)
+    # Only a hub has a whole neighbor by chance in a smaller community than these, which are few.
+    large = F.broadcast(volumes.df.where(F.col("share") * (HUB_DEGREE + 1) >= 1))
+    chosen = _chosen(tallies.join(large, "label", "left"), link_ends, sweep)
+    if to_hubs:
+        tallies = _tallies(_ballots(to_hubs.join(voters), selves.where(is_hub), sweep))
+        # A label has at most one tally for each hub, so none is hot.
+        weighed = tallies.join(volumes.df, "label")
+        chosen = chosen.unionByName(_chosen(weighed, link_ends, sweep))
+    modularity = F.sum("inner") / link_ends - (volumes.metrics["chance"] or 0.0)
+    stored = store(chosen, modularity=modularity)
+    volumes.discard()
+    return stored
+
+
+def _rests(node: str, sweep: int) -> Column:
+    return F.pmod(F.xxhash64(node, F.lit(sweep)), F.lit(RESTING_ONE_IN)) == 0
+
+
+def _ballots(heard: DataFrame, selves: DataFrame, sweep: int) -> DataFrame:
+    """The labels that each `node` hears, each for so many link `ends`, and its own for none.
+
+    A resting node needs no ballots, so the other end of its links is counted twice instead.
+    """
+    needed = ~_rests("dst", sweep) | (_rests("src", sweep) & (F.col("src") < F.col("dst")))
+    sent = heard.where(needed).withColumn("ends", 1 + _rests("src", sweep).cast("int"))
+    ballots = sent.drop("src").withColumnRenamed("dst", "node")
+    return ballots.unionByName(selves, allowMissingColumns=True)
+
+
+def _tallies(ballots: DataFrame) -> DataFrame:
+    return ballots.groupBy("node", "label").agg(
+        F.count_if(F.col("ends") > 0).alias("votes"),
+        F.bool_or(F.col("ends") == 0).alias("own"),
+        F.sum("ends").alias("ends"),
+        F.max("degree").alias("degree"),
     )
-    tallies = join_counted(tallies, volumes, ["label"], "share")
 
+
+def _chosen(tallies: DataFrame, link_ends: int, sweep: int) -> DataFrame:
+    """Each node's next `label`, and the `inner` link ends that it counted for its present one."""
     own, degree = F.col("own"), F.col("degree")
     others_share = F.col("share") - F.when(own, degree / link_ends).otherwise(0)
-    by_chance = F.floor(degree * others_share + 1e-9)
+    by_chance = F.zeroifnull(F.floor(degree * others_share + 1e-9))
     tie_break = F.shiftrightunsigned(F.xxhash64(F.lit(sweep), "label"), 1) / 2.0**64
-    rests = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(RESTING_ONE_IN)) == 0
-    merit = F.when(own | ~rests, F.col("votes") - by_chance + tie_break)
-    surplus = F.sum(F.when(own, F.col("votes") - degree * F.col("share"))) / link_ends
-    chosen = tallies.groupBy("node", "degree").agg(
-        F.max_by("label", merit).alias("label"), surplus.alias("surplus")
+    merit = F.when(own | ~_rests("node", sweep), F.col("votes") - by_chance + tie_break)
+    return tallies.groupBy("node", "degree").agg(
+        F.max_by("label", merit).alias("label"), F.sum(F.when(own, F.col("ends"))).alias("inner")
     )
-    stored = store(chosen, modularity=F.sum("surplus"))
-    volumes.discard()
-    return stored

@@ -1,6 +1,7 @@
 """How much the graph loops move. The graphs are made up."""
 
-from linemill.graph import components
+from linemill.graph import communities, components
+from tests.support import rows_of, shuffle_writes
 
 
 def random_graph(spark, size, degree):
@@ -10,6 +11,20 @@ def random_graph(spark, size, degree):
     return spark.range(size).toDF("node"), links
 
 
+def test_a_sweep_shuffles_each_ballot_at_most_once(spark, as_if_large):
+    with shuffle_writes(spark) as written:
+        communities.communities(*random_graph(spark, 1000, 20), least_gain=1).collect()
+    # Three sweeps over 40,000 link ends, and what it takes to prepare them.
+    assert written["rows"] < 5 * 40_000
+
+
+def test_hubs_choose_as_other_nodes_do(spark, monkeypatch):
+    graph = random_graph(spark, 60, 5)
+    expected = sorted(rows_of(communities.communities(*graph, least_gain=1)))
+    monkeypatch.setattr(communities, "HUB_DEGREE", 9)
+    assert sorted(rows_of(communities.communities(*graph, least_gain=1))) == expected
+
+
 def test_a_giant_component_takes_about_one_message_per_link_end(spark, monkeypatch):
     after_news, messages = components._after_news, []
 
