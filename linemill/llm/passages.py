@@ -218,7 +218,7 @@ class PassageSearch:
 
 def _collisions(texts: DataFrame, windows: Callable[[Batches], Batches], schema: str) -> Stored:
     """The windows of signatures that several documents have. The earliest of each `leads`."""
-    stored = stage(with_repeated_keys(texts, windows, schema, "signature"))
+    stored = stage(with_repeated_keys(texts, windows, schema, "signature", "doc_id"))
     # As one number, the extent keeps this a hash aggregate.
     extent = F.shiftleft(F.col("left").cast("long"), 32) + F.col("right")
     signatures = stored.df.groupBy("signature").agg(

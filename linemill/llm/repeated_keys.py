@@ -9,30 +9,39 @@ from pyspark.sql.types import StructType
 from linemill.llm.arrays import binary_array, flat_bytes, run_offsets
 from linemill.llm.tasks import Batches, map_batches, map_groups
 from linemill.llm.words import mixed
-from linemill.operators.rows import shuffle_tasks
+from linemill.operators.rows import input_bytes, shuffle_tasks, tasks_for
 
 BUCKETS_PER_TASK = 16
+INPUT_BYTES_PER_BUCKET = 256 << 10
 ROWS_AT_ONCE = 1 << 17
+# The most rows of one key that a batch sends to the key's bucket.
+ROWS_PER_KEY = 16
 
 
-def with_repeated_keys(df: DataFrame, function, schema: str, key: str) -> DataFrame:
+def with_repeated_keys(
+    df: DataFrame, function, schema: str, key: str, owner: str | None = None
+) -> DataFrame:
     """`map_batches` for rows of plain numbers, less those whose 64-bit `key` no other row has.
 
     Rows travel in packs, one for each bucket of keys, so that those to be dropped never become rows
     in Spark. A key that recurs within a batch sends just one row to its bucket and spreads the
-    others, so a frequent key overloads no task.
+    others, so a frequent key overloads no task. There are no more buckets than the input can fill,
+    or else many small tasks would each send a nearly empty pack to every one of them.
+
+    Given an `owner` column, a few rows that share both their key and their owner count as one.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
     layout = np.dtype([(own.name, own.type.to_pandas_dtype()) for own in fields] + [("_kept", "?")])
-    buckets = np.uint64(BUCKETS_PER_TASK * shuffle_tasks(df))
+    filled = tasks_for(df, input_bytes(df), INPUT_BYTES_PER_BUCKET)
+    buckets = np.uint64(min(filled, BUCKETS_PER_TASK * shuffle_tasks(df)))
 
     def pack(batches: Batches) -> Batches:
         for batch in _gathered(function(batches)):
-            rows = np.empty(len(batch), layout)
+            rows = np.zeros(len(batch), layout)
             for name in fields.names:
                 rows[name] = batch[name].to_numpy(zero_copy_only=False)
-            rows["_kept"], is_first = _recurring(rows[key])
-            spread = np.where(is_first, 0, np.arange(len(rows)))
+            rows["_kept"], is_first = _recurring(rows, key, owner)
+            spread = np.where(rows["_kept"] & ~is_first, np.arange(len(rows)), 0)
             bucket = (mixed((rows[key] + spread).view(np.uint64)) % buckets).astype(np.int32)
             order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
             offsets = run_offsets(bucket[order])
@@ -44,16 +53,20 @@ def with_repeated_keys(df: DataFrame, function, schema: str, key: str) -> DataFr
         offsets = run_offsets(packs["bucket"].to_numpy())
         for start, stop in zip(offsets, offsets[1:]):
             rows = np.frombuffer(flat_bytes(packs["rows"][start:stop])[0], layout)
-            rows = rows.take(np.flatnonzero(rows["_kept"] | _recurring(rows[key])[0]))
+            rows = rows.take(np.flatnonzero(_recurring(rows, key, owner)[0]))
             yield pa.record_batch({name: rows[name].copy() for name in fields.names})
 
     return map_groups(map_batches(df, pack, "bucket int, rows binary"), "bucket", sift, schema)
 
 
-def _recurring(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key occurs more than once, and whether this is its first time."""
-    codes = pa.array(keys.copy()).dictionary_encode().indices.to_numpy()
-    return np.bincount(codes)[codes] > 1, np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+def _recurring(rows: np.ndarray, key: str, owner: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row's key recurs or is already known to, and whether this is its first time."""
+    codes = pa.array(rows[key].copy()).dictionary_encode().indices.to_numpy()
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    is_other = rows[owner] != rows[owner][is_first][codes] if owner else ~is_first
+    recurs = np.bincount(codes) > ROWS_PER_KEY
+    recurs[codes[is_other | rows["_kept"]]] = True
+    return recurs[codes], is_first
 
 
 def _gathered(batches: Batches) -> Batches:

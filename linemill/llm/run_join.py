@@ -113,7 +113,7 @@ class RunJoin:
                 for start in range(0, len(batch), STRIPS_AT_ONCE):
                     yield self._postings(batch[start : start + STRIPS_AT_ONCE], order.value)
 
-        postings = stage(with_repeated_keys(strips, post, POSTING_COLUMNS, "token"))
+        postings = stage(with_repeated_keys(strips, post, POSTING_COLUMNS, "token", "doc_id"))
         tokens = postings.df.groupBy("token").agg(
             F.min("doc_id").alias("first"),
             F.max(F.when(F.col("open") != 0, F.col("doc_id"))).alias("last"),

@@ -12,7 +12,7 @@ from linemill.llm.passages import PassageSearch
 from linemill.llm.repeated_keys import with_repeated_keys
 from linemill.llm.tables import table
 from tests.llm.corpus import ODD_TEXTS, altered, document_rows, documents, prose, text_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffle_writes
 
 
 @given(st.lists(st.integers(0, 6), max_size=40), st.integers(0, 40), st.integers(1, 6))
@@ -145,3 +145,24 @@ def test_rows_with_repeated_keys_survive_across_batches_and_tasks(spark):
     kept = with_repeated_keys(rows, iter, "key long, id long, even boolean", "key")
     repeated = rows.groupBy("key").count().where("count > 1")
     assert sorted(kept.collect()) == sorted(rows.join(repeated, "key", "left_semi").collect())
+
+
+def test_more_partitions_do_not_multiply_the_packs_of_a_small_input(spark, settings):
+    rows = spark.range(30_000, numPartitions=6).selectExpr("IF(id % 2 = 0, -1, id) AS key")
+    packs = []
+    for partitions in ("16", "200"):
+        settings("spark.sql.shuffle.partitions", partitions)
+        with shuffle_writes(spark) as written:
+            assert len(with_repeated_keys(rows, iter, "key long", "key").collect()) == 15_000
+        packs.append(written["rows"])
+    assert packs[0] == packs[1]
+
+
+def test_a_key_that_only_one_owner_repeats_is_dropped(spark):
+    # Three tasks of four rows. Key 3 has two owners in one task, and the first of them in another.
+    keys, owners = [1, 1, 2, 2, 3, 3, 2, 4, 3, 4, 5, 6], [7, 7, 7, 7, 7, 8, 8, 9, 7, 9, 7, 7]
+    rows = spark.range(12, numPartitions=3).selectExpr(
+        f"array{tuple(keys)}[id] + 0L AS key", f"array{tuple(owners)}[id] + 0L AS owner"
+    )
+    kept = with_repeated_keys(rows, iter, "key long, owner long", "key", "owner")
+    assert_same_rows(kept, [row for row in zip(keys, owners) if row[0] in (2, 3)])
