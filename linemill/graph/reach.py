@@ -1,14 +1,25 @@
 """How many nodes each node can reach, estimated for all nodes at once."""
 
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.graph.blocks import PACK_COLUMNS, Block, Blocks
 from linemill.graph.search import MAX_HOPS
-from linemill.operators.joins import RepeatedJoin
-from linemill.storage.scratch import store
+from linemill.graph.sketches import Sketches
+from linemill.graph.structure import reversed_links
+from linemill.operators.joins import fits_broadcast
+from linemill.operators.rows import tasks_for
+from linemill.storage.scratch import Sized, Stored, store
 
 # 2^9 registers, about half a kilobyte per node, give a standard error of 4.6%.
 REACH_PRECISION = 9
+# What a stored sketch and its node take besides the registers.
+SKETCH_OVERHEAD = 64
+LINKS_PER_BLOCK = 1 << 20
 
 
 def reach_counts(
@@ -18,17 +29,64 @@ def reach_counts(
 
     HyperANF (Boldi, Rosa and Vigna, 2011): each node keeps a HyperLogLog sketch of what it reaches
     and, once per hop, merges the sketches of the nodes it links to. The state stays linear in the
-    nodes, whereas the reachable sets themselves are quadratic.
+    nodes, whereas the reachable sets themselves are quadratic. Sketches that are too many to be
+    broadcast travel in compressed packs between blocks of nodes.
     """
     # A link from every node to itself carries its own sketch into the next hop.
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    links = store(links.unionByName(loops).distinct()).df
+    is_loop = F.col("src") == F.col("dst")
+    stored = store(links.unionByName(loops).distinct(), nodes=F.count_if(is_loop))
+    listed, count = stored.df.where(is_loop).selectExpr("src AS node"), stored.metrics["nodes"]
+    if fits_broadcast(Sized(listed, count, count * (2**precision + SKETCH_OVERHEAD))):
+        return _by_broadcast(stored.df, max_hops, precision)
+    backward = reversed_links(stored.df.where(~is_loop))
+    block_count = tasks_for(links, stored.rows, LINKS_PER_BLOCK)
+    with Blocks(listed, backward, block_count, merging=True) as blocks:
+        estimates = _by_blocks(blocks, max_hops, precision)
+    stored.discard()
+    return estimates.df.withColumn("node", F.col("node").cast(listed.schema["node"].dataType))
+
+
+def _by_broadcast(links: DataFrame, max_hops: int, precision: int) -> DataFrame:
     node = F.col("src").alias("node")
     sketches = store(links.groupBy(node).agg(F.hll_sketch_agg("dst", precision).alias("sketch")))
-    with RepeatedJoin(links, ["dst"]) as index:
-        for _ in range(max_hops - 1):
-            heard = index.join(sketches.renamed(node="dst"))
-            merged = heard.groupBy(node).agg(F.hll_union_agg("sketch").alias("sketch"))
-            previous, sketches = sketches, store(merged)
-            previous.discard()
+    for _ in range(max_hops - 1):
+        heard = links.join(F.broadcast(sketches.renamed(node="dst").df), "dst")
+        merged = heard.groupBy(node).agg(F.hll_union_agg("sketch").alias("sketch"))
+        previous, sketches = sketches, store(merged)
+        previous.discard()
     return sketches.df.select("node", F.hll_sketch_estimate("sketch").alias("reach"))
+
+
+def _by_blocks(blocks: Blocks, max_hops: int, precision: int) -> Stored:
+    """A node reaches itself and what its targets reached a hop before, so no sketch is stored."""
+
+    def send(block: Block, sketches: Sketches) -> pa.Table:
+        def content(places: np.ndarray, slots: np.ndarray):
+            part = slots, places, sketches
+            return Sketches.unions(slots[-1] + 1, precision, [part]).to_arrays()
+
+        return block.send(content)
+
+    def merge(block: Block, packs: pa.Table) -> Sketches:
+        everyone = np.arange(len(block.nodes))
+        selves = everyone, everyone, Sketches.of_each(block.nodes, precision)
+        heard = (
+            (places, slots, Sketches.from_arrays(content, precision))
+            for places, slots, content in block.received(packs)
+        )
+        return Sketches.unions(len(everyone), precision, chain([selves], heard))
+
+    def start(block: Block) -> pa.Table:
+        return send(block, Sketches.of_each(block.nodes, precision))
+
+    def finish(block: Block, packs: pa.Table) -> pa.Table:
+        found = merge(block, packs)
+        return pa.table({"node": block.nodes, "size": found.sizes, "sketch": found.serialized()})
+
+    sent = blocks.each(start, PACK_COLUMNS)
+    for _ in range(max_hops - 1):
+        sent = blocks.apply(sent, lambda own, packs: send(own, merge(own, packs)), PACK_COLUMNS)
+    sketches = blocks.apply(sent, finish, "node long, size int, sketch binary")
+    reach = F.coalesce(F.hll_sketch_estimate("sketch"), "size")
+    return store(sketches.select("node", reach.alias("reach")))

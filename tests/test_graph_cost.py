@@ -1,6 +1,9 @@
 """How much the graph loops move. The graphs are made up."""
 
+import pytest
+
 from linemill.graph import communities, components
+from linemill.graph.reach import reach_counts
 from tests.support import rows_of, shuffle_writes
 
 
@@ -36,3 +39,12 @@ def test_a_giant_component_takes_about_one_message_per_link_end(spark, monkeypat
     found = components.strong_components(*random_graph(spark, 1000, 6))
     assert found.where("size = 1000").count() == 1000
     assert sum(messages) < 1.5 * 12_000
+
+
+def test_a_hop_shuffles_a_fraction_of_a_sketch_per_link(spark, as_if_large, settings):
+    settings("spark.sql.shuffle.partitions", "16")
+    with shuffle_writes(spark) as written:
+        found = rows_of(reach_counts(*random_graph(spark, 4000, 8)))
+    assert [reach for _, reach in found] == pytest.approx([4000] * 4000, rel=0.2)
+    # Six hops over 32,000 links, with sketches of 512 registers.
+    assert written["bytes"] < 6 * 32_000 * 512 / 4
