@@ -1,14 +1,18 @@
 """Communities: groups of nodes that link mostly to one another. Direction is ignored."""
 
-from contextlib import nullcontext
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.hashes import xxhash64
+from linemill.graph.blocks import PACK_COLUMNS, Arrays, Block, Blocks
 from linemill.graph.components import named_groups
 from linemill.graph.structure import ENDS, both_ways, undirected_links
-from linemill.operators.joins import RepeatedJoin, balanced_join, join_each
+from linemill.operators.joins import balanced_join, join_each
 from linemill.operators.rows import tasks_for
 from linemill.storage.scratch import Sized, Stored, store
 
@@ -17,6 +21,9 @@ RESTING_ONE_IN = 4
 # The ballots of a node with more neighbors are counted in many tasks, those of any other in one.
 HUB_DEGREE = 1 << 16
 BALLOTS_PER_TASK = 1 << 21
+# One row for each block, with its nodes in the order of their places.
+LABEL_COLUMNS = "block int, label array<long>, degree array<long>, inner long"
+HUB_COLUMNS = "block int, node long, degree long, votes int"
 
 
 def communities(nodes: DataFrame, links: DataFrame, least_gain: float = 0.002) -> DataFrame:
@@ -26,6 +33,8 @@ def communities(nodes: DataFrame, links: DataFrame, least_gain: float = 0.002) -
     label most of its neighbors have, not counting the neighbors that the community would have
     there by chance. That keeps hubs from flooding the graph with one label. Sweeps go on until the
     modularity has settled: the last two have raised it by less than `least_gain` each.
+
+    The links stay with blocks of nodes, so a sweep moves nothing but compressed labels.
     """
     edges = both_ways(store(undirected_links(links)).df).drop("forward")
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
@@ -35,22 +44,28 @@ def communities(nodes: DataFrame, links: DataFrame, least_gain: float = 0.002) -
     if degrees.metrics["hubs"]:
         hubs = degrees.df.where(is_hub).withColumnRenamed("node", "dst")
         hubs = Sized.of_numbers(hubs, degrees.metrics["hubs"])
-        marked = store(balanced_join(edges, hubs, ["dst"], "left")).df
+        marked = balanced_join(edges, hubs, ["dst"], "left")
         edges = marked.where("degree IS NULL").drop("degree")
-        to_hubs = RepeatedJoin(marked.where(is_hub), ["src"])
+        # A link to itself, which has no vote, tells a hub its own label.
+        to_hubs = marked.where(is_hub).unionByName(hubs.df.withColumn("src", F.col("dst")))
 
-    stored = degrees
-    labels = Sized.of_numbers(degrees.df.withColumn("label", F.col("node")), degrees.rows)
-    with RepeatedJoin(edges, ["src"]) as index, to_hubs or nullcontext():
+    with Blocks(degrees.df, edges, tasks_for(edges, link_ends, BALLOTS_PER_TASK)) as blocks:
+        to_hubs = to_hubs and _kept_with_voters(blocks, to_hubs)
+        dealt = degrees.df.select(blocks.block_of("node"), "node", "degree")
+        labels = store(blocks.apply(dealt, _first_labels, LABEL_COLUMNS))
         modularities = []
         for sweep in count():
-            previous, stored = stored, _sweep(index, to_hubs, labels, link_ends, sweep)
+            previous, labels = labels, _sweep(blocks, to_hubs, labels, link_ends, sweep)
             previous.discard()
-            labels = stored
-            modularities.append(stored.metrics["modularity"] or 0.0)
+            modularities.append(labels.metrics["modularity"] or 0.0)
             if sweep >= 2 and modularities[-1] - modularities[-3] < 2 * least_gain:
                 break
-    named = named_groups(nodes, [labels.part(labels.df.select("node", "label"))])
+        rows = blocks.apply(labels.df.select("block", "label"), _members, "node long, label long")
+        node = F.col("node").cast(degrees.df.schema["node"].dataType)
+        members = store(rows.select(node, "label"))
+    labels.discard()
+    degrees.discard()
+    named = named_groups(nodes, [members])
     return named.select("node", F.col("component").alias("community"))
 
 
@@ -81,67 +96,125 @@ def community_profile(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _sweep(
-    edges: RepeatedJoin, to_hubs: RepeatedJoin | None, labels: Sized, link_ends: int, sweep: int
+    blocks: Blocks, to_hubs: DataFrame | None, labels: Stored, link_ends: int, sweep: int
 ) -> Stored:
-    """Let the nodes vote once, and measure the `modularity` that the labels had before.
-
-    The edges `to_hubs` are apart from the others, and carry the `degree` of their hub.
-    """
+    """Let the nodes vote once, and measure the `modularity` that the labels had before."""
+    members = labels.df.select(F.inline(F.arrays_zip("label", "degree")))
     share = (F.sum("degree") / link_ends).alias("share")
-    volumes = store(labels.df.groupBy("label").agg(share), chance=F.sum(F.col("share") ** 2))
-    voters = labels.part(labels.df.select(F.col("node").alias("src"), "label"))
-    selves = labels.df.select("node", "degree", "label", F.lit(0).alias("ends"))
-    is_hub = F.col("degree") > HUB_DEGREE
-
-    ballots = _ballots(edges.join(voters), selves.where(~is_hub), sweep)
-    placed = ballots.repartition(tasks_for(ballots, link_ends, BALLOTS_PER_TASK), "node")
-    degree = F.max("degree").over(Window.partitionBy("node"))
-    tallies = _tallies(placed).withColumn("degree", degree)
+    volumes = store(members.groupBy("label").agg(share), chance=F.sum(F.col("share") ** 2))
     # Only a hub has a whole neighbor by chance in a smaller community than these, which are few.
-    large = F.broadcast(volumes.df.where(F.col("share") * (HUB_DEGREE + 1) >= 1))
-    chosen = _chosen(tallies.join(large, "label", "left"), link_ends, sweep)
+    large = volumes.df.where(F.col("share") * (HUB_DEGREE + 1) >= 1).toArrow()
+
+    voters = labels.df.select("block", "label")
+    sent = blocks.apply(voters, _announce, PACK_COLUMNS)
     if to_hubs:
-        tallies = _tallies(_ballots(to_hubs.join(voters), selves.where(is_hub), sweep))
-        # A label has at most one tally for each hub, so none is hot.
-        weighed = tallies.join(volumes.df, "label")
-        chosen = chosen.unionByName(_chosen(weighed, link_ends, sweep))
+        ballots = blocks.paired(to_hubs, voters, _hub_ballots, f"{HUB_COLUMNS}, label long")
+        hubs = _chosen_by_hubs(ballots, volumes.df, link_ends, sweep)
+        sent = sent.unionByName(hubs.select(blocks.block_of("node"), "*"), allowMissingColumns=True)
+    has_hubs = to_hubs is not None
+
+    def vote(block: Block, packs: pa.Table) -> pa.Table:
+        chosen = _chosen(block, packs, large, link_ends, sweep)
+        if has_hubs:
+            decided = packs.select(["node", *chosen]).drop_null()
+            places = block.nodes.searchsorted(decided["node"].to_numpy())
+            for name, values in chosen.items():
+                values[places] = decided[name].to_numpy()
+        return _label_row(block, chosen["label"], chosen["degree"], chosen["inner"].sum())
+
     modularity = F.sum("inner") / link_ends - (volumes.metrics["chance"] or 0.0)
-    stored = store(chosen, modularity=modularity)
+    stored = store(blocks.apply(sent, vote, LABEL_COLUMNS), modularity=modularity)
     volumes.discard()
     return stored
 
 
-def _rests(node: str, sweep: int) -> Column:
-    return F.pmod(F.xxhash64(node, F.lit(sweep)), F.lit(RESTING_ONE_IN)) == 0
+def _label_row(block: Block, labels: np.ndarray, degrees: np.ndarray, inner: int) -> pa.Table:
+    number = pa.array([block.number], pa.int32())
+    return pa.table({"block": number, "label": [labels], "degree": [degrees], "inner": [inner]})
 
 
-def _ballots(heard: DataFrame, selves: DataFrame, sweep: int) -> DataFrame:
-    """The labels that each `node` hears, each for so many link `ends`, and its own for none.
+def _first_labels(block: Block, degrees: pa.Table) -> pa.Table:
+    return _label_row(block, block.nodes, degrees.sort_by("node")["degree"].to_numpy(), 0)
 
-    A resting node needs no ballots, so the other end of its links is counted twice instead.
-    """
-    needed = ~_rests("dst", sweep) | (_rests("src", sweep) & (F.col("src") < F.col("dst")))
-    sent = heard.where(needed).withColumn("ends", 1 + _rests("src", sweep).cast("int"))
-    ballots = sent.drop("src").withColumnRenamed("dst", "node")
-    return ballots.unionByName(selves, allowMissingColumns=True)
-
-
-def _tallies(ballots: DataFrame) -> DataFrame:
-    return ballots.groupBy("node", "label").agg(
-        F.count_if(F.col("ends") > 0).alias("votes"),
-        F.bool_or(F.col("ends") == 0).alias("own"),
-        F.sum("ends").alias("ends"),
-        F.max("degree").alias("degree"),
-    )
 
+def _members(block: Block, voters: pa.Table) -> pa.Table:
+    return pa.table({"node": block.nodes, "label": pc.list_flatten(voters["label"])})
+
+
+def _announce(block: Block, voters: pa.Table) -> pa.Table:
+    """A pack has the steps between its different labels, and the number of each slot's label."""
+    labels = pc.list_flatten(voters["label"]).to_numpy()
+
+    def content(places: np.ndarray, _: np.ndarray) -> Arrays:
+        names, codes = np.unique(labels[places], return_inverse=True)
+        return np.diff(names, prepend=0), codes.astype(np.min_scalar_type(len(names)))
 
-def _chosen(tallies: DataFrame, link_ends: int, sweep: int) -> DataFrame:
-    """Each node's next `label`, and the `inner` link ends that it counted for its present one."""
-    own, degree = F.col("own"), F.col("degree")
+    return block.send(content, own=[labels])
+
+
+def _chosen(
+    block: Block, packs: pa.Table, large: pa.Table, link_ends: int, sweep: int
+) -> dict[str, np.ndarray]:
+    """Each node's next `label`, its `degree`, and its `inner` link ends under the present label."""
+    (present,) = block.own(packs)
+    hearers, heard = [np.arange(len(present))], [present]
+    for places, slots, (steps, codes) in block.received(packs):
+        hearers.append(places)
+        heard.append(np.cumsum(steps)[codes[slots]])
+    labels = pa.array(np.concatenate(heard)).dictionary_encode()
+    names = labels.dictionary.to_numpy()
+    ballots = np.concatenate(hearers) << 32 | labels.indices.to_numpy()
+    tallies, votes = np.unique(ballots, return_counts=True)
+    place, code = tallies >> 32, tallies.astype(np.int32)
+    own = names[code] == present[place]
+    votes -= own
+    firsts = np.flatnonzero(np.diff(place, prepend=-1))
+    degree = np.add.reduceat(votes, firsts)
+
+    share = large["share"].take(pc.index_in(names, large["label"])).to_numpy()
+    others_share = share[code] - own * (degree / link_ends)[place]
+    by_chance = np.nan_to_num(np.floor(degree[place] * others_share + 1e-9))
+    number = np.array([sweep], np.int32)
+    merit = votes - by_chance + ((xxhash64(number, names) >> 1) / 2.0**64)[code]
+    best = merit == np.maximum.reduceat(merit, firsts)[place]
+    winners = np.minimum.reduceat(np.where(best, names[code], names.max()), firsts)
+    rests = xxhash64(block.nodes, number).view(np.int64) % RESTING_ONE_IN == 0
+    return {"label": np.where(rests, present, winners), "degree": degree, "inner": votes[own]}
+
+
+def _kept_with_voters(blocks: Blocks, to_hubs: DataFrame) -> DataFrame:
+    """Keep each link to a hub in the block that it comes from, with its voter's `place`."""
+
+    def place(block: Block, links: pa.Table) -> pa.Table:
+        places = block.nodes.searchsorted(links["src"].to_numpy())
+        return links.drop_columns("src").append_column("place", pa.array(places))
+
+    hub = F.col("dst").cast("long").alias("node")
+    votes = (F.col("src") != F.col("dst")).cast("int").alias("votes")
+    dealt = to_hubs.select(blocks.block_of("src"), hub, "degree", votes, "src")
+    return blocks.keep(blocks.apply(dealt, place, f"{HUB_COLUMNS}, place long"))
+
+
+def _hub_ballots(links: pa.Table, voters: pa.Table) -> pa.Table:
+    labels = pc.list_flatten(voters["label"]).take(links["place"])
+    return links.drop_columns("place").append_column("label", labels)
+
+
+def _chosen_by_hubs(
+    ballots: DataFrame, volumes: DataFrame, link_ends: int, sweep: int
+) -> DataFrame:
+    """The choice of `_chosen` for each `node` that has too many ballots for one task."""
+    tallies = ballots.groupBy("node", "degree", "label").agg(
+        F.sum("votes").alias("votes"), F.bool_or(F.col("votes") == 0).alias("own")
+    )
+    own, degree, votes = F.col("own"), F.col("degree"), F.col("votes")
     others_share = F.col("share") - F.when(own, degree / link_ends).otherwise(0)
-    by_chance = F.zeroifnull(F.floor(degree * others_share + 1e-9))
+    by_chance = F.floor(degree * others_share + 1e-9)
     tie_break = F.shiftrightunsigned(F.xxhash64(F.lit(sweep), "label"), 1) / 2.0**64
-    merit = F.when(own | ~_rests("node", sweep), F.col("votes") - by_chance + tie_break)
-    return tallies.groupBy("node", "degree").agg(
-        F.max_by("label", merit).alias("label"), F.sum(F.when(own, F.col("ends"))).alias("inner")
+    rests = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(RESTING_ONE_IN)) == 0
+    merit = F.when(own | ~rests, votes - by_chance + tie_break)
+    # A label has at most one tally for each hub, so none is hot.
+    weighed = tallies.join(volumes, "label")
+    return weighed.groupBy("node", "degree").agg(
+        F.max_by("label", merit).alias("label"), F.sum(F.when(own, votes)).alias("inner")
     )
