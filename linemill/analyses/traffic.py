host_request_bursts: shuffle an ordinary host's requests once

Symptom: Finding each host's busiest minute shuffled about ten times the size of the request table.
Evidence: On 0.04 GB it wrote and read 409 MB: 83 MB for an aggregation that removed 7% of the rows, 306 MB for three wide rows per instant, and 19 MB to rank the windows.
Fix: Ordinary hosts are partitioned once, and their windows are taken as the difference of two running sums and ranked in the same task. Only hot hosts are still summed per instant and spread by minute, with two rows per instant. Nothing is broadcast.
Effect: at 1 GB of input CPU 727 -> 350 s, shuffle 4.60 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.70 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 403 -> 277 MB; at 6 GB of input CPU 2901 -> 1076 s, shuffle 27.03 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 4.21 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 520 MB; with hot keys, at 1 GB of input CPU 609 -> 439 s, shuffle 4.22 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.69 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 243 MB.

@@ -3,11 +3,12 @@
 import hashlib
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import sum_or_zero, wide
 from linemill.functions.text import page_of
+from linemill.operators.joins import HotKeys
 from linemill.operators.ranking import top_rows
 from linemill.storage import files
 from linemill.storage.scratch import store
@@ -94,24 +95,57 @@ def page_traffic(requests: DataFrame) -> DataFrame:
 def busiest_minutes(requests: DataFrame) -> DataFrame:
     """Per `host`, the sixty seconds with the most `requests`: when they `started`, `total_bytes`.
 
-    Windows start at any request, and the earliest wins a tie. Going back in time, a request enters
-    the count at its own instant and leaves it a minute earlier. That running sum needs nothing
-    beyond the next clock minute, so a busy host is spread over one group per minute.
+    Windows start at any request, and the earliest wins a tie. The requests of an ordinary host are
+    shuffled once. Only a host that would overload a task is spread over one group per minute.
     """
-    timed = requests.dropna(subset=["host", "datetime"]).groupBy("host", "datetime")
-    instants = timed.agg(F.count("*").alias("n"), sum_or_zero(wide("bytes")).alias("size"))
-    now, before = F.col("datetime"), F.col("datetime") - F.lit(timedelta(minutes=1))
-    steps = (now, now, F.lit(1)), (before, now, F.lit(1)), (before, before, F.lit(-1))
-    stacked = F.stack(F.lit(len(steps)), *(value for step in steps for value in step))
-    events = instants.select("*", stacked.alias("minute", "started", "sign"))
-    minute = F.col("minute").cast("date"), F.hour("minute"), F.minute("minute")
-    back = Window.partitionBy("host", *minute).orderBy(F.desc("started"))
-    sums = {"requests": "n", "total_bytes": "size"}
-    windows = events.withColumns(
-        {name: F.sum(F.col("sign") * F.col(term)).over(back) for name, term in sums.items()}
-    ).where(F.col("minute") == now)
-    return top_rows(windows, ["host"], [F.desc("requests"), "started"], 1).select(
-        "host", "started", "requests", F.col("total_bytes").cast("bigint")
+    timed = requests.dropna(subset=["host", "datetime"]).select("host", "datetime", "bytes")
+    ordinary, hot = HotKeys(timed, ["host"]).separate(timed)
+    return _busiest(_windows_by_host(ordinary)).unionByName(_busiest(_windows_by_minute(hot)))
+
+
+def _windows_by_host(requests: DataFrame) -> DataFrame:
+    """Each host's fullest windows, so that only those have to be sorted again to break the tie."""
+    # Sizes are widened after the shuffle, which keeps its rows narrow.
+    terms = {"n": F.lit(1), "size": wide(F.zeroifnull("bytes"))}
+    windows = _with_window_sums(requests.repartition("host").withColumns(terms), "host")
+    most = F.max("requests").over(Window.partitionBy("host"))
+    return windows.withColumn("most", most).where("requests = most")
+
+
+def _windows_by_minute(requests: DataFrame) -> DataFrame:
+    """The window of every instant of a host, from the instants of its clock minute and the next."""
+    instants = requests.groupBy("host", "datetime").agg(
+        F.count("*").alias("n"), sum_or_zero(wide("bytes")).alias("size")
+    )
+    twice = instants.withColumn("own", F.explode(F.lit([True, False])))
+    now = F.col("datetime")
+    clock = F.when(F.col("own"), now).otherwise(now - F.lit(timedelta(minutes=1)))
+    minute = {"day": clock.cast("date"), "hour": F.hour(clock), "minute": F.minute(clock)}
+    placed = twice.repartition("host", *minute.values()).withColumns(minute)
+    return _with_window_sums(placed, "host", *minute).where("own")
+
+
+def _with_window_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add `requests` and `total_bytes`: a group's `n` and `size` in the sixty seconds from a row.
+
+    Each is all from the row on, less all from a minute later on. These running sums take one pass,
+    whereas Spark would add up a sliding frame anew for every row.
+    """
+    back = f"PARTITION BY {', '.join(keys)} ORDER BY datetime DESC"
+
+    def since(term: str, start: str) -> Column:
+        return F.expr(f"sum({term}) OVER ({back} RANGE BETWEEN UNBOUNDED PRECEDING AND {start})")
+
+    sums = {
+        name: since(term, "CURRENT ROW") - F.zeroifnull(since(term, "INTERVAL 1 MINUTE PRECEDING"))
+        for name, term in (("requests", "n"), ("total_bytes", "size"))
+    }
+    return rows.withColumns(sums)
+
+
+def _busiest(windows: DataFrame) -> DataFrame:
+    return top_rows(windows, ["host"], [F.desc("requests"), "datetime"], 1).select(
+        "host", F.col("datetime").alias("started"), "requests", F.col("total_bytes").cast("bigint")
     )
 
 
