@@ -3,31 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import quotient
+from linemill.functions.numbers import quotient, sum_or_zero
 from linemill.functions.text import words
 from linemill.operators.ordering import running_totals
-from linemill.operators.rows import single_row
+from linemill.operators.rows import single_row, tasks_for
 
+INDEX_KEY = ("word", "file_name", "piece")
 POSITIONS_PER_PIECE = 1_000
+# So much text has at most a million words, each of which takes about 100 bytes in a sort.
+TEXT_BYTES_PER_TASK = 2 << 20
 
 
 def build_index(lines: DataFrame, folder: str, piece_size: int = POSITIONS_PER_PIECE) -> DataFrame:
     """Write and return `word`, `file_name`, `piece` and its ascending `positions`, counted from 1.
 
-    Neither a long file nor a frequent word is numbered by one task. The table is sorted by word, so
-    a lookup reads only the files and row groups that hold it.
+    Neither a long file nor a frequent word is numbered by one task, and more text makes more tasks
+    rather than larger ones. The table is sorted by word, so a lookup reads only the files and row
+    groups that hold it.
     """
+    text_bytes = lines.agg(sum_or_zero(F.octet_length("line") + 1)).first()[0]
+    tasks = tasks_for(lines, text_bytes, TEXT_BYTES_PER_TASK)
     split = lines.select("file_name", "line_id", words("line").alias("words"))
-    placed = running_totals(split, ["file_name"], ["line_id"], end=F.size("words"))
+    placed = running_totals(split, ["file_name"], ["line_id"], tasks, end=F.size("words"))
     each = placed.select("*", F.posexplode("words").alias("offset", "word"))
     position = F.col("end") - F.size("words") + F.col("offset") + 1
     uses = each.select("word", "file_name", position.alias("position"))
-    numbered = running_totals(uses, ["word", "file_name"], ["position"], number=F.lit(1))
-    piece = quotient(F.col("number") - 1, piece_size).cast("int").alias("piece")
-    index = numbered.groupBy("word", "file_name", piece).agg(
-        F.sort_array(F.collect_list("position")).alias("positions")
-    )
-    index.orderBy("word", "file_name", "piece").write.parquet(folder)
+    numbered = running_totals(uses, ["word", "file_name"], ["position"], tasks, number=F.lit(1))
+    piece = quotient(F.col("number") - 1, piece_size).cast("int")
+    # One shuffle both gathers the pieces and puts them in the order of the table.
+    in_order = numbered.withColumn("piece", piece).repartitionByRange(tasks, *INDEX_KEY)
+    positions = F.sort_array(F.collect_list("position")).alias("positions")
+    index = in_order.groupBy(*INDEX_KEY).agg(positions)
+    index.sortWithinPartitions(*INDEX_KEY).write.parquet(folder)
     return lines.sparkSession.read.schema(index.schema).parquet(folder)
 
 
