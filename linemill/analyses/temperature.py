stream_temp_range: count pairs only for the winning station-days

Symptom: Keeping each date's widest range up to date shuffled over four times the size of the input.
Evidence: On 0.016 GB it wrote and read 69 MB. Of that, 56 MB were two aggregations per batch that counted the pairs of every station-day on the touched dates, although about one per date wins.
Fix: One aggregation of the greatest high and least low finds the winning station-days, and only their readings go on to be counted. The list of winners is measured, and broadcast only if it is small. temp_range_refresh shares this update.
Effect: at 1 GB of input CPU 544 -> 542 s, shuffle 1.08 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 1404 -> 1040 s, shuffle 5.62 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.89 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 549 -> 534 s, shuffle 1.08 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.39 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -110,6 +110,18 @@ def widest_per_station(counted: DataFrame) -> DataFrame:
     return widest.where(F.col("tenths").isNotNull())
 
 
+def leading_station_days(readings: DataFrame) -> DataFrame:
+    """`station` and `date` of the station-days that have their date's widest range.
+
+    Since no pairs are counted, a task shuffles just one high and one low of each station-day.
+    """
+    observation, value = F.col("observation"), F.col("value")
+    high = F.max(F.when(observation == HIGH, value)).cast("bigint")
+    low = F.min(F.when(observation == LOW, value)).cast("bigint")
+    days = usable(readings).groupBy(*STATION_DAY).agg((high - low).alias("tenths"))
+    return leaders(days, ["date"], "tenths").select(*STATION_DAY)
+
+
 def widest_ranges_in_sql(spark: SparkSession, relation: str) -> DataFrame:
     """`widest_ranges` as one SQL statement over a named table or view of readings."""
     sizes = {"piece": COPIES_PER_PIECE, "tasks": shuffle_tasks(spark.table(relation))}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.analyses.temperature import usable, widest_ranges
+from linemill.analyses.temperature import STATION_DAY, leading_station_days, usable, widest_ranges
 from linemill.functions.times import compact_date
 from linemill.loads.deliveries import new_deliveries
 from linemill.operators.joins import balanced_join
@@ -80,7 +80,10 @@ class WidestRanges:
             new = new_deliveries(usable(arrived), self.temperatures.read(periods), "delivery")
             self.temperatures.append(new)
 
-            so_far = balanced_join(self.temperatures.read(periods), dates, ["date"], "left_semi")
-            recomputed = balanced_join(widest_ranges(so_far), dates, ["date"])
+            kept = self.temperatures.read(periods)
+            so_far = balanced_join(kept, dates, ["date"], "left_semi")
+            # Counting pairs shuffles each reading twice, so it is done only for the winners.
+            winning = balanced_join(kept, leading_station_days(so_far), STATION_DAY, "left_semi")
+            recomputed = balanced_join(widest_ranges(winning), dates, ["date"])
             untouched = balanced_join(self.widest.read(periods), dates, ["date"], "left_anti")
             self.widest.replace(untouched.unionByName(recomputed), periods)
